@@ -1,5 +1,7 @@
 """Physical quantities derived from readings in °C, km/h, mm, percent and degrees."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

@@ -68,8 +68,15 @@ def fill_by_rule(
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Drop the rows with null or NaN in one of ``columns``, by default in any column."""
-    return rows.dropna(subset=[quoted(name) for name in (rows.columns if columns is None else columns)])
+    """Drop the rows with null or NaN in one of ``columns``, by default in any column.
+
+    ``dropna`` states this as one condition on all columns, of which the optimizer then derives a
+    variant for every subset of renamed columns. Separate conditions keep planning linear.
+    """
+    floating = floating_columns(rows)
+    names = rows.columns if columns is None else columns
+    values = (f"nanvl({quoted(name)}, NULL)" if name in floating else quoted(name) for name in names)
+    return rows.where(" AND ".join(f"{value} IS NOT NULL" for value in values) or "true")
 
 
 def floor_negatives(rows: DataFrame) -> DataFrame:
