@@ -1,7 +1,6 @@
 """Calendar expressions. Times are taken as they stand; the session's zone never enters."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,11 +26,6 @@ def day_period(time: Column) -> Column:
     return period.otherwise("night")
 
 
-def position_in(name: Column, names: Sequence[str]) -> Column:
-    """The position of ``name`` in ``names`` from 0, or -1."""
-    return (F.array_position(F.lit(list(names)), name) - 1).cast("int")
-
-
 def cycle(value: Column, period: int) -> tuple[Column, Column]:
     """Sine and cosine of ``value`` on a circle, which puts the end of a cycle next to its start."""
     angle = 2 * math.pi * value / period
@@ -42,15 +36,6 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
-def day_number(time: Column) -> Column:
-    """Days since 1970-01-01."""
-    return F.unix_date(time.cast("date"))
-
-
-def midnight(time: Column) -> Column:
-    return time.cast("date").cast("timestamp_ntz")
-
-
 def is_on_the_hour(time: Column) -> Column:
     return (F.minute(time) == 0) & (F.extract(F.lit("second"), time) == 0)
 

@@ -22,10 +22,6 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def nan_to_null(value: Column) -> Column:
-    return F.when(~F.isnan(value), value)
-
-
 def clamp(value: Column, low: float | None = None, high: float | None = None) -> Column:
     """Limit ``value`` to a range. Unlike ``greatest`` and ``least`` alone, null stays null."""
     limited = value

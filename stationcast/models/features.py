@@ -8,7 +8,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.grains import GRAINS, TEST_START, Grain
+from stationcast.grains import TEST_START, Grain
 from stationcast.operators import features
 from stationcast.operators.cleaning import clean
 from stationcast.operators.encoding import CategoryEncoder

@@ -1,15 +1,16 @@
 """From raw readings to one complete, physically possible row per station and time."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.numeric import clamp, finite, is_above, is_below, quoted
+from stationcast.functions.numeric import finite, is_above, is_below, quoted
 from stationcast.grains import BOUNDS, CODE_MEASURES, Bounds, Grain
 from stationcast.operators.gaps import fill_gaps
-from stationcast.operators.reshape import floating_columns, numeric_columns, require_columns
-from stationcast.operators.series import Series, latest_revision
+from stationcast.operators.reshape import floating_columns, numeric_columns, replace_columns, require_columns
+from stationcast.operators.series import Series, latest_revision, latest_series
 
 # How gaps are filled, by words in the column's name. The first rule that matches applies, and
 # a column that matches none is interpolated. Codes are carried, since their averages mean nothing.
@@ -44,13 +45,16 @@ def bounded_columns(rows: DataFrame, bounds: Mapping[str, Bounds] = BOUNDS) -> d
 
 def blank_non_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn NaN and infinities into null, so that later steps know one kind of missing value."""
-    floating = [name for name in floating_columns(rows) if name in columns]
-    return rows.withColumns({name: finite(F.col(quoted(name))) for name in floating})
+    floating = {name: quoted(name) for name in floating_columns(rows) if name in columns}
+    return replace_columns(rows, {name: f"IF(abs({c}) < double('inf'), {c}, NULL)" for name, c in floating.items()})
 
 
-def current_readings(raw: DataFrame, grain: Grain) -> DataFrame:
-    """The latest download of each station and time, with every missing value as null."""
-    return blank_non_finite(latest_revision(raw).selectExpr(*grain.cleaned_columns), grain.measures)
+def current_readings(
+    raw: DataFrame, grain: Grain, work: Callable[[DataFrame, Series], DataFrame] = lambda rows, series: rows
+) -> DataFrame:
+    """The latest download of each station and time, with every missing value as null, after ``work``."""
+    readings = blank_non_finite(raw.selectExpr(*grain.cleaned_columns, "fetched_at"), grain.measures)
+    return latest_series(readings, grain, lambda rows, series: work(rows.drop("fetched_at"), series))
 
 
 def fill_constant(rows: DataFrame, columns: Sequence[str], value: float = 0) -> DataFrame:
@@ -58,12 +62,10 @@ def fill_constant(rows: DataFrame, columns: Sequence[str], value: float = 0) ->
     return rows.fillna(value, [quoted(name) for name in columns])
 
 
-def fill_by_rule(
-    rows: DataFrame, series: Series, columns: Sequence[str], keep_position: bool = False
-) -> DataFrame:
-    """Fill the nulls of each numeric column in ``columns`` by its :func:`fill_rule`."""
+def fill_by_rule(rows: DataFrame, series: Series, columns: Sequence[str], **options: bool) -> DataFrame:
+    """Fill each numeric column of ``columns`` by its :func:`fill_rule`; ``options`` are :func:`fill_gaps`'s."""
     numeric = [name for name in numeric_columns(rows) if name in columns]
-    filled = fill_gaps(rows, series, filled_by("interpolate", numeric), filled_by("carry", numeric), keep_position)
+    filled = fill_gaps(rows, series, filled_by("interpolate", numeric), filled_by("carry", numeric), **options)
     return fill_constant(filled, filled_by("zero", numeric))
 
 
@@ -86,8 +88,11 @@ def floor_negatives(rows: DataFrame) -> DataFrame:
 
 def clip_ranges(rows: DataFrame, bounds: Mapping[str, Bounds] = BOUNDS) -> DataFrame:
     """Limit the numeric columns that have bounds. NaN must have been turned into null before."""
-    limits = bounded_columns(rows, bounds)
-    return rows.withColumns({name: clamp(F.col(quoted(name)), *limit) for name, limit in limits.items()})
+    limited = {}
+    for name, (low, high) in bounded_columns(rows, bounds).items():
+        cases = (f"WHEN {quoted(name)} {side} {end} THEN {end}" for side, end in (("<", low), (">", high)) if end is not None)
+        limited[name] = f"CASE {' '.join(cases) or 'WHEN false THEN NULL'} ELSE {quoted(name)} END"
+    return replace_columns(rows, limited)
 
 
 def make_possible(rows: DataFrame) -> DataFrame:
@@ -101,8 +106,8 @@ def clean(raw: DataFrame, grain: Grain, keep_position: bool = False) -> DataFram
     A gap stays open only if the station never reports that measure. Stations are therefore dropped
     whole, and the positions that ``keep_position`` asks for have no holes.
     """
-    filled = fill_by_rule(current_readings(raw, grain), Series.of(grain), grain.measures, keep_position)
-    return make_possible(drop_incomplete(filled, grain.measures))
+    fill = partial(fill_by_rule, columns=grain.measures, keep_position=keep_position, drop_unfillable=True)
+    return make_possible(current_readings(raw, grain, fill))
 
 
 def repair_counters(filled: DataFrame, grain: Grain) -> list[Column]:

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.numeric import quoted
+from stationcast.operators.reshape import replace_columns
 from stationcast.operators.series import POSITION, Series
 
 INTERPOLATION_DECIMALS = 9
@@ -19,6 +20,20 @@ class _Anchor:
     name: str
     expression: str
     is_position: bool = False
+    is_carried: bool = False
+
+    def in_block(self, series: Series) -> list[str]:
+        """SQL for ``<name>_before`` and ``<name>_after``, as far as the row's own block knows them.
+
+        A frame that ends at the last row would be recomputed for every row, so it is avoided. A
+        carried column looks ahead only before its first value, which one pass finds for all rows.
+        """
+        before = f"last({self.expression}) IGNORE NULLS {series.over('ROWS UNBOUNDED PRECEDING')}"
+        after = f"lead({self.expression}) IGNORE NULLS {series.over()}"
+        if self.is_carried:
+            whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+            after = f"first({self.expression}) IGNORE NULLS {series.over(whole)}"
+        return [f"{before} AS {self.name}_before", f"{after} AS {self.name}_after"]
 
     def in_series(self, column: str) -> str:
         """SQL for ``column``, with a position counted from the series' start, not the block's."""
@@ -31,38 +46,37 @@ def fill_gaps(
     interpolate: Sequence[str] = (),
     carry: Sequence[str] = (),
     keep_position: bool = False,
+    drop_unfillable: bool = False,
 ) -> DataFrame:
-    """Fill nulls in time order. A column that is null throughout a series stays null.
+    """Fill nulls in time order. A column that is null throughout a series cannot be filled.
 
     Args:
         interpolate: Columns filled linearly by row position between the nearest known values.
             Gaps at the ends of a series take the nearest value.
         carry: Columns that take the nearest earlier value, or else the nearest later one.
         keep_position: Also return ``POSITION``, which saves later windows from numbering again.
+        drop_unfillable: Leave out the series in which one of these columns stays null.
     """
-    anchors, filled = [], {}
+    anchors, filled, fillable = [], {}, []
     for index, name in enumerate([*interpolate, *carry]):
         column, value, at = quoted(name), f"_value{index}", f"_at{index}"
-        anchors.append(_Anchor(value, column))
-        choices = [f"{value}_before", f"{value}_after"]
+        anchors.append(_Anchor(value, column, is_carried=name in carry))
+        filled[name] = nearest = f"coalesce({value}_before, {value}_after)"
+        fillable.append(f"{nearest} IS NOT NULL")
         if name in interpolate:
             anchors.append(_Anchor(at, f"IF({column} IS NULL, NULL, {POSITION})", is_position=True))
             rise = f"({value}_after - {value}_before) * ({POSITION} - {at}_before)"
             line = f"{value}_before + try_divide({rise}, {at}_after - {at}_before)"
-            choices.insert(0, f"round({line}, {INTERPOLATION_DECIMALS})")
-        filled[name] = f"coalesce({column}, {', '.join(choices)}) AS {column}"
-
-    order = series.block_order(rows)
-    numbered = series.with_blocks(rows).withColumn(POSITION, F.row_number().over(order).cast("bigint"))
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    nearest = numbered.withColumns(
-        {f"{a.name}_before": F.expr(f"last({a.expression}) IGNORE NULLS").over(so_far) for a in anchors}
-        | {f"{a.name}_after": F.expr(f"lead({a.expression}) IGNORE NULLS").over(order) for a in anchors}
-    )
+            filled[name] = f"coalesce({column}, round({line}, {INTERPOLATION_DECIMALS}), {nearest})"
+
+    numbered = series.numbered_in_blocks(rows)
+    anchored = numbered.selectExpr("*", *(sql for anchor in anchors for sql in anchor.in_block(series)))
     if series.block_days:
-        nearest = _reach_across_blocks(nearest, _block_surroundings(numbered, series, anchors), series, anchors)
-    columns = [filled.get(name, quoted(name)) for name in rows.columns]
-    return nearest.selectExpr(*columns, *([POSITION] if keep_position else []))
+        anchored = _reach_across_blocks(anchored, _block_surroundings(numbered, series, anchors), series, anchors)
+    if drop_unfillable and fillable:
+        anchored = anchored.where(" AND ".join(fillable))
+    columns = [f"{filled[name]} AS {quoted(name)}" if name in filled else quoted(name) for name in rows.columns]
+    return anchored.selectExpr(*columns, *([POSITION] if keep_position else []))
 
 
 def _block_surroundings(numbered: DataFrame, series: Series, anchors: Sequence[_Anchor]) -> DataFrame:
@@ -72,29 +86,24 @@ def _block_surroundings(numbered: DataFrame, series: Series, anchors: Sequence[_
         for a in anchors
         for end, pick in (("first", "min_by"), ("last", "max_by"))
     ]
-    earlier, later = series.earlier_blocks(), series.later_blocks()
-    blocks = (
-        numbered.groupBy(*series.block_keys)
-        .agg(F.max(POSITION).alias("_size"), *ends)
-        .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    )
-    outside = {
-        f"{a.name}_{side}_block": F.expr(f"last({a.in_series(f'{a.name}_{end}')}) IGNORE NULLS").over(frame)
-        for side, end, frame in (("before", "last", earlier), ("after", "first", later))
+    sides = (("before", "last", series.over_earlier_blocks()), ("after", "first", series.over_later_blocks()))
+    outside = (
+        f"last({a.in_series(f'{a.name}_{end}')}) IGNORE NULLS {frame} AS {a.name}_{side}_block"
+        for side, end, frame in sides
         for a in anchors
-    }
-    return blocks.withColumns(outside).selectExpr(*map(quoted, series.block_keys), "_offset", *outside)
+    )
+    return series.block_summaries(numbered, *ends).selectExpr(*map(quoted, series.block_keys), "_offset", *outside)
 
 
 def _reach_across_blocks(
-    nearest: DataFrame, surroundings: DataFrame, series: Series, anchors: Sequence[_Anchor]
+    anchored: DataFrame, surroundings: DataFrame, series: Series, anchors: Sequence[_Anchor]
 ) -> DataFrame:
     """Where a row's own block has no anchor on one side, take the one from beyond the block."""
     widened = {
-        column: F.expr(f"coalesce({a.in_series(column)}, {column}_block)")
-        for a in anchors
-        for column in (f"{a.name}_before", f"{a.name}_after")
+        column: f"coalesce({anchor.in_series(column)}, {column}_block)"
+        for anchor in anchors
+        for column in (f"{anchor.name}_before", f"{anchor.name}_after")
     }
     # The rows are already partitioned and sorted by block, so a merge join moves only the summaries.
-    joined = nearest.join(surroundings.hint("merge"), series.block_keys)
-    return joined.withColumns(widened | {POSITION: F.expr(f"{POSITION} + _offset")})
+    joined = anchored.join(surroundings.hint("merge"), series.block_keys)
+    return replace_columns(joined, widened | {POSITION: f"{POSITION} + _offset"})

@@ -4,13 +4,13 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DoubleType, FloatType, StringType, StructField, VariantType
+from pyspark.sql.types import StringType, StructField
 
 from stationcast.functions.calendar import is_on_the_hour, seconds_between
 from stationcast.functions.numeric import finite, is_above, is_below, quoted
 from stationcast.grains import BOUNDS, KEY, Bounds
 from stationcast.operators.cleaning import bounded_columns
-from stationcast.operators.reshape import drop_repeated_columns, stack
+from stationcast.operators.reshape import drop_repeated_columns, is_floating, is_orderable, stack
 from stationcast.operators.series import Series, first_rows
 
 GARBLED_SHARE = 0.3
@@ -37,17 +37,12 @@ RECONCILED = {
 }
 
 
-def _is_floating(field: StructField) -> bool:
-    return isinstance(field.dataType, DoubleType | FloatType)
-
-
 def _present(field: StructField) -> str:
     """SQL for the field's value in a form that can be ordered, with NaN as null."""
     name = quoted(field.name)
-    if _is_floating(field):
+    if is_floating(field):
         return f"nanvl({name}, NULL)"
-    orderable = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    return name if orderable else f"string({name})"
+    return name if is_orderable(field) else f"string({name})"
 
 
 def _is_constant(field: StructField) -> Column:
@@ -144,7 +139,7 @@ def quality_report(rows: DataFrame, by: Sequence[str] = (), label: str = "column
             "row_count": F.expr("count(*)"),
             "missing": F.expr(f"count(*) - count({_present(field)})"),
             "infinite": F.expr(
-                f"count_if(abs({quoted(field.name)}) = double('inf'))" if _is_floating(field) else "0L"
+                f"count_if(abs({quoted(field.name)}) = double('inf'))" if is_floating(field) else "0L"
             ),
             "is_constant": _is_constant(field),
         }

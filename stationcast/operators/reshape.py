@@ -6,18 +6,31 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import AtomicType, DoubleType, FloatType, NumericType, StructField, VariantType
 
 from stationcast.functions.numeric import quoted
 from stationcast.grains import KEY, TEST_START
 
 
+def is_orderable(field: StructField) -> bool:
+    return isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+
+
+def is_floating(field: StructField) -> bool:
+    return isinstance(field.dataType, DoubleType | FloatType)
+
+
+def replace_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace some columns in place by SQL, in one projection and one call to the JVM."""
+    return rows.selectExpr(*(f"{expressions[c]} AS {quoted(c)}" if c in expressions else quoted(c) for c in rows.columns))
+
+
 def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
 def floating_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]
+    return [field.name for field in rows.schema if is_floating(field)]
 
 
 def require_columns(rows: DataFrame, types: Mapping[str, str | None], what: str) -> None:

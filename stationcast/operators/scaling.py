@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.numeric import double_literal, quoted
+from stationcast.operators.reshape import replace_columns
 from stationcast.runtime.local import collect_at_most, small_table
 
 METHODS = ("standard", "minmax")
@@ -102,9 +103,7 @@ class Scaler:
 
     def _replace(self, rows: DataFrame, formula: str) -> DataFrame:
         def expression(name: str) -> str:
-            if name not in self.columns:
-                return quoted(name)
             offset, divisor = map(double_literal, self.offset_and_divisor(name))
-            return f"{formula.format(value=quoted(name), offset=offset, divisor=divisor)} AS {quoted(name)}"
+            return formula.format(value=quoted(name), offset=offset, divisor=divisor)
 
-        return rows.selectExpr(*map(expression, rows.columns))
+        return replace_columns(rows, {name: expression(name) for name in self.columns})

@@ -1,19 +1,30 @@
 """Row order within a station's series, without giving a busy station to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
-from stationcast.functions.calendar import day_number
 from stationcast.functions.numeric import quoted
 from stationcast.grains import KEY, Grain
+from stationcast.operators.reshape import is_orderable, union_all
 
 BLOCK = "_block"
 POSITION = "_position"
 
+# A station with more stored rows than this, over eleven years of hours, is never left to one task.
+BUSY_ROWS = 100_000
+
+# With more busy stations than this, listing them gains nothing, and all are treated as busy.
+MAX_LISTED = 1_000
+
+_ALL_PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def over(partition: Sequence[str], order: str, frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(map(quoted, partition))} ORDER BY {order} {frame})"
+
 
 @dataclass(frozen=True)
 class Series:
@@ -46,32 +57,37 @@ class Series:
     def with_blocks(self, rows: DataFrame) -> DataFrame:
         if not self.block_days:
             return rows
-        return rows.withColumn(BLOCK, F.floor(day_number(F.col(self.time)) / self.block_days))
+        # A block that cannot be null keeps joins from pushing a filter into only one of its readers.
+        block = F.expr(f"coalesce(floor(unix_date(date({quoted(self.time)})) / {self.block_days}), 0)")
+        return rows.withColumn(BLOCK, block)
+
+    def over(self, frame: str = "") -> str:
+        """An SQL window over a block's rows in time order."""
+        return over(self.block_keys, quoted(self.time), frame)
 
-    def block_order(self, rows: DataFrame) -> WindowSpec:
-        """Time order inside a block of ``rows``.
+    def numbered_in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add the block, if there are any, and the row's ``POSITION`` in it from 1.
 
-        The other columns break ties. The block summaries and the rows they are joined back to
-        then agree on every position, and Spark serves both from one shuffle.
+        With blocks, the other columns break ties. Block summaries and the rows they are joined
+        back to then need the same columns, so Spark serves both from one shuffle.
         """
-        ties = [
-            quoted(field.name)
-            for field in rows.schema
-            if self.block_days
-            and field.name not in (*self.block_keys, self.time)
-            and isinstance(field.dataType, AtomicType)
-            and not isinstance(field.dataType, VariantType)
-        ]
-        return Window.partitionBy(*self.block_keys).orderBy(self.time, *ties)
-
-    def earlier_blocks(self) -> WindowSpec:
-        """The frame of all earlier blocks, for a table with one row per block."""
-        return Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-
-    def later_blocks(self) -> WindowSpec:
-        """The frame of all later blocks, nearest last. A frame that grows is linear in cost."""
-        backwards = Window.partitionBy(*self.keys).orderBy(F.desc(BLOCK))
-        return backwards.rowsBetween(Window.unboundedPreceding, -1)
+        others = (field for field in rows.schema if field.name not in (*self.keys, self.time))
+        ties = [quoted(field.name) for field in others if self.block_days and is_orderable(field)]
+        order = Window.partitionBy(*self.block_keys).orderBy(self.time, *ties)
+        return self.with_blocks(rows).withColumn(POSITION, F.row_number().over(order).cast("bigint"))
+
+    def block_summaries(self, numbered: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per block with ``aggregates`` and ``_offset``, the number of rows in earlier blocks."""
+        blocks = numbered.groupBy(*self.block_keys).agg(F.max(POSITION).alias("_size"), *aggregates)
+        return blocks.selectExpr("*", f"coalesce(sum(_size) {self.over_earlier_blocks()}, 0) AS _offset")
+
+    def over_earlier_blocks(self) -> str:
+        """An SQL window over the summaries of all earlier blocks."""
+        return over(self.keys, BLOCK, _ALL_PRECEDING)
+
+    def over_later_blocks(self) -> str:
+        """An SQL window over the summaries of all later blocks, the nearest last."""
+        return over(self.keys, f"{BLOCK} DESC", _ALL_PRECEDING)
 
 
 def latest_revision(
@@ -92,15 +108,35 @@ def first_rows(
     return numbered.where(F.col(place) <= count)
 
 
+def latest_series(
+    raw: DataFrame, grain: Grain, work: Callable[[DataFrame, Series], DataFrame] = lambda rows, series: rows
+) -> DataFrame:
+    """Keep the latest download of each city and time, and apply ``work`` to the resulting series.
+
+    A count over the city column first finds the busy stations. All others are shuffled and sorted
+    once, by station, for revisions and ``work`` together. A busy one is thinned out before the
+    shuffle, spread by time, and handed to ``work`` as a series in blocks.
+    """
+    series, city = Series.of(grain), F.col("city")
+    sizes = raw.groupBy(city).count()
+    busy = [row.city for row in sizes.where(F.col("count") > BUSY_ROWS).limit(MAX_LISTED + 1).collect()]
+    if len(busy) > MAX_LISTED:
+        return work(latest_revision(raw), series)
+    quiet = raw.where(~city.isin(busy)) if busy else raw
+    previous = "lag(time) OVER (PARTITION BY city ORDER BY time, fetched_at DESC) AS _previous"
+    latest = quiet.selectExpr("*", previous).where("NOT time <=> _previous").drop("_previous")
+    parts = [work(latest, replace(series, block_days=None))]
+    if busy:
+        parts.append(work(latest_revision(raw.where(city.isin(busy))), series))
+    return union_all(parts)
+
+
 def number_rows(rows: DataFrame, series: Series) -> DataFrame:
     """Add ``POSITION``, the row's number in its series from 1."""
-    blocked = series.with_blocks(rows)
-    numbered = blocked.withColumn(POSITION, F.row_number().over(series.block_order(rows)).cast("bigint"))
+    numbered = series.numbered_in_blocks(rows)
     if not series.block_days:
         return numbered
-    sizes = numbered.groupBy(*series.block_keys).agg(F.max(POSITION).alias("_size"))
-    offset = F.coalesce(F.sum("_size").over(series.earlier_blocks()), F.lit(0))
-    offsets = sizes.select(*series.block_keys, offset.alias("_offset"))
+    offsets = series.block_summaries(numbered)
     return (
         numbered.join(offsets.hint("merge"), series.block_keys)
         .withColumn(POSITION, F.col(POSITION) + F.col("_offset"))

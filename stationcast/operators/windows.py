@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stationcast.functions.numeric import quoted
-from stationcast.operators.series import POSITION, Series, number_rows
+from stationcast.operators.series import POSITION, Series, number_rows, over
 
 CHUNK_ROWS = 2048
 
@@ -54,7 +54,7 @@ class Windows:
         return POSITION if self.series.block_days else self.series.time
 
     def _over(self, frame: str = "") -> str:
-        return f"OVER (PARTITION BY {', '.join(map(quoted, self._partition))} ORDER BY {quoted(self._order)} {frame})"
+        return over(self._partition, quoted(self._order), frame)
 
     def ago(self, expression: str, rows: int) -> str:
         """``expression`` in the row that many before the last input row."""

@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.grains import DAILY, HOURLY, KEY, Grain
+from stationcast.functions.numeric import quoted
+from stationcast.grains import DAILY, HOURLY, KEY, STATION_COLUMNS, Grain
 from stationcast.operators import cleaning, profiling
-from stationcast.operators.gaps import fill_gaps
-from stationcast.operators.series import Series, latest_revision
+from stationcast.operators.series import Series, latest_series
 from stationcast.plans import inputs
 from stationcast.runtime.local import side_by_side, small_table
-from stationcast.runtime.scratch import materialize, temporary_tables
 from stationcast.sources.tables import Output, read_observations
 
 __all__ = [
@@ -29,28 +28,36 @@ __all__ = [
     "zero_fill_hourly_amounts",
 ]
 
-_BOOKKEEPING = ("data_type", "fetched_at")
-
 
 def _clean(spark: SparkSession, data_dir: str, grain: Grain, output_dir: str | None) -> DataFrame:
-    """Write the cleaned table, with any further column that is not noise, and two reports on it."""
-    output, counters = Output(spark, output_dir), Observation()
-    with temporary_tables(spark):
-        latest = latest_revision(read_observations(spark, data_dir, grain))
-        readings = materialize(cleaning.blank_non_finite(latest, latest.columns), "readings")
-        (informative, noise), _ = side_by_side(
-            spark,
-            partial(profiling.drop_noise, readings, keep=grain.cleaned_columns),
-            partial(output.report, f"{grain.name}_missing_values", profiling.missing_profile(readings)),
-        )
-        kept = informative.drop(*_BOOKKEEPING)
-        measures = [*grain.measures, *(name for name in kept.columns if name not in grain.cleaned_columns)]
-        filled = cleaning.fill_by_rule(kept, Series.of(grain), measures)
-        counted = filled.observe(counters, *cleaning.repair_counters(filled, grain))
-        stored = output.write(f"cleaned_{grain.name}", cleaning.make_possible(cleaning.drop_incomplete(counted, grain.measures)))
-    counts = counters.get
+    """Write the cleaned table, with any further column that is not noise, and two reports on it.
+
+    The reports are counted on the rows as they pass, so the table is shuffled and read only once.
+    """
+    output, counters, raw = Output(spark, output_dir), Observation(), read_observations(spark, data_dir, grain)
+    informative, noise = profiling.drop_noise(raw, keep=(*grain.cleaned_columns, "fetched_at"))
+    kept = informative.drop("data_type")
+    values = [name for name in kept.columns if name not in (*STATION_COLUMNS, "time", "fetched_at")]
+
+    def fill(rows: DataFrame, series: Series) -> DataFrame:
+        flags = (f"{quoted(name)} IS NULL AS _missing{index}" for index, name in enumerate(values))
+        return cleaning.fill_by_rule(rows.selectExpr("*", *flags).drop("fetched_at"), series, values)
+
+    filled = latest_series(cleaning.blank_non_finite(kept, values), grain, fill)
+    flags = [f"_missing{index}" for index in range(len(values))]
+    missing = (F.expr(f"count_if({flag}) AS {flag}") for flag in flags)
+    counted = filled.observe(counters, *cleaning.repair_counters(filled, grain), *missing).drop(*flags)
+    stored = output.write(f"cleaned_{grain.name}", cleaning.make_possible(cleaning.drop_incomplete(counted, grain.measures)))
+
+    counts = dict(counters.get)
+    gaps = small_table(spark, zip(values, map(counts.pop, flags), strict=True), "column_name string, missing bigint")
     schema = ", ".join([*(f"{name} bigint" for name in counts), "noise_columns map<string, string>"])
-    output.report(f"{grain.name}_repairs", small_table(spark, [(*counts.values(), list(noise.items()))], schema))
+    repairs = small_table(spark, [(*counts.values(), list(noise.items()))], schema)
+    side_by_side(
+        spark,
+        partial(output.report, f"{grain.name}_missing_values", gaps),
+        partial(output.report, f"{grain.name}_repairs", repairs),
+    )
     return stored.selectExpr(*grain.cleaned_columns)
 
 
@@ -88,31 +95,35 @@ def drop_hourly_noise_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.drop_noise(raw, keep=(*HOURLY.cleaned_columns, "fetched_at"))[0]
 
 
-def _hourly_measures(spark: SparkSession, data_dir: str, rule: str) -> tuple[DataFrame, list[str]]:
+def _fill_hourly(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
+    """Only the hourly measures that ``rule`` applies to, filled by it."""
     columns = cleaning.filled_by(rule, HOURLY.measures)
-    return inputs.current(spark, data_dir, HOURLY).select(*KEY, *columns), columns
+
+    def fill(rows: DataFrame, series: Series) -> DataFrame:
+        return cleaning.fill_by_rule(rows.select(*KEY, *columns), series, columns)
+
+    return cleaning.current_readings(read_observations(spark, data_dir, HOURLY), HOURLY, fill)
 
 
 def interpolate_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperatures, cloud cover and radiation with their gaps interpolated, and nothing else repaired."""
-    rows, columns = _hourly_measures(spark, data_dir, "interpolate")
-    return fill_gaps(rows, Series.of(HOURLY), interpolate=columns)
+    return _fill_hourly(spark, data_dir, "interpolate")
 
 
 def carry_hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly humidity, pressure, wind and code with the last known value carried into their gaps."""
-    rows, columns = _hourly_measures(spark, data_dir, "carry")
-    return fill_gaps(rows, Series.of(HOURLY), carry=columns)
+    return _fill_hourly(spark, data_dir, "carry")
 
 
 def zero_fill_hourly_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly precipitation, rain and snowfall, with nothing reported counting as none."""
-    return cleaning.fill_constant(*_hourly_measures(spark, data_dir, "zero"))
+    return _fill_hourly(spark, data_dir, "zero")
 
 
 def fill_daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily readings with each measure's gaps filled by its rule; no row is dropped or limited."""
-    return cleaning.fill_by_rule(inputs.current(spark, data_dir, DAILY), Series.of(DAILY), DAILY.measures)
+    fill = partial(cleaning.fill_by_rule, columns=DAILY.measures)
+    return cleaning.current_readings(read_observations(spark, data_dir, DAILY), DAILY, fill)
 
 
 def drop_incomplete_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stationcast.grains import DAILY, GRAINS, HOURLY, Grain
 from stationcast.operators.cleaning import blank_non_finite
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.reshape import spread, union_all, union_labelled
-from stationcast.operators.series import latest_revision
+from stationcast.operators.series import latest_series
 from stationcast.plans.inputs import per_grain
 from stationcast.runtime import files
 from stationcast.runtime.local import side_by_side
@@ -147,12 +147,10 @@ def resume_archive_ingest(
 
 def _load_lines(lines: DataFrame, grain: Grain, output: Output) -> DataFrame:
     records = materialize(station_csv.parse_lines(lines, grain), "lines")
-    accepted = records.where("reason IS NULL").drop("reason", "line")
-    rejected = records.where("reason IS NOT NULL").select("file_name", "reason", "line")
     readings, _ = side_by_side(
         output.spark,
-        partial(output.write, f"{grain.name}_readings", accepted),
-        partial(output.write, f"rejected_{grain.name}_lines", rejected),
+        partial(output.write, f"{grain.name}_readings", station_csv.accepted_lines(records)),
+        partial(output.write, f"rejected_{grain.name}_lines", station_csv.rejected_lines(records)),
     )
     return readings
 
@@ -190,7 +188,7 @@ def export_station_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     output = Output(spark, output_dir)
 
     def export(grain: Grain) -> None:
-        readings = blank_non_finite(latest_revision(read_observations(spark, data_dir, grain)), grain.measures)
+        readings = blank_non_finite(latest_series(read_observations(spark, data_dir, grain), grain), grain.measures)
         station_csv.write_per_station(readings, grain, output.path(grain.name))
 
     def manifest(grain: Grain) -> DataFrame:

@@ -8,7 +8,7 @@ from stationcast.grains import DAILY, EVENT_TASKS, HOURLY, Grain
 from stationcast.operators import profiling
 from stationcast.operators.features import with_derived
 from stationcast.operators.reshape import in_split, spread, with_split
-from stationcast.operators.series import Series, latest_revision
+from stationcast.operators.series import Series, latest_revision, latest_series
 from stationcast.plans.inputs import cleaned, per_grain
 from stationcast.sources.tables import read_observations
 
@@ -44,7 +44,7 @@ def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per station which hourly measures have gaps or infinities, or are stuck at one value."""
-    readings = latest_revision(read_observations(spark, data_dir, HOURLY))
+    readings = latest_series(read_observations(spark, data_dir, HOURLY), HOURLY)
     return profiling.quality_report(readings.selectExpr("city", *HOURLY.measures), by=["city"], label="measure")
 
 

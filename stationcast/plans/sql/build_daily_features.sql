@@ -11,9 +11,10 @@ WITH unscaled AS (
     FROM clean_daily_observations JOIN daily_derived_features USING (city, time)
 ), z AS (
     SELECT city, time,
-           (COLUMNS(* EXCLUDE (city, time)) - favg(COLUMNS(* EXCLUDE (city, time))) FILTER (year(time) < 2024) OVER ())
-           / coalesce(nullif(stddev_pop(COLUMNS(* EXCLUDE (city, time))) FILTER (year(time) < 2024) OVER (), 0), 1)
-    FROM (SELECT city, time, COLUMNS('^(latitude|longitude)|temperature|_(max|sum|sin|cos)$') FROM unscaled)
+           (COLUMNS(* EXCLUDE (city, time, split))
+            - favg(COLUMNS(* EXCLUDE (city, time, split))) FILTER (split = 'train') OVER ())
+           / coalesce(nullif(stddev_pop(COLUMNS(* EXCLUDE (city, time, split))) FILTER (split = 'train') OVER (), 0), 1)
+    FROM (SELECT city, time, split, COLUMNS('^(latitude|longitude)|temperature|_(max|sum|sin|cos)$') FROM unscaled)
 ), cities AS (
     SELECT city, rank() OVER (ORDER BY city) - 1 AS id FROM unscaled WHERE split = 'train' GROUP BY city
 ), countries AS (

@@ -7,9 +7,10 @@ WITH unscaled AS (
     JOIN encode_hourly_categories USING (city, time, country, weather_code)
 ), z AS (
     SELECT city, time,
-           (COLUMNS(* EXCLUDE (city, time)) - favg(COLUMNS(* EXCLUDE (city, time))) FILTER (year(time) < 2024) OVER ())
-           / coalesce(nullif(stddev_pop(COLUMNS(* EXCLUDE (city, time))) FILTER (year(time) < 2024) OVER (), 0), 1)
-    FROM (SELECT * EXCLUDE (country, split, day_period, season, is_cleaned) FROM unscaled)
+           (COLUMNS(* EXCLUDE (city, time, split))
+            - favg(COLUMNS(* EXCLUDE (city, time, split))) FILTER (split = 'train') OVER ())
+           / coalesce(nullif(stddev_pop(COLUMNS(* EXCLUDE (city, time, split))) FILTER (split = 'train') OVER (), 0), 1)
+    FROM (SELECT * EXCLUDE (country, day_period, season, is_cleaned) FROM unscaled)
 )
 SELECT city, country, z.latitude, z.longitude, time, z.temperature_2m, z.apparent_temperature, z.relative_humidity_2m,
        z.pressure_msl, z.precipitation, z.rain, z.snowfall, z.cloud_cover, z.wind_speed_10m, z.wind_direction_10m,

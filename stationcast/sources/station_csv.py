@@ -45,9 +45,9 @@ def write_per_station(rows: DataFrame, grain: Grain, folder: str, keep_other_sta
 def read_per_station(spark: SparkSession, grain: Grain, folder: str) -> DataFrame:
     """Read what :func:`write_per_station` wrote. A changed header or a damaged line is an error."""
     reader = spark.read.schema(schema_text(grain.reading_types | {STATION_FOLDER: "string"}))
-    return reader.options(**_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST").csv(folder).drop(
-        STATION_FOLDER
-    )
+    rows = reader.options(**_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST").csv(folder)
+    # Names are never null, but the reader takes an empty one for that.
+    return rows.drop(STATION_FOLDER).fillna("")
 
 
 def land_files(downloads: DataFrame, folder: str) -> None:
@@ -84,11 +84,11 @@ def _typed(text: Column, sql_type: str) -> Column:
 
 
 def parse_lines(lines: DataFrame, grain: Grain) -> DataFrame:
-    """Type every line after its file's first, binding fields by that header's names.
+    """Type every line, binding its fields by the names in its file's first line.
 
     Spark's CSV reader binds all files by position, which would silently mix up reordered columns.
-    Returns ``file_name``, the grain's columns, and for a line that cannot be used its ``reason``
-    ('field_count', 'no_city' or 'bad_time') and the ``line`` itself. ``lines`` is read twice.
+    Pass the result to :func:`accepted_lines` and :func:`rejected_lines`; a line is rejected for its
+    'field_count', for 'no_city' or for a 'bad_time'. ``lines`` is read twice.
     """
     types = grain.reading_types
     first_lines = lines.groupBy("file_name").agg(F.min_by("line", "place").alias("header"))
@@ -98,11 +98,9 @@ def parse_lines(lines: DataFrame, grain: Grain) -> DataFrame:
         "size(names) AS width",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in types),
     )
-    # A line that equals the header is that header or a repeat of it, and never a reading.
     records = (
         Lookup.computed(layouts)
         .join(lines.drop("place"), ["file_name"], spread_by=["line"], how="inner")
-        .where("line <> header")
         .withColumn("fields", csv_fields(F.col("line")))
         .withColumns({name: _typed(F.expr(f"get(fields, {name}_at)"), sql_type) for name, sql_type in types.items()})
     )
@@ -114,4 +112,18 @@ def parse_lines(lines: DataFrame, grain: Grain) -> DataFrame:
         """
     )
     judged = records.withColumn("reason", reason)
-    return judged.selectExpr("file_name", *types, "reason", "IF(reason IS NULL, NULL, line) AS line")
+    return judged.selectExpr(
+        "file_name", *types, "reason", "IF(reason IS NULL, NULL, line) AS line", "line = header AS is_header"
+    )
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NULL").drop("reason", "line", "is_header")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """(file_name, reason, line) of the unusable lines. A header counts only where it is repeated."""
+    columns = ["file_name", "reason", "line"]
+    headers = parsed.where("is_header").groupBy(*columns).count()
+    repeats = headers.withColumn("copy", F.expr("explode(array_repeat(0, int(count) - 1))"))
+    return parsed.where("reason IS NOT NULL AND NOT is_header").select(*columns).union(repeats.select(*columns))

@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from stationcast.operators import encoding, lookup, series, windows
 from stationcast.runtime.session import get_session
+from tests.builders import write_awkward_observations
 from tests.support import Expected
 
-settings.register_profile("spark", deadline=None, max_examples=5, database=None, derandomize=True)
-settings.register_profile("spark", settings.get_profile("spark"), suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", deadline=None, max_examples=5, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 
@@ -44,3 +47,18 @@ def small_dir():
 @pytest.fixture(scope="session")
 def expected(data_dir):
     return Expected(data_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_observations(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Lower the size limits, so that small tables take the paths that are meant for very large ones."""
+    monkeypatch.setattr(series, "BUSY_ROWS", 60)
+    monkeypatch.setattr(windows, "CHUNK_ROWS", 10)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "SALTS", 3)
+    monkeypatch.setattr(encoding, "LOCAL_CATEGORIES", 1)

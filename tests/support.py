@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,3 +83,29 @@ def _signature(schema: pa.Schema) -> list[tuple[str, str]]:
         return f"array<{name_of(kind.value_type)}>" if pa.types.is_list(kind) else str(kind)
 
     return [(field.name, name_of(field.type)) for field in schema]
+
+
+def assert_quantile(estimate: float, values: np.ndarray, level: float) -> None:
+    """``estimate`` is one of ``values``, and its rank is within a thousandth of ``level``."""
+    assert np.abs(values - estimate).min() <= 1e-9
+    assert (values < estimate - 1e-9).sum() <= (level + 0.001) * len(values) + 1
+    assert (values <= estimate + 1e-9).sum() >= (level - 0.001) * len(values) - 1
+
+
+def pairwise_auc(actual, probability) -> float | None:
+    """The area under the ROC curve by its definition."""
+    actual, probability = np.asarray(actual), np.asarray(probability)
+    leads = probability[actual == 1, None] - probability[actual == 0]
+    return float(((leads > 0) + (leads == 0) / 2).mean()) if leads.size else None
+
+
+def value_scores(actual, predicted) -> dict[str, float]:
+    errors = np.asarray(actual) - np.asarray(predicted)
+    mse = (errors**2).mean()
+    return {"mae": np.abs(errors).mean(), "rmse": math.sqrt(mse), "r2": 1 - mse / np.var(actual)}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was really run."""
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
