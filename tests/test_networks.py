@@ -165,6 +165,9 @@ def test_gradients_equal_finite_differences(spark, small_dir, shape):
     network, rng = Network.from_table(read_table(spark, small_dir, "network_weights"), shape), np.random.default_rng(4)
     widths = (shape.deep[0].inputs - sum(shape.embeddings.values()), shape.wide.inputs, shape.output.units)
     batch = (rng.integers(-1, 4, (12, len(shape.embeddings))), *(rng.normal(size=(12, width)) for width in widths))
+    # Some supplied fusion units give exactly 0, where a ReLU has no derivative to compare with.
+    for layer in shape.layers:
+        network.parameters[layer.name, "bias"] += 0.01
 
     def differentiate():
         learner = Backpropagation(network, np.arange(1.0, 1 + widths[2]), 0.3, np.random.default_rng(5))
