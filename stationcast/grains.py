@@ -58,7 +58,7 @@ class Grain:
     targets: tuple[str, ...]
     window_length: int
     patience: int
-    block_days: int | None
+    block_days: int
 
     @property
     def quantities(self) -> tuple[str, ...]:
@@ -110,8 +110,7 @@ DAILY = Grain(
     ),
     window_length=7,
     patience=8,
-    # Once revisions are resolved, the calendar bounds a daily series: 36,525 rows a century.
-    block_days=None,
+    block_days=3650,
 )
 
 HOURLY = Grain(

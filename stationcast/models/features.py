@@ -12,13 +12,14 @@ from stationcast.grains import TEST_START, Grain
 from stationcast.operators import features
 from stationcast.operators.cleaning import clean
 from stationcast.operators.encoding import CategoryEncoder
-from stationcast.operators.reshape import in_split, with_split
+from stationcast.operators.reshape import in_split, task_count, with_split
 from stationcast.operators.scaling import Scaler
 from stationcast.operators.series import POSITION, Series
 from stationcast.operators.windows import Windows
 from stationcast.runtime import files
 from stationcast.runtime.local import side_by_side, small_table
 from stationcast.runtime.scratch import materialize
+from stationcast.runtime.session import limit_generated_methods
 from stationcast.sources.tables import Output, read_observations, read_table
 
 _log = logging.getLogger(__name__)
@@ -74,7 +75,12 @@ class FeatureModel:
         return cls(grain, settings, encoder, scaler)
 
     def transform(self, cleaned: DataFrame) -> DataFrame:
-        return self.encoder.transform(self.scaler.transform(_unfitted_features(cleaned, self.grain, self.settings)))
+        """Ids are looked up first, while the rows are still narrow, but come last among the columns."""
+        limit_generated_methods(cleaned.sparkSession)
+        encoded = self.encoder.transform(cleaned)
+        widened = self.scaler.transform(_unfitted_features(encoded, self.grain, self.settings))
+        ids = self.encoder.id_columns
+        return widened.selectExpr(f"* EXCEPT ({', '.join(ids)})", *ids) if ids else widened
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write settings, statistics and dictionaries to the grain's own subfolder of ``folder``."""
@@ -128,7 +134,7 @@ class FeatureSet:
         If a training job left its feature model in ``model_dir``, that one is used instead, so that
         saved models keep seeing the ids and scales they were trained on.
         """
-        rows = clean(read_observations(spark, folder, grain), grain, keep_position=bool(grain.block_days))
+        rows = clean(read_observations(spark, folder, grain), grain, keep_position=True)
         cleaned = materialize(rows, f"cleaned-{grain.name}")
         if model_dir and files.exists(spark, _model_path(model_dir, grain)):
             return cls(cleaned, FeatureModel.load(spark, model_dir, grain))
@@ -136,8 +142,8 @@ class FeatureSet:
 
     @cached_property
     def tasks(self) -> int:
-        """How many tasks share work on the features: as many as cleaned them, and one per core at least."""
-        return max(self.cleaned.sparkSession.sparkContext.defaultParallelism, len(self.cleaned.inputFiles()))
+        """How many tasks share the work on the features."""
+        return task_count(self.cleaned)
 
     @property
     def grain(self) -> Grain:

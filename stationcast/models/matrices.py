@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.runtime.scratch import checkpoint
 from stationcast.runtime.shipping import ship_package
 
 # At most this many partial results are added up in any one place.
@@ -95,7 +96,7 @@ class Matrices:
     def cached(self) -> Iterator["Matrices"]:
         """The same matrices, kept as raw bytes on the executors so that a pass converts nothing.
 
-        Blocks that are lost with an executor are recomputed from the table's lineage.
+        Blocks that are lost with an executor are read again from their checkpoint.
         """
         read = self._reader()
 
@@ -105,7 +106,7 @@ class Matrices:
         def unpack(column: pa.Array) -> Iterator[np.ndarray]:
             return (pickle.loads(block.as_buffer()) for block in column)
 
-        blocks = self.table.mapInArrow(pack, "block binary").persist()
+        blocks = checkpoint(self.table.mapInArrow(pack, "block binary")).persist()
         try:
             yield Matrices(blocks, unpack, self.partitions)
         finally:

@@ -270,7 +270,7 @@ def _run_epoch(matrices: Matrices, problem: _Problem, progress: _Progress) -> No
 def _shards(features: FeatureSet, seed: int) -> Matrices:
     """The training samples in an order that depends only on their keys and the seed."""
     windows, grain = features.windows("train"), features.grain
-    training = windows.select(samples.network_inputs(windows, grain) | samples.targets(windows, grain))
+    training = samples.network_inputs(windows, grain, samples.targets(windows, grain))
     rows, (fewest, most) = features.model.scaler.training_rows, SHARD_ROWS
     cores = training.sparkSession.sparkContext.defaultParallelism
     count = max(1, min(cores, rows // fewest), math.ceil(rows / most))

@@ -61,9 +61,13 @@ class CategoryEncoder:
     def classes(self) -> dict[str, int]:
         return {column: dictionary.classes for column, dictionary in self.dictionaries.items()}
 
+    @property
+    def id_columns(self) -> list[str]:
+        return [f"{column}_id" for column in self.dictionaries]
+
     def transform(self, rows: DataFrame, spread_by: Sequence[str] = ("time",)) -> DataFrame:
         """Add ``<column>_id`` for each column; a value that training lacked gets ``UNSEEN``."""
-        kept, ids = rows.columns, [f"{column}_id" for column in self.dictionaries]
+        kept, ids = rows.columns, self.id_columns
         for (column, dictionary), name in zip(self.dictionaries.items(), ids, strict=True):
             entries = dictionary.entries.select(F.col("category").alias(column), F.col("category_id").alias(name))
             rows = entries.join(rows, [column], spread_by)

@@ -1,14 +1,17 @@
 """Delivered forecasts: turning them into physical values and pairing them with what happened."""
 
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions import probability
 from stationcast.functions.numeric import clamp, finite
 from stationcast.grains import DAILY, EVENT_TASKS, HOURLY, KEY, TASK_COLUMNS, Bounds
 from stationcast.operators.features import with_derived
+from stationcast.operators.series import Series
+from stationcast.operators.windows import Windows
 from stationcast.runtime.local import collect_at_most
 
 # The model that delivers event probabilities, and the one that delivers only amounts.
@@ -71,12 +74,17 @@ def outcomes(cleaned: DataFrame, tasks: Collection[str], prefix: str = "actual_"
     return days.selectExpr(*KEY, "country", *(f"double({TASK_COLUMNS[task]}) AS {prefix}{task}" for task in tasks))
 
 
-def with_baselines(observed: DataFrame, tasks: Collection[str]) -> DataFrame:
-    """Keep the :func:`outcomes` that follow an observed day, and add that day's as ``baseline_<task>``."""
-    days = Window.partitionBy("city").orderBy("time")
-    baselines = {f"baseline_{task}": F.lag(f"actual_{task}").over(days) for task in tasks}
-    paired = observed.withColumns(baselines | {"days_since": F.datediff("time", F.lag("time").over(days))})
-    return paired.where("days_since = 1").drop("days_since")
+def outcomes_with_baselines(cleaned: DataFrame, tasks: Collection[str]) -> DataFrame:
+    """The :func:`outcomes` of the days that follow an observed day, with that day's as ``baseline_<task>``."""
+    columns = {task: TASK_COLUMNS[task] for task in tasks}
+    derive = partial(with_derived, grain=DAILY, names=columns.values())
+    days = Windows(cleaned, Series.of(DAILY), length=2, horizon=0, derive=derive)
+    pairs = days.select(
+        {"country": "country", "days_apart": f"datediff(time, {days.first('time')})"}
+        | {f"actual_{task}": name for task, name in columns.items()}
+        | {f"baseline_{task}": days.first(name) for task, name in columns.items()}
+    )
+    return pairs.where("days_apart = 1").drop("days_apart")
 
 
 def pair_tasks(joined: DataFrame, tasks: Collection[str], extra: Collection[str] = ()) -> DataFrame:

@@ -120,3 +120,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def task_count(rows: DataFrame) -> int:
+    """Tasks for work that costs more than its bytes suggest: one per input file, and per core at least."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))

@@ -4,14 +4,14 @@ Most functions return SQL by column name, for :meth:`stationcast.operators.windo
 The order of each list is the order of the models' inputs, so it is part of every saved model.
 """
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from stationcast.functions.calendar import DAY_PERIODS, SEASONS
-from stationcast.grains import DAILY, HOURLY, Grain
+from stationcast.grains import DAILY, HOURLY, KEY, Grain
 from stationcast.operators.features import CYCLES, DAILY_FEATURES, HOURLY_FEATURES
 from stationcast.operators.windows import Windows
 
@@ -94,6 +94,11 @@ HOURLY_WIDE = (
     *GROUPS[HOURLY.name]["categorical"],
 )
 
+# The arrays that summarise a daily window, 103 values in all.
+SUMMARIES = ("means", "deviations", "latest", "changes", "cyclical_means", "flag_means")
+
+_DEEP_GROUPS = ("numerical", "cyclical", "flags")
+
 
 def feature_groups(grain: Grain, available: Collection[str] | None = None) -> dict[str, str]:
     """One row's features as an array per group, plus its season and period ids.
@@ -147,35 +152,48 @@ def daily_wide(windows: Windows, month: str = "month") -> dict[str, str]:
     }
 
 
-def daily_ids(windows: Windows) -> dict[str, str]:
-    """The three ids that the daily model's non-linear side embeds."""
-    return {"city_id": "city_id", "country_id": windows.first("country_id"), "season_id": SEASON_ID}
+def daily_summary(windows: Windows, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """Per sample, ``extra`` and what the daily model's non-linear side reads: three ids and ``SUMMARIES``.
 
-
-def daily_summary(windows: Windows) -> dict[str, list[str]]:
-    """The 103 values of the daily model's non-linear side, in six lists."""
-    groups = GROUPS[DAILY.name]
-    numerical = groups["numerical"]
-    return {
-        "means": [windows.rolling("avg", name) for name in numerical],
-        "deviations": [windows.rolling("stddev_samp", name) for name in numerical],
-        "latest": list(numerical),
-        "changes": [f"{name} - {windows.first(name)}" for name in numerical],
-        "cyclical_means": [windows.rolling("avg", name) for name in groups["cyclical"]],
-        "flag_means": [windows.rolling("avg", name) for name in groups["flags"]],
-    }
+    Each window is gathered once and summarised as arrays. Sixty sliding aggregates, each of which
+    Spark recomputes for every frame, take three times as long.
+    """
+    groups, length = GROUPS[DAILY.name], windows.length
+    numerical, cyclical, flags = (len(groups[name]) for name in _DEEP_GROUPS)
+    rows = windows.history(array_of(name for group in _DEEP_GROUPS for name in groups[group]))
+    kept = {**(extra or {}), "city_id": "city_id", "country_id": windows.first("country_id"), "season_id": SEASON_ID}
+    # Measuring from the first row makes the deviation of equal values exactly 0.
+    shift = " + ".join(f"(rows[{step}][i] - first)" for step in range(length))
+    squares = " + ".join(f"pow(rows[{step}][i] - mean, 2)" for step in range(length))
+    means, latest = f"slice(all_means, 1, {numerical})", f"slice(rows[{length - 1}], 1, {numerical})"
+    summaries = (
+        means,
+        f"transform({means}, (mean, i) -> sqrt(({squares}) / {max(length - 1, 1)}))",
+        latest,
+        f"transform({latest}, (value, i) -> value - rows[0][i])",
+        f"slice(all_means, {numerical + 1}, {cyclical})",
+        f"slice(all_means, {numerical + cyclical + 1}, {flags})",
+    )
+    gathered = windows.select(kept | {"rows": rows})
+    averaged = gathered.selectExpr("*", f"transform(rows[0], (first, i) -> first + ({shift}) / {length}) AS all_means")
+    named = (f"{sql} AS {name}" for name, sql in zip(SUMMARIES, summaries, strict=True))
+    return averaged.selectExpr(*gathered.columns[:-1], *named)
 
 
-def network_inputs(windows: Windows, grain: Grain) -> dict[str, str]:
-    """The arrays ``ids``, ``deep`` and ``wide`` of the grain's wide-and-deep network."""
+def network_inputs(windows: Windows, grain: Grain, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """Per sample: city, time, ``extra``, and the arrays ``ids``, ``deep`` and ``wide`` of the grain's network."""
+    extra = dict(extra or {})
     if grain.time_type == "date":
-        ids, wide = daily_ids(windows).values(), daily_wide(windows).values()
-        deep = [value for values in daily_summary(windows).values() for value in values]
-    else:
-        groups = GROUPS[HOURLY.name]
-        ids, wide = [*groups["categorical"], "month", "hour", SEASON_ID, PERIOD_ID], HOURLY_WIDE
-        deep = [*groups["numerical"], *groups["cyclical"], *groups["flags"]]
-    return {"ids": array_of(ids), "deep": array_of(deep), "wide": array_of(wide)}
+        summary = daily_summary(windows, extra | {"wide": array_of(daily_wide(windows).values())})
+        deep = f"concat({', '.join(SUMMARIES)}) AS deep"
+        return summary.selectExpr(*KEY, *extra, "array(city_id, country_id, season_id) AS ids", deep, "wide")
+    groups = GROUPS[HOURLY.name]
+    inputs = {
+        "ids": array_of([*groups["categorical"], "month", "hour", SEASON_ID, PERIOD_ID]),
+        "deep": array_of(name for group in _DEEP_GROUPS for name in groups[group]),
+        "wide": array_of(HOURLY_WIDE),
+    }
+    return windows.select(extra | inputs).selectExpr(*KEY, *extra, *inputs)
 
 
 def horizon_targets(windows: Windows, columns: Sequence[str], horizons: int) -> DataFrame:

@@ -35,7 +35,7 @@ class Series:
         time: The date or timestamp that orders a series.
         block_days: Ordered work is done per series and block of this many days, and only one
             summary row per block is looked at across blocks. None keeps a series together, which
-            saves that second step where the calendar already bounds its length.
+            saves that second step where every series is known to be short.
     """
 
     keys: tuple[str, ...] = ("city",)

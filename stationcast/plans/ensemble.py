@@ -134,8 +134,8 @@ def score_members(
     linear.require_inputs(features.rows(), models)
     windows, unscale = features.windows("test"), features.model.scaler.unscale
     scores = {f"linear_{task}": model.score for task, model in models.items()}
-    columns = samples.network_inputs(windows, DAILY) | samples.targets(windows, DAILY) | scores
-    scored = network.score(windows.select({"country": windows.target("country")} | columns).drop("split"))
+    extra = {"country": windows.target("country")} | samples.targets(windows, DAILY) | scores
+    scored = network.score(samples.network_inputs(windows, DAILY, extra))
 
     def physical(array: str, task: str) -> Column:
         name = (VALUE_TASKS | AMOUNT_TASKS)[task]

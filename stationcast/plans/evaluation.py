@@ -75,7 +75,7 @@ def daily_residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50)
 def forecast_skill_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which countries and months each daily model beats repeating the previous day."""
     delivered = forecasts.by_task(read_table(spark, data_dir, "daily_forecasts"), _QUANTITIES)
-    observed = forecasts.with_baselines(forecasts.outcomes(cleaned(spark, data_dir, DAILY), _QUANTITIES), _QUANTITIES)
+    observed = forecasts.outcomes_with_baselines(cleaned(spark, data_dir, DAILY, keep_position=True), _QUANTITIES)
     pairs = forecasts.pair_tasks(delivered.join(observed, list(KEY)), _QUANTITIES, extra=["baseline"])
     monthly = pairs.withColumn("month_start", month_start(F.col("time")))
     return metrics.skill_over_baseline(monthly, ("country", "month_start", *_PER_TASK))

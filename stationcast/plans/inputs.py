@@ -15,8 +15,9 @@ def current(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     return cleaning.current_readings(read_observations(spark, data_dir, grain), grain)
 
 
-def cleaned(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
-    return cleaning.clean(read_observations(spark, data_dir, grain), grain)
+def cleaned(spark: SparkSession, data_dir: str, grain: Grain, keep_position: bool = False) -> DataFrame:
+    """The cleaned readings; ``keep_position`` adds the row numbers that windows would otherwise compute."""
+    return cleaning.clean(read_observations(spark, data_dir, grain), grain, keep_position)
 
 
 def hourly_predictions(spark: SparkSession, data_dir: str, method: str = "threshold") -> DataFrame:

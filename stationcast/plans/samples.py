@@ -58,9 +58,7 @@ def daily_wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each daily window into the 103 values and three ids of the model's non-linear side."""
-    windows = FeatureSet.from_observations(spark, data_dir, DAILY).windows()
-    summary = {name: samples.array_of(values) for name, values in samples.daily_summary(windows).items()}
-    return windows.select(samples.daily_ids(windows) | summary)
+    return samples.daily_summary(FeatureSet.from_observations(spark, data_dir, DAILY).windows())
 
 
 def hourly_last_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +68,8 @@ def hourly_last_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _physical_windows(spark: SparkSession, data_dir: str) -> Windows:
-    return Windows(with_split(cleaned(spark, data_dir, DAILY)), Series.of(DAILY).within("split"), DAILY.window_length)
+    days = with_split(cleaned(spark, data_dir, DAILY, keep_position=True))
+    return Windows(days, Series.of(DAILY).within("split"), DAILY.window_length)
 
 
 def multi_horizon_targets(spark: SparkSession, data_dir: str, horizons: int = 7) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.text import as_code, csv_fields, folder_name, parse_number, parse_time
 from stationcast.grains import Grain
 from stationcast.operators.lookup import Lookup
-from stationcast.operators.reshape import spread
+from stationcast.operators.reshape import spread, task_count
 from stationcast.sources.tables import schema_text
 
 STATION_FOLDER = "station"
@@ -31,7 +31,7 @@ def write_per_station(rows: DataFrame, grain: Grain, folder: str, keep_other_sta
     """
     (
         rows.selectExpr(*grain.reading_types)
-        .repartitionByRange("city", "time")
+        .repartitionByRange(task_count(rows), "city", "time")
         .withColumn(STATION_FOLDER, folder_name(F.col("city")))
         .sortWithinPartitions(STATION_FOLDER, "time")
         .write.mode("overwrite")
