@@ -10,7 +10,8 @@ from stationcast.functions.probability import is_called
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.profiling import QUANTILE_ACCURACY
 from stationcast.operators.ranking import SLICE, sum_before, with_slices
-from stationcast.operators.reshape import stack
+from stationcast.operators.reshape import replace_columns, stack, union_all
+from stationcast.runtime.local import small_table
 from stationcast.runtime.scratch import materialize
 
 OVERALL = "overall"
@@ -28,7 +29,7 @@ def value_scores() -> dict[str, Column]:
     """Aggregates n, mse, mae, rmse, r2 (0 for constant actuals) and mape (over non-zero actuals)."""
     mse = "avg((actual - predicted) * (actual - predicted))"
     scores = {
-        "n": "count(*)",
+        "n": "count(predicted)",
         "mse": mse,
         "mae": "avg(abs(actual - predicted))",
         "rmse": f"sqrt({mse})",
@@ -68,12 +69,11 @@ def target_metrics(pairs: DataFrame, target: str, weights: Mapping[str, float] |
         weight = F.coalesce(*(F.when(F.col(target) == name, float(value)) for name, value in weights.items()))
         pairs = pairs.withColumn("weight", weight)
         scores["weighted_mse"] = F.expr("avg(weight * (actual - predicted) * (actual - predicted))")
-    name = F.col(target)
-    return (
-        pairs.rollup(target)
-        .agg(*_named(scores))
-        .withColumns({"r2": F.when(name.isNotNull(), F.col("r2")), target: F.coalesce(name, F.lit(OVERALL))})
-    )
+    # A row of nulls counts nowhere, but makes the overall row exist even if there are no cells.
+    padded = union_all([pairs, small_table(pairs.sparkSession, [(None,)], f"{target} string")])
+    totals = padded.rollup(target).agg(*_named(scores), F.grouping(target).alias("is_overall"))
+    labels = {"r2": "IF(is_overall = 1, NULL, r2)", target: f"coalesce({target}, '{OVERALL}')"}
+    return replace_columns(totals.where("is_overall = 1 OR n > 0"), labels).drop("is_overall")
 
 
 def residual_statistics(pairs: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -145,8 +145,8 @@ def resume_archive_ingest(
     return load_archive(spark, data_dir, output.folder, ledger_dir, waves=2)
 
 
-def _load_lines(lines: DataFrame, grain: Grain, output: Output) -> DataFrame:
-    records = materialize(station_csv.parse_lines(lines, grain), "lines")
+def _store_lines(parsed: DataFrame, grain: Grain, output: Output) -> DataFrame:
+    records = materialize(parsed, "lines")
     readings, _ = side_by_side(
         output.spark,
         partial(output.write, f"{grain.name}_readings", station_csv.accepted_lines(records)),
@@ -155,16 +155,21 @@ def _load_lines(lines: DataFrame, grain: Grain, output: Output) -> DataFrame:
     return readings
 
 
-def load_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None, grain: Grain = DAILY) -> DataFrame:
+def load_csv_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grain: Grain = DAILY
+) -> DataFrame:
     """Combine a folder of station CSV files into one typed table, quarantining unusable lines."""
-    return _load_lines(station_csv.read_lines(spark, data_dir), grain, Output(spark, output_dir))
+    parsed = station_csv.parse_lines(station_csv.read_lines(spark, data_dir), grain)
+    return _store_lines(parsed, grain, Output(spark, output_dir))
 
 
 def _load_downloads(spark: SparkSession, data_dir: str, grain: Grain, output_dir: str | None) -> DataFrame:
     output = Output(spark, output_dir)
+    downloads = read_table(spark, data_dir, "station_csv_files").where(F.col("grain") == grain.name)
     landing = output.path(f"{grain.name}_landing")
-    station_csv.land_files(read_table(spark, data_dir, "station_csv_files").where(F.col("grain") == grain.name), landing)
-    return _load_lines(station_csv.read_lines(spark, landing, landed=True), grain, output)
+    with_names = station_csv.land_files(downloads, landing)
+    parsed = station_csv.parse_lines(station_csv.read_lines(spark, landing), grain, with_names)
+    return _store_lines(parsed, grain, output)
 
 
 def load_daily_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Station CSV files: reading downloaded ones, whose headers differ, and publishing our own."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from stationcast.sources.tables import schema_text
 
 STATION_FOLDER = "station"
 
+# Adds ``file_name`` to a table with one row per ``path``.
+Namer = Callable[[DataFrame], DataFrame]
+
 # RFC 4180 quoting, with text kept exactly and times down to the microsecond.
 _DIALECT = {
     "header": "true",
@@ -50,29 +55,37 @@ def read_per_station(spark: SparkSession, grain: Grain, folder: str) -> DataFram
     return rows.drop(STATION_FOLDER).fillna("")
 
 
-def land_files(downloads: DataFrame, folder: str) -> None:
-    """Write the ``content`` of each download as a file under ``file_name=<its name>``."""
-    contents = spread(downloads.select("file_name", "content"))
-    contents.write.mode("overwrite").partitionBy("file_name").text(folder)
-
-
-def read_lines(spark: SparkSession, folder: str, landed: bool = False) -> DataFrame:
-    """The non-empty lines of a folder of plain files, or of one that :func:`land_files` filled.
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty lines of all files under ``folder``, each with its file's ``path``.
 
     ``place`` orders the lines of a file, also if it is large enough to be split over tasks.
     """
-    reader = spark.read.schema("value string, file_name string" if landed else "value string")
-    return (
-        reader.text(folder, lineSep="\n")
-        .selectExpr(
-            "coalesce(file_name, '') AS file_name"
-            if landed
-            else "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-            r"regexp_replace(value, r'\A﻿|\r\z', '') AS line",
-        )
-        .where("line <> ''")
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        r"regexp_replace(value, r'\A\x{FEFF}|\r\z', '') AS line",
     )
+    return lines.where("line <> ''")
+
+
+def named_by_path(files: DataFrame) -> DataFrame:
+    """Add ``file_name``, the last part of each ``path``."""
+    return files.withColumn("file_name", F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"))
+
+
+def land_files(downloads: DataFrame, folder: str) -> Namer:
+    """Write the ``content`` of each download as a file, and return what finds their names again.
+
+    A ``file_name`` is data and may be no valid path, so each file gets a subfolder derived from it.
+    """
+    labelled = downloads.withColumn("download", folder_name(F.col("file_name")))
+    spread(labelled.select("download", "content")).write.mode("overwrite").partitionBy("download").text(folder)
+
+    def with_names(files: DataFrame) -> DataFrame:
+        landed = files.withColumn("download", F.regexp_extract("path", "/download=([^/]+)/[^/]+$", 1))
+        return landed.join(labelled.select("download", "file_name"), "download")
+
+    return with_names
 
 
 def _typed(text: Column, sql_type: str) -> Column:
@@ -83,7 +96,7 @@ def _typed(text: Column, sql_type: str) -> Column:
     return as_code(parse_number(text)) if sql_type == "int" else parse_time(text, sql_type)
 
 
-def parse_lines(lines: DataFrame, grain: Grain) -> DataFrame:
+def parse_lines(lines: DataFrame, grain: Grain, with_names: Namer = named_by_path) -> DataFrame:
     """Type every line, binding its fields by the names in its file's first line.
 
     Spark's CSV reader binds all files by position, which would silently mix up reordered columns.
@@ -91,8 +104,9 @@ def parse_lines(lines: DataFrame, grain: Grain) -> DataFrame:
     'field_count', for 'no_city' or for a 'bad_time'. ``lines`` is read twice.
     """
     types = grain.reading_types
-    first_lines = lines.groupBy("file_name").agg(F.min_by("line", "place").alias("header"))
+    first_lines = with_names(lines.groupBy("path").agg(F.min_by("line", "place").alias("header")))
     layouts = first_lines.withColumn("names", csv_fields(F.col("header"))).selectExpr(
+        "path",
         "file_name",
         "header",
         "size(names) AS width",
@@ -100,7 +114,7 @@ def parse_lines(lines: DataFrame, grain: Grain) -> DataFrame:
     )
     records = (
         Lookup.computed(layouts)
-        .join(lines.drop("place"), ["file_name"], spread_by=["line"], how="inner")
+        .join(lines.drop("place"), ["path"], spread_by=["line"], how="inner")
         .withColumn("fields", csv_fields(F.col("line")))
         .withColumns({name: _typed(F.expr(f"get(fields, {name}_at)"), sql_type) for name, sql_type in types.items()})
     )
