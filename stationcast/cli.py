@@ -44,8 +44,8 @@ def _parse(text: str, default: Any) -> Any:
 
 def job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     """Keyword arguments from texts such as ``horizon=1`` or, for settings, ``settings.epochs=50``."""
-    parameters = inspect.signature(job).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+    optional = (item for item in inspect.signature(job).parameters.values() if item.default is not item.empty)
+    defaults = {parameter.name: parameter.default for parameter in optional}
     arguments: dict[str, Any] = {}
     for assignment in assignments:
         target, _, text = assignment.partition("=")

@@ -47,7 +47,7 @@ class Grain:
         targets: The feature columns that the networks forecast, in output order.
         window_length: Input rows per forecast sample.
         patience: Epochs without improvement after which training stops.
-        block_days: See :class:`stationcast.operators.series.Series`.
+        block_days: How many days of a busy station one task handles at most.
     """
 
     name: str

@@ -24,7 +24,7 @@ from stationcast.grains import DAILY, KEY
 from stationcast.models.features import FeatureSet
 from stationcast.models.gradients import Backpropagation
 from stationcast.models.matrices import Matrices, Moments
-from stationcast.models.network import UNIT_FIELDS, Architecture, Network, Parameters
+from stationcast.models.network import INPUTS, UNIT_FIELDS, Architecture, Network, Parameters
 from stationcast.operators import samples
 from stationcast.runtime import files
 from stationcast.runtime.local import small_table
@@ -194,14 +194,17 @@ class _Problem:
         """Fold the standardisation into the first layers, so that the network reads raw inputs."""
         folded = {key: value.astype(np.float64) for key, value in parameters.items()}
         deep, wide, _ = self.columns
-        for layer, inputs, own in ((self.shape.deep[0], self.shape.value_columns, deep), (self.shape.wide, slice(None), wide)):
+        readers = ((self.shape.deep[0], self.shape.value_columns, deep), (self.shape.wide, slice(None), wide))
+        for layer, inputs, own in readers:
             weights = folded[layer.name, "weights"]
             weights[:, inputs] *= self.gain[own]
             folded[layer.name, "bias"] -= weights[:, inputs] @ self.moments.mean[own]
         return self.network(folded)
 
 
-def _adam_step(state: Mapping[str, Parameters], gradients: Parameters, step: int, rate: float, settings: TrainingSettings) -> None:
+def _adam_step(
+    state: Mapping[str, Parameters], gradients: Parameters, step: int, rate: float, settings: TrainingSettings
+) -> None:
     """One AdamW update in place, after clipping the gradient's norm."""
     norm = math.sqrt(sum(float(np.vdot(gradient, gradient)) for gradient in gradients.values()))
     clip = settings.max_gradient_norm / max(norm, settings.max_gradient_norm)
@@ -218,7 +221,9 @@ def _adam_step(state: Mapping[str, Parameters], gradients: Parameters, step: int
         value -= size * velocity / (np.sqrt(energy) + _ADAM_EPSILON)
 
 
-def _run_shard(problem: _Problem, shared: Mapping[str, Parameters], epoch: int, steps: int, matrices: Iterator[np.ndarray]) -> dict:
+def _run_shard(
+    problem: _Problem, shared: Mapping[str, Parameters], epoch: int, steps: int, matrices: Iterator[np.ndarray]
+) -> dict:
     """Validate the shared weights and, in the same pass, train the next epoch from them.
 
     Everything is returned times its number of rows, so that adding shards up averages them.
@@ -274,8 +279,9 @@ def _shards(features: FeatureSet, seed: int) -> Matrices:
     rows, (fewest, most) = features.model.scaler.training_rows, SHARD_ROWS
     cores = training.sparkSession.sparkContext.defaultParallelism
     count = max(1, min(cores, rows // fewest), math.ceil(rows / most))
-    arrays = (f"CAST({sql} AS array<float>)" for sql in ("array(unix_date(date(time)))", "ids", "deep", "wide", "targets"))
-    narrow = training.select(F.xxhash64(F.lit(seed), *KEY).alias("draw"), F.expr(f"concat({', '.join(arrays)}) AS sample"))
+    arrays = (f"CAST({sql} AS array<float>)" for sql in ("array(unix_date(date(time)))", *INPUTS, "targets"))
+    draw = F.xxhash64(F.lit(seed), *KEY).alias("draw")
+    narrow = training.select(draw, F.expr(f"concat({', '.join(arrays)}) AS sample"))
     return Matrices.of(narrow.repartition(count, "draw").sortWithinPartitions("draw"), "sample", count)
 
 

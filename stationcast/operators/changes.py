@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.grains import KEY
+from stationcast.operators.lookup import join_large
 from stationcast.operators.reshape import floating_columns
 
 
 def _both_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per key, each version's whole row as a struct ``old`` or ``new``, null if it has none."""
     whole_row = F.struct(*old.columns)
-    return old.select(*KEY, whole_row.alias("old")).join(new.select(*KEY, whole_row.alias("new")), list(KEY), "full")
+    return join_large(old.select(*KEY, whole_row.alias("old")), new.select(*KEY, whole_row.alias("new")), how="full")
 
 
 def merge_downloads(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Let rows fetched strictly later win whole, and tell each row's ``action``."""
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new.fetched_at > old.fetched_at THEN 'replaced' ELSE 'kept' END"
+    action = """
+        CASE WHEN old IS NULL THEN 'inserted'
+             WHEN new.fetched_at > old.fetched_at THEN 'replaced'
+             ELSE 'kept' END
+    """
     judged = _both_versions(stored, incoming).withColumn("action", F.expr(action))
     return judged.selectExpr("IF(action = 'kept', old, new) AS winner", "action").select("winner.*", "action")
 
@@ -29,12 +34,17 @@ def differences(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> Data
         else f"old.{name} <=> new.{name}"
         for name in old.columns
     )
-    change = f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' WHEN {is_same} THEN NULL ELSE 'updated' END"
+    change = f"""
+        CASE WHEN old IS NULL THEN 'inserted'
+             WHEN new IS NULL THEN 'deleted'
+             WHEN {is_same} THEN NULL
+             ELSE 'updated' END
+    """
     judged = _both_versions(old, new).selectExpr("coalesce(new, old) AS shown", f"{change} AS change")
     return judged.where("change IS NOT NULL").select("shown.*", "change")
 
 
 def apply_differences(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """``stored`` after the inserts, updates and deletes that :func:`differences` found."""
-    untouched = stored.join(changes.select(*KEY), list(KEY), "left_anti")
+    untouched = join_large(stored, changes.select(*KEY), how="left_anti")
     return changes.where("change <> 'deleted'").drop("change").unionByName(untouched)

@@ -90,8 +90,10 @@ def clip_ranges(rows: DataFrame, bounds: Mapping[str, Bounds] = BOUNDS) -> DataF
     """Limit the numeric columns that have bounds. NaN must have been turned into null before."""
     limited = {}
     for name, (low, high) in bounded_columns(rows, bounds).items():
-        cases = (f"WHEN {quoted(name)} {side} {end} THEN {end}" for side, end in (("<", low), (">", high)) if end is not None)
-        limited[name] = f"CASE {' '.join(cases) or 'WHEN false THEN NULL'} ELSE {quoted(name)} END"
+        ends = [(side, end) for side, end in (("<", low), (">", high)) if end is not None]
+        if ends:
+            cases = " ".join(f"WHEN {quoted(name)} {side} {end} THEN {end}" for side, end in ends)
+            limited[name] = f"CASE {cases} ELSE {quoted(name)} END"
     return replace_columns(rows, limited)
 
 
@@ -137,7 +139,8 @@ def validate(raw: DataFrame, grain: Grain) -> DataFrame:
     values = {name: finite(F.col(name)) for name in grain.quantities}
 
     def names_where(conditions: Mapping[str, Column]) -> Column:
-        return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+        listed = F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))
+        return F.when(listed != "", F.split(listed, ",")).otherwise(F.array())
 
     outside = {
         name: is_below(values[name], low) | is_above(values[name], high)

@@ -10,6 +10,7 @@ from stationcast.functions import probability
 from stationcast.functions.numeric import clamp, finite
 from stationcast.grains import DAILY, EVENT_TASKS, HOURLY, KEY, TASK_COLUMNS, Bounds
 from stationcast.operators.features import with_derived
+from stationcast.operators.lookup import join_large
 from stationcast.operators.series import Series
 from stationcast.operators.windows import Windows
 from stationcast.runtime.local import collect_at_most
@@ -98,7 +99,7 @@ def pair_tasks(joined: DataFrame, tasks: Collection[str], extra: Collection[str]
 
 def align(wide: DataFrame, cleaned: DataFrame, tasks: Collection[str]) -> DataFrame:
     """Pair forecasts with outcomes by city and day. Unmatched rows on either side are left out."""
-    return pair_tasks(wide.join(outcomes(cleaned, tasks), list(KEY)), tasks)
+    return pair_tasks(join_large(wide, outcomes(cleaned, tasks)), tasks)
 
 
 def as_event_pairs(pairs: DataFrame) -> DataFrame:
@@ -151,9 +152,9 @@ def align_hourly(predictions: DataFrame, cleaned: DataFrame) -> DataFrame:
     """One row per city, time and ``measure`` that has both a prediction and a cleaned reading."""
     cells = ", ".join(f"'{name}', pred_{name}, {name}" for name in HOURLY.targets)
     stacked = f"stack({len(HOURLY.targets)}, {cells}) AS (measure, predicted, actual)"
-    return predictions.join(cleaned, list(KEY)).selectExpr(*KEY, stacked).where("predicted IS NOT NULL")
+    return join_large(predictions, cleaned).selectExpr(*KEY, stacked).where("predicted IS NOT NULL")
 
 
 def attach(rows: DataFrame, predictions: DataFrame) -> DataFrame:
     """Add predictions to every row by city and time; rows too early to have a window get null."""
-    return rows.join(predictions, list(KEY), "left")
+    return join_large(rows, predictions, how="left")

@@ -71,7 +71,7 @@ def fill_gaps(
 
     numbered = series.numbered_in_blocks(rows)
     anchored = numbered.selectExpr("*", *(sql for anchor in anchors for sql in anchor.in_block(series)))
-    if series.block_days:
+    if series.block_span:
         anchored = _reach_across_blocks(anchored, _block_surroundings(numbered, series, anchors), series, anchors)
     if drop_unfillable and fillable:
         anchored = anchored.where(" AND ".join(fillable))

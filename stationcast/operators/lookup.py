@@ -1,4 +1,4 @@
-"""Joining a large table, in which one key may be very common, to a table with one row per key."""
+"""Joins that broadcast only what was measured to be small."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from stationcast.functions.numeric import quoted
+from stationcast.grains import KEY
 from stationcast.runtime.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -16,9 +17,18 @@ SALTS = 32
 _SLOT_BYTES = 16
 
 
+def join_large(left: DataFrame, right: DataFrame, on: Sequence[str] = KEY, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, on a key that few rows share.
+
+    Left to itself, Spark would judge them by their compressed files and might broadcast one that
+    is many times larger in memory.
+    """
+    return left.join(right.hint("merge"), list(on), how)
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A table whose size is known, so that a join can choose between broadcasting and salting."""
+    """A table with one row per key and of known size, to join to rows in which one key may be very common."""
 
     table: DataFrame
     is_small: bool

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.numeric import finite, ratio_or_zero
+from stationcast.functions.numeric import ratio_or_zero
 from stationcast.functions.probability import is_called
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.profiling import QUANTILE_ACCURACY
@@ -201,29 +201,3 @@ def prediction_summary(forecasts: DataFrame, by: Sequence[str], events: Sequence
         "positive_rate": F.avg(called),
     }
     return forecasts.groupBy(*by).agg(*_named(statistics))
-
-
-def early_stopping(history: DataFrame, patience: Column) -> DataFrame:
-    """Replay each run's ``val_loss``: the best so far, the wait since, and where training stops.
-
-    Only a finite loss strictly below all earlier ones improves. Copies of a log line are merged
-    before the shuffle, which leaves a run as many rows as it had epochs.
-    """
-    run = Window.partitionBy("run")
-    in_order = run.orderBy("epoch")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    epochs = history.groupBy("run", "epoch").agg(F.min(finite(F.col("val_loss"))).alias("loss"))
-    progress = (
-        epochs.withColumn("step", F.row_number().over(in_order))
-        .withColumn("best", F.expr("min(IF(loss IS NULL, NULL, struct(loss, step, epoch)))").over(so_far))
-        .selectExpr(
-            "run",
-            "epoch",
-            "best.loss AS best_loss",
-            "best.epoch AS best_epoch",
-            "step - coalesce(best.step, 0) AS stale_epochs",
-        )
-    )
-    stop = F.min(F.when(F.col("stale_epochs") >= patience, F.col("epoch"))).over(run)
-    kept = F.expr("max(IF(epoch > stop_epoch, NULL, best_epoch))").over(run)
-    return progress.withColumn("stop_epoch", stop).withColumn("kept_epoch", kept)

@@ -1,8 +1,8 @@
 """What users see of a forecast: published fields, conditions, alerts, and one document per request."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stationcast.functions import conditions
@@ -10,8 +10,9 @@ from stationcast.functions.calendar import is_on_the_hour, season
 from stationcast.functions.numeric import clamp
 from stationcast.functions.physics import metres_per_second
 from stationcast.grains import KEY, STATION_COLUMNS
-from stationcast.operators.lookup import Lookup
+from stationcast.operators.lookup import Lookup, join_large
 from stationcast.operators.requests import FORECAST_DAYS, first_day
+from stationcast.runtime.scratch import materialize
 
 # The hour whose sky stands for a whole day.
 REPRESENTATIVE_HOUR = 14
@@ -89,25 +90,20 @@ def _listed(outlook: DataFrame, name: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
 
 
-def forecast_documents(resolved: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
+def forecast_documents(resolved: DataFrame, daily: DataFrame, hourly: DataFrame, weights: Sequence[Row]) -> DataFrame:
     """One nested record per resolved request: its week of days, its first day's hours, and a status.
 
     The lists are built once per station and first day that anyone asked for, and then handed to
     all who did. They hold the steps that have a forecast; ``current`` is the earliest such hour.
-    ``resolved`` is read twice.
+    ``model_weights`` lists those of the (task, model, weight) rows that shaped the days.
     """
     ask = ["city", "first_day"]
     requests = resolved.withColumn("first_day", first_day())
-    asked = requests.select(*ask).dropna().distinct()
+    asked = materialize(requests.select(*ask).dropna().distinct(), "asked")
     days = asked.withColumn("time", F.explode(F.sequence("first_day", F.date_add("first_day", FORECAST_DAYS - 1))))
-    weeks = days.join(daily, list(KEY)).groupBy(*ask).agg(_listed(daily, "daily"))
-    hours = (
-        hourly.where(is_on_the_hour(F.col("time")))
-        .withColumn("first_day", F.col("time").cast("date"))
-        .join(asked, ask, "left_semi")
-        .groupBy(*ask)
-        .agg(_listed(hourly, "hourly"))
-    )
+    weeks = join_large(days, daily).groupBy(*ask).agg(_listed(daily, "daily"))
+    full_hours = hourly.where(is_on_the_hour(F.col("time"))).withColumn("first_day", F.col("time").cast("date"))
+    hours = join_large(full_hours, asked, ask, "left_semi").groupBy(*ask).agg(_listed(hourly, "hourly"))
     answered = Lookup.computed(weeks.join(hours, ask, "full")).join(requests, ask, spread_by=["request_id"])
     status = (
         F.when(F.col("city").isNull(), "no_station")
@@ -115,6 +111,8 @@ def forecast_documents(resolved: DataFrame, daily: DataFrame, hourly: DataFrame)
         .when(F.col("daily").isNull() & F.col("hourly").isNull(), "no_forecast")
         .otherwise("ok")
     )
+    used = sorted(row for row in weights if row.task in DAILY_TASKS)
+    entries = (F.struct(*(F.lit(value).alias(name) for name, value in row.asDict().items())) for row in used)
     return answered.select(
         "request_id",
         status.alias("status"),
@@ -124,4 +122,5 @@ def forecast_documents(resolved: DataFrame, daily: DataFrame, hourly: DataFrame)
         F.get("hourly", 0).alias("current"),
         F.coalesce("daily", F.array()).alias("daily"),
         F.coalesce("hourly", F.array()).alias("hourly"),
+        F.array(*entries).alias("model_weights"),
     )

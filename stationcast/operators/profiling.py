@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from stationcast.functions.calendar import is_on_the_hour, seconds_between
-from stationcast.functions.numeric import finite, is_above, is_below, quoted
+from stationcast.functions.numeric import is_above, is_below, quoted
 from stationcast.grains import BOUNDS, KEY, Bounds
-from stationcast.operators.cleaning import bounded_columns
+from stationcast.operators.cleaning import blank_non_finite, bounded_columns
+from stationcast.operators.lookup import join_large
 from stationcast.operators.reshape import drop_repeated_columns, is_floating, is_orderable, stack
 from stationcast.operators.series import Series, first_rows
 
@@ -216,14 +217,20 @@ def extreme_days(days: DataFrame, count: int = 10) -> DataFrame:
 
 def approximate_profile(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact count and range of each measure's finite values, with sketched cardinality and quantiles."""
-    values = rows.unpivot(list(by), list(measures), "measure", "value").where(finite(F.col("value")).isNotNull())
-    sketched = values.groupBy(*by, "measure").agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"))).alias("distinct_values"),
-        F.percentile_approx("value", [0.01, 0.5, 0.99], QUANTILE_ACCURACY).alias("levels"),
-    )
+
+    def statistics(value: Column) -> dict[str, Column]:
+        fingerprint = F.when(value.isNotNull(), F.xxhash64(value))
+        return {
+            "n": F.count(value),
+            "minimum": F.min(value),
+            "maximum": F.max(value),
+            "distinct_values": F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint)),
+            "levels": F.percentile_approx(value, [0.01, 0.5, 0.99], QUANTILE_ACCURACY),
+        }
+
+    # Beyond 128 groups a task sorts its rows to build sketches, so measures stay side by side.
+    aggregates = {name: statistics(F.col(name)) for name in measures}
+    sketched = _per_column(blank_non_finite(rows, measures), by, "measure", aggregates).where("n > 0")
     levels = {name: F.col("levels")[index] for index, name in enumerate(("p01", "p50", "p99"))}
     return sketched.withColumns(levels).drop("levels")
 
@@ -237,4 +244,4 @@ def reconcile_grains(hourly: DataFrame, daily: DataFrame) -> DataFrame:
         .where("hours = 24")
     )
     differences = (f"{name} - {column} AS {name}" for name, (_, column) in RECONCILED.items())
-    return from_hours.join(daily, list(KEY)).selectExpr(*KEY, *differences)
+    return join_large(from_hours, daily).selectExpr(*KEY, *differences)

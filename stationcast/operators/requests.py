@@ -26,7 +26,8 @@ def match_names(texts: Lookup, stations: DataFrame) -> DataFrame:
     Only the lengths that some text has are cut; there are few, as each needs a text of its own.
     """
     lengths = texts.table.where("text <> ''").agg(F.collect_set(F.length("text"))).first()[0]
-    names = spread(stations).select(F.lower("city").alias("name"), "ordinal", F.struct(*STATION_COLUMNS).alias("station"))
+    station = F.struct(*STATION_COLUMNS).alias("station")
+    names = spread(stations).select(F.lower("city").alias("name"), "ordinal", station)
     pieces = (
         names.withColumn("size", F.explode(F.expr(f"CAST(array({', '.join(map(str, lengths))}) AS array<int>)")))
         .where("size <= length(name)")

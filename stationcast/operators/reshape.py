@@ -22,7 +22,8 @@ def is_floating(field: StructField) -> bool:
 
 def replace_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace some columns in place by SQL, in one projection and one call to the JVM."""
-    return rows.selectExpr(*(f"{expressions[c]} AS {quoted(c)}" if c in expressions else quoted(c) for c in rows.columns))
+    replaced = {name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()}
+    return rows.selectExpr(*(replaced.get(name, quoted(name)) for name in rows.columns))
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:

@@ -155,29 +155,36 @@ def daily_wide(windows: Windows, month: str = "month") -> dict[str, str]:
 def daily_summary(windows: Windows, extra: Mapping[str, str] | None = None) -> DataFrame:
     """Per sample, ``extra`` and what the daily model's non-linear side reads: three ids and ``SUMMARIES``.
 
-    Each window is gathered once and summarised as arrays. Sixty sliding aggregates, each of which
-    Spark recomputes for every frame, take three times as long.
+    Spark recomputes a sliding aggregate for every frame, and a plain sum is several times cheaper
+    there than ``avg`` or ``stddev_samp``. So the window only sums, and a projection does the rest.
     """
-    groups, length = GROUPS[DAILY.name], windows.length
-    numerical, cyclical, flags = (len(groups[name]) for name in _DEEP_GROUPS)
-    rows = windows.history(array_of(name for group in _DEEP_GROUPS for name in groups[group]))
+    groups, n = GROUPS[DAILY.name], windows.length
+    numerical = groups["numerical"]
     kept = {**(extra or {}), "city_id": "city_id", "country_id": windows.first("country_id"), "season_id": SEASON_ID}
-    # Measuring from the first row makes the deviation of equal values exactly 0.
-    shift = " + ".join(f"(rows[{step}][i] - first)" for step in range(length))
-    squares = " + ".join(f"pow(rows[{step}][i] - mean, 2)" for step in range(length))
-    means, latest = f"slice(all_means, 1, {numerical})", f"slice(rows[{length - 1}], 1, {numerical})"
+    parts = {f"_sum_{name}": windows.rolling("sum", f"double({name})") for g in _DEEP_GROUPS for name in groups[g]}
+    for name in numerical:
+        parts[f"_squares_{name}"] = windows.rolling("sum", f"double({name}) * {name}")
+        parts |= {f"_first_{name}": windows.first(name), f"_last_{name}": name}
+
+    def means(group: str) -> Iterator[str]:
+        return (f"_sum_{name} / {n}" for name in groups[group])
+
+    def deviation(name: str) -> str:
+        # The margin swallows the sums' rounding error, so that equal values give exactly 0.
+        spread = f"{n} * _squares_{name} - _sum_{name} * _sum_{name}"
+        return f"IF({spread} <= {n * n}E-15 * _squares_{name}, 0, sqrt(({spread}) / {n * max(n - 1, 1)}))"
+
     summaries = (
-        means,
-        f"transform({means}, (mean, i) -> sqrt(({squares}) / {max(length - 1, 1)}))",
-        latest,
-        f"transform({latest}, (value, i) -> value - rows[0][i])",
-        f"slice(all_means, {numerical + 1}, {cyclical})",
-        f"slice(all_means, {numerical + cyclical + 1}, {flags})",
+        means("numerical"),
+        map(deviation, numerical),
+        (f"_last_{name}" for name in numerical),
+        (f"_last_{name} - _first_{name}" for name in numerical),
+        means("cyclical"),
+        means("flags"),
     )
-    gathered = windows.select(kept | {"rows": rows})
-    averaged = gathered.selectExpr("*", f"transform(rows[0], (first, i) -> first + ({shift}) / {length}) AS all_means")
-    named = (f"{sql} AS {name}" for name, sql in zip(SUMMARIES, summaries, strict=True))
-    return averaged.selectExpr(*gathered.columns[:-1], *named)
+    named = (f"{array_of(values)} AS {name}" for name, values in zip(SUMMARIES, summaries, strict=True))
+    summed = windows.select(kept | parts)
+    return summed.selectExpr(*(name for name in summed.columns if name not in parts), *named)
 
 
 def network_inputs(windows: Windows, grain: Grain, extra: Mapping[str, str] | None = None) -> DataFrame:

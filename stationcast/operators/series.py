@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.numeric import quoted
 from stationcast.grains import KEY, Grain
-from stationcast.operators.reshape import is_orderable, union_all
+from stationcast.operators.reshape import is_orderable, numeric_columns, union_all
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -32,19 +32,19 @@ class Series:
 
     Attributes:
         keys: The columns that name a series. They and ``time`` must not be null.
-        time: The date or timestamp that orders a series.
-        block_days: Ordered work is done per series and block of this many days, and only one
-            summary row per block is looked at across blocks. None keeps a series together, which
-            saves that second step where every series is known to be short.
+        time: The date, timestamp or number that orders a series.
+        block_span: Ordered work is done per series and block of this many days (or numbers), and
+            only one summary row per block is looked at across blocks. None keeps a series together,
+            which saves that second step where every series is known to be short.
     """
 
     keys: tuple[str, ...] = ("city",)
     time: str = "time"
-    block_days: int | None = 7
+    block_span: int | None = 7
 
     @classmethod
     def of(cls, grain: Grain) -> "Series":
-        return cls(block_days=grain.block_days)
+        return cls(block_span=grain.block_days)
 
     def within(self, *columns: str) -> "Series":
         """The same series, cut wherever one of ``columns`` differs."""
@@ -52,14 +52,15 @@ class Series:
 
     @property
     def block_keys(self) -> list[str]:
-        return [*self.keys, BLOCK] if self.block_days else list(self.keys)
+        return [*self.keys, BLOCK] if self.block_span else list(self.keys)
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
-        if not self.block_days:
+        if not self.block_span:
             return rows
+        time = quoted(self.time)
+        number = time if self.time in numeric_columns(rows) else f"unix_date(date({time}))"
         # A block that cannot be null keeps joins from pushing a filter into only one of its readers.
-        block = F.expr(f"coalesce(floor(unix_date(date({quoted(self.time)})) / {self.block_days}), 0)")
-        return rows.withColumn(BLOCK, block)
+        return rows.withColumn(BLOCK, F.expr(f"coalesce(floor({number} / {self.block_span}), 0)"))
 
     def over(self, frame: str = "") -> str:
         """An SQL window over a block's rows in time order."""
@@ -72,7 +73,7 @@ class Series:
         back to then need the same columns, so Spark serves both from one shuffle.
         """
         others = (field for field in rows.schema if field.name not in (*self.keys, self.time))
-        ties = [quoted(field.name) for field in others if self.block_days and is_orderable(field)]
+        ties = [quoted(field.name) for field in others if self.block_span and is_orderable(field)]
         order = Window.partitionBy(*self.block_keys).orderBy(self.time, *ties)
         return self.with_blocks(rows).withColumn(POSITION, F.row_number().over(order).cast("bigint"))
 
@@ -125,7 +126,7 @@ def latest_series(
     quiet = raw.where(~city.isin(busy)) if busy else raw
     previous = "lag(time) OVER (PARTITION BY city ORDER BY time, fetched_at DESC) AS _previous"
     latest = quiet.selectExpr("*", previous).where("NOT time <=> _previous").drop("_previous")
-    parts = [work(latest, replace(series, block_days=None))]
+    parts = [work(latest, replace(series, block_span=None))]
     if busy:
         parts.append(work(latest_revision(raw.where(city.isin(busy))), series))
     return union_all(parts)
@@ -134,7 +135,7 @@ def latest_series(
 def number_rows(rows: DataFrame, series: Series) -> DataFrame:
     """Add ``POSITION``, the row's number in its series from 1."""
     numbered = series.numbered_in_blocks(rows)
-    if not series.block_days:
+    if not series.block_span:
         return numbered
     offsets = series.block_summaries(numbered)
     return (

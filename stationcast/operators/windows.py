@@ -47,11 +47,11 @@ class Windows:
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.series.keys, _CHUNK] if self.series.block_days else list(self.series.keys)
+        return [*self.series.keys, _CHUNK] if self.series.block_span else list(self.series.keys)
 
     @property
     def _order(self) -> str:
-        return POSITION if self.series.block_days else self.series.time
+        return POSITION if self.series.block_span else self.series.time
 
     def _over(self, frame: str = "") -> str:
         return over(self._partition, quoted(self._order), frame)
@@ -87,7 +87,7 @@ class Windows:
         rows = self.derive(rows) if self.derive else rows
         time = quoted(self.series.time)
         conditions = [f"{self.first(time)} IS NOT NULL", f"{self.target(time)} IS NOT NULL"]
-        if self.series.block_days:
+        if self.series.block_span:
             conditions.append(f"{_CHUNK} = {POSITION} DIV {CHUNK_ROWS}")
         first_key, *other_keys = map(quoted, self.series.keys)
         samples = rows.selectExpr(
@@ -102,7 +102,7 @@ class Windows:
     def _arranged(self) -> DataFrame:
         rows = self.rows
         before, after = self.length - 1, max(self.horizon, self.lookahead)
-        if self.series.block_days:
+        if self.series.block_span:
             rows = rows if POSITION in rows.columns else number_rows(rows, self.series)
             first = f"greatest({POSITION} - {after}, 0) DIV {CHUNK_ROWS}"
             last = f"({POSITION} + {before}) DIV {CHUNK_ROWS}"

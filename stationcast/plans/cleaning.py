@@ -47,7 +47,8 @@ def _clean(spark: SparkSession, data_dir: str, grain: Grain, output_dir: str | N
     flags = [f"_missing{index}" for index in range(len(values))]
     missing = (F.expr(f"count_if({flag}) AS {flag}") for flag in flags)
     counted = filled.observe(counters, *cleaning.repair_counters(filled, grain), *missing).drop(*flags)
-    stored = output.write(f"cleaned_{grain.name}", cleaning.make_possible(cleaning.drop_incomplete(counted, grain.measures)))
+    complete = cleaning.drop_incomplete(counted, grain.measures)
+    stored = output.write(f"cleaned_{grain.name}", cleaning.make_possible(complete))
 
     counts = dict(counters.get)
     gaps = small_table(spark, zip(values, map(counts.pop, flags), strict=True), "column_name string, missing bigint")
@@ -75,7 +76,8 @@ def _validate(spark: SparkSession, data_dir: str, grain: Grain, output_dir: str
     """Write every distinct row under ``verdict=passed`` or ``verdict=quarantined``, in one pass."""
     checked = cleaning.validate(read_observations(spark, data_dir, grain), grain)
     verdict = F.expr("IF(size(missing_required) + size(out_of_range) = 0, 'passed', 'quarantined')")
-    stored = Output(spark, output_dir).write(f"validated_{grain.name}", checked.withColumn("verdict", verdict), ["verdict"])
+    judged = checked.withColumn("verdict", verdict)
+    stored = Output(spark, output_dir).write(f"validated_{grain.name}", judged, ["verdict"])
     return stored.where("verdict = 'quarantined'").select(*KEY, "fetched_at", "missing_required", "out_of_range")
 
 

@@ -1,8 +1,9 @@
 """Combining the linear and the deep model, and converting their amounts into probabilities."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.numeric import sigmoid
@@ -14,6 +15,7 @@ from stationcast.models.linear import LinearModel
 from stationcast.models.network import DAILY_NETWORK, Network
 from stationcast.operators import ensemble, forecasts, metrics, samples
 from stationcast.operators.forecasts import DEEP, LINEAR, MEMBERS
+from stationcast.operators.lookup import join_large
 from stationcast.operators.reshape import union_labelled
 from stationcast.plans import inputs
 from stationcast.plans.linear import saved_models
@@ -46,13 +48,15 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_event_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each daily model's chance of rain, snow and a severe day; the network's come from its amounts."""
-    chances = forecasts.one_row_per_task(_members(spark, data_dir), EVENT_TASKS).toDF(*KEY, "model", "event", "probability")
-    return chances.withColumn("predicted", is_called(F.col("probability")))
+    chances = forecasts.one_row_per_task(_members(spark, data_dir), EVENT_TASKS)
+    called = chances.withColumn("predicted", is_called(F.col("value")))
+    return called.withColumnsRenamed({"task": "event", "value": "probability"})
 
 
 def sigmoid_event_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert both grains' predicted amounts and wind into probabilities by the smooth method."""
-    amounts = forecasts.by_task(read_table(spark, data_dir, "daily_forecasts").where(F.col("model") == DEEP), AMOUNT_TASKS)
+    delivered = read_table(spark, data_dir, "daily_forecasts")
+    amounts = forecasts.by_task(delivered.where(F.col("model") == DEEP), AMOUNT_TASKS)
     chances = forecasts.event_probabilities(F.col, "sigmoid")
     hours = inputs.hourly_predictions(spark, data_dir, "sigmoid")
 
@@ -81,32 +85,55 @@ def ensemble_weights(spark: SparkSession, data_dir: str, output_dir: str | None
     return Output(spark, output_dir).report("ensemble_weights", _weights(pairs))
 
 
-def skill_blend(spark: SparkSession, data_dir: str, value_method: str = "r2", event_method: str = "f1") -> DataFrame:
-    """Both members' values, their blend by measured skill, and the ``actual`` if the day was observed."""
+class Blend(NamedTuple):
+    """Both members' values, their blend and any ``actual``; and the (task, model, weight) rows behind it."""
+
+    rows: DataFrame
+    weights: list[Row]
+
+
+def skill_blend(
+    spark: SparkSession,
+    data_dir: str,
+    value_method: str = "r2",
+    event_method: str = "f1",
+    weights_dir: str | None = None,
+) -> Blend:
+    """Blend the delivered forecasts by the weights saved in ``weights_dir``, or else by their own skill."""
     observed = forecasts.outcomes(inputs.cleaned(spark, data_dir, DAILY), ensemble.TASKS)
-    joined = materialize(_members(spark, data_dir).join(observed, list(KEY), "left"), "members")
+    joined = materialize(join_large(_members(spark, data_dir), observed, how="left"), "members")
     pairs = forecasts.pair_tasks(joined, ensemble.TASKS)
-    weights = ensemble.choose_weights(_weights(pairs.where("actual IS NOT NULL")), value_method, event_method)
+    if weights_dir:
+        offered = read_table(spark, weights_dir, "ensemble_weights")
+    else:
+        offered = _weights(pairs.where("actual IS NOT NULL"))
+    weights = ensemble.choose_weights(offered, value_method, event_method)
     blended = ensemble.blend(pairs.withColumnRenamed("predicted", "value"), weights, show=MEMBERS, keep=["actual"])
     complete = blended.where(F.col("members") == len(MEMBERS)).drop("members")
-    return complete.withColumn("blended", F.round("blended", forecasts.PROBABILITY_DECIMALS))
+    return Blend(complete.withColumn("blended", F.round("blended", forecasts.PROBABILITY_DECIMALS)), weights)
 
 
 def blend_daily_forecasts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, value_method: str = "r2", event_method: str = "f1"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    value_method: str = "r2",
+    event_method: str = "f1",
+    weights_dir: str | None = None,
 ) -> DataFrame:
     """Blend the delivered forecasts by measured skill, as weighted means and soft votes, and store them.
 
-    Values are weighed by 'r2', 'mae', 'rmse' or 'equal', and events by 'f1' or 'equal'.
+    Values are weighed by 'r2', 'mae', 'rmse' or 'equal', and events by 'f1' or 'equal'. Give the
+    output of :func:`ensemble_weights` as ``weights_dir`` to use skill measured on an earlier period.
     """
-    blended = skill_blend(spark, data_dir, value_method, event_method).drop("actual")
+    blended = skill_blend(spark, data_dir, value_method, event_method, weights_dir).rows.drop("actual")
     call = F.when(F.col("task").isin(*EVENT_TASKS), is_called(F.col("blended")))
     return Output(spark, output_dir).write("blended_forecasts", blended.withColumn("predicted", call))
 
 
 def evaluate_daily_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare both members with their blend on the same days, and show what blending gains."""
-    blended = materialize(skill_blend(spark, data_dir).where("actual IS NOT NULL").drop(*KEY), "blended")
+    blended = materialize(skill_blend(spark, data_dir).rows.where("actual IS NOT NULL").drop(*KEY), "blended")
     return Output(spark, output_dir).report("ensemble_evaluation", ensemble.compare_with_members(blended, MEMBERS))
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import month_start
-from stationcast.grains import AMOUNT_TASKS, DAILY, EVENT_TASKS, HOURLY, KEY, TASK_COLUMNS, VALUE_TASKS
+from stationcast.grains import AMOUNT_TASKS, DAILY, EVENT_TASKS, HOURLY, TASK_COLUMNS, VALUE_TASKS
 from stationcast.operators import forecasts, metrics
 from stationcast.operators.histogram import residual_histogram
+from stationcast.operators.history import early_stopping
+from stationcast.operators.lookup import join_large
 from stationcast.plans.inputs import cleaned, hourly_predictions
 from stationcast.sources.tables import Output, read_table
 
@@ -76,7 +78,7 @@ def forecast_skill_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which countries and months each daily model beats repeating the previous day."""
     delivered = forecasts.by_task(read_table(spark, data_dir, "daily_forecasts"), _QUANTITIES)
     observed = forecasts.outcomes_with_baselines(cleaned(spark, data_dir, DAILY, keep_position=True), _QUANTITIES)
-    pairs = forecasts.pair_tasks(delivered.join(observed, list(KEY)), _QUANTITIES, extra=["baseline"])
+    pairs = forecasts.pair_tasks(join_large(delivered, observed), _QUANTITIES, extra=["baseline"])
     monthly = pairs.withColumn("month_start", month_start(F.col("time")))
     return metrics.skill_over_baseline(monthly, ("country", "month_start", *_PER_TASK))
 
@@ -117,10 +119,11 @@ def hourly_residual_histogram(
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and worst-case hourly errors per measure and hour of the day."""
-    return metrics.error_quantiles(_hourly_pairs(spark, data_dir).withColumn("hour", F.hour("time")), ["measure", "hour"])
+    pairs = _hourly_pairs(spark, data_dir).withColumn("hour", F.hour("time"))
+    return metrics.error_quantiles(pairs, ["measure", "hour"])
 
 
 def early_stopping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay training logs to find each run's running best, its stopping point and the epoch it keeps."""
     patience = F.when(F.col("run").startswith(DAILY.name), DAILY.patience).otherwise(HOURLY.patience)
-    return metrics.early_stopping(read_table(spark, data_dir, "training_history"), patience)
+    return early_stopping(read_table(spark, data_dir, "training_history"), patience)

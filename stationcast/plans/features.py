@@ -78,8 +78,8 @@ def restore_daily_features(spark: SparkSession, data_dir: str, output_dir: str |
     folder = Output(spark, output_dir).folder
     feature_set.model.save(spark, folder)
     model = FeatureModel.load(spark, folder, DAILY)
-    encoded = feature_set.rows().selectExpr(*KEY, "split", "latitude", "longitude", *DAILY.measures, "city_id", "country_id")
-    return model.encoder.decode(model.scaler.inverse_transform(encoded))
+    columns = (*KEY, "split", "latitude", "longitude", *DAILY.measures, *model.encoder.id_columns)
+    return model.encoder.decode(model.scaler.inverse_transform(feature_set.rows().selectExpr(*columns)))
 
 
 def daily_feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,9 @@ def daily_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_derived(cleaned(spark, data_dir, DAILY), DAILY).selectExpr(*KEY, *features.DAILY_FEATURES)
 
 
-def split_hourly_by_time(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def split_hourly_by_time(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
     """Assign each cleaned hour to the training or the test split."""
     return with_split(cleaned(spark, data_dir, HOURLY), settings.test_start)
 
@@ -130,7 +132,8 @@ def sample_training_rows(
 
 
 def _hourly_categories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CategoryEncoder]:
-    rows = materialize(cleaned(spark, data_dir, HOURLY).select(*dict.fromkeys((*KEY, *HOURLY.categories))), "categories")
+    others = (name for name in HOURLY.categories if name not in KEY)
+    rows = materialize(cleaned(spark, data_dir, HOURLY).select(*KEY, *others), "categories")
     return rows, CategoryEncoder.fit(rows.where(in_split("train")), HOURLY.categories)
 
 

@@ -12,7 +12,7 @@ from stationcast.grains import DAILY, GRAINS, HOURLY, Grain
 from stationcast.operators.cleaning import blank_non_finite
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.reshape import spread, union_all, union_labelled
-from stationcast.operators.series import latest_series
+from stationcast.operators.series import Series, latest_series
 from stationcast.plans.inputs import per_grain
 from stationcast.runtime import files
 from stationcast.runtime.local import side_by_side
@@ -42,7 +42,7 @@ def parsed_payloads(spark: SparkSession, data_dir: str, grain: Grain) -> DataFra
 
 
 def _write_readings(parsed: DataFrame, grain: Grain, output: Output) -> None:
-    readings = archive.newest_readings(parsed, grain)
+    readings = station_csv.in_time_ranges(archive.newest_readings(parsed, grain))
     station_csv.write_per_station(readings, grain, output.path(grain.name), keep_other_stations=True)
 
 
@@ -192,9 +192,12 @@ def export_station_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Publish the latest readings as CSV per grain and city, and return a manifest of them as read back."""
     output = Output(spark, output_dir)
 
+    def arrange(rows: DataFrame, series: Series) -> DataFrame:
+        return station_csv.in_time_ranges(rows) if series.block_span else rows
+
     def export(grain: Grain) -> None:
-        readings = blank_non_finite(latest_series(read_observations(spark, data_dir, grain), grain), grain.measures)
-        station_csv.write_per_station(readings, grain, output.path(grain.name))
+        readings = latest_series(read_observations(spark, data_dir, grain), grain, arrange)
+        station_csv.write_per_station(blank_non_finite(readings, grain.measures), grain, output.path(grain.name))
 
     def manifest(grain: Grain) -> DataFrame:
         empty_cells = " + ".join(f"int({name} IS NULL)" for name in grain.measures)

@@ -55,11 +55,12 @@ class Examples:
 
     def fit(self, sample_fraction: float = 1.0) -> tuple[dict[str, LinearModel], int]:
         """The models that the training split allows, and its number of examples."""
-        training, partitions = sample_rows(self.rows("train"), sample_fraction), self.features.tasks
+        training = sample_rows(self.rows("train"), sample_fraction)
         events = {task: column for task, column in self.labels.items() if task in EVENT_TASKS}
         values = {task: column for task, column in self.labels.items() if task not in EVENT_TASKS}
-        fits = [partial(regression.fit_logistic, training, self.inputs, events, partitions=partitions)] if events else []
-        fits += [partial(regression.fit_ridge, training, self.inputs, [values], partitions=partitions)] if values else []
+        shared = {"examples": training, "inputs": self.inputs, "partitions": self.features.tasks}
+        fits = [partial(regression.fit_logistic, labels=events, **shared)] if events else []
+        fits += [partial(regression.fit_ridge, label_sets=[values], **shared)] if values else []
         fitted = {task: fit for result in side_by_side(training.sparkSession, *fits) for task, fit in result.items()}
         for task, fit in fitted.items():
             if fit.model is None:

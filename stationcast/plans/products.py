@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.grains import KEY
 from stationcast.operators import products, requests
-from stationcast.plans.ensemble import skill_blend
+from stationcast.plans.ensemble import Blend, skill_blend
 from stationcast.plans.inputs import hourly_predictions
 from stationcast.runtime.local import side_by_side
 from stationcast.sources.tables import Output, read_catalog, read_table
@@ -28,7 +28,8 @@ def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def resolve_request_stations(spark: SparkSession, data_dir: str, fallback: bool = True) -> DataFrame:
     """Match the free-text city of every request to a catalog station, and say how good the match is."""
-    return requests.resolve_stations(_requests(spark, data_dir, "city"), read_table(spark, data_dir, "stations"), fallback)
+    stations = read_table(spark, data_dir, "stations")
+    return requests.resolve_stations(_requests(spark, data_dir, "city"), stations, fallback)
 
 
 def expand_request_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +37,16 @@ def expand_request_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.expand_calendar(_requests(spark, data_dir, "received_at", "target_time"))
 
 
+def _publish_days(spark: SparkSession, data_dir: str, blend: Blend) -> DataFrame:
+    values = (F.expr(f"max(IF(task = '{task}', blended, NULL)) AS {task}") for task in products.DAILY_TASKS)
+    days = blend.rows.where(F.col("task").isin(*products.DAILY_TASKS)).groupBy(*KEY).agg(*values)
+    located = read_catalog(spark, data_dir).join(days, ["city"], spread_by=["time"])
+    return products.with_alerts(products.daily_outlook(located))
+
+
 def daily_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the blended daily forecasts: rounded fields, chances, a condition in words, and alerts."""
-    blended, catalog = side_by_side(spark, partial(skill_blend, spark, data_dir), partial(read_catalog, spark, data_dir))
-    values = (F.expr(f"max(IF(task = '{task}', blended, NULL)) AS {task}") for task in products.DAILY_TASKS)
-    days = blended.where(F.col("task").isin(*products.DAILY_TASKS)).groupBy(*KEY).agg(*values)
-    return products.with_alerts(products.daily_outlook(catalog.join(days, ["city"], spread_by=["time"])))
+    return _publish_days(spark, data_dir, skill_blend(spark, data_dir))
 
 
 def hourly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +55,13 @@ def hourly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer every request with one nested record of its station, week and hours, and store them."""
+    """Answer every request with one nested record of its station, week, hours and model weights."""
     asked = _requests(spark, data_dir, "received_at", "city", "target_time")
-    parts = side_by_side(
+    resolved, blend = side_by_side(
         spark,
         partial(requests.resolve_stations, asked, read_table(spark, data_dir, "stations")),
-        partial(daily_outlook, spark, data_dir),
-        partial(hourly_outlook, spark, data_dir),
+        partial(skill_blend, spark, data_dir),
     )
-    return Output(spark, output_dir).write("forecast_documents", products.forecast_documents(*parts))
+    daily, hourly = _publish_days(spark, data_dir, blend), hourly_outlook(spark, data_dir)
+    documents = products.forecast_documents(resolved, daily, hourly, blend.weights)
+    return Output(spark, output_dir).write("forecast_documents", documents)

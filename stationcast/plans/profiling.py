@@ -8,7 +8,7 @@ from stationcast.grains import DAILY, EVENT_TASKS, HOURLY, Grain
 from stationcast.operators import profiling
 from stationcast.operators.features import with_derived
 from stationcast.operators.reshape import in_split, spread, with_split
-from stationcast.operators.series import Series, latest_revision, latest_series
+from stationcast.operators.series import Series, latest_series
 from stationcast.plans.inputs import cleaned, per_grain
 from stationcast.sources.tables import read_observations
 
@@ -71,7 +71,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_extreme_days(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the hottest, coldest, wettest and windiest station days that were really measured."""
-    return profiling.extreme_days(latest_revision(read_observations(spark, data_dir, DAILY)), count)
+    return profiling.extreme_days(latest_series(read_observations(spark, data_dir, DAILY), DAILY), count)
 
 
 def severe_days_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

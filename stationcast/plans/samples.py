@@ -25,7 +25,11 @@ __all__ = [
 
 
 def daily_window_samples(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = DAILY.window_length, horizon: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    length: int = DAILY.window_length,
+    horizon: int = 1,
 ) -> DataFrame:
     """Cut the daily features into input windows with nine targets each, and store them per split."""
     windows = FeatureSet.from_observations(spark, data_dir, DAILY).windows(length=length, horizon=horizon)

@@ -11,7 +11,8 @@ WITH sections AS (
 ), times AS (
     SELECT payload_id, grain, position, try_cast(entry ->> '$' AS TIMESTAMP) AS time
     FROM cells
-    WHERE name = 'time' AND regexp_full_match(entry ->> '$', '\d{4}-\d\d-\d\d' || if(grain = 'hourly', 'T\d\d:\d\d', ''))
+    WHERE name = 'time'
+      AND regexp_full_match(entry ->> '$', '\d{4}-\d\d-\d\d' || if(grain = 'hourly', 'T\d\d:\d\d', ''))
 )
 SELECT city, country, latitude, longitude, grain AS data_type, time, fetched_at, payload_id, position, name,
        if(json_type(entry) IN ('DOUBLE', 'BIGINT', 'UBIGINT'), try_cast(entry AS DOUBLE), NULL) AS x

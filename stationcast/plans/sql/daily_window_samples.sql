@@ -7,7 +7,8 @@ WITH days AS (
 SELECT city, time, split,
        list([city_id, country_id]) OVER inputs AS categorical,
        list([latitude, longitude] || targets || [shortwave_radiation_sum, precipitation_level, wind_level,
-            radiation_level, year, month, day, day_of_year, day_of_week, quarter, week_of_year]) OVER inputs AS numerical,
+            radiation_level, year, month, day, day_of_year, day_of_week, quarter,
+            week_of_year]) OVER inputs AS numerical,
        list([month_sin, month_cos, day_of_year_sin, day_of_year_cos,
              day_of_week_sin, day_of_week_cos]) OVER inputs AS cyclical,
        list([is_freezing, is_hot_day, is_rainy, is_heavy_rain, is_snowy, is_windy, is_sunny,

@@ -6,7 +6,8 @@ WITH cells AS (
 ), summaries AS (
     SELECT city, time, list(mean ORDER BY i) AS means, list(deviation ORDER BY i) AS deviations,
            list(change ORDER BY i) AS changes
-    FROM (SELECT city, time, i, avg(x) AS mean, stddev_samp(x) AS deviation, arg_max(x, step) - arg_min(x, step) AS change
+    FROM (SELECT city, time, i, avg(x) AS mean, stddev_samp(x) AS deviation,
+                 arg_max(x, step) - arg_min(x, step) AS change
           FROM cells GROUP BY ALL)
     GROUP BY city, time
 )

@@ -4,12 +4,14 @@ WITH numbered AS (
 ), anchored AS (
     SELECT city, time, measure, i, x,
            lag(x IGNORE NULLS) OVER series AS a, lag(CASE WHEN x IS NOT NULL THEN i END IGNORE NULLS) OVER series AS ia,
-           lead(x IGNORE NULLS) OVER series AS b, lead(CASE WHEN x IS NOT NULL THEN i END IGNORE NULLS) OVER series AS ib
+           lead(x IGNORE NULLS) OVER series AS b,
+           lead(CASE WHEN x IS NOT NULL THEN i END IGNORE NULLS) OVER series AS ib
     FROM numbered UNPIVOT INCLUDE NULLS (
         x FOR measure IN (temperature_2m_max, temperature_2m_min, temperature_2m_mean, shortwave_radiation_sum))
     WINDOW series AS (PARTITION BY city, measure ORDER BY time)
 ), interpolated AS (
-    FROM (SELECT city, time, measure, coalesce(x, round(a + (b - a) * (i - ia) / (ib - ia), 9), a, b) AS x FROM anchored)
+    FROM (SELECT city, time, measure, coalesce(x, round(a + (b - a) * (i - ia) / (ib - ia), 9), a, b) AS x
+          FROM anchored)
     PIVOT (max(x) FOR measure IN (
         'temperature_2m_max', 'temperature_2m_min', 'temperature_2m_mean', 'shortwave_radiation_sum'))
 )

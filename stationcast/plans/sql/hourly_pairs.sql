@@ -3,5 +3,6 @@
 SELECT city, time, measure, predicted, actual
 FROM (SELECT city, time, name[6:] AS measure, predicted
       FROM postprocess_hourly_forecasts UNPIVOT (predicted FOR name IN (COLUMNS('^pred_'))))
-JOIN (FROM clean_hourly_observations UNPIVOT (actual FOR measure IN (COLUMNS('temperature|precipitation|speed|humidity')))
+JOIN (FROM clean_hourly_observations
+    UNPIVOT (actual FOR measure IN (COLUMNS('temperature|precipitation|speed|humidity')))
      ) USING (city, time, measure)

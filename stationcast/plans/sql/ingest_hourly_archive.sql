@@ -2,6 +2,7 @@
 SELECT * EXCLUDE (fetched_at, payload_id, position)
          REPLACE (if(weather_code % 1 = 0, try_cast(weather_code AS INT), NULL) AS weather_code)
 FROM (FROM archive_cells WHERE data_type = 'hourly') PIVOT (max(x) FOR name IN (
-    'temperature_2m', 'apparent_temperature', 'relative_humidity_2m', 'pressure_msl', 'precipitation', 'rain', 'snowfall',
+    'temperature_2m', 'apparent_temperature', 'relative_humidity_2m', 'pressure_msl', 'precipitation', 'rain',
+    'snowfall',
     'cloud_cover', 'wind_speed_10m', 'wind_direction_10m', 'wind_gusts_10m', 'shortwave_radiation', 'weather_code'))
 QUALIFY row_number() OVER (PARTITION BY city, time ORDER BY fetched_at DESC, payload_id DESC, position DESC) = 1

@@ -1,7 +1,8 @@
 -- uses: finite_hourly_rows
 SELECT city, count(*)::INT AS readings, count(*) = 24 AS ready, list(time ORDER BY time) AS times,
        list(temperature_2m ORDER BY time) AS temperature_2m, list(precipitation ORDER BY time) AS precipitation,
-       list(wind_speed_10m ORDER BY time) AS wind_speed_10m, list(apparent_temperature ORDER BY time) AS apparent_temperature,
+       list(wind_speed_10m ORDER BY time) AS wind_speed_10m,
+       list(apparent_temperature ORDER BY time) AS apparent_temperature,
        list(relative_humidity_2m ORDER BY time) AS relative_humidity_2m
 FROM (FROM finite_hourly_rows QUALIFY row_number() OVER (PARTITION BY city ORDER BY time DESC) <= 24)
 GROUP BY city

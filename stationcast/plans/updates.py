@@ -11,7 +11,7 @@ from stationcast.operators.changes import apply_differences, differences, merge_
 from stationcast.operators.cleaning import clean
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.reshape import time_literal
-from stationcast.operators.series import latest_revision
+from stationcast.operators.series import latest_series
 from stationcast.plans.ingest import parsed_payloads
 from stationcast.runtime.local import side_by_side
 from stationcast.runtime.scratch import materialize
@@ -25,7 +25,7 @@ __all__ = ["refresh_cleaned_daily", "upsert_daily_observations"]
 def store_observations(table: MonthlyTable, raw: DataFrame) -> None:
     """Start an observation table with the latest revision of each raw row, unless it exists."""
     if not table.version:
-        rows = latest_revision(raw)
+        rows = latest_series(raw, DAILY)
         table.replace(rows.selectExpr(*DAILY.reading_types, "fetched_at", "'kept' AS action", "1 AS version"))
 
 
@@ -77,7 +77,10 @@ def refresh_cleaned(table: MonthlyTable, raw: DataFrame) -> DataFrame:
 
 
 def refresh_cleaned_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_load_before: datetime = datetime(2024, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_load_before: datetime = datetime(2024, 7, 1),
 ) -> DataFrame:
     """Bring the stored cleaned table up to date, and list the rows inserted, updated and deleted.
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -35,3 +36,17 @@ def limit_generated_methods(spark: SparkSession) -> None:
     """Apply ``METHOD_LIMIT`` unless the session has its own. Wide projections run three times faster."""
     if spark.conf.get(METHOD_LIMIT[0], None) is None:
         spark.conf.set(*METHOD_LIMIT)
+
+
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark lists subfolders with a few tasks per core instead of one task each."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

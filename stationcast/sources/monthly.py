@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationcast.functions.calendar import month_start
+from stationcast.operators.lookup import join_large
 from stationcast.runtime import files
 
 _MONTH = "in_month"
@@ -92,7 +93,7 @@ class MonthlyTable:
     def upsert(self, rows: DataFrame, stale: DataFrame, months: Collection[str], **note: Any) -> None:
         """Put ``rows`` in place of the stored rows whose keys are in ``stale``, all within ``months``."""
         if self.version:
-            rows = rows.unionByName(self.read(months).join(stale, stale.columns, "left_anti"))
+            rows = rows.unionByName(join_large(self.read(months), stale, stale.columns, "left_anti"))
         self.replace(rows, months, **note)
 
     def _month(self) -> Column:

@@ -9,6 +9,7 @@ from stationcast.functions.text import as_code, csv_fields, folder_name, parse_n
 from stationcast.grains import Grain
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.reshape import spread, task_count
+from stationcast.runtime.session import listing_in_bulk
 from stationcast.sources.tables import schema_text
 
 STATION_FOLDER = "station"
@@ -28,15 +29,18 @@ _DIALECT = {
 }
 
 
+def in_time_ranges(rows: DataFrame) -> DataFrame:
+    """Give each task a range of stations and times, so that a large station is shared by several."""
+    return rows.repartitionByRange(task_count(rows), "city", "time")
+
+
 def write_per_station(rows: DataFrame, grain: Grain, folder: str, keep_other_stations: bool = False) -> None:
     """Write readings as CSV in one subfolder per station, in place of that station's earlier files.
 
-    Rows are ranged over tasks by station and time, so a large station becomes several files whose
-    names, like their lines, are in time order.
+    Lines are in time order. So are a station's files by name, if ``rows`` come :func:`in_time_ranges`.
     """
     (
         rows.selectExpr(*grain.reading_types)
-        .repartitionByRange(task_count(rows), "city", "time")
         .withColumn(STATION_FOLDER, folder_name(F.col("city")))
         .sortWithinPartitions(STATION_FOLDER, "time")
         .write.mode("overwrite")
@@ -50,7 +54,8 @@ def write_per_station(rows: DataFrame, grain: Grain, folder: str, keep_other_sta
 def read_per_station(spark: SparkSession, grain: Grain, folder: str) -> DataFrame:
     """Read what :func:`write_per_station` wrote. A changed header or a damaged line is an error."""
     reader = spark.read.schema(schema_text(grain.reading_types | {STATION_FOLDER: "string"}))
-    rows = reader.options(**_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST").csv(folder)
+    with listing_in_bulk(spark):
+        rows = reader.options(**_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST").csv(folder)
     # Names are never null, but the reader takes an empty one for that.
     return rows.drop(STATION_FOLDER).fillna("")
 
@@ -60,7 +65,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     ``place`` orders the lines of a file, also if it is large enough to be split over tasks.
     """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    with listing_in_bulk(spark):
+        texts = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = texts.selectExpr(
         "_metadata.file_path AS path",
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         r"regexp_replace(value, r'\A\x{FEFF}|\r\z', '') AS line",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.calendar import month_start
 from stationcast.grains import BOUNDS, KEY, MEASURED_TASKS
 from stationcast.operators import forecasts
+from stationcast.operators.lookup import join_large
 from stationcast.operators.reshape import union_all
 from stationcast.operators.series import latest_revision
 from stationcast.sources.monthly import MonthlyTable
@@ -31,7 +32,7 @@ def monthly_errors(combined: DataFrame) -> DataFrame:
         for task, name in MEASURED_TASKS.items()
     )
     observed = latest_revision(combined.where("model IS NULL")).select(*KEY, *actuals)
-    joined = forecasts.by_task(combined, MEASURED_TASKS).join(observed, list(KEY))
+    joined = join_large(forecasts.by_task(combined, MEASURED_TASKS), observed)
     errors = [(F.col(task) - F.col(f"actual_{task}")).alias(task) for task in MEASURED_TASKS]
     return (
         joined.unpivot(["model", "time"], errors, "task", "error")

@@ -26,7 +26,8 @@ _ARROW_TYPES = {
 def arrow_table(rows, schema: str) -> pa.Table:
     """A table from tuples or dicts and a schema such as 'city string, time date'."""
     fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def table(spark, rows, schema: str):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from stationcast.operators import encoding, lookup, series, windows
+from stationcast.operators import encoding, history, lookup, series, windows
 from stationcast.runtime.session import get_session
 from tests.builders import write_awkward_observations
 from tests.support import Expected
@@ -62,3 +62,4 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "SALTS", 3)
     monkeypatch.setattr(encoding, "LOCAL_CATEGORIES", 1)
+    monkeypatch.setattr(history, "BLOCK_EPOCHS", 2)

@@ -15,7 +15,9 @@ from tests.support import assert_quantile, column, records
 
 def test_fill_rules_go_by_the_first_matching_word():
     names = ("apparent_temperature", "rain_sum", "wind_gusts_10m", "weather_code", "cloud_cover", "wind_temperature")
-    assert list(map(cleaning.fill_rule, names)) == ["interpolate", "zero", "carry", "carry", "interpolate", "interpolate"]
+    assert cleaning.filled_by("zero", names) == ["rain_sum"]
+    assert cleaning.filled_by("carry", names) == ["wind_gusts_10m", "weather_code"]
+    assert cleaning.filled_by("interpolate", names) == ["apparent_temperature", "cloud_cover", "wind_temperature"]
 
 
 def test_the_cleaning_job_fills_before_it_limits_and_reports_what_it_did(spark, tmp_path):
@@ -63,7 +65,9 @@ def test_validation_names_every_unusable_column(spark, awkward_dir):
 
 
 def test_noise_and_repeated_columns_are_dropped(spark, small_dir):
-    rows = spark.sql("SELECT id AS a, 7 AS a, 1 AS kept, IF(id = 0, NULL, 0D) AS `st.uck`, map(id, 1) AS m FROM range(3)")
+    rows = spark.sql(
+        "SELECT id AS a, 7 AS a, 1 AS kept, IF(id = 0, NULL, 0D) AS `st.uck`, map(id, 1) AS m FROM range(3)"
+    )
     informative, reasons = profiling.drop_noise(rows, keep=["kept"])
     assert (informative.columns, reasons) == (["a", "kept", "m"], {"st.uck": "constant"})
     assert column(informative, "a", order="a") == [0, 1, 2]

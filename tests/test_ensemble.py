@@ -2,9 +2,9 @@ import pytest
 from pyspark.ml.feature import SQLTransformer
 
 from stationcast.operators import ensemble
-from stationcast.plans.ensemble import blend_daily_forecasts, blend_with_custom_member
+from stationcast.plans.ensemble import blend_daily_forecasts, blend_with_custom_member, ensemble_weights
 from tests.builders import table
-from tests.support import records
+from tests.support import column, records
 
 
 def test_weights_fall_back_to_equal_without_merit_or_score(spark):
@@ -16,7 +16,8 @@ def test_weights_fall_back_to_equal_without_merit_or_score(spark):
     }
     rows = [(*key, model, score) for key, values in scores.items() for model, score in zip("abc", values)]
     measured = table(spark, rows, "method string, task string, model string, score double")
-    weights = {(row.method, row.task, row.model): row.weight for row in ensemble.skill_weights(measured, "abc").collect()}
+    weighted = ensemble.skill_weights(measured, ["a", "b", "c"]).collect()
+    weights = {(row.method, row.task, row.model): row.weight for row in weighted}
     found = [weights[(*key, model)] for key in scores for model in "abc"]
     assert found == pytest.approx([0.75, 0.25, 0, *[1 / 3] * 3, 0.5, 0.25, 0.25, *[1 / 3] * 3], abs=1e-6)
 
@@ -28,6 +29,14 @@ def test_the_weighting_method_is_a_parameter(spark, small_dir):
         ensemble.choose_weights(spark.range(1), value_method="f1")
 
 
+def test_saved_weights_blend_later_forecasts(spark, small_dir, data_dir, tmp_path):
+    saved = ensemble_weights(spark, data_dir, tmp_path).where("method = 'mae' AND task = 'wind'")
+    deep, linear = column(saved, "weight", order="model")
+    blended = blend_daily_forecasts(spark, small_dir, value_method="mae", weights_dir=str(tmp_path))
+    row = blended.where("task = 'wind' AND linear_value <> deep_value").first()
+    assert row.blended == pytest.approx(linear * row.linear_value + deep * row.deep_value, abs=1e-9)
+
+
 def test_any_transformer_can_be_a_member(spark, small_dir):
     calm = SQLTransformer(statement="SELECT city, time, 'wind' AS task, 0 AS value FROM __THIS__")
     rows = records(blend_with_custom_member(spark, small_dir, calm))

@@ -94,6 +94,6 @@ def test_a_saved_feature_model_keeps_its_settings(spark, awkward_dir, tmp_path):
 
 def test_hourly_samples_offer_their_full_inputs(spark, awkward_dir):
     sample = hourly_window_samples(spark, awkward_dir, length=6, horizon=2, full_inputs=True).first()
-    shapes = {name: (len(sample[name]), len(sample[name][0])) for name in ("categorical", "numerical", "cyclical", "flags")}
-    assert shapes == {"categorical": (6, 3), "numerical": (6, 35), "cyclical": (6, 8), "flags": (6, 15)}
+    for name, width in {"categorical": 3, "numerical": 35, "cyclical": 8, "flags": 15}.items():
+        assert list(map(len, sample[name])) == [width] * 6
     assert [step[2] for step in sample.numerical] == [step[0] for step in sample.history]

@@ -62,7 +62,8 @@ def test_only_numbers_are_read_and_the_last_reading_wins_whole(spark, tmp_path,
 def test_a_rerun_replaces_only_the_cities_it_has(spark, tmp_path):
     output = tmp_path / "out"
     ingest.ingest_daily_archive(spark, write_payloads(tmp_path / "1", ("A", 200, ONE_DAY), ("B", 200, ONE_DAY)), output)
-    ingest.ingest_daily_archive(spark, write_payloads(tmp_path / "2", ("B", 200, ONE_DAY.replace("[1]", "[2]"))), output)
+    revised = ONE_DAY.replace("[1]", "[2]")
+    ingest.ingest_daily_archive(spark, write_payloads(tmp_path / "2", ("B", 200, revised)), output)
     assert column(station_csv.read_per_station(spark, DAILY, str(output / "daily")), "rain_sum", order="city") == [1, 2]
 
 
@@ -104,7 +105,7 @@ def _read_field(text, kind):
 
 
 def _read_file(name, content, grain):
-    lines = [line.removesuffix("\r") for line in content.removeprefix("﻿").split("\n")]
+    lines = [line.removesuffix("\r") for line in content.removeprefix("\ufeff").split("\n")]
     header, *others = [next(csv.reader([line])) for line in lines if line] or [[]]
     for fields in others:
         named = dict(zip(header[::-1], fields[::-1]))
@@ -113,10 +114,12 @@ def _read_file(name, content, grain):
             yield {"file_name": name} | row
 
 
-@pytest.mark.parametrize(("job", "grain"), [(ingest.load_daily_csv_files, DAILY), (ingest.load_hourly_csv_files, HOURLY)])
+@pytest.mark.parametrize(
+    ("job", "grain"), [(ingest.load_daily_csv_files, DAILY), (ingest.load_hourly_csv_files, HOURLY)]
+)
 def test_downloaded_files_read_as_with_a_plain_csv_reader(spark, data_dir, expected, job, grain):
-    downloads = expected.connection.sql(f"SELECT file_name, content FROM station_csv_files WHERE grain = '{grain.name}'")
-    wanted = [row for name, content in downloads.fetchall() for row in _read_file(name, content, grain)]
+    downloads = expected.connection.sql(f"FROM station_csv_files WHERE grain = '{grain.name}'")
+    wanted = [row for name, _, content in downloads.fetchall() for row in _read_file(name, content, grain)]
     found = job(spark, data_dir)
     assert_same_rows(found.withColumns({name: found[name].cast("double") for name in grain.measures}), wanted)
 
@@ -124,7 +127,7 @@ def test_downloaded_files_read_as_with_a_plain_csv_reader(spark, data_dir, expec
 def test_a_folder_of_odd_files(spark, tmp_path, as_if_huge):
     # Deliberately damaged files, made up for this test.
     contents = {
-        "a+b [1].csv": '﻿\r\ntime,city,rain_sum,rain_sum\r\n2024-01-01,"Ä, ""B""",1,2\r\n\r\n2024-01-02,,1,2\r\n',
+        "a+b [1].csv": '\ufeff\r\ntime,city,rain_sum,rain_sum\r\n2024-01-01,"Ä, ""B""",1,2\r\n\r\n2024-01-02,,1,2\r\n',
         "b.csv": "city,x,time\nB,1,2024-01-03\ncity,x,time\nB,1\nB,1,2024-02-30\nB,1,2024-01-03",
         "split.csv": "time,city\n" + "2024-01-09,C\n" * 999,
         "empty.csv": "",

@@ -96,8 +96,9 @@ def test_week_ahead_coefficients(spark, data_dir, features, inputs):
     for task, label in VALUE_TASKS.items():
         for horizon in range(1, 8):
             design, labels, _ = examples(features, inputs, label, "train", horizon)
+            model = {"task": task, "horizon": horizon, "examples": len(labels)}
             for feature, value in zip([*inputs, "intercept"], ridge(design, labels)):
-                wanted.append(dict(task=task, horizon=horizon, feature=feature, examples=len(labels), coefficient=value))
+                wanted.append(model | {"feature": feature, "coefficient": value})
     coefficients = jobs.fit_week_ahead_ridge(spark, data_dir)
     assert_same_rows(coefficients, wanted, tolerance=1e-5)
     assert len(linear.from_table(coefficients.where("horizon = 3"), VALUE_TASKS)["wind"].coefficients) == 25

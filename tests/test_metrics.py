@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stationcast.operators import metrics
 from stationcast.operators.histogram import residual_histogram
+from stationcast.operators.history import early_stopping
 from stationcast.operators.ranking import exact_quantile
 from stationcast.plans.evaluation import approx_error_quantiles, approx_event_auc
 from tests.builders import table
@@ -33,7 +34,8 @@ def test_scores_of_a_known_confusion_matrix(spark):
     counts = [16468, 442, 42, 982]
     pairs = event_pairs(spark, {"snow": (np.repeat([0, 0, 1, 1], counts), np.repeat([0, 1, 0, 1], counts))})
     row = metrics.event_metrics(pairs, ["name"]).first()
-    assert [row.accuracy, row.precision_score, row.recall, row.f1] == pytest.approx([0.973, 0.6896, 0.959, 0.8023], abs=1e-4)
+    scores = [row.accuracy, row.precision_score, row.recall, row.f1]
+    assert scores == pytest.approx([0.973, 0.6896, 0.959, 0.8023], abs=1e-4)
 
 
 def test_areas_equal_their_definition(spark, many_slices):
@@ -46,7 +48,8 @@ def test_areas_equal_their_definition(spark, many_slices):
         "one class": (np.ones(5), rng.random(5)),
     }
     pairs = event_pairs(spark, groups)
-    exact, estimated = (by_name(measure(pairs, ["name"])) for measure in (metrics.event_metrics, metrics.approximate_auc))
+    exact = by_name(metrics.event_metrics(pairs, ["name"]))
+    estimated = by_name(metrics.approximate_auc(pairs, ["name"]))
     assert exact["one class"]["auc"] is estimated["one class"]["auc"] is estimated["one class"]["max_error"] is None
     for name in ("spread", "tied", "crowded"):
         area = pairwise_auc(*groups[name])
@@ -83,10 +86,10 @@ def test_constant_and_zero_actuals(spark):
     assert records(metrics.regression_metrics(pairs, [])) == [{"n": 2, "mae": 2, "rmse": 5**0.5, "r2": 0, "mape": None}]
 
 
-def test_ties_and_broken_losses_do_not_improve_a_run(spark):
+def test_ties_and_broken_losses_do_not_improve_a_run(spark, as_if_huge):
     losses = {1: None, 2: 5.0, 4: 5.0, 5: -math.inf, 7: math.nan, 8: 1.0}
     history = table(spark, [("run", *entry) for entry in losses.items()] * 2, "run string, epoch int, val_loss double")
-    replayed = metrics.early_stopping(history, F.lit(3)).toArrow()
+    replayed = early_stopping(history, F.lit(3)).toArrow()
     assert column(replayed, "stale_epochs", order="epoch") == [1, 0, 1, 2, 3, 0]
     assert column(replayed, "best_epoch", order="epoch") == [None, 2, 2, 2, 2, 8]
     assert {(row["stop_epoch"], row["kept_epoch"]) for row in records(replayed)} == {(7, 2)}

@@ -43,7 +43,8 @@ class PlainNetwork:
 
 def daily_outputs(network, source):
     """The daily test samples of ``source``, and the network's nine outputs for each."""
-    summary, wide = (source.frame(name).query("split == 'test'") for name in ("daily_window_summary", "daily_wide_features"))
+    summary = source.frame("daily_window_summary").query("split == 'test'")
+    wide = source.frame("daily_wide_features").query("split == 'test'")
     vectors = [network.embed(name, summary[f"{name}_id"]) for name in ("city", "country", "season")]
     hidden = np.hstack([*vectors, *(np.stack(summary[name]) for name in summary.columns[6:])])
     hidden = network.dense("deep2", network.dense("deep1", hidden, True), True)
@@ -67,7 +68,7 @@ def hourly(small_dir):
     network, groups = PlainNetwork(source, "hourly"), source.frame("hourly_feature_groups")
     last = source.frame("hourly_last_step_features").query("split == 'test'")
     rows = last.merge(groups.rename(columns={"time": "last_input_time"}), on=["city", "last_input_time"])
-    numerical, cyclical, flags, ids = (np.stack(rows[name]) for name in ("numerical", "cyclical", "flags", "categorical"))
+    ids, numerical, cyclical, flags = (np.stack(rows[name]) for name in groups.columns[3:7])
     named = zip(
         ("city", "country", "code", "month", "hour", "season", "period"),
         (*ids.T, numerical[:, 28], numerical[:, 30], rows.season_id, rows.period_id),
@@ -117,12 +118,14 @@ def test_daily_ensemble(spark, data_dir, expected, daily, tmp_path):
     mean, std = training_scales(days)
     deep = daily * std[daily.columns] + mean[daily.columns]
     scores = expected.frame("score_linear_models").assign(value=lambda rows: rows.probability.fillna(rows.predicted))
-    linear = scores.pivot(index=["city", "time"], columns="task", values="value").groupby("city").shift().loc[deep.index]
+    same_day = scores.pivot(index=["city", "time"], columns="task", values="value")
+    linear = same_day.groupby("city").shift().loc[deep.index]
     wanted = days.set_index(["city", "time"]).loc[deep.index, ["country"]]
     for task, name in VALUE_TASKS.items():
         wanted[f"ensemble_{task}"] = (linear[task] * std[name] + mean[name] + deep[name]) / 2
     hazards = (deep[["temperature_range", "wind_speed_10m_max", "precipitation_sum"]] / [30, 20, 10]).clip(0, 1)
-    chances = [np.interp(deep[name], [0, 0.1 - 1e-12, 0.1, 10], [0, 0.5, 0.505, 1]) for name in ("rain_sum", "snow_sum")]
+    curve = ([0, 0.1 - 1e-12, 0.1, 10], [0, 0.5, 0.505, 1])
+    chances = [np.interp(deep[name], *curve) for name in ("rain_sum", "snow_sum")]
     for event, chance, vote in zip(EVENT_TASKS, [*chances, hazards @ [0.3, 0.4, 0.3]], (0.7737, 0.349, 0.8449)):
         wanted[f"ensemble_{event}_prob"] = (vote * linear[event] + 0.5 * chance) / (vote + 0.5)
         wanted[f"ensemble_{event}_pred"] = (wanted[f"ensemble_{event}_prob"] >= 0.5).astype(int)
@@ -135,7 +138,8 @@ def test_each_rollout_day_is_the_one_step_forecast_from_the_days_before(spark, s
     source, week = Expected(small_dir), frame(jobs.rollout_daily_network(spark, small_dir))
     days = source.frame("clean_daily_observations")
     last = {row["city"]: row for row in records(days)}
-    assert set(week.city) == {city for city, n in days[days.time.map(lambda t: t.year) == 2024].city.value_counts().items() if n >= 7}
+    test_days = days.city[pd.to_datetime(days.time) >= "2024-01-01"].value_counts()
+    assert set(week.city) == set(test_days.index[test_days >= 7])
     assert all(row.time == last[row.city]["time"] + timedelta(days=row.step) for row in week.itertuples())
     extended = [*records(days), *(last[row["city"]] | row for row in records(week))]
     folder = write_observations(tmp_path, DAILY, [reading(DAILY, **row) for row in extended])
@@ -185,7 +189,7 @@ def forecast_errors(cells, samples, grain, last_input):
     """Per target, the errors of the forecast, of the training mean and of repeating the last input."""
     test = samples[samples.split == "test"]
     actual = np.stack(test.targets)
-    found = {name: cells.pivot(index=["city", "time"], columns="target", values=name) for name in ("actual", "predicted")}
+    found = cells.pivot(index=["city", "time"], columns="target")
     np.testing.assert_allclose(found["actual"][list(grain.targets)], actual, atol=1e-9)
     mean = np.stack(samples[samples.split == "train"].targets).mean(axis=0)
     guesses = (found["predicted"][list(grain.targets)].to_numpy(), mean, last_input(test))
@@ -193,8 +197,11 @@ def forecast_errors(cells, samples, grain, last_input):
 
 
 def test_the_daily_forecaster_beats_simple_guesses(spark, data_dir, expected, tmp_path):
-    cells, samples = frame(jobs.train_daily_forecaster(spark, data_dir, tmp_path)), expected.frame("daily_window_samples")
-    model, mean, repeat = forecast_errors(cells, samples, DAILY, lambda rows: np.stack([w[-1][2:11] for w in rows.numerical]))
+    def last_input(rows):
+        return np.stack([window[-1][2:11] for window in rows.numerical])
+
+    cells = frame(jobs.train_daily_forecaster(spark, data_dir, tmp_path))
+    model, mean, repeat = forecast_errors(cells, expected.frame("daily_window_samples"), DAILY, last_input)
     name, wind = "temperature_2m_mean", "wind_speed_10m_max"
     assert model[name].mean() < min(0.5 * mean[name].mean(), 1.3 * repeat[name].mean())
     assert (model[wind] ** 2).mean() < (mean[wind] ** 2).mean()
@@ -232,11 +239,13 @@ def test_training_resumes_exactly_and_keeps_its_best_epoch(spark, awkward_dir, t
     assert resumed.history == whole.history
     assert len(snapshots) - 1 == len(whole.history) == best + 3 < 30
     np.testing.assert_equal(resumed.network.parameters, snapshots[best].parameters)
-    assert len(train_network(features, DAILY_NETWORK, str(tmp_path / "whole"), replace(settings, epochs=1)).history) == 1
+    other = train_network(features, DAILY_NETWORK, str(tmp_path / "whole"), replace(settings, epochs=1))
+    assert len(other.history) == 1
 
 
 def test_trained_weights_load_into_the_scoring_jobs(spark, data_dir, tmp_path):
     weights = jobs.train_network_weights(spark, data_dir, tmp_path)
     assert weights.dtypes == read_table(spark, data_dir, "network_weights").dtypes
-    for evaluate, target in ((jobs.evaluate_daily_network, "temperature_2m_mean"), (jobs.evaluate_hourly_network, "temperature_2m")):
+    targets = {jobs.evaluate_daily_network: "temperature_2m_mean", jobs.evaluate_hourly_network: "temperature_2m"}
+    for evaluate, target in targets.items():
         assert evaluate(spark, data_dir, model_dir=str(tmp_path)).where(f"target = '{target}'").first().r2 > 0.8

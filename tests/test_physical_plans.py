@@ -32,7 +32,8 @@ def test_hourly_windows_shuffle_once_by_chunk(spark, small_dir):
 
 def test_scans_read_only_the_columns_they_need(spark, small_dir):
     plan = final_plan(profiling.station_coverage(spark, small_dir))
-    assert set(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == {"city:string,time:timestamp_ntz", "city:string,time:date"}
+    schemas = re.findall(r"ReadSchema: struct<(.*?)>", plan)
+    assert set(schemas) == {"city:string,time:timestamp_ntz", "city:string,time:date"}
 
 
 def test_exact_areas_gather_nothing_in_one_task(spark, small_dir):

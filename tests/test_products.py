@@ -16,20 +16,22 @@ def test_typed_names_find_their_station(spark, tmp_path, request, is_huge):
         request.getfixturevalue("as_if_huge")
     folder = write_stations(tmp_path, "First", "Upper Ålvik", "Ålviken", "Ålvik", "ÅLVIK", "Лесное", "50% (a.b)")
     typed = {
-        " åLVIK　\n": ("exact", "Ålvik"),
+        " åLVIK\u3000\n": ("exact", "Ålvik"),
         "ålv": ("partial", "Upper Ålvik"),
         "ЛЕС": ("partial", "Лесное"),
         "% (A.": ("partial", "50% (a.b)"),
         **dict.fromkeys(["alvik", "upper  ålvik", ".*", "_", " ", "x" * 5000], ("fallback", "First")),
         None: ("invalid", None),
     }
-    asked, stations = table(spark, enumerate(typed), "request_id bigint, city string"), read_table(spark, folder, "stations")
+    asked = table(spark, enumerate(typed), "request_id bigint, city string")
 
     def resolve(**options):
-        return [(row.match_kind, row.city) for row in sorted(requests.resolve_stations(asked, stations, **options).collect())]
+        resolved = requests.resolve_stations(asked, read_table(spark, folder, "stations"), **options)
+        return [(row.match_kind, row.city) for row in sorted(resolved.collect())]
 
+    strict = [("unmatched", None) if kind == "fallback" else (kind, city) for kind, city in typed.values()]
     assert resolve() == list(typed.values())
-    assert resolve(fallback=False) == [("unmatched", None) if kind == "fallback" else (kind, city) for kind, city in typed.values()]
+    assert resolve(fallback=False) == strict
 
 
 def test_requested_dates(spark):
@@ -43,7 +45,7 @@ def test_requested_dates(spark):
 
 
 def test_snow_needs_winter_a_northern_station_and_a_cold_day(spark):
-    rows = [("snowy", day(0), 49.0, 0.0), ("south", day(1), 48.0, 0.0), ("mild", day(2), 49.0, 3.0), ("march", day(60), 49.0, 0.0)]
+    rows = [("snowy", day(0), 49, 0), ("south", day(1), 48, 0), ("mild", day(2), 49, 3), ("march", day(60), 49, 0)]
     forecast = table(spark, rows, "city string, time date, latitude double, temp_max double").selectExpr(
         "*", "-4D AS temp_min", "-2D AS temp_mean", "1.8D AS precipitation", "36D AS wind"
     )
@@ -88,7 +90,10 @@ def test_documents_equal_a_lookup_per_request(spark, data_dir, expected):
     for kind, job in (("daily", jobs.daily_outlook), ("hourly", jobs.hourly_outlook)):
         for row in records(job(spark, data_dir)):
             steps[kind, row.pop("city")][row["time"]] = row
-    starts = {row["request_id"]: row["time"] for row in records(expected.table("expand_request_calendar")) if not row["step"]}
+    calendar = records(expected.table("expand_request_calendar"))
+    starts = {row["request_id"]: row["time"] for row in calendar if not row["step"]}
+    weights = expected.frame("ensemble_weights", ["task", "model"]).query("method == 'r2'")
+    weights = records(weights.loc[weights.task.isin(products.DAILY_TASKS), ["task", "model", "weight"]])
     wanted = []
     for row in records(expected.table("resolve_request_stations")):
         start, lists = starts[row["request_id"]], {"daily": [], "hourly": []}
@@ -96,8 +101,9 @@ def test_documents_equal_a_lookup_per_request(spark, data_dir, expected):
             lists["daily"] = [steps["daily", row["city"]].get(start.date() + timedelta(days=n)) for n in range(7)]
             lists["hourly"] = [steps["hourly", row["city"]].get(start + timedelta(hours=n)) for n in range(24)]
         lists = {kind: list(filter(None, entries)) for kind, entries in lists.items()}
-        problems = {"no_station": not row["city"], "bad_date": not start, "no_forecast": not any(lists.values()), "ok": True}
-        extras = {"first_day": start and start.date(), "current": next(iter(lists["hourly"]), None)}
-        wanted.append(row | lists | extras | {"status": next(filter(problems.get, problems))})
+        problems = {"no_station": not row["city"], "bad_date": not start, "no_forecast": not any(lists.values())}
+        current = next(iter(lists["hourly"]), None)
+        extras = {"first_day": start and start.date(), "current": current, "model_weights": weights}
+        wanted.append(row | lists | extras | {"status": next(filter(problems.get, problems), "ok")})
     assert {row["status"] for row in wanted} == {"no_station", "bad_date", "no_forecast", "ok"}
     assert_same_rows(jobs.forecast_documents(spark, data_dir), wanted)

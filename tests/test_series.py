@@ -17,7 +17,7 @@ from stationcast.sources.tables import read_observations
 from tests.builders import day, hour, table
 from tests.support import Expected, assert_same_rows, column
 
-WHOLE, IN_BLOCKS = Series(block_days=None), Series(block_days=1)
+WHOLE, IN_BLOCKS = Series(block_span=None), Series(block_span=1)
 
 # Per city, the hours since the previous reading and a value that is often missing.
 STEPS = st.lists(st.tuples(st.integers(1, 60), st.none() | st.integers(-50, 50)), min_size=1, max_size=30)
@@ -64,7 +64,7 @@ def test_windows_equal_slices_of_each_series(spark, as_if_huge, series, length,
     rows = [(city, hour(n * n), n) for city, size in sizes.items() for n in range(size)]
     windows = Windows(table(spark, rows, "city string, time timestamp_ntz, n int"), series, length, horizon)
     wanted = [
-        {"city": city, "time": hour(n * n), "inputs": list(range(n - horizon - length + 1, n - horizon + 1)), "target": n}
+        {"city": city, "time": hour(n * n), "inputs": list(range(n - horizon + 1))[-length:], "target": n}
         for city, size in sizes.items()
         for n in range(length + horizon - 1, size)
     ]
@@ -78,7 +78,7 @@ def test_a_window_needs_a_row(spark):
 
 def test_a_python_function_maps_samples_one_to_one(spark):
     samples = spark.sql("SELECT id, array(id, 2 * id) AS inputs FROM range(0, 4, 1, 1)")
-    summed = map_samples(samples, lambda batch: batch[["id"]].assign(total=batch.inputs.map(sum)), "id long, total long")
-    assert column(summed, "total", order="id") == [0, 3, 6, 9]
+    summed = map_samples(samples, lambda batch: batch.assign(inputs=batch.inputs.map(sum)), "id long, inputs long")
+    assert column(summed, "inputs", order="id") == [0, 3, 6, 9]
     with pytest.raises(Exception, match="turned 4 samples into 1"):
         map_samples(samples, lambda batch: batch.head(1), samples.schema).collect()

@@ -56,7 +56,8 @@ def test_archive_ingest(spark, data_dir, expected, tmp_path):
 
 def test_daily_rollup(spark, awkward_dir, tmp_path):
     run_with_a_crash(shuffled_stream(spark, awkward_dir, "hourly_observations", tmp_path), rollup.apply_batch, tmp_path)
-    assert_same_rows(rollup.stored_days(spark, str(tmp_path)).read(), Expected(awkward_dir).table("stream_daily_rollup"))
+    wanted = Expected(awkward_dir).table("stream_daily_rollup")
+    assert_same_rows(rollup.stored_days(spark, str(tmp_path)).read(), wanted)
 
 
 def test_latest_windows(spark, awkward_dir, tmp_path):
