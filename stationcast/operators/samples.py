@@ -164,7 +164,7 @@ def daily_summary(windows: Windows, extra: Mapping[str, str] | None = None) -> D
     parts = {f"_sum_{name}": windows.rolling("sum", f"double({name})") for g in _DEEP_GROUPS for name in groups[g]}
     for name in numerical:
         parts[f"_squares_{name}"] = windows.rolling("sum", f"double({name}) * {name}")
-        parts |= {f"_first_{name}": windows.first(name), f"_last_{name}": name}
+        parts |= {f"_first_{name}": windows.first(name), name: name}
 
     def means(group: str) -> Iterator[str]:
         return (f"_sum_{name} / {n}" for name in groups[group])
@@ -177,14 +177,14 @@ def daily_summary(windows: Windows, extra: Mapping[str, str] | None = None) -> D
     summaries = (
         means("numerical"),
         map(deviation, numerical),
-        (f"_last_{name}" for name in numerical),
-        (f"_last_{name} - _first_{name}" for name in numerical),
+        numerical,
+        (f"{name} - _first_{name}" for name in numerical),
         means("cyclical"),
         means("flags"),
     )
     named = (f"{array_of(values)} AS {name}" for name, values in zip(SUMMARIES, summaries, strict=True))
     summed = windows.select(kept | parts)
-    return summed.selectExpr(*(name for name in summed.columns if name not in parts), *named)
+    return summed.selectExpr(*(name for name in summed.columns if name in kept or name not in parts), *named)
 
 
 def network_inputs(windows: Windows, grain: Grain, extra: Mapping[str, str] | None = None) -> DataFrame:

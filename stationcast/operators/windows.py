@@ -90,11 +90,13 @@ class Windows:
         if self.series.block_span:
             conditions.append(f"{_CHUNK} = {POSITION} DIV {CHUNK_ROWS}")
         first_key, *other_keys = map(quoted, self.series.keys)
+        # The optimizer derives constraints for every subset of aliased columns, so none gets a needless alias.
+        named = (sql if sql == name else f"{sql} AS {quoted(name)}" for name, sql in columns.items())
         samples = rows.selectExpr(
             first_key,
             f"{self.target(time)} AS {time}",
             *other_keys,
-            *(f"{sql} AS {quoted(name)}" for name, sql in columns.items()),
+            *named,
             f"{' AND '.join(conditions)} AS _is_sample",
         )
         return samples.where("_is_sample").drop("_is_sample")

@@ -160,9 +160,11 @@ def score_members(
     """
     linear.require_inputs(features.rows(), models)
     windows, unscale = features.windows("test"), features.model.scaler.unscale
-    scores = {f"linear_{task}": model.score for task, model in models.items()}
-    extra = {"country": windows.target("country")} | samples.targets(windows, DAILY) | scores
-    scored = network.score(samples.network_inputs(windows, DAILY, extra))
+    linear_inputs = {name: name for model in models.values() for name in model.coefficients}
+    extra = {"country": windows.target("country")} | samples.targets(windows, DAILY) | linear_inputs
+    # Beside the window's many copies of their inputs, these long sums would take the optimizer minutes.
+    scores = (f"{model.score} AS linear_{task}" for task, model in models.items())
+    scored = network.score(samples.network_inputs(windows, DAILY, extra)).selectExpr("*", *scores)
 
     def physical(array: str, task: str) -> Column:
         name = (VALUE_TASKS | AMOUNT_TASKS)[task]
