@@ -14,6 +14,7 @@ from stationcast.grains import DAILY, HOURLY, Grain
 # The length of each calendar cycle. A leap year also counts 365 days.
 CYCLES = {"month": 12, "day_of_year": 365, "day_of_week": 7, "hour": 24}
 
+# The upper ends of the wind levels in km/h, a coarse Beaufort scale.
 WIND_LEVEL_EDGES = (6, 12, 20, 30, 40)
 
 
@@ -41,6 +42,7 @@ def levels(column: str, *edges: float) -> Feature:
     return Feature(lambda value: level(value, edges), column)
 
 
+# The derived features in table order, with their thresholds and level edges in physical units.
 DAILY_FEATURES = {
     "temperature_range": Feature(operator.sub, "temperature_2m_max", "temperature_2m_min"),
     "is_freezing": below("temperature_2m_min", 0),

@@ -31,6 +31,8 @@ _DAILY_CALENDAR = ("year", "month", "day", "day_of_year", "day_of_week", "quarte
 _HOURLY_CALENDAR = ("year", "month", "day", "hour", "day_of_year", "day_of_week", "quarter", "week_of_year")
 _DAILY_LEVELS = tuple(name for name in DAILY_FEATURES if name.endswith("_level"))
 _HOURLY_LEVELS = tuple(name for name in HOURLY_FEATURES if name.endswith("_level"))
+
+# The continuous hourly features, in the order in which the hourly network reads them.
 _HOURLY_CONTINUOUS = (
     "latitude",
     "longitude",
@@ -61,6 +63,7 @@ def _waves(calendar: Collection[str]) -> tuple[str, ...]:
     return tuple(f"{name}_{wave}" for name in CYCLES if name in calendar for wave in ("sin", "cos"))
 
 
+# The feature columns of each input group.
 GROUPS = {
     DAILY.name: {
         "categorical": tuple(f"{name}_id" for name in DAILY.categories),
@@ -83,6 +86,7 @@ GROUPS = {
     },
 }
 
+# The 21 inputs of the hourly model's linear side.
 HOURLY_WIDE = (
     "pressure_msl",
     "temperature_2m",

@@ -8,9 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.grains import DAILY, HOURLY
 from stationcast.runtime.local import side_by_side
-from stationcast.sources.tables import Output, read_catalog, read_observations, read_table
+from stationcast.sources.tables import Output, read_catalog, read_table
 from stationcast.streaming import demand, errors, ingest, latest, rollup
 from stationcast.streaming.runner import replay, start
 
@@ -29,52 +28,48 @@ def stream_archive_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Ingest archive answers as a stream, and return the audit row of each."""
-    output = Output(spark, output_dir)
-    payloads = replay(read_table(spark, data_dir, "archive_payloads"), output.path("landing"), "payload_id", batches)
-    start(payloads, partial(ingest.apply_batch, read_catalog(spark, data_dir)), output.folder).awaitTermination()
-    return ingest.read_audit(spark, output.folder)
+    folder = Output(spark, output_dir).folder
+    payloads = replay(spark, data_dir, "archive_payloads", folder, batches)
+    start(payloads, partial(ingest.apply_batch, read_catalog(spark, data_dir)), folder).awaitTermination()
+    return ingest.read_audit(spark, folder)
 
 
 def stream_daily_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep daily temperature, precipitation and wind figures per station from streamed hourly readings."""
-    output, readings = Output(spark, output_dir), read_observations(spark, data_dir, HOURLY)
-    stream = replay(readings.select(*rollup.INPUT_COLUMNS), output.path("landing"), "fetched_at", batches)
-    start(stream, rollup.apply_batch, output.folder).awaitTermination()
-    return rollup.stored_days(spark, output.folder).read()
+    folder = Output(spark, output_dir).folder
+    readings = replay(spark, data_dir, "hourly_observations", folder, batches)
+    start(readings.select(*rollup.INPUT_COLUMNS), rollup.apply_batch, folder).awaitTermination()
+    return rollup.stored_days(spark, folder).read()
 
 
 def stream_latest_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each station's latest 24 readings ready for the next forecast as readings stream in."""
-    output, readings = Output(spark, output_dir), read_observations(spark, data_dir, HOURLY)
-    stream = replay(readings.select(*latest.INPUT_COLUMNS), output.path("landing"), "fetched_at", batches)
-    start(stream, latest.apply_batch, output.folder).awaitTermination()
-    return latest.read_windows(spark, output.folder)
+    folder = Output(spark, output_dir).folder
+    readings = replay(spark, data_dir, "hourly_observations", folder, batches)
+    start(readings.select(*latest.INPUT_COLUMNS), latest.apply_batch, folder).awaitTermination()
+    return latest.read_windows(spark, folder)
 
 
 def stream_forecast_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Monitor each model's monthly error while forecasts and observations stream in."""
-    output = Output(spark, output_dir)
-    predicted, observed = read_table(spark, data_dir, "daily_forecasts"), read_observations(spark, data_dir, DAILY)
-    streams = side_by_side(
-        spark,
-        partial(replay, predicted, output.path("landing", "forecasts"), "time", batches),
-        partial(replay, observed, output.path("landing", "observations"), "fetched_at", batches),
-    )
-    start(errors.combine(*streams), errors.apply_batch, output.folder).awaitTermination()
-    return errors.stored_errors(spark, output.folder).read()
+    folder = Output(spark, output_dir).folder
+    names = ("daily_forecasts", "daily_observations")
+    streams = side_by_side(spark, *(partial(replay, spark, data_dir, name, folder, batches) for name in names))
+    start(errors.combine(*streams), errors.apply_batch, folder).awaitTermination()
+    return errors.stored_errors(spark, folder).read()
 
 
 def stream_request_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Count streamed requests per station and day, and how many matched only loosely."""
-    output, stations = Output(spark, output_dir), read_table(spark, data_dir, "stations")
-    stream = replay(read_table(spark, data_dir, "forecast_requests"), output.path("landing"), "received_at", batches)
-    start(demand.first_arrivals(stream), partial(demand.apply_batch, stations), output.folder).awaitTermination()
-    return demand.stored_demand(spark, output.folder).read()
+    folder = Output(spark, output_dir).folder
+    requests = demand.first_arrivals(replay(spark, data_dir, "forecast_requests", folder, batches))
+    start(requests, partial(demand.apply_batch, read_table(spark, data_dir, "stations")), folder).awaitTermination()
+    return demand.stored_demand(spark, folder).read()

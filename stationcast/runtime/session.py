@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # The JVM leaves methods above this many bytes uncompiled. Told so, Spark splits them instead.
@@ -27,6 +27,8 @@ DEFAULTS = {
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the session; ``settings`` win over spark-submit's, which win over the defaults."""
+    # The submitted settings live in the JVM, so it must be reachable before they can be read.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
     submitted = SparkConf()
     defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -72,8 +72,9 @@ class MonthlyTable:
         """Drop ``months``, by default all, and add ``rows``."""
         folder = posixpath.join("data", uuid.uuid4().hex)
         target = posixpath.join(self.path, folder)
+        placed = rows.withColumn(_MONTH, self._month())
         # Rebalancing merges small months into one task and splits large ones over many.
-        rows.withColumn(_MONTH, self._month()).hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(target)
+        (placed.hint("rebalance", _MONTH) if self.time else placed).write.partitionBy(_MONTH).parquet(target)
         names = files.list_names(self.spark, target)
         written = {name.removeprefix(f"{_MONTH}="): posixpath.join(folder, name) for name in names}
         earlier = self._commit["months"]

@@ -4,12 +4,13 @@ import math
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.runtime import files
 from stationcast.runtime.scratch import temporary_tables
 from stationcast.sources.monthly import MonthlyTable
+from stationcast.sources.tables import read_table, table_path
 
 # Takes a micro-batch, its id and the job's folder. It must tolerate getting a batch again.
 BatchHandler = Callable[[DataFrame, int, str], None]
@@ -42,14 +43,18 @@ def logged(batch: DataFrame, batch_id: int, folder: str) -> MonthlyTable:
     return history
 
 
-def replay(table: DataFrame, folder: str, arrival: str, batches: int) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int) -> DataFrame:
     """A stored table as a file stream of about ``batches`` micro-batches, as for a backfill.
 
-    The rows are landed in ``folder``, once, as files that each cover a range of ``arrival``.
+    A table of enough files is streamed where it lies. Any other is first cut into smaller files in
+    the job's ``folder``, once, in its stored order.
     """
-    spark = table.sparkSession
-    if not files.exists(spark, posixpath.join(folder, "_SUCCESS")):
-        count = batches * math.ceil(max(table.rdd.getNumPartitions(), 1) / batches)
-        table.repartitionByRange(count, arrival, "city").write.mode("overwrite").parquet(folder)
-    per_batch = math.ceil(len(files.list_names(spark, folder)) / batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    table, source = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if len(table.inputFiles()) < max(batches, 2):
+        source = posixpath.join(folder, "landing", name)
+        if not files.exists(spark, posixpath.join(source, "_SUCCESS")):
+            rows_per_file = math.ceil(table.count() / batches)
+            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(source)
+        table = spark.read.schema(table.schema).parquet(source)
+    per_batch = max(round(len(table.inputFiles()) / batches), 1)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(source)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stationcast.plans.streams import stream_latest_windows
 from stationcast.sources.tables import read_catalog, read_table, table_path
 from stationcast.streaming import demand, errors, ingest, latest, rollup
 from stationcast.streaming.runner import start
@@ -78,3 +79,16 @@ def test_request_demand(spark, data_dir, expected, tmp_path):
     requests = demand.first_arrivals(shuffled_stream(spark, data_dir, "forecast_requests", tmp_path))
     run_with_a_crash(requests, partial(demand.apply_batch, read_table(spark, data_dir, "stations")), tmp_path)
     assert_same_rows(demand.stored_demand(spark, str(tmp_path)).read(), expected.table("stream_request_demand"))
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_a_rerun_takes_only_new_ones(spark, awkward_dir, tmp_path):
+    rows = pq.read_table(table_path(awkward_dir, "hourly_observations"))
+    source = tmp_path / "hourly_observations.parquet"
+    source.mkdir()
+    for number, positions in enumerate(np.array_split(np.arange(len(rows)), 3)):
+        pq.write_table(rows.take(positions), source / f"{number}.parquet")
+        if number:
+            windows = stream_latest_windows(spark, str(tmp_path), tmp_path / "out", batches=2)
+    assert_same_rows(windows, Expected(awkward_dir).table("stream_latest_windows"))
+    assert latest.remembered(spark, str(tmp_path / "out")).version == 3
+    assert not (tmp_path / "out" / "landing").exists()
