@@ -1,5 +1,6 @@
 """A table of numbers seen as NumPy matrices, for fits that reduce it to a few sums per pass."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -93,15 +94,18 @@ class Matrices:
         return cls(table, lambda column: [as_matrix(column)], partitions or table.rdd.getNumPartitions())
 
     @contextmanager
-    def cached(self) -> Iterator["Matrices"]:
+    def cached(self, block_rows: int = 2048) -> Iterator["Matrices"]:
         """The same matrices, kept as raw bytes on the executors so that a pass converts nothing.
 
-        Blocks that are lost with an executor are read again from their checkpoint.
+        Small blocks stay in the processor's cache. Those that are lost with an executor are read
+        again from their checkpoint.
         """
         read = self._reader()
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch({"block": [pickle.dumps(matrix)]}) for matrix in read(batches))
+            for matrix in read(batches):
+                blocks = np.array_split(matrix, math.ceil(len(matrix) / block_rows))
+                yield pa.record_batch({"block": list(map(pickle.dumps, blocks))})
 
         def unpack(column: pa.Array) -> Iterator[np.ndarray]:
             return (pickle.loads(block.as_buffer()) for block in column)
@@ -132,7 +136,7 @@ class Matrices:
         partials, count, fan_in = self.table.mapInArrow(summarise_partition, schema), self.partitions, FAN_IN
         while count > fan_in:
             partials = partials.groupBy(F.expr(f"part DIV {fan_in}")).applyInArrow(add_siblings, schema)
-            count = -(-count // fan_in)
+            count = math.ceil(count / fan_in)
         return total(pickle.loads(row.summary) for row in sorted(partials.collect(), key=lambda row: row.part))
 
     def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:

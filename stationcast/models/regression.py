@@ -1,7 +1,7 @@
 """Fitting many ridge and logistic regressions on the same inputs in few passes over the data.
 
 With a few dozen inputs, a pass can return all second derivatives. Ridge regression then needs one
-pass for any number of labels, and logistic regression about ten for all events together, where a
+pass for any number of labels, and logistic regression about a dozen for all events, where a
 first-order solver needs hundreds per label on inputs as collinear as calendar parts.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from stationcast.models.linear import LinearModel
 from stationcast.models.matrices import Matrices, Moments
+from stationcast.operators.samples import array_of
 
 _log = logging.getLogger(__name__)
 
@@ -29,10 +30,10 @@ class Fit:
     examples: int = 0
 
 
-def _design(examples: DataFrame, inputs: Sequence[str], labels: Sequence[str], partitions: int | None) -> Matrices:
-    """Matrices of the inputs, with 0 for a missing one, followed by the labels."""
-    values = [*(f"coalesce(double({name}), 0)" for name in inputs), *(f"double({name})" for name in labels)]
-    return Matrices.of(examples, f"array({', '.join(values)})", partitions)
+def _design(inputs: Sequence[str], labels: Sequence[str], number_type: str) -> str:
+    """SQL for an array of the inputs, with 0 for a missing one, followed by the labels."""
+    values = [*(f"coalesce({name}, 0)" for name in inputs), *labels]
+    return array_of(f"{number_type}({value})" for value in values)
 
 
 def _model(inputs: Sequence[str], slopes: np.ndarray, intercept: float) -> LinearModel:
@@ -59,7 +60,8 @@ def fit_ridge(
         return {index: Moments.of(part[~np.isnan(part).any(axis=1)]) for index, part in enumerate(parts)}
 
     fits = {name: Fit() for labels in label_sets for name in labels}
-    for index, moments in (_design(examples, inputs, columns, partitions).sum(summarise) or {}).items():
+    matrices = Matrices.of(examples, _design(inputs, columns, "double"), partitions)
+    for index, moments in (matrices.sum(summarise) or {}).items():
         if moments is None:
             continue
         scatter, mean = moments.scatter, moments.mean
@@ -119,8 +121,9 @@ def fit_logistic(
     """
     width = len(inputs)
     penalty = np.append(np.full(width, 1 / inverse_penalty), 0)
-    with _design(examples, inputs, list(labels.values()), partitions).cached() as matrices:
-        sums = matrices.sum(lambda matrix: {"count": len(matrix), "columns": matrix.sum(axis=0)})
+    # Single precision halves what every pass reads. All sums are still taken in double precision.
+    with Matrices.of(examples, _design(inputs, list(labels.values()), "float"), partitions).cached() as matrices:
+        sums = matrices.sum(lambda matrix: {"count": len(matrix), "columns": matrix.sum(axis=0, dtype=np.float64)})
         if sums is None:
             return dict.fromkeys(labels, Fit())
         count, mean = sums["count"], sums["columns"] / sums["count"]

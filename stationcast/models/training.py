@@ -303,7 +303,7 @@ def train_network(
         "embed_period": len(DAY_PERIODS),
     }
     patience = settings.patience or shape.grain.patience
-    with _shards(features, settings.seed).cached() as matrices:
+    with _shards(features, settings.seed).cached(block_rows=8 * settings.batch_size) as matrices:
         problem = _Problem.measure(matrices, shape, settings)
         data = (problem.moments.count, problem.moments.mean.round(6).tolist(), id_counts)
         folder = posixpath.join(checkpoint_dir, files.digest(shape, asdict(settings), data))
