@@ -8,6 +8,7 @@ STATION_COLUMNS = ("city", "country", "latitude", "longitude")
 
 # Rows before this day train the models; rows from this day on test them.
 TEST_START = date(2024, 1, 1)
+SPLITS = ("train", "test")
 
 # Measures that hold a category number instead of a quantity.
 CODE_MEASURES = ("weather_code",)

@@ -25,12 +25,12 @@ def match_names(texts: Lookup, stations: DataFrame) -> DataFrame:
     text against every name, names are cut into their substrings, and those are joined by equality.
     Only the lengths that some text has are cut; there are few, as each needs a text of its own.
     """
-    lengths = texts.table.where("text <> ''").agg(F.collect_set(F.length("text"))).first()[0]
+    lengths = texts.table.agg(F.collect_set(F.length("text"))).first()[0]
     station = F.struct(*STATION_COLUMNS).alias("station")
     names = spread(stations).select(F.lower("city").alias("name"), "ordinal", station)
     pieces = (
         names.withColumn("size", F.explode(F.expr(f"CAST(array({', '.join(map(str, lengths))}) AS array<int>)")))
-        .where("size <= length(name)")
+        .where("size BETWEEN 1 AND length(name) OR size = length(name)")
         .selectExpr("*", "explode(sequence(1, length(name) - size + 1)) AS start")
         .selectExpr("substring(name, start, size) AS text", "size < length(name) AS is_partial", "ordinal", "station")
     )

@@ -44,15 +44,15 @@ _PHYSICAL = ("wind_chill", "heat_index", "solid_precip", "gust_factor", "wind_u"
 
 def write_features(feature_set: FeatureSet, output: Output) -> DataFrame:
     """Store the feature table per split, its numbered column list, and the fitted model."""
-    spark, name, rows = output.spark, feature_set.grain.name, feature_set.rows()
-    columns = [(position, *column) for position, column in enumerate(rows.dtypes, start=1)]
-    manifest = small_table(spark, columns, "position int, column_name string, column_type string")
-    stored, *_ = side_by_side(
+    spark, name = output.spark, feature_set.grain.name
+    stored, _ = side_by_side(
         spark,
-        partial(output.write, f"{name}_features", rows, ["split"]),
-        partial(output.report, f"{name}_feature_columns", manifest),
+        partial(output.write_splits, f"{name}_features", feature_set.rows),
         partial(feature_set.model.save, spark, output.folder),
     )
+    columns = [(position, *column) for position, column in enumerate(stored.dtypes, start=1)]
+    manifest = small_table(spark, columns, "position int, column_name string, column_type string")
+    output.report(f"{name}_feature_columns", manifest)
     if stored.where("split = 'test'").isEmpty():
         _log.warning("No %s rows from %s on: there is nothing to test", name, feature_set.model.settings.test_start)
     return stored

@@ -32,9 +32,14 @@ def daily_window_samples(
     horizon: int = 1,
 ) -> DataFrame:
     """Cut the daily features into input windows with nine targets each, and store them per split."""
-    windows = FeatureSet.from_observations(spark, data_dir, DAILY).windows(length=length, horizon=horizon)
-    rows = windows.select(samples.input_sequences(windows, DAILY) | samples.targets(windows, DAILY))
-    return Output(spark, output_dir).write("daily_samples", rows.withColumnRenamed("season_id", "season"), ["split"])
+    features = FeatureSet.from_observations(spark, data_dir, DAILY)
+
+    def cut(split: str) -> DataFrame:
+        windows = features.windows(split, length, horizon)
+        rows = windows.select(samples.input_sequences(windows, DAILY) | samples.targets(windows, DAILY))
+        return rows.withColumnRenamed("season_id", "season")
+
+    return Output(spark, output_dir).write_splits("daily_samples", cut)
 
 
 def hourly_window_samples(

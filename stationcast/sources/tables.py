@@ -1,16 +1,18 @@
 """Folders of Parquet tables. Inputs and outputs are laid out alike, so jobs can be chained."""
 
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.functions.numeric import quoted
-from stationcast.grains import DAILY, HOURLY, STATION_COLUMNS, Grain
+from stationcast.grains import DAILY, HOURLY, SPLITS, STATION_COLUMNS, Grain
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.reshape import require_columns
 from stationcast.operators.series import first_rows
 from stationcast.runtime import files, scratch
+from stationcast.runtime.local import side_by_side
 
 # The columns that each input table must have. It may have more.
 INPUT_COLUMNS = {
@@ -88,6 +90,17 @@ class Output:
         stored = self.spark.read.schema(rows.schema).parquet(path)
         return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
+    def write_splits(self, name: str, build: Callable[[str], DataFrame]) -> DataFrame:
+        """:meth:`write` a table by ``split``. Building each split apart spares sorting its wide rows."""
+        path, parts = table_path(self.folder, name), {split: build(split) for split in SPLITS}
+
+        def write(split: str) -> None:
+            parts[split].drop("split").write.mode("overwrite").parquet(posixpath.join(path, f"split={split}"))
+
+        side_by_side(self.spark, *(partial(write, split) for split in SPLITS))
+        schema = parts["train"].schema
+        return self.spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """:meth:`write` a table with a row per task, column or parameter as a single file."""
         return self.write(name, rows.coalesce(1))

@@ -11,7 +11,7 @@ from stationcast.plans import linear as jobs
 from stationcast.plans import sql
 from stationcast.sources.tables import read_table
 from tests.builders import day, reading, table, write_observations
-from tests.support import Expected, assert_same_rows, frame, pairwise_auc, records, value_scores
+from tests.support import Expected, assert_same_rows, final_plan, frame, pairwise_auc, records, value_scores
 
 
 @pytest.fixture(scope="module")
@@ -142,3 +142,11 @@ def test_sums_meet_in_a_tree_and_tolerate_empty_partitions(spark, monkeypatch):
     slope, intercept = ridge(kept[:, :2], kept[:, 2])
     assert fit.examples == 5
     assert dict(fit.model.terms()) == {"year": 0, "x": pytest.approx(slope), "intercept": pytest.approx(intercept)}
+
+
+def test_lost_cache_blocks_come_back_from_their_checkpoint(spark):
+    with matrices.Matrices.of(spark.range(5000).repartition(3), "array(rand())").cached() as cached:
+        first = cached.sum(np.sum)
+        spark.catalog.clearCache()
+        assert cached.sum(np.sum) == first
+        assert "Exchange" not in final_plan(cached.table)
