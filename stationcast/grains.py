@@ -143,7 +143,6 @@ HOURLY = Grain(
     ),
     window_length=24,
     patience=10,
-    # A station may also report between the hours; at one reading a second, a week is 604,800 rows.
     block_days=7,
 )
 

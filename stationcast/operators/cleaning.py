@@ -115,11 +115,11 @@ def clean(raw: DataFrame, grain: Grain, keep_position: bool = False) -> DataFram
 def repair_counters(filled: DataFrame, grain: Grain) -> list[Column]:
     """Aggregates over gap-filled rows that count what the rest of :func:`clean` will change."""
     complete = " AND ".join(f"{name} IS NOT NULL" for name in grain.measures)
-    floored = non_negative_columns(filled)
-    clipped = []
-    for name, (low, high) in bounded_columns(filled).items():
-        clipped += [f"{name} < {low}"] if low is not None and name not in floored else []
-        clipped += [f"{name} > {high}"] if high is not None else []
+    floors = non_negative_columns(filled)
+    floored = [f"{quoted(name)} < 0" for name in floors]
+    bounds = bounded_columns(filled).items()
+    too_low = [f"{name} < {low}" for name, (low, _) in bounds if low is not None and name not in floors]
+    too_high = [f"{name} > {high}" for name, (_, high) in bounds if high is not None]
 
     def cells(conditions: Iterable[str]) -> str:
         per_row = " + ".join(f"IF({condition}, 1, 0)" for condition in conditions)
@@ -128,8 +128,8 @@ def repair_counters(filled: DataFrame, grain: Grain) -> list[Column]:
     return [
         F.expr("count(*) AS rows_read"),
         F.expr(f"count(IF({complete}, NULL, 1)) AS rows_dropped"),
-        F.expr(f"{cells(f'{quoted(name)} < 0' for name in floored)} AS values_floored"),
-        F.expr(f"{cells(clipped)} AS values_clipped"),
+        F.expr(f"{cells(floored)} AS values_floored"),
+        F.expr(f"{cells(too_low + too_high)} AS values_clipped"),
     ]
 
 

@@ -137,6 +137,7 @@ def _label_counts() -> dict[str, Column]:
     return {"positives": F.expr("count_if(actual = 1)"), "negatives": F.expr("count_if(actual = 0)")}
 
 
+_ROUNDING = 1e-12
 _TIED_WINS = "double(positives) * negatives / 2"
 _ALL_PAIRS = "double(sum(positives)) * sum(negatives)"
 
@@ -175,7 +176,7 @@ def approximate_auc(pairs: DataFrame, by: Sequence[str], bins: int = 2048, toler
         F.expr("sum(positives + negatives) AS n"),
         F.expr("sum(positives) AS positives"),
         F.expr(f"try_divide(sum(wins), {_ALL_PAIRS}) AS auc"),
-        F.expr(f"try_divide(sum(IF(is_mixed, {_TIED_WINS}, 0)), {_ALL_PAIRS}) AS max_error"),
+        F.expr(f"try_divide(sum(IF(is_mixed, {_TIED_WINS}, 0)), {_ALL_PAIRS}) + {_ROUNDING} AS max_error"),
     )
     estimates = materialize(estimates, "auc")
     is_loose = F.coalesce(F.col("max_error") > tolerance, F.lit(False))
@@ -183,7 +184,7 @@ def approximate_auc(pairs: DataFrame, by: Sequence[str], bins: int = 2048, toler
     if loose.isEmpty():
         return estimates
     exact = event_metrics(Lookup.stored(loose).join(pairs, by, ["probability"], "left_semi"), by)
-    refined = exact.select(*by, "n", "positives", "auc", F.lit(0.0).alias("max_error"))
+    refined = exact.select(*by, "n", "positives", "auc", F.lit(_ROUNDING).alias("max_error"))
     return estimates.where(~is_loose).unionByName(refined)
 
 

@@ -170,7 +170,7 @@ def coverage(rows: DataFrame, series: Series) -> DataFrame:
     moments = rows.groupBy(*series.keys, time.cast("timestamp_ntz").alias(series.time)).count()
     previous = F.lag(time).over(Window.partitionBy(*series.block_keys).orderBy(time))
     blocks = (
-        series.with_blocks(moments)
+        series.fitted_to(rows).with_blocks(moments)
         .withColumn("gap", seconds_between(previous, time))
         .groupBy(*series.block_keys)
         .agg(

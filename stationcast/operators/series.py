@@ -1,13 +1,16 @@
 """Row order within a station's series, without giving a busy station to one task."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.numeric import quoted
 from stationcast.grains import KEY, Grain
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.reshape import is_orderable, numeric_columns, union_all
 
 BLOCK = "_block"
@@ -19,6 +22,9 @@ BUSY_ROWS = 100_000
 # With more busy stations than this, listing them gains nothing, and all are treated as busy.
 MAX_LISTED = 1_000
 
+# Crowded blocks are divided into at most this many equal pieces in all.
+MAX_PIECES = 10_000
+
 _ALL_PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -36,11 +42,13 @@ class Series:
         block_span: Ordered work is done per series and block of this many days (or numbers), and
             only one summary row per block is looked at across blocks. None keeps a series together,
             which saves that second step where every series is known to be short.
+        cuts: Further block borders, in seconds since 1970; see :meth:`fitted_to`.
     """
 
     keys: tuple[str, ...] = ("city",)
     time: str = "time"
     block_span: int | None = 7
+    cuts: tuple[float, ...] = ()
 
     @classmethod
     def of(cls, grain: Grain) -> "Series":
@@ -55,12 +63,36 @@ class Series:
         return [*self.keys, BLOCK] if self.block_span else list(self.keys)
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK``, a number that rises at every block border."""
         if not self.block_span:
             return rows
         time = quoted(self.time)
         number = time if self.time in numeric_columns(rows) else f"unix_date(date({time}))"
+        block = f"floor({number} / {self.block_span})"
+        if self.cuts:
+            pieces = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_seconds", outputCol="_piece")
+            rows, block = pieces.transform(self._with_seconds(rows)), f"{block} + bigint(_piece)"
         # A block that cannot be null keeps joins from pushing a filter into only one of its readers.
-        return rows.withColumn(BLOCK, F.expr(f"coalesce(floor({number} / {self.block_span}), 0)"))
+        return rows.withColumn(BLOCK, F.expr(f"coalesce({block}, 0)")).drop("_seconds", "_piece")
+
+    def fitted_to(self, rows: DataFrame) -> "Series":
+        """The same series, cut further at quantiles of time wherever a block exceeds ``BUSY_ROWS``."""
+        if not self.block_span or self.time in numeric_columns(rows):
+            return self
+        times = self.with_blocks(rows.select(*self.keys, self.time))
+        crowded = times.groupBy(*self.block_keys).count().where(F.col("count") > BUSY_ROWS)
+        total = crowded.agg(F.sum("count")).first()[0]
+        if not total:
+            return self
+        pieces = min(math.ceil(2 * total / BUSY_ROWS), MAX_PIECES)
+        inside = Lookup.computed(crowded).join(times, self.block_keys, [self.time], "left_semi")
+        levels = [piece / pieces for piece in range(1, pieces)]
+        cuts = self._with_seconds(inside).approxQuantile("_seconds", levels, 0.1 / pieces)
+        return replace(self, cuts=tuple(sorted({*self.cuts, *cuts})))
+
+    def _with_seconds(self, rows: DataFrame) -> DataFrame:
+        elapsed = f"CAST({quoted(self.time)} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01'"
+        return rows.withColumn("_seconds", F.expr(f"double(CAST({elapsed} AS decimal(18, 6)))"))
 
     def over(self, frame: str = "") -> str:
         """An SQL window over a block's rows in time order."""
@@ -122,19 +154,20 @@ def latest_series(
     sizes = raw.groupBy(city).count()
     busy = [row.city for row in sizes.where(F.col("count") > BUSY_ROWS).limit(MAX_LISTED + 1).collect()]
     if len(busy) > MAX_LISTED:
-        return work(latest_revision(raw), series)
+        return work(latest_revision(raw), series.fitted_to(raw))
     quiet = raw.where(~city.isin(busy)) if busy else raw
     previous = "lag(time) OVER (PARTITION BY city ORDER BY time, fetched_at DESC) AS _previous"
     latest = quiet.selectExpr("*", previous).where("NOT time <=> _previous").drop("_previous")
     parts = [work(latest, replace(series, block_span=None))]
     if busy:
-        parts.append(work(latest_revision(raw.where(city.isin(busy))), series))
+        others = raw.where(city.isin(busy))
+        parts.append(work(latest_revision(others), series.fitted_to(others)))
     return union_all(parts)
 
 
 def number_rows(rows: DataFrame, series: Series) -> DataFrame:
     """Add ``POSITION``, the row's number in its series from 1."""
-    numbered = series.numbered_in_blocks(rows)
+    numbered = series.fitted_to(rows).numbered_in_blocks(rows)
     if not series.block_span:
         return numbered
     offsets = series.block_summaries(numbered)

@@ -1,5 +1,6 @@
 """Validating and cleaning raw observations, as whole jobs and one repair at a time."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,34 +33,42 @@ __all__ = [
 def _clean(spark: SparkSession, data_dir: str, grain: Grain, output_dir: str | None) -> DataFrame:
     """Write the cleaned table, with any further column that is not noise, and two reports on it.
 
-    The reports are counted on the rows as they pass, so the table is shuffled and read only once.
+    The reports are counted on the rows as they are written, so they cost no pass of their own.
     """
-    output, counters, raw = Output(spark, output_dir), Observation(), read_observations(spark, data_dir, grain)
+    raw = read_observations(spark, data_dir, grain)
     informative, noise = profiling.drop_noise(raw, keep=(*grain.cleaned_columns, "fetched_at"))
     kept = informative.drop("data_type")
     values = [name for name in kept.columns if name not in (*STATION_COLUMNS, "time", "fetched_at")]
+    was_missing = {name: f"_missing{index}" for index, name in enumerate(values)}
 
     def fill(rows: DataFrame, series: Series) -> DataFrame:
-        flags = (f"{quoted(name)} IS NULL AS _missing{index}" for index, name in enumerate(values))
-        return cleaning.fill_by_rule(rows.selectExpr("*", *flags).drop("fetched_at"), series, values)
-
-    filled = latest_series(cleaning.blank_non_finite(kept, values), grain, fill)
-    flags = [f"_missing{index}" for index in range(len(values))]
-    missing = (F.expr(f"count_if({flag}) AS {flag}") for flag in flags)
-    counted = filled.observe(counters, *cleaning.repair_counters(filled, grain), *missing).drop(*flags)
-    complete = cleaning.drop_incomplete(counted, grain.measures)
+        marks = (f"{quoted(name)} IS NULL AS {mark}" for name, mark in was_missing.items())
+        return cleaning.fill_by_rule(rows.selectExpr("*", *marks).drop("fetched_at"), series, values)
+
+    filled, counters = latest_series(cleaning.blank_non_finite(kept, values), grain, fill), Observation()
+    gap_counters = (F.expr(f"count_if({mark}) AS {mark}") for mark in was_missing.values())
+    counted = filled.observe(counters, *cleaning.repair_counters(filled, grain), *gap_counters)
+    complete = cleaning.drop_incomplete(counted.drop(*was_missing.values()), grain.measures)
+    output = Output(spark, output_dir)
     stored = output.write(f"cleaned_{grain.name}", cleaning.make_possible(complete))
+    repairs = dict(counters.get)
+    missing = {name: repairs.pop(mark) for name, mark in was_missing.items()}
+    _write_reports(output, grain, missing, repairs, noise)
+    return stored.selectExpr(*grain.cleaned_columns)
+
 
-    counts = dict(counters.get)
-    gaps = small_table(spark, zip(values, map(counts.pop, flags), strict=True), "column_name string, missing bigint")
-    schema = ", ".join([*(f"{name} bigint" for name in counts), "noise_columns map<string, string>"])
-    repairs = small_table(spark, [(*counts.values(), list(noise.items()))], schema)
+def _write_reports(
+    output: Output, grain: Grain, missing: Mapping[str, int], repairs: Mapping[str, int], noise: Mapping[str, str]
+) -> None:
+    spark = output.spark
+    gaps = small_table(spark, missing.items(), "column_name string, missing bigint")
+    schema = ", ".join([*(f"{name} bigint" for name in repairs), "noise_columns map<string, string>"])
+    summary = small_table(spark, [(*repairs.values(), list(noise.items()))], schema)
     side_by_side(
         spark,
         partial(output.report, f"{grain.name}_missing_values", gaps),
-        partial(output.report, f"{grain.name}_repairs", repairs),
+        partial(output.report, f"{grain.name}_repairs", summary),
     )
-    return stored.selectExpr(*grain.cleaned_columns)
 
 
 def clean_daily_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Gap filling and windows equal a plain walk over each series, however the series is cut up."""
 
+from collections import Counter
 from itertools import accumulate
 
 import pandas as pd
@@ -11,7 +12,7 @@ from stationcast.grains import HOURLY
 from stationcast.operators import series as series_module
 from stationcast.operators.gaps import fill_gaps
 from stationcast.operators.samples import map_samples
-from stationcast.operators.series import POSITION, Series, latest_series, number_rows
+from stationcast.operators.series import BLOCK, POSITION, Series, latest_series, number_rows
 from stationcast.operators.windows import Windows
 from stationcast.sources.tables import read_observations
 from tests.builders import day, hour, table
@@ -51,6 +52,14 @@ def test_rows_are_numbered_across_blocks(spark):
     assert column(number_rows(rows, IN_BLOCKS).where("city = 'B'"), POSITION) == list(range(1, 19))
 
 
+def test_a_burst_of_readings_is_divided_among_blocks(spark, as_if_huge):
+    times = [hour(n * 1e-7) for n in range(1000)] + [hour(24 * n) for n in range(1, 100)]
+    rows = table(spark, [("A", time) for time in times], "city string, time timestamp_ntz")
+    blocks = column(Series().fitted_to(rows).with_blocks(rows), BLOCK)
+    assert blocks == sorted(blocks)
+    assert max(Counter(blocks).values()) <= series_module.BUSY_ROWS
+
+
 def test_too_many_busy_stations_are_all_treated_as_busy(spark, awkward_dir, as_if_huge, monkeypatch):
     monkeypatch.setattr(series_module, "MAX_LISTED", 1)
     latest = latest_series(read_observations(spark, awkward_dir, HOURLY), HOURLY)
