@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.numeric import double_literal, quoted
@@ -66,11 +66,15 @@ class Scaler:
 
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str], method: str = "standard") -> "Scaler":
-        return cls.from_table(column_statistics(training, columns), columns, method)
+        return cls._from_rows(column_statistics(training, columns).collect(), columns, method)
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str], method: str = "standard") -> "Scaler":
-        rows = collect_at_most(table, len(columns), "rows of scaling statistics")
+        rows = collect_at_most(table.where(F.col("feature").isin(*columns)), len(columns), "scaling statistics")
+        return cls._from_rows(rows, columns, method)
+
+    @classmethod
+    def _from_rows(cls, rows: Sequence[Row], columns: Sequence[str], method: str) -> "Scaler":
         return cls(tuple(columns), {row.feature: Statistics(*row[1:]) for row in rows}, method)
 
     def to_table(self, spark: SparkSession) -> DataFrame:

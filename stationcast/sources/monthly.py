@@ -3,7 +3,7 @@
 An update writes the months it touches to a new folder and then publishes a small commit record
 that lists every month's current folders. Readers follow the newest record, so a stop at any point
 leaves the old table or the new one, and untouched months are neither read nor rewritten. Nothing
-is overwritten or removed; folders that no record of interest lists can be expired by the operator.
+is overwritten or removed; :meth:`MonthlyTable.superseded` tells an operator what can be expired.
 """
 
 import posixpath
@@ -97,6 +97,18 @@ class MonthlyTable:
             rows = rows.unionByName(join_large(self.read(months), stale, stale.columns, "left_anti"))
         self.replace(rows, months, **note)
 
+    def compact(self, max_parts: int = 32) -> None:
+        """Rewrite each month that appends have spread over more than ``max_parts`` folders."""
+        scattered = [month for month, parts in self._commit["months"].items() if len(parts) > max_parts]
+        if scattered:
+            self.replace(self.read(scattered), scattered, **self.note)
+
+    def superseded(self) -> list[str]:
+        """The data folders that the current table doesn't use. They can go once nothing reads or writes them."""
+        used = {posixpath.dirname(part) for parts in self._commit["months"].values() for part in parts}
+        names = files.list_names(self.spark, posixpath.join(self.path, "data"))
+        return [posixpath.join(self.path, "data", name) for name in names if posixpath.join("data", name) not in used]
+
     def _month(self) -> Column:
         return month_start(F.col(self.time)).cast("string") if self.time else F.lit(_UNDATED)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import is_on_the_hour
 from stationcast.grains import BOUNDS, KEY
-from stationcast.operators.lookup import join_large
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.series import latest_revision
 from stationcast.sources.monthly import MonthlyTable
 from stationcast.streaming.runner import has_batch, logged
@@ -16,18 +16,15 @@ INPUT_COLUMNS = (*KEY, "fetched_at", "temperature_2m", "precipitation", "wind_sp
 
 
 def daily_figures(readings: DataFrame) -> DataFrame:
-    """Roll the latest revision of each reading up to its ``day``, using only physically possible values.
-
-    Readings that are already partitioned by city and day need no further shuffle.
-    """
+    """Roll the latest revision of each reading up to days, using only physically possible values."""
 
     def usable(name: str) -> Column:
         return F.when(F.col(name).between(*BOUNDS[name]), F.col(name))
 
     temperature, time = usable("temperature_2m"), F.col("time")
     return (
-        latest_revision(readings, keys=("city", "day", "time"))
-        .groupBy("city", F.col("day").alias("time"))
+        latest_revision(readings)
+        .groupBy("city", time.cast("date").alias("time"))
         .agg(
             F.count("*").alias("readings"),
             F.max(temperature).alias("temperature_2m_max"),
@@ -51,6 +48,6 @@ def apply_batch(readings: DataFrame, batch_id: int, folder: str) -> None:
         return
     history = logged(latest_revision(readings.select(*INPUT_COLUMNS)), batch_id, folder)
     day, months = F.col("time").cast("date"), history.last_months
-    touched = history.read_last().select("city", day.alias("day")).distinct()
-    affected = join_large(history.read(months).withColumn("day", day), touched, ["city", "day"], "left_semi")
-    days.upsert(daily_figures(affected), touched.toDF(*KEY), months, batch=batch_id)
+    touched = Lookup.computed(history.read_last().select("city", day.alias("day")).distinct())
+    affected = touched.join(history.read(months).withColumn("day", day), ["city", "day"], ["time"], "left_semi")
+    days.upsert(daily_figures(affected), touched.table.toDF(*KEY), months, batch=batch_id)

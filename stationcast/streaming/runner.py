@@ -39,6 +39,7 @@ def logged(batch: DataFrame, batch_id: int, folder: str) -> MonthlyTable:
     """The job's history of input rows, with ``batch`` as its last update."""
     history = MonthlyTable(batch.sparkSession, posixpath.join(folder, "history"))
     if not has_batch(history, batch_id):
+        history.compact()
         history.append(batch, batch=batch_id)
     return history
 

@@ -33,6 +33,16 @@ def test_an_update_is_atomic_and_touches_only_its_months(spark, tmp_path, monkey
         rival.append(change)
 
 
+def test_compacting_keeps_rows_and_progress_and_frees_the_old_folders(spark, tmp_path):
+    stored = MonthlyTable(spark, str(tmp_path))
+    for batch, number in enumerate((0, 1, 2, 40)):
+        stored.append(table(spark, [(day(number), batch)], "time date, value int"), batch=batch)
+    assert stored.superseded() == []
+    stored.compact(max_parts=2)
+    assert (column(stored.read(), "value"), stored.note) == ([0, 1, 2, 3], {"batch": 3})
+    assert (len(stored.read().inputFiles()), len(stored.superseded())) == (2, 3)
+
+
 def test_merging_the_same_answers_again_changes_nothing(spark, small_dir, tmp_path):
     first, second = (updates.upsert_daily_observations(spark, small_dir, tmp_path) for _ in range(2))
     assert_same_rows(second.drop("action"), first.drop("action"), tolerance=0)
