@@ -70,6 +70,6 @@ def stream_request_demand(
 ) -> DataFrame:
     """Count streamed requests per station and day, and how many matched only loosely."""
     folder = Output(spark, output_dir).folder
-    requests = demand.first_arrivals(replay(spark, data_dir, "forecast_requests", folder, batches))
+    requests = replay(spark, data_dir, "forecast_requests", folder, batches)
     start(requests, partial(demand.apply_batch, read_table(spark, data_dir, "stations")), folder).awaitTermination()
     return demand.stored_demand(spark, folder).read()

@@ -5,8 +5,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.operators.lookup import join_large
 from stationcast.operators.requests import resolve_stations
-from stationcast.runtime.scratch import materialize
 from stationcast.sources.monthly import MonthlyTable
 from stationcast.streaming.runner import has_batch
 
@@ -14,12 +14,20 @@ from stationcast.streaming.runner import has_batch
 MATCH_COUNTS = {"exact": "exact_matches", "partial": "partial_matches", "fallback": "fallbacks"}
 
 
-def first_arrivals(requests: DataFrame) -> DataFrame:
-    """Each request that names a city, once.
+def _first_arrivals(requests: DataFrame, batch_id: int, folder: str) -> MonthlyTable:
+    """The history of requests that name a city, with the batch's new ones as its last update.
 
-    A repeat may come at any time, so the state store keeps every id; use RocksDB for it on a cluster.
+    A repeat may come at any time, but it has the same ``received_at``, so only that month is searched.
     """
-    return requests.where("city IS NOT NULL").select("request_id", "received_at", "city").dropDuplicates(["request_id"])
+    history = MonthlyTable(requests.sparkSession, posixpath.join(folder, "history"), time="received_at")
+    if not has_batch(history, batch_id):
+        named = requests.where("city IS NOT NULL").select("request_id", "received_at", "city")
+        fresh = named.distinct()
+        if history.version:
+            history.compact()
+            fresh = join_large(fresh, history.read(history.months_of(named)), ["request_id"], "left_anti")
+        history.append(fresh, batch=batch_id)
+    return history
 
 
 def stored_demand(spark: SparkSession, folder: str) -> MonthlyTable:
@@ -27,17 +35,16 @@ def stored_demand(spark: SparkSession, folder: str) -> MonthlyTable:
 
 
 def apply_batch(stations: DataFrame, requests: DataFrame, batch_id: int, folder: str) -> None:
-    """Add a batch of :func:`first_arrivals` to the stored counts."""
-    day = F.col("received_at").cast("date").alias("received_date")
-    # Reading the batch is what commits its ids to the state store, so even a repeated one is read.
-    typed = materialize(requests.groupBy("city", day).agg(F.count("*").alias("requests")), "requests")
+    """Add the requests that no earlier batch had to the stored counts."""
     demand = stored_demand(requests.sparkSession, folder)
     if has_batch(demand, batch_id):
         return
+    history = _first_arrivals(requests, batch_id, folder)
+    day, months = F.col("received_at").cast("date").alias("received_date"), history.last_months
+    typed = history.read_last().groupBy("city", day).agg(F.count("*").alias("requests"))
     kinds = (f"IF(match_kind = '{kind}', requests, 0) AS {name}" for kind, name in MATCH_COUNTS.items())
     counts = resolve_stations(typed, stations).where("city IS NOT NULL")
     counts = counts.selectExpr("city", "received_date", "requests", *kinds)
-    months = demand.months_of(typed)
     if demand.version:
         counts = counts.unionByName(demand.read(months))
     totals = (F.sum(name).alias(name) for name in ("requests", *MATCH_COUNTS.values()))

@@ -76,7 +76,7 @@ def test_forecast_errors(spark, small_dir, tmp_path):
 
 
 def test_request_demand(spark, data_dir, expected, tmp_path):
-    requests = demand.first_arrivals(shuffled_stream(spark, data_dir, "forecast_requests", tmp_path))
+    requests = shuffled_stream(spark, data_dir, "forecast_requests", tmp_path)
     run_with_a_crash(requests, partial(demand.apply_batch, read_table(spark, data_dir, "stations")), tmp_path)
     assert_same_rows(demand.stored_demand(spark, str(tmp_path)).read(), expected.table("stream_request_demand"))
 
