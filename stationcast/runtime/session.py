@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -41,14 +41,24 @@ def limit_generated_methods(spark: SparkSession) -> None:
 
 
 @contextmanager
-def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, Spark lists subfolders with a few tasks per core instead of one task each."""
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+def _default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Apply a setting inside the block, unless the session has its own."""
     if spark.conf.get(key, None) is not None:
         yield
         return
-    spark.conf.set(key, 4 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.unset(key)
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark lists subfolders with a few tasks per core instead of one task each."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return _default_setting(spark, key, 4 * spark.sparkContext.defaultParallelism)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection."""
+    return _default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
