@@ -21,6 +21,10 @@ def document_key(*more: Column | str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text(), *more).alias("content"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("key"), whole_text().alias("text"))
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -6,8 +6,8 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.llm import mixing, quality, secret_scan, warc
-from stationcast.sources.tables import Output, read_table
+from stationcast.llm import mixing, near_duplicates, packing, pieces, quality, secret_scan, substrings, toxicity, warc
+from stationcast.sources.tables import Output, read_table, table_path
 
 
 def rotating_weights(sources: Sequence[mixing.Source]) -> dict[mixing.Source, int]:
@@ -17,11 +17,50 @@ def rotating_weights(sources: Sequence[mixing.Source]) -> dict[mixing.Source, in
 RECIPE = mixing.Recipe(rotating_weights)
 
 
+def is_held_out() -> Column:
+    """A fifth of the documents, whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def pack_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the documents as training sequences of 2,048 ids, and return those as read back."""
+    path = table_path(Output(spark, output_dir).folder, "sequences")
+    return packing.write_packed(read_table(spark, data_dir, "documents"), path)
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes of each document, if sources weigh 1, 2, 3 in turn."""
     return mixing.allocate(read_table(spark, data_dir, "documents"), RECIPE)
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it an earlier one has in strings of 50 bytes, and a digest of the rest."""
+    return substrings.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity, and whether its label, if it has one, was held out from learning."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_training_labels(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: sampled piece ids, and whether decoding them gives back its text."""
+    texts = read_table(spark, data_dir, "documents").selectExpr("doc_id", "text", "sha2(text, 256) AS text_sha256")
+    decoded = pieces.decode(pieces.encode(texts))
+    return decoded.selectExpr("doc_id", "piece_ids", "size(piece_ids) AS n_pieces", "sha2(text, 256) <=> text_sha256 AS lossless")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -54,3 +93,9 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its counts, and whether the fixed rules and its language's certified cutoffs keep it."""
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return judged.drop("n_lines", "n_capitals")
+
+
+def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the first of its class, where links need 80% of the four-word shingles in common."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.find_near_duplicates(docs, near_duplicates.Similarity(shingle_words=4))

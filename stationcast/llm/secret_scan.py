@@ -151,8 +151,13 @@ def scan_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     return docs.withColumn("secrets", scanner.spans(whole_text()))
 
 
-def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[SECRET]") -> DataFrame:
-    """Replace each stretch of findings that touch or overlap by ``mask``. Rows without one stay as they are."""
+def redact_secrets(
+    docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[SECRET]", length_column: str | None = None
+) -> DataFrame:
+    """Replace each stretch of findings that touch or overlap by ``mask``. Other texts, null ones too, stay as they are.
+
+    If ``docs`` has ``length_column``, that is set to the new text's length.
+    """
     text = F.col("text").cast("string")
 
     def masked(spans: Column) -> Column:
@@ -169,4 +174,7 @@ def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[
 
         return F.when(F.size(spans) > 0, F.array_join(let(F.encode(text, "UTF-32"), cut), mask)).otherwise(text)
 
-    return docs.withColumn("text", let(scanner.spans(whole_text()), masked))
+    redacted = docs.withColumn("text", let(scanner.spans(whole_text()), masked))
+    if length_column not in docs.columns:
+        return redacted
+    return redacted.withColumn(length_column, F.length("text").cast(docs.schema[length_column].dataType))
