@@ -62,7 +62,9 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
-def distinct_segments(data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def distinct_segments(
+    data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut the texts between the bytes that ``is_cut`` marks, so that work on a segment is done only once.
 
     Gives the distinct segments, the index among them of each segment in order, and the segments' offsets.

@@ -134,7 +134,7 @@ def reconcile(left: Column, right: Column) -> Column:
 
 def to_text(cells: Column) -> Column:
     """A sketch as text: the number of its cells, then ``,place:count:digest:checksum`` for each."""
-    parts = F.transform(cells, lambda cell: F.concat_ws(":", cell.place, cell.held, F.hex(cell.digest), F.hex(cell.check)))
+    parts = F.transform(cells, lambda one: F.concat_ws(":", one.place, one.held, F.hex(one.digest), F.hex(one.check)))
     return let(parts, lambda written: F.concat_ws(",", F.size(written).cast("string"), written))
 
 

@@ -49,7 +49,8 @@ class LabelModel:
         overall = (weights.sum(axis=1) @ cast + _PRIOR_DOCUMENTS / _VOTES) / (weights.sum() + _PRIOR_DOCUMENTS)
         singles = (weights.T @ cast + _PRIOR_DOCUMENTS * overall) / totals[:, None]
         apart = singles[:, :, None] * singles[:, None, :]
-        pairs = (np.stack([cast.T * weight @ cast for weight in weights.T]) + _PRIOR_DOCUMENTS * apart) / totals[:, None, None]
+        together = np.stack([cast.T * weight @ cast for weight in weights.T])
+        pairs = (together + _PRIOR_DOCUMENTS * apart) / totals[:, None, None]
         shape, balance = (2, n_voters, _VOTES, n_voters, _VOTES), totals / totals.sum()
         information = np.einsum("c,ciajb->ij", balance, (pairs * np.log(pairs / apart)).reshape(shape))
         return cls(balance, singles.reshape(shape[:3]), pairs.reshape(shape), _heaviest_tree(information))
@@ -59,7 +60,8 @@ class LabelModel:
         alone = np.log(self.singles[:, np.arange(patterns.shape[1]), patterns])
         joint = np.log(self.balance)[:, None] + alone.sum(axis=2)
         for one, other in self.dependencies:
-            joint += np.log(self.pairs[:, one, patterns[:, one], other, patterns[:, other]]) - alone[..., one] - alone[..., other]
+            together = np.log(self.pairs[:, one, patterns[:, one], other, patterns[:, other]])
+            joint += together - alone[..., one] - alone[..., other]
         return np.exp(joint[1] - np.logaddexp(*joint))
 
     @property

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from stationcast.llm.arrays import GOLDEN, distinct_segments, flat_bytes, offsets_of, runs, scramble, spread
+from stationcast.llm.arrays import GOLDEN, distinct_segments, flat_bytes, offsets_of, scramble, spread
 
 # What a model writes for a space.
 _SPACE_MARK = "▁"
@@ -150,7 +150,8 @@ def sample_pieces(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha:
     pieces, firsts, cumulative = _filter_forward(model, segments, alpha)
 
     lengths, chosen = np.diff(model.spelling_offsets), np.full(len(data), -1, np.int32)
-    stream = np.repeat(scramble(seeds) - offsets[:-1].astype(np.uint64) * GOLDEN, np.diff(np.searchsorted(bounds, offsets)))
+    n_segments = np.diff(np.searchsorted(bounds, offsets))
+    stream = np.repeat(scramble(seeds) - offsets[:-1].astype(np.uint64) * GOLDEN, n_segments)
     position, node, remaining = bounds[1:] - 1, flat_bytes(segments)[1][codes + 1] - 1, np.diff(bounds)
     while len(position):
         draw = (scramble(stream + position.view(np.uint64) * GOLDEN) >> (64 - _CHANCE_BITS)).astype(np.uint32)

@@ -66,7 +66,8 @@ class Recipe:
         targets = dict.fromkeys(sources, Fraction(0))
         open_words, open_weight = Fraction(self.budget) * sum(sizes.values()), sum(weights.values())
         for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
-            targets[source] = min(open_words * weights[source] / open_weight, Fraction(self.max_repeats * sizes[source]))
+            fair_share = open_words * weights[source] / open_weight
+            targets[source] = min(fair_share, Fraction(self.max_repeats * sizes[source]))
             open_words, open_weight = open_words - targets[source], open_weight - weights[source]
         return targets
 
@@ -140,7 +141,8 @@ def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     rows = _draw(docs, recipe).withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     taken = "size * copies AS taken"
-    return rows.selectExpr("key.id AS doc_id", "size", "source_size", "target", taken, "copies", "origin.source", "chance")
+    details = ("copies", "origin.source", "chance")
+    return rows.selectExpr("key.id AS doc_id", "size", "source_size", "target", taken, *details)
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:

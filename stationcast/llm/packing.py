@@ -156,12 +156,15 @@ def _pack_pool(pool: pa.RecordBatch, length: int, end_id: int) -> Iterator[dict[
         }
 
 
-def _pools(batches: Iterable[pa.RecordBatch], encoding: tiktoken.Encoding, settings: PackingSettings) -> Iterator[pa.RecordBatch]:
+def _pools(
+    batches: Iterable[pa.RecordBatch], encoding: tiktoken.Encoding, settings: PackingSettings
+) -> Iterator[pa.RecordBatch]:
     id_type = "<u2" if max(encoding.max_token_value, settings.length - 1) < 2**16 else "<u4"
     pending, n_tokens = [], 0
     for batch in bounded(batches, "text", min(_BATCH_BYTES, settings.pool_tokens)):
         ids, counts = tokenize(batch["text"], encoding)
-        pending.append(pa.record_batch({"doc_id": batch["doc_id"], "ids": as_lists(ids.astype(id_type), offsets_of(counts))}))
+        listed = as_lists(ids.astype(id_type), offsets_of(counts))
+        pending.append(pa.record_batch({"doc_id": batch["doc_id"], "ids": listed}))
         n_tokens += len(ids)
         if n_tokens >= settings.pool_tokens:
             yield pa.concat_batches(pending)
@@ -170,11 +173,14 @@ def _pools(batches: Iterable[pa.RecordBatch], encoding: tiktoken.Encoding, setti
         yield pa.concat_batches(pending)
 
 
-def _pack_partition(batches: Iterable[pa.RecordBatch], vocabulary: bytes, settings: PackingSettings) -> Iterator[pa.RecordBatch]:
+def _pack_partition(
+    batches: Iterable[pa.RecordBatch], vocabulary: bytes, settings: PackingSettings
+) -> Iterator[pa.RecordBatch]:
     encoding, task = load_encoding(vocabulary), TaskContext.get().partitionId()
     for number, pool in enumerate(_pools(batches, encoding, settings)):
         for rows in _pack_pool(pool, settings.length, encoding.max_token_value):
-            yield pa.record_batch({"task": np.full_like(rows["row"], task), "pool": np.full_like(rows["row"], number), **rows})
+            origin = {"task": np.full_like(rows["row"], task), "pool": np.full_like(rows["row"], number)}
+            yield pa.record_batch(origin | rows)
 
 
 def pack(docs: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
@@ -188,7 +194,8 @@ def pack(docs: DataFrame, settings: PackingSettings = PackingSettings()) -> Data
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return texts.mapInArrow(partial(_pack_partition, vocabulary=read_vocabulary(settings.vocabulary), settings=settings), SEQUENCE)
+    work = partial(_pack_partition, vocabulary=read_vocabulary(settings.vocabulary), settings=settings)
+    return texts.mapInArrow(work, SEQUENCE)
 
 
 def write_packed(docs: DataFrame, path: str, settings: PackingSettings = PackingSettings()) -> DataFrame:

@@ -150,7 +150,9 @@ def _propose(examples: DataFrame) -> DataFrame:
     return options.groupBy("stratum").agg(F.array(*proposals).alias("proposals"))
 
 
-def calibrate(measured: DataFrame, labels: DataFrame, by: str = "lang", guarantee: Guarantee = Guarantee()) -> DataFrame:
+def calibrate(
+    measured: DataFrame, labels: DataFrame, by: str = "lang", guarantee: Guarantee = Guarantee()
+) -> DataFrame:
     """The strictest certified ``cutoffs`` of each ``stratum``, with the holdout's counts and the p-value.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 for good). Null is a stratum like any other, and copies of
@@ -159,7 +161,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, by: str = "lang", guarante
     passed = measured.where(~F.col("base_failed"))
     narrow = passed.select("doc_id", "text_hash", record(value=F.col(by)).alias("stratum"), *COUNTS)
     labelled = join_large(narrow, known_labels(labels, "quality"), ["doc_id"])
-    examples = materialize(labelled.groupBy("stratum", "text_hash", *COUNTS).agg(F.max("label").alias("good")), "labelled")
+    distinct = labelled.groupBy("stratum", "text_hash", *COUNTS).agg(F.max("label").alias("good"))
+    examples = materialize(distinct, "labelled")
     is_held_out = F.pmod("text_hash", F.lit(3)) > 0
 
     proposals = Lookup.computed(_propose(examples.where(~is_held_out)))
@@ -173,7 +176,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, by: str = "lang", guarante
         .withColumn("worst_so_far", F.max("p_value").over(Window.partitionBy("stratum").orderBy("step")))
     )
     strictest = F.max_by(F.struct("cutoffs", "n_good", "n_rejected", "p_value"), "step").alias("strictest")
-    return tested.where(F.col("worst_so_far") <= allowance).groupBy("stratum").agg(strictest).select("stratum", "strictest.*")
+    certified = tested.where(F.col("worst_so_far") <= allowance)
+    return certified.groupBy("stratum").agg(strictest).select("stratum", "strictest.*")
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, by: str = "lang") -> DataFrame:
@@ -184,7 +188,9 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, by: str = "lang") ->
     return joined.withColumn("kept", ~F.col("base_failed") & ~_breaks(F.col(limits))).drop(key, limits)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, by: str = "lang", guarantee: Guarantee = Guarantee()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, by: str = "lang", guarantee: Guarantee = Guarantee()
+) -> DataFrame:
     """Measure, calibrate and decide, reading each text once.
 
     Gives ``doc_id``, the ``COUNTS``, ``base_failed`` and ``kept`` for every row, repeated ones included.

@@ -58,7 +58,8 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: sampled piece ids, and whether decoding them gives back its text."""
     texts = read_table(spark, data_dir, "documents").selectExpr("doc_id", "text", "sha2(text, 256) AS text_sha256")
     decoded = pieces.decode(pieces.encode(texts))
-    return decoded.selectExpr("doc_id", "piece_ids", "size(piece_ids) AS n_pieces", "sha2(text, 256) <=> text_sha256 AS lossless")
+    is_lossless = "sha2(text, 256) <=> text_sha256 AS lossless"
+    return decoded.selectExpr("doc_id", "piece_ids", "size(piece_ids) AS n_pieces", is_lossless)
 
 
 def _listed(spans: Column) -> Column:

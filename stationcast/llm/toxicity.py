@@ -57,7 +57,8 @@ class ToxicityModel:
 def _features(voters: Sequence[Voter]) -> list[Column]:
     """Per voter, whether it hit repeatedly and how densely; both level off, as more abuse is not more certain."""
     hits = [F.col("hits")[column] for column in range(len(voters))]
-    return [*((count > 1).cast("double") for count in hits), *(count / (count + F.col("n_words") / 100 + 1) for count in hits)]
+    densities = (count / (count + F.col("n_words") / 100 + 1) for count in hits)
+    return [*((count > 1).cast("double") for count in hits), *densities]
 
 
 def _votes(voters: Sequence[Voter]) -> Column:
@@ -66,7 +67,8 @@ def _votes(voters: Sequence[Voter]) -> Column:
 
 def _fit_label_model(voted: DataFrame, labels: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:
     """The model, and the ``posterior`` of each pattern of ``votes`` that occurs."""
-    tallies = join_large(voted.select(F.col("key.id").alias("doc_id"), "votes"), labels, ["doc_id"], "left").groupBy("votes")
+    by_id = voted.select(F.col("key.id").alias("doc_id"), "votes")
+    tallies = join_large(by_id, labels, ["doc_id"], "left").groupBy("votes")
     kinds = F.array(*(F.count_if(F.col("label").eqNullSafe(value)) for value in (None, False, True)))
     rows = sorted(collect_at_most(tallies.agg(kinds.alias("kinds")), MAX_VOTE_PATTERNS, "patterns of votes"))
     patterns = np.array([row.votes for row in rows], int).reshape(-1, n_voters)
@@ -79,16 +81,19 @@ def _fit_label_model(voted: DataFrame, labels: DataFrame, n_voters: int) -> tupl
 
 def _fit_classifier(examples: DataFrame, voters: Sequence[Voter]) -> tuple[tuple[float, ...], float]:
     """Minimise the expected loss: each example counts as toxic by its posterior, and as clean by the rest."""
-    tallies = materialize(examples.groupBy("hits", "n_words", "posterior").count().coalesce(1).sort("hits", "n_words"), "soft")
+    distinct = examples.groupBy("hits", "n_words", "posterior").count()
+    tallies = materialize(distinct.coalesce(1).sortWithinPartitions("hits", "n_words"), "posteriors")
     if tallies.isEmpty():
         return (0.0,) * len(_features(voters)), math.log(_LEAST_CHANCE)
-    both = "inline(array(struct(1.0D AS label, count * posterior AS weight), struct(0.0D AS label, count * (1 - posterior) AS weight)))"
+    both = "stack(2, 1D, count * posterior, 0D, count * (1 - posterior)) AS (label, weight)"
     rows = tallies.select(array_to_vector(F.array(*_features(voters))).alias("features"), F.expr(both))
     fitted = LogisticRegression(weightCol="weight", regParam=1e-5, standardization=False, maxIter=50).fit(rows)
     return tuple(fitted.coefficients.toArray().tolist()), fitted.intercept
 
 
-def train(docs: DataFrame, labels: DataFrame, supervision: Supervision = Supervision()) -> tuple[ToxicityModel, DataFrame]:
+def train(
+    docs: DataFrame, labels: DataFrame, supervision: Supervision = Supervision()
+) -> tuple[ToxicityModel, DataFrame]:
     """Fit a model to a corpus, and return it with the stored counts of the corpus that it can score.
 
     ``labels`` has ``doc_id`` and ``toxic``, and may be empty: the written voters then supervise alone.

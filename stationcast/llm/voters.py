@@ -44,7 +44,8 @@ class Voter:
 
     def vote(self, hits: Column, n_words: Column) -> Column:
         needed = self.min_share * n_words
-        return F.when((hits >= self.min_hits) & (hits >= needed), TOXIC).when(4 * hits <= needed, CLEAN).otherwise(ABSTAIN)
+        is_dense = (hits >= self.min_hits) & (hits >= needed)
+        return F.when(is_dense, TOXIC).when(4 * hits <= needed, CLEAN).otherwise(ABSTAIN)
 
 
 def _listed(terms: str) -> tuple[str, ...]:
@@ -56,7 +57,7 @@ SEED_VOTERS = (
     Voter("insults", _listed("clown cretin* dumb dumbass fool idiot* imbecil* jerk loser losers moron* stupid")),
     Voter("contempt", _listed("disgusting filth* garbage pathetic scum* subhuman trash vermin vile worthless")),
     Voter("profanity", _listed("asshole* bastard* bitch* bullshit* fuck* shit shitty slut* whore*")),
-    Voter("attacks", pattern=r"(?i)\byou(?:'re| are)?(?: such)?(?: an?| so)? (?:idiot|loser|moron|stupid)\b", min_hits=1),
+    Voter("attacks", pattern=r"(?i)\byou(?:'re| are)?(?: an?| so)? (?:idiot|loser|moron|stupid)\b", min_hits=1),
     Voter("threats", pattern=r"(?i)\b(?:i(?:'ll| will) (?:hurt|kill) you|kill yourself|go die)\b", min_hits=1),
     Voter("masked", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|[i1]d[i1]0t|m0r[o0]n)", min_hits=1),
 )
@@ -118,15 +119,17 @@ def mine_voters(docs: DataFrame, labels: DataFrame, max_examples: int) -> list[V
     against the share that toxic texts have of all uses.
     """
     chosen = F.broadcast(sample_at_most(labels, max_examples, "doc_id"))
-    examples = materialize(docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").distinct(), "examples")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    examples = materialize(texts.join(chosen, "doc_id").distinct(), "examples")
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"[{_LETTER}]+"), 0))
-    uses = _without_copies(examples).select("label", F.explode(found).alias("word")).where(F.length("word") <= _LONGEST_WORD)
-    by_word = materialize(uses.groupBy("word").agg(F.count_if("label").alias("toxic"), F.count("*").alias("uses")), "words")
+    uses = _without_copies(examples).select("label", F.explode(found).alias("word"))
+    counts = F.count_if("label").alias("toxic"), F.count("*").alias("uses")
+    by_word = materialize(uses.where(F.length("word") <= _LONGEST_WORD).groupBy("word").agg(*counts), "words")
     usual = by_word.selectExpr("try_divide(sum(toxic), sum(uses))").first()[0]
     if usual in (None, 0, 1):
         return []
 
-    stems = (F.expr(f"if(length(word) >= {length}, concat(left(word, {length}), '*'), null)") for length in STEM_LENGTHS)
+    stems = (F.when(F.length("word") >= length, F.expr(f"left(word, {length}) || '*'")) for length in STEM_LENGTHS)
     evidence = f"toxic * ln(share / {usual}) + coalesce((uses - toxic) * ln((1 - share) / {1 - usual}), 0)"
     terms = (
         by_word.select("toxic", "uses", F.explode(F.array_compact(F.array("word", *stems))).alias("term"))

@@ -144,7 +144,8 @@ def _write_partition(
     batches: Iterable[pa.RecordBatch], uri: str, dictionary: bytes, date: str, settings: ArchiveSettings
 ) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(uri)
-    compressor = zstandard.ZstdCompressor(settings.level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+    shared = zstandard.ZstdCompressionDict(dictionary)
+    compressor = zstandard.ZstdCompressor(settings.level, shared, write_checksum=True)
     frames = (compressor.compress(_format_record(page, date)) for batch in batches for page in batch.to_pylist())
     for first in frames:
         name, n_records = f"{uuid.uuid4().hex}.warc.zst", 0
@@ -184,7 +185,8 @@ def write_archives(
     records = records.withColumn("refers_to", F.nullif("refers_to", "page_id"))
 
     dictionary = _train_dictionary(payloads.withColumn("refers_to", F.lit(None).cast("long")), date, settings)
-    write = partial(_write_partition, uri=_folder_uri(spark, folder), dictionary=dictionary, date=date, settings=settings)
+    uri = _folder_uri(spark, folder)
+    write = partial(_write_partition, uri=uri, dictionary=dictionary, date=date, settings=settings)
     records.mapInArrow(write, _MANIFEST).write.mode("errorifexists").parquet(table_path(folder, "manifest"))
     return _read_manifest(spark, folder)
 
@@ -200,7 +202,8 @@ def _read_archive(uri: str, archive: str) -> Iterator[dict[str, Any]]:
         if magic != DICTIONARY_MAGIC:
             raise ValueError(f"{archive} does not start with a dictionary")
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(stream.read(length)))
-        yield from _parse_records(io.BufferedReader(decompressor.stream_reader(stream, read_across_frames=True)), archive)
+        records = io.BufferedReader(decompressor.stream_reader(stream, read_across_frames=True))
+        yield from _parse_records(records, archive)
 
 
 def _read_partition(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,10 @@
+from itertools import product
+
 from pyspark.sql import functions as F
 
 from stationcast.llm import fingerprints
 from stationcast.runtime.local import small_table
-from tests.llm.corpora import awkward_rows, documents, tally, with_clashing_columns
+from tests.llm.corpora import awkward_rows, documents, with_clashing_columns
 
 
 def lines(numbers):
@@ -14,7 +16,8 @@ def versions(spark, pairs):
 
 
 def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
-    pairs = [(lines(range(size)), lines(range(shift, size + 2 * shift))) for size in (1, 7, 60, 900) for shift in (0, 1, 5, 40, 700)]
+    cases = product((1, 7, 60, 900), (0, 1, 5, 40, 700))
+    pairs = [(lines(range(size)), lines(range(shift, size + 2 * shift))) for size, shift in cases]
     pairs += [(text, other) for _, text, *_ in awkward_rows() for other in (None, "word")]
     compared = fingerprints.compare_versions(with_clashing_columns(versions(spark, pairs)), "other")
     digests = [fingerprints.paragraph_digests(F.col(name)).alias(name) for name in ("text", "other")]
@@ -31,17 +34,19 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
 
 def test_stored_fingerprints_alone_show_a_small_change_of_a_long_text(spark):
     pairs = [(lines(range(5000)), lines(range(2, 5001))), (lines(range(5000)), lines(range(500, 5000)))]
-    stored = fingerprints.compare_versions(versions(spark, pairs), "other").select("fingerprint", "other_fingerprint").collect()
+    compared = fingerprints.compare_versions(versions(spark, pairs), "other")
+    stored = versions(spark, compared.select("fingerprint", "other_fingerprint").collect())
     assert all(len(fingerprint) < 1100 for row in stored for fingerprint in row)
     difference = fingerprints.subtract(*(fingerprints.from_text(F.col(name)) for name in ("text", "other")))
-    small, large = (row[0] for row in versions(spark, stored).select(fingerprints.peel(difference).alias("found")).collect())
+    small, large = (row.found for row in stored.select(fingerprints.peel(difference).alias("found")).collect())
     assert (small.complete, len(small.removed), len(small.added)) == (True, 2, 1)
     assert not large.complete
 
 
 def test_a_fingerprint_depends_on_the_set_of_paragraphs_alone(spark):
     texts = [None, "", "\n\n", "a\nb", "b\n\na\nb", "a\nc"]
-    found = dict(tally(fingerprints.fingerprint_documents(documents(spark, list(enumerate(texts)))), "doc_id", "fingerprint").keys())
+    marked = fingerprints.fingerprint_documents(documents(spark, list(enumerate(texts))))
+    found = dict(marked.select("doc_id", "fingerprint").collect())
     assert found[0] == found[1] == found[2] == "0"
     assert found[3] == found[4] != found[5]
     assert fingerprints.compare_versions(versions(spark, []), "other").collect() == []

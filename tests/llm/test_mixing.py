@@ -42,7 +42,8 @@ def test_samples_have_a_fixed_size_and_follow_the_unequal_chances(spark):
         recipe = Recipe({"web": 1}, budget=0.5, preference=lambda size: F.col("doc_id") % 2, seed=seed)
         result = allocate(docs, recipe).toPandas()
         assert result.copies.sum() == 3000
-        assert result.groupby("chance").copies.mean().to_dict() == pytest.approx({0.375: 0.375, 0.625: 0.625}, abs=0.025)
+        taken_by_chance = result.groupby("chance").copies.mean().to_dict()
+        assert taken_by_chance == pytest.approx({0.375: 0.375, 0.625: 0.625}, abs=0.025)
         picks.append(set(result.doc_id[result.copies > 0]))
     assert picks[0] != picks[1]
 
@@ -55,7 +56,8 @@ def test_awkward_rows_are_all_answered_and_the_mix_holds_their_copies(spark):
     assert all(row.taken == row.size * row.copies and row.copies <= min(3, 3 * row.size) for row in allocated)
     mixed = mix(docs, RECIPE)
     assert mixed.columns == docs.columns
-    assert tally(mixed, "doc_id", "source") == Counter((row.doc_id, row.source) for row in allocated for _ in range(row.copies))
+    copies = Counter((row.doc_id, row.source) for row in allocated for _ in range(row.copies))
+    assert tally(mixed, "doc_id", "source") == copies
     assert set(mixed.first()[-len(CLASHING) :]) == {"mine"}
 
 

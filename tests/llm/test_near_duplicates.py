@@ -32,7 +32,7 @@ def by_all_pairs(rows, width):
             for index in (merged := classes[one] | classes[other]):
                 classes[index] = merged
     firsts = [min(rows[index][0] for index in members) for members in classes]
-    return Counter((row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts, strict=True))
+    return Counter((row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts))
 
 
 def mixed_corpus():
@@ -41,7 +41,7 @@ def mixed_corpus():
     texts = [" ".join(numbered[start : start + 100]) for start in range(0, 300, 8)]
     texts += [edited(original, seed, seed % 9) for seed in range(60)]
     texts += [f"{passage} {prose(seed, seed % 40 + 8)}" for seed in range(50)]
-    texts += [" ".join(prose(seed, 103).split()[:kept]) for seed, sizes in enumerate([(103, 83), (103, 82)], 900) for kept in sizes]
+    texts += [" ".join(prose(-shorter, 103).split()[:kept]) for shorter in (83, 82) for kept in (103, shorter)]
     texts += ["Two WORDS", "two\twords ", "words two", "É", "é"]
     ids = random.Random(0).sample(range(100, 10_000), len(texts))
     return [*awkward_rows(), *zip(ids, texts, strict=True)]
@@ -57,7 +57,8 @@ def test_sketches_merge_into_the_sketch_of_the_union():
 @pytest.mark.parametrize("other", [range(1000), range(800), range(111, 1111), range(600, 2000), range(1000, 1003)])
 def test_the_joint_estimate_is_near_the_true_similarity(other):
     similarity = len(set(range(1000)) & set(other)) / len({*range(1000), *other})
-    estimate, evidence = setsketch.estimate_jointly(sketches(range(1000), other, registers=4096), np.array([1000, len(other)]), 0.8)
+    pair = sketches(range(1000), other, registers=4096)
+    estimate, evidence = setsketch.estimate_jointly(pair, np.array([1000, len(other)]), 0.8)
     assert estimate[0, 1] == pytest.approx(similarity, abs=0.02)
     assert (evidence[0, 1] < 15) == (similarity >= 0.8)
 

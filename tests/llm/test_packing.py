@@ -26,7 +26,8 @@ def test_the_tree_fills_sequences_like_a_scan_for_the_tightest(case):
         rooms[rooms.index(tightest)] -= size
     packed = packing.best_fit_decreasing(sizes, capacity)
     assert sorted(index for row in packed for index in row) == list(range(len(sizes)))
-    assert sorted(capacity - sum(sizes[index] for index in row) for row in packed) == sorted(r for r in rooms if r < capacity)
+    left = [capacity - sum(sizes[index] for index in row) for row in packed]
+    assert sorted(left) == sorted(room for room in rooms if room < capacity)
 
 
 @settings(max_examples=300)

@@ -33,7 +33,8 @@ def counted(text):
 
 def test_counts_match_plain_counting_and_without_labels_only_fixed_rules_reject(spark):
     draw = random.Random(0)
-    texts = ["".join(draw.choices(["a", "b ", "c ", "😀", "#|", "\n", "\r", "\t"], k=draw.randint(0, 60))) for _ in range(400)]
+    parts = ["a", "b ", "c ", "😀", "#|", "\n", "\r", "\t"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(400)]
     texts += [prose(1, 49), prose(1, 50), "x " * 30 + prose(2, 30), "x " * 31 + prose(2, 30)]
     rows = [*awkward_rows(), *enumerate(texts, 100)]
     judged = quality.judge_quality(with_clashing_columns(documents(spark, rows)), labels(spark, [(None, 1), (4, None)]))
@@ -44,7 +45,8 @@ def test_counts_match_plain_counting_and_without_labels_only_fixed_rules_reject(
 
 def test_the_binomial_sum_is_exact_even_where_its_terms_underflow(spark):
     cases = [(0, 0), (0, 59), (3, 100), (100, 100), (740, 16_000)]
-    chances = small_table(spark, cases, "k long, n long").select(quality.binomial_cdf(F.col("k"), F.col("n"), 0.05).alias("p"))
+    chance = quality.binomial_cdf(F.col("k"), F.col("n"), 0.05)
+    chances = small_table(spark, cases, "k long, n long").select(chance.alias("p"))
     assert [row.p for row in chances.collect()] == pytest.approx([at_most(*case) for case in cases], rel=1e-9)
 
 
@@ -66,7 +68,8 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_holdout_certifies(spark):
     for row in certified.values():
         assert 0.05 / 4 >= row.p_value == pytest.approx(at_most(row.n_rejected, row.n_good))
     kept = tally(quality.apply_cutoffs(measured, cutoffs), "doc_id", "kept", "stratum", "cutoffs")
-    assert kept == Counter((doc_id, bool(mark) or rows[doc_id][2] == "scarce", "mine", "mine") for doc_id, mark in marks)
+    wanted = {doc_id: bool(mark) or rows[doc_id][2] == "scarce" for doc_id, mark in marks}
+    assert kept == Counter((*verdict, "mine", "mine") for verdict in wanted.items())
 
 
 def test_more_strata_demand_more_evidence_of_each(spark):

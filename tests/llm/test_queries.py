@@ -1,7 +1,7 @@
 """The corpus jobs and the pipeline over the shared tables."""
 
-import hashlib
 from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -32,7 +32,7 @@ def test_jobs_agree_with_their_sql(spark, data_dir, job, name):
 
 def test_removed_passages_agree_with_a_dictionary_of_all_windows(spark, small_dir):
     expected = by_dictionary(read_table(spark, small_dir, "documents").collect(), 50)
-    digests = [(doc_id, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc_id, n, spans, kept in expected]
+    digests = [(doc_id, n, n - len(kept), len(spans), sha256(kept).hexdigest()) for doc_id, n, spans, kept in expected]
     assert tally(queries.remove_repeated_passages(spark, small_dir)) == Counter(digests)
 
 
@@ -49,7 +49,7 @@ def test_encoding_loses_nothing(spark, small_dir):
 
 def test_expression_operators_need_no_python_and_no_shuffle(spark, small_dir, capsys):
     docs = read_table(spark, small_dir, "documents")
-    for result in fingerprints.compare_versions(docs, "source"), queries.report_secrets(spark, small_dir), quality.measure(docs):
+    for result in fingerprints.compare_versions(docs, "source"), secret_scan.scan_secrets(docs), quality.measure(docs):
         result.explain()
     plans = capsys.readouterr().out
     assert "FileScan" in plans and not any(word in plans for word in ("Python", "Arrow", "Pandas", "Exchange"))

@@ -38,7 +38,7 @@ def spans(spark, texts, scanner=Scanner()):
 
 
 def test_known_shapes_are_found_at_their_code_points(spark):
-    parts = ["token", "Api_Key", "paſſword", "secret=", '": "', " = ", "AKIA", "ABCDEFG", "0123abcd", "ff", "😀", "é", " ", "\n"]
+    parts = ["token", "Api_Key", "paſſword", "secret=", '": "', " = ", "AKIA", "ABCDEFG", "0123abcd", "ff", *"😀é \n"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(1500)]
     texts += ["token=secret= 123456789012", "token=12345678901", "token=123456789012", "é 0123456789abcdef" * 20_000]
@@ -50,7 +50,8 @@ def test_known_shapes_are_found_at_their_code_points(spark):
 def test_incremental_counts_give_the_entropy_of_the_best_window(spark):
     draw, alphabet = random.Random(1), ascii_letters + digits
     values = ["".join(draw.choices(alphabet[-draw.randint(1, 62) :], k=draw.randint(0, 60))) for _ in range(200)]
-    rows = documents(spark, list(enumerate(values))).select("text", secret_scan.peak_entropy(F.col("text"), alphabet, 12).alias("peak"))
+    entropy = secret_scan.peak_entropy(F.col("text"), alphabet, 12)
+    rows = documents(spark, list(enumerate(values))).select("text", entropy.alias("peak"))
     for value, peak in rows.collect():
         windows = [Counter(value[start : start + 12]).values() for start in range(len(value) - 11)]
         best = max((-sum(n / 12 * math.log2(n / 12) for n in counts) for counts in windows), default=None)
@@ -80,6 +81,7 @@ def test_redaction_masks_overlaps_once_and_leaves_other_rows_alone(spark):
     redacted = redact_secrets(docs, length_column="n_chars")
     expected = [(doc_id, cases.get(text, text)) for doc_id, text, *_ in rows]
     assert redacted.dtypes == docs.dtypes
-    assert tally(redacted, "doc_id", "text", "n_chars") == Counter((*row, None if row[1] is None else len(row[1])) for row in expected)
+    measured = Counter((doc_id, text, None if text is None else len(text)) for doc_id, text in expected)
+    assert tally(redacted, "doc_id", "text", "n_chars") == measured
     assert scan_secrets(redacted).select(F.max(F.size("secrets"))).first()[0] == 0
     assert redact_secrets(documents(spark, [])).collect() == []

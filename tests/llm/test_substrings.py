@@ -44,14 +44,16 @@ def by_operator(docs, options):
 def test_grouping_sorts_the_suffixes_of_every_text(texts):
     data, offsets = flat_bytes(pa.array(texts))
     raw = [text.encode() for text in texts]
-    expected = [offset + at for offset, text in zip(offsets, raw) for _, at in sorted((text[at:], at) for at in range(len(text)))]
+    suffixes = (sorted((text[at:], offset + at) for at in range(len(text))) for offset, text in zip(offsets, raw))
+    expected = [at for ordered in suffixes for _, at in ordered]
     assert suffix_arrays(data, offsets).tolist() == expected
 
 
 @pytest.mark.parametrize("sizes", [{}, CRAMPED])
 def test_copies_passages_and_awkward_rows_lose_exactly_their_repeats(spark, sizes):
     passage, original, exact = prose("passage", 60), prose("original", 300), "0123456789" * 5
-    rows = [*awkward_rows(), (11, "z" * 60), (12, f"<{exact}>"), (13, exact), (14, exact[:49] + "!"), (15, exact[:25]), (16, exact[25:])]
+    edges = ["z" * 60, f"<{exact}>", exact, exact[:49] + "!", exact[:25], exact[25:]]
+    rows = [*awkward_rows(), *enumerate(edges, 11)]
     rows += [(900 - n, f"{prose(n, n % 30)} {passage[n % 7 :]} {prose(-n, 9)}") for n in range(20, 170)]
     rows += [(1000 + n, edited(original, n, n % 5)) for n in range(40)]
     docs = with_clashing_columns(documents(spark, rows))

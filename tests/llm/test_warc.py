@@ -17,7 +17,7 @@ def pages(spark, rows):
 
 def site(spark):
     frame = f"<html><nav>{prose('menu', 150)}</nav><p>{{}}</p></html>"
-    return pages(spark, [(number, f"https://site.test/{number}", frame.format(prose(number, 20))) for number in range(300)])
+    return pages(spark, [(n, f"https://site.test/{n}", frame.format(prose(n, 20))) for n in range(300)])
 
 
 @pytest.mark.parametrize("plan", ["spark", "as_if_huge"])
@@ -38,7 +38,8 @@ def test_records_come_back_and_large_copies_revisit_the_first(spark, tmp_path, p
     for page_id, html, first in cases:
         payload, kind = (html or "").encode(), "revisit" if first else "response"
         url = None if page_id == 4 else "http://a.test/%C3%BC%20b%0D%0AX:%20y"
-        expected[page_id, url, kind, first, len(payload), hashlib.sha256(payload).hexdigest(), None if first else payload] += 1
+        digest = hashlib.sha256(payload).hexdigest()
+        expected[page_id, url, kind, first, len(payload), digest, None if first else payload] += 1
     assert tally(warc.read_archives(spark, folder).drop("archive")) == expected
 
 
