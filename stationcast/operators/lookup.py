@@ -1,5 +1,6 @@
 """Joins that broadcast only what was measured to be small."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,10 @@ from stationcast.grains import KEY
 from stationcast.runtime.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
+
+# A key with more rows than this is split into parts of that size. Only the commonest keys are listed.
+HOT_ROWS = 250_000
+MAX_HOT_KEYS = 100_000
 
 _SLOT_BYTES = 16
 
@@ -56,12 +60,20 @@ class Lookup:
     def join(self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti.
 
-        A small table is broadcast. A large one is repeated ``SALTS`` times, and the rows of each
-        key are dealt out over the copies by their ``spread_by`` columns. Adaptive execution splits
-        further whatever is still too large.
+        A small table is broadcast. For a large one, ``rows`` are first counted by key. Only the entries
+        of hot keys are repeated, and those keys' rows are dealt out over the copies by ``spread_by``.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        key, salt = F.xxhash64(*on), f"salt_{uuid.uuid4().hex}"
+        counted = rows.groupBy(key.alias("key")).count().where(F.col("count") > HOT_ROWS)
+        listed = counted.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        hot = materialize(listed.selectExpr(f"struct(key, ceil(count / {HOT_ROWS}) AS parts) AS {salt}"), "hot-keys")
+        parts = F.coalesce(F.col(f"{salt}.parts"), F.lit(1))
+
+        def salted(side: DataFrame, value: Column) -> DataFrame:
+            return side.join(F.broadcast(hot), key == F.col(f"{salt}.key"), "left").withColumn(salt, value)
+
+        copies = salted(self.table, F.explode(F.sequence(F.lit(0), parts - 1)))
+        dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), parts))
+        return dealt.join(copies.hint("merge"), [*on, salt], how).drop(salt)

@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.text import parse_typed_date, search_text
 from stationcast.grains import STATION_COLUMNS
 from stationcast.operators.lookup import Lookup
-from stationcast.operators.reshape import spread
+from stationcast.operators.reshape import spread, union_all
 from stationcast.runtime.local import side_by_side
 
 FORECAST_DAYS = 7
@@ -23,14 +23,16 @@ def match_names(texts: Lookup, stations: DataFrame) -> DataFrame:
 
     An equal name comes before a longer one, and then the least ordinal. Instead of testing every
     text against every name, names are cut into their substrings, and those are joined by equality.
-    Only the lengths that some text has are cut; there are few, as each needs a text of its own.
+    Only the lengths that some text has are cut, and the longest name bounds their number.
     """
-    lengths = texts.table.agg(F.collect_set(F.length("text"))).first()[0]
+    longest = stations.agg(F.coalesce(F.max(F.length(F.lower("city"))), F.lit(0))).scalar()
+    lengths = texts.table.where(F.length("text") <= longest).agg(F.collect_set(F.length("text"))).first()[0]
+    listed = f"CAST(array({', '.join(map(str, lengths))}) AS array<int>)"
     station = F.struct(*STATION_COLUMNS).alias("station")
     names = spread(stations).select(F.lower("city").alias("name"), "ordinal", station)
     pieces = (
-        names.withColumn("size", F.explode(F.expr(f"CAST(array({', '.join(map(str, lengths))}) AS array<int>)")))
-        .where("size BETWEEN 1 AND length(name) OR size = length(name)")
+        names.withColumn("full", F.length("name"))
+        .selectExpr("*", f"explode(filter({listed}, size -> size BETWEEN 1 AND full OR size = full)) AS size")
         .selectExpr("*", "explode(sequence(1, length(name) - size + 1)) AS start")
         .selectExpr("substring(name, start, size) AS text", "size < length(name) AS is_partial", "ordinal", "station")
     )
@@ -77,6 +79,17 @@ def first_day() -> Column:
     return F.when(F.col("target_time").isNull(), tomorrow).when(typed <= F.lit(LAST_FIRST_DAY).cast("date"), typed)
 
 
+def last_day_before(moments: DataFrame, days: DataFrame) -> DataFrame:
+    """Add to each distinct (city, before) the ``origin_time``: that city's latest of ``days`` before it, if any.
+
+    Both tables are merged in time order instead of being joined by range. The calendar bounds a city's rows.
+    """
+    observed = days.selectExpr("city", "time AS before", "time AS observed")
+    so_far = Window.partitionBy("city").orderBy("before", F.asc_nulls_first("observed"))
+    merged = union_all([moments, observed]).withColumn("origin_time", F.max("observed").over(so_far))
+    return merged.where("observed IS NULL").drop("observed")
+
+
 def expand_calendar(requests: DataFrame) -> DataFrame:
     """One row per day and per hour to forecast, or a single one of kind 'rejected'."""
     steps = [("daily", day, 24 * day) for day in range(FORECAST_DAYS)]

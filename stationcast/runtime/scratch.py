@@ -7,7 +7,7 @@ cuts its lineage, survives the loss of any executor, and lets each pass read onl
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -22,8 +22,9 @@ _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="stationcast-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="stationcast-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,9 +33,9 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SETTING} to a folder that all executors can reach")
-    return _single_machine_root()
+    return _single_machine_root().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -42,11 +43,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
     _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -56,12 +57,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(rows.sparkSession))
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _made_in_scope.get([]).append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that :func:`materialize` made inside the block when it ends.
+    """Remove the tables that :func:`materialize` and :func:`checkpoint` made inside the block when it ends.
 
     Results that were not written elsewhere must be consumed inside the block.
     """

@@ -62,6 +62,6 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(series, "BUSY_ROWS", 60)
     monkeypatch.setattr(windows, "CHUNK_ROWS", 10)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(lookup, "SALTS", 3)
+    monkeypatch.setattr(lookup, "HOT_ROWS", 3)
     monkeypatch.setattr(encoding, "LOCAL_CATEGORIES", 1)
     monkeypatch.setattr(history, "BLOCK_EPOCHS", 2)

@@ -25,6 +25,16 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
     assert earlier.exists() and not inner.exists()
 
 
+def test_a_scope_removes_its_checkpoints_too(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*/rdd-*"))
+    with scratch.temporary_tables(spark):
+        saved = scratch.checkpoint(spark.range(3))
+        (made,) = set(shared.glob("*/rdd-*")) - earlier
+        assert saved.count() == 3
+    assert not made.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
