@@ -1,6 +1,8 @@
 """Getting readings in and out: archive answers, downloaded CSV files and the CSV export."""
 
 import logging
+import math
+from collections.abc import Callable
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -18,7 +20,7 @@ from stationcast.runtime import files
 from stationcast.runtime.local import side_by_side
 from stationcast.runtime.scratch import materialize, temporary_tables
 from stationcast.sources import archive, ledger, station_csv
-from stationcast.sources.tables import Output, read_catalog, read_observations, read_table
+from stationcast.sources.tables import INPUT_COLUMNS, Output, read_catalog, read_observations, read_table, table_path
 
 __all__ = [
     "export_station_csv",
@@ -34,6 +36,12 @@ __all__ = [
 
 _log = logging.getLogger(__name__)
 
+# The stored bytes of archive answers that one wave of a load takes on.
+WAVE_BYTES = 32 * 2**30
+
+# If more cities of a wave cannot be written, the fault is not theirs, and the wave fails as a whole.
+MAX_FAILED_CITIES = 20
+
 
 def parsed_payloads(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     """All archive answers, judged and with one grain's section parsed, stored once."""
@@ -69,39 +77,64 @@ def ingest_hourly_archive(spark: SparkSession, data_dir: str, output_dir: str |
     return _ingest_archive(spark, data_dir, HOURLY, output_dir)
 
 
+def _write_cities(parsed: DataFrame, output: Output, on_failure: Callable[[str, Exception], None]) -> None:
+    """Write both grains. If that fails, halve the cities until those that cannot be written stand alone."""
+    try:
+        side_by_side(output.spark, *(partial(_write_readings, parsed, grain, output) for grain in GRAINS))
+    except (PySparkException, Py4JJavaError) as failure:
+        place = F.xxhash64("city")
+        first, last, city = parsed.agg(F.min(place), F.max(place), F.min("city")).first()
+        if first == last:
+            on_failure(city, failure)
+            return
+        is_lower = place <= (first + last) // 2
+        for half in is_lower, ~is_lower:
+            _write_cities(parsed.where(half), output, on_failure)
+
+
 def _load_wave(payloads: DataFrame, catalog: Lookup, output: Output, ledger_dir: str) -> None:
     """Write both grains of some cities, and only then record them in the ledger."""
+    unwritten: list[str] = []
+
+    def give_up(city: str, failure: Exception) -> None:
+        _log.error("City %r could not be written; it stays pending", city, exc_info=failure)
+        unwritten.append(city)
+        if len(unwritten) > MAX_FAILED_CITIES:
+            raise failure
+
     with temporary_tables(output.spark):
         parsed = materialize(archive.parse_payloads(payloads, catalog), "payloads")
         readings = sum(archive.reading_count(grain) for grain in GRAINS)
         if not parsed.where(readings > 0).isEmpty():
-            side_by_side(output.spark, *(partial(_write_readings, parsed, grain, output) for grain in GRAINS))
+            _write_cities(parsed.where(readings > 0), output, give_up)
+        is_done = (F.sum(readings) > 0) & ~F.col("city").isin(unwritten)
         entries = parsed.groupBy("city").agg(
-            F.when(F.sum(readings) > 0, ledger.DONE).otherwise(ledger.FAILED).alias("status"),
+            F.when(is_done, ledger.DONE).otherwise(ledger.FAILED).alias("status"),
             F.count("*").alias("payloads"),
             F.count_if(F.col("status") != archive.ACCEPTED).alias("rejected"),
         )
         ledger.record(entries, ledger_dir)
 
 
+def _wave_count(spark: SparkSession, data_dir: str) -> int:
+    return max(2, math.ceil(files.size(spark, table_path(data_dir, "archive_payloads")) / WAVE_BYTES))
+
+
 def _load_pending(spark: SparkSession, data_dir: str, output: Output, ledger_dir: str, waves: int, last: int) -> None:
     """Load the cities of the first ``last`` waves that the ledger doesn't list as done."""
     done = ledger.latest_entries(spark, ledger_dir).where(F.col("status") == ledger.DONE).select("city")
     finished, catalog = side_by_side(spark, partial(Lookup.computed, done), partial(read_catalog, spark, data_dir))
-    payloads, wave_of = read_table(spark, data_dir, "archive_payloads"), F.pmod(F.xxhash64("city"), F.lit(waves))
-
-    def pending(rows: DataFrame) -> DataFrame:
-        return finished.join(rows, ["city"], spread_by=["payload_id"], how="left_anti")
-
+    payloads = read_table(spark, data_dir, "archive_payloads").select(*INPUT_COLUMNS["archive_payloads"])
+    due = payloads.withColumn("wave", F.pmod(F.xxhash64("city"), F.lit(waves))).where(F.col("wave") < last)
     failures = []
-    for wave in sorted(pending(payloads).agg(F.collect_set(wave_of)).first()[0]):
-        if wave >= last:
-            break
-        try:
-            _load_wave(pending(spread(payloads.where(wave_of == wave))), catalog, output, ledger_dir)
-        except (PySparkException, Py4JJavaError) as failure:
-            _log.exception("Wave %d failed; its cities stay pending", wave)
-            failures.append(failure)
+    with temporary_tables(spark):
+        pending = materialize(finished.join(due, ["city"], ["payload_id"], "left_anti"), "pending", ["wave"])
+        for wave in sorted(pending.agg(F.collect_set("wave")).first()[0]):
+            try:
+                _load_wave(spread(pending.where(F.col("wave") == wave)), catalog, output, ledger_dir)
+            except (PySparkException, Py4JJavaError) as failure:
+                _log.exception("Wave %d failed; its cities stay pending", wave)
+                failures.append(failure)
     if failures:
         raise RuntimeError(f"{len(failures)} of {waves} waves failed; run again to retry them") from failures[0]
 
@@ -111,16 +144,16 @@ def load_archive(
     data_dir: str,
     output_dir: str | None = None,
     ledger_dir: str | None = None,
-    waves: int = 2,
+    waves: int | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Load both grains of every city that the ledger doesn't list as done, and report on all cities.
 
-    Cities are loaded in ``waves``, many at once, so a stop loses at most one wave's work. A city
-    that was half-written is replaced, and one without usable answers is tried again next time.
-    ``stop_after`` ends the run after that many waves.
+    Cities are loaded in ``waves``, by default of about ``WAVE_BYTES``, so a stop loses at most one wave's
+    work. A city that was half-written is replaced. One that cannot be written, or has no usable answers,
+    is recorded as failed and tried again next time. ``stop_after`` ends the run after that many waves.
     """
-    output = Output(spark, output_dir)
+    output, waves = Output(spark, output_dir), waves or _wave_count(spark, data_dir)
     ledger_dir = ledger_dir or output.path("ledger")
     _load_pending(spark, data_dir, output, ledger_dir, waves, waves if stop_after is None else stop_after)
     tallies = [ledger.latest_entries(spark, ledger_dir).selectExpr("*", "0L AS hourly_rows", "0L AS daily_rows")]
@@ -129,20 +162,20 @@ def load_archive(
             written = station_csv.read_per_station(spark, grain, output.path(grain.name))
             tallies.append(written.selectExpr("city", f"1L AS {grain.name}_rows"))
     counts = ("payloads", "rejected", "hourly_rows", "daily_rows")
-    cities = union_all(tallies).groupBy("city").agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in counts))
-    return cities.selectExpr(
-        "city", f"IF(hourly_rows + daily_rows > 0, '{ledger.DONE}', '{ledger.FAILED}') AS status", *counts
-    )
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
+    cities = union_all(tallies).groupBy("city").agg(F.max("status").alias("recorded"), *totals)
+    is_done = f"recorded = '{ledger.DONE}' AND hourly_rows + daily_rows > 0"
+    return cities.selectExpr("city", f"IF({is_done}, '{ledger.DONE}', '{ledger.FAILED}') AS status", *counts)
 
 
 def resume_archive_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, ledger_dir: str | None = None
 ) -> DataFrame:
     """Load the archive in two sittings: stop after half the cities, then resume from the ledger."""
-    output = Output(spark, output_dir)
+    output, waves = Output(spark, output_dir), _wave_count(spark, data_dir)
     ledger_dir = ledger_dir or output.path("ledger")
-    _load_pending(spark, data_dir, output, ledger_dir, waves=2, last=1)
-    return load_archive(spark, data_dir, output.folder, ledger_dir, waves=2)
+    _load_pending(spark, data_dir, output, ledger_dir, waves, last=waves // 2)
+    return load_archive(spark, data_dir, output.folder, ledger_dir, waves)
 
 
 def _store_lines(parsed: DataFrame, grain: Grain, output: Output) -> DataFrame:

@@ -1,5 +1,7 @@
 """Landed answers of a readings archive: JSON bodies with a section of parallel arrays per grain."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from stationcast.operators.series import latest_revision
 
 ACCEPTED = "accepted"
 
-# The body is parsed inside an envelope whose last field must be reached, because Spark's parser
-# would otherwise ignore text after the object. Sections are variants until their shape is checked.
-_ENVELOPE_SCHEMA = "body struct<hourly: variant, daily: variant>, is_complete boolean"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's parser ignores text after an object, so the body is parsed as the first of exactly two parts. The
+# second holds a seal that no body can know, and the list is named after it. Sections are variants until their
+# shape is checked, and ``unread`` is set if one could not even be read as that, as when it repeats a key.
+_ENVELOPE_SCHEMA = "{seal} array<struct<hourly: variant, daily: variant, _seal: string>>, unread string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 _SECTION_SCHEMA = "map<string, array<variant>>"
 
 
@@ -24,6 +27,12 @@ def _is_well_formed(section: str, arrays: str) -> str:
     return f"({section} IS NULL OR is_variant_null({section}) OR {is_rectangular})"
 
 
+def _is_unique(section: str) -> str:
+    """SQL for: the body has the section at most once. Keys are listed only if its name occurs twice."""
+    keys = f"filter(json_object_keys(body), key -> key = '{section}')"
+    return f"""(regexp_count(body, '"{section}"') <= 1 OR size({keys}) <= 1)"""
+
+
 def _typed_section(grain: Grain) -> Column:
     """The section as a struct of typed arrays: ``time`` and the grain's measures."""
     arrays = F.col(f"{grain.name}_arrays")
@@ -43,18 +52,21 @@ def parse_payloads(payloads: DataFrame, catalog: Lookup, grains: tuple[Grain, ..
     'unknown_city', 'bad_json' and 'bad_section', or else 'accepted'. An accepted payload gets a
     column of typed arrays for each of ``grains`` instead of its ``body``; the others keep theirs.
     """
-    envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"is_complete":true}'))
+    seal = f"seal_{uuid.uuid4().hex}"
+    envelope = F.concat(F.lit(f'{{"{seal}":['), "body", F.lit(f',{{"_seal":"{seal}"}}]}}'))
+    sections = {grain.name: f"get(json.{seal}, 0).{grain.name}" for grain in GRAINS}
     parsed = (
         catalog.join(payloads, ["city"], spread_by=["payload_id"])
-        .withColumn("json", F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
-        .withColumns({f"{g.name}_arrays": F.col(f"json.body.{g.name}").try_cast(_SECTION_SCHEMA) for g in GRAINS})
+        .withColumn("json", F.from_json(envelope, _ENVELOPE_SCHEMA.format(seal=seal), _STRICT_JSON))
+        .withColumns({f"{name}_arrays": F.expr(sql).try_cast(_SECTION_SCHEMA) for name, sql in sections.items()})
     )
-    well_formed = " AND ".join(_is_well_formed(f"json.body.{g.name}", f"{g.name}_arrays") for g in GRAINS)
+    checks = (f"{_is_well_formed(sql, f'{name}_arrays')} AND {_is_unique(name)}" for name, sql in sections.items())
+    well_formed = " AND ".join(["json.unread IS NULL", *checks])
     status = F.expr(
         f"""
         CASE WHEN NOT http_status <=> 200 THEN 'http_error'
              WHEN country IS NULL THEN 'unknown_city'
-             WHEN json.body IS NULL OR json.is_complete IS NULL THEN 'bad_json'
+             WHEN get(json.{seal}, 0) IS NULL OR NOT get(json.{seal}, 1)._seal <=> '{seal}' THEN 'bad_json'
              WHEN NOT ({well_formed}) THEN 'bad_section'
              ELSE '{ACCEPTED}' END
         """

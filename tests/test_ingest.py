@@ -38,6 +38,13 @@ def test_unusable_answers_are_quarantined_with_the_first_reason(spark, tmp_path)
         ("a", 200, "<html>"): "unknown_city",
         **{("A", 200, body): "bad_json" for body in (None, "", "null", f"[{ONE_DAY}]", ONE_DAY[:-1], f"{ONE_DAY} x")},
         ("A", 200, ONE_DAY.replace('"', "'")): "bad_json",
+        ("A", 200, f'{ONE_DAY},"x":1'): "bad_json",
+        ("A", 200, f'1,"body":{ONE_DAY}'): "bad_json",
+        ("A", 200, f"{ONE_DAY},{ONE_DAY}"): "bad_json",
+        ("A", 200, f'{{}}],"parts":[{ONE_DAY}'): "bad_json",
+        ("A", 200, f'{ONE_DAY},{{"_seal":"guess"}}]}}'): "bad_json",
+        ("A", 200, '{"daily": {"time": ["2024-01-01"], "rain_sum": [1], "rain_sum": [2]}}'): "bad_section",
+        ("A", 200, '{"daily": {"time": ["2024-01-01"]}, "daily": {}}'): "bad_section",
         ("A", 200, '{"daily": []}'): "bad_section",
         ("A", 200, '{"daily": "{}"}'): "bad_section",
         ("A", 200, '{"daily": {"time": ["2024-01-01"], "extra": [1, 2]}}'): "bad_section",
@@ -94,6 +101,24 @@ def test_a_load_survives_a_failed_wave_and_a_corrupt_ledger(spark, data_dir, tmp
         assert_same_rows(written, wanted.table(f"ingest_{grain.name}_archive"))
 
 
+def test_a_city_that_cannot_be_written_fails_alone_and_is_tried_again(spark, tmp_path, monkeypatch):
+    cities, write = "ABCDEFGH", station_csv.write_per_station
+    folder = write_payloads(tmp_path, *((city, 200, ONE_DAY) for city in cities))
+    write_stations(tmp_path, *cities)
+
+    def refuse_one(rows, *others, **options):
+        if not rows.where("city = 'C'").isEmpty():
+            raise PySparkException("no permission for this folder")
+        write(rows, *others, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(station_csv, "write_per_station", refuse_one)
+        report = ingest.load_archive(spark, folder, tmp_path)
+        first = {row.city: (row.status, row.daily_rows) for row in report.collect()}
+    assert first == dict.fromkeys(cities, ("done", 1)) | {"C": ("failed", 0)}
+    assert column(ingest.load_archive(spark, folder, tmp_path), "status", order="city") == ["done"] * 8
+
+
 def _read_field(text, kind):
     forms = {"date": (r"\d{4}-\d\d-\d\d", date), "timestamp_ntz": (r"\d{4}-\d\d-\d\dT\d\d:\d\d", datetime)}
     try:
