@@ -35,14 +35,14 @@ def usable(forecasts: DataFrame) -> DataFrame:
     return present.groupBy(*KEY, "model", "task").agg(F.max("value").alias("value"))
 
 
-def by_task(forecasts: DataFrame, tasks: Collection[str] = tuple(TASK_COLUMNS)) -> DataFrame:
+def by_task(forecasts: DataFrame, tasks: Collection[str] = tuple(TASK_COLUMNS), by: Collection[str] = KEY) -> DataFrame:
     """Pivot to one row per city, time and model, with each task's finite value in its own column.
 
     The same step removes copies, and it leaves a tenth of the rows to shuffle and join.
     """
     present = forecasts.where(F.col("task").isin(*tasks)).where("abs(value) < double('inf')")
     values = (F.expr(f"max(IF(task = '{task}', value, NULL)) AS {task}") for task in tasks)
-    return present.groupBy(*KEY, "model").agg(*values)
+    return present.groupBy(*by, "model").agg(*values)
 
 
 def one_row_per_task(wide: DataFrame, tasks: Collection[str]) -> DataFrame:
@@ -131,7 +131,10 @@ def distinct_hours(forecasts: DataFrame) -> DataFrame:
 
 
 def postprocess_hourly(
-    standardised: DataFrame, scales: Mapping[str, tuple[float, float]], method: str = "threshold"
+    standardised: DataFrame,
+    scales: Mapping[str, tuple[float, float]],
+    method: str = "threshold",
+    keep: Collection[str] = KEY,
 ) -> DataFrame:
     """From ``z_<target>`` to physically possible ``pred_<target>`` and three event probabilities."""
     values = [
@@ -139,7 +142,7 @@ def postprocess_hourly(
         for name in HOURLY.targets
     ]
     named = (value.alias(f"pred_{name}") for name, value in zip(HOURLY.targets, values, strict=True))
-    return standardised.select(*KEY, *named).withColumns(
+    return standardised.select(*keep, *named).withColumns(
         {
             "prob_rain": probability.amount_probability(F.col("pred_precipitation"), method),
             "prob_freezing": probability.freezing_probability(F.col("pred_temperature_2m")),

@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationcast.grains import GRAINS, Grain
 from stationcast.operators import cleaning, forecasts
-from stationcast.operators.reshape import union_labelled
+from stationcast.operators.reshape import time_literal, union_labelled
+from stationcast.sources.cleaned import read_cleaned
 from stationcast.sources.tables import read_observations, read_table
 
 
@@ -16,8 +18,19 @@ def current(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str, grain: Grain, keep_position: bool = False) -> DataFrame:
-    """The cleaned readings; ``keep_position`` adds the row numbers that windows would otherwise compute."""
-    return cleaning.clean(read_observations(spark, data_dir, grain), grain, keep_position)
+    """The folder's stored cleaned table, or else its raw readings cleaned.
+
+    ``keep_position`` adds the row numbers that windows need, where cleaning gives them for free.
+    """
+    stored = read_cleaned(spark, data_dir, grain)
+    return cleaning.clean(read_observations(spark, data_dir, grain), grain, keep_position) if stored is None else stored
+
+
+def cleaned_while_forecast(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
+    """The cleaned readings from the first to the last delivered forecast. A stored table is read only that far."""
+    span = read_table(spark, data_dir, f"{grain.name}_forecasts").selectExpr("min(time)", "max(time)").first()
+    is_covered = F.col("time").between(*map(time_literal, span)) if span[0] else F.lit(False)
+    return cleaned(spark, data_dir, grain).where(is_covered)
 
 
 def hourly_predictions(spark: SparkSession, data_dir: str, method: str = "threshold") -> DataFrame:
@@ -27,6 +40,11 @@ def hourly_predictions(spark: SparkSession, data_dir: str, method: str = "thresh
     return forecasts.postprocess_hourly(delivered, scales, method)
 
 
+def distinct_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per request. Repeats are copies, so only the needed columns have to be compared."""
+    return read_table(spark, data_dir, "forecast_requests").select("request_id", *columns).distinct()
+
+
 def per_grain(build: Callable[[Grain], DataFrame]) -> DataFrame:
     """The tables that ``build`` gives for both grains, under a first column ``grain``."""
     return union_labelled("grain", {grain.name: build(grain) for grain in GRAINS})

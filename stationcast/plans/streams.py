@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.runtime.local import side_by_side
 from stationcast.sources.tables import Output, read_catalog, read_table
 from stationcast.streaming import demand, errors, ingest, latest, rollup
-from stationcast.streaming.runner import replay, start
+from stationcast.streaming.runner import CITY_BUCKETS, replay, start
 
 __all__ = [
     "stream_archive_ingest",
@@ -35,12 +35,17 @@ def stream_archive_ingest(
 
 
 def stream_daily_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    city_buckets: int = CITY_BUCKETS,
 ) -> DataFrame:
     """Keep daily temperature, precipitation and wind figures per station from streamed hourly readings."""
     folder = Output(spark, output_dir).folder
     readings = replay(spark, data_dir, "hourly_observations", folder, batches)
-    start(readings.select(*rollup.INPUT_COLUMNS), rollup.apply_batch, folder).awaitTermination()
+    handler = partial(rollup.apply_batch, city_buckets=city_buckets)
+    start(readings.select(*rollup.INPUT_COLUMNS), handler, folder).awaitTermination()
     return rollup.stored_days(spark, folder).read()
 
 
@@ -55,14 +60,18 @@ def stream_latest_windows(
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    city_buckets: int = CITY_BUCKETS,
 ) -> DataFrame:
     """Monitor each model's monthly error while forecasts and observations stream in."""
     folder = Output(spark, output_dir).folder
     names = ("daily_forecasts", "daily_observations")
     streams = side_by_side(spark, *(partial(replay, spark, data_dir, name, folder, batches) for name in names))
-    start(errors.combine(*streams), errors.apply_batch, folder).awaitTermination()
-    return errors.stored_errors(spark, folder).read()
+    start(errors.combine(*streams), partial(errors.apply_batch, city_buckets=city_buckets), folder).awaitTermination()
+    return errors.read_errors(spark, folder)
 
 
 def stream_request_demand(

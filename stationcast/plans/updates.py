@@ -1,5 +1,7 @@
 """Keeping the stored daily tables current as new and revised rows arrive."""
 
+import posixpath
+import uuid
 from datetime import datetime
 from functools import partial
 
@@ -16,6 +18,7 @@ from stationcast.plans.ingest import parsed_payloads
 from stationcast.runtime.local import side_by_side
 from stationcast.runtime.scratch import materialize
 from stationcast.sources import archive
+from stationcast.sources.cleaned import cleaned_name
 from stationcast.sources.monthly import MonthlyTable
 from stationcast.sources.tables import Output, read_observations
 
@@ -34,9 +37,9 @@ def merge_observations(table: MonthlyTable, incoming: DataFrame) -> DataFrame:
 
     Returns the whole table as read back, with the ``action`` that this merge took on each row.
     """
-    months = table.months_of(incoming)
-    merged = merge_downloads(table.read(months).drop("action", "version"), incoming)
-    table.replace(merged.withColumn("version", F.lit(table.version + 1)), months)
+    parts = table.parts_of(incoming)
+    merged = merge_downloads(table.read(parts).drop("action", "version"), incoming)
+    table.replace(merged.withColumn("version", F.lit(table.version + 1)), parts)
     action = F.when(F.col("version") == table.version, F.col("action")).otherwise("kept")
     return table.read().withColumn("action", action).drop("version")
 
@@ -55,24 +58,33 @@ def upsert_daily_observations(spark: SparkSession, data_dir: str, output_dir: st
 def refresh_cleaned(table: MonthlyTable, raw: DataFrame) -> DataFrame:
     """Make ``table`` equal the cleaned ``raw`` rows, and return the rows that this changed.
 
-    The table records the latest ``fetched_at`` it has seen, in the same commit as its rows. Only
-    cities with later downloads are cleaned again, each in full, because one new value can change
-    a gap that began long before. Only months with a change are rewritten.
+    The table records a row count and a checksum of each city's raw rows, in the same commit as its own
+    rows, so a delivery is noticed whenever it was fetched. Only cities that differ are cleaned again,
+    each in full, because one new value can change a gap that began long before. Only months with a
+    change are rewritten.
     """
-    seen = table.note.get("fetched_until")
-    arrivals = raw.where(F.col("fetched_at") > time_literal(datetime.fromisoformat(seen))) if seen else raw
-    newest = arrivals.agg(F.max("fetched_at")).first()[0]
-    progress = {"fetched_until": newest.isoformat() if newest else seen}
+    # A hash skips nulls, so their places are hashed too.
+    content = F.xxhash64(*DAILY.cleaned_columns, "fetched_at", *map(F.isnull, DAILY.measures))
+    checksum = F.sum(content.cast("decimal(38)"))
+    now = materialize(raw.groupBy("city").agg(F.count("*").alias("rows"), checksum.alias("checksum")), "checksums")
+
+    def progress() -> dict[str, str]:
+        path = posixpath.join("processed", uuid.uuid4().hex)
+        now.write.parquet(posixpath.join(table.path, path))
+        return {"processed": path}
+
     if not table.version:
-        table.replace(clean(raw, DAILY), **progress)
+        table.replace(clean(raw, DAILY), **progress())
         return table.read().withColumn("change", F.lit("inserted"))
-    if newest is None:
+    seen = table.spark.read.schema(now.schema).parquet(posixpath.join(table.path, table.note["processed"]))
+    unmatched = now.union(seen).groupBy(*now.columns).count().where("count = 1")
+    cities = Lookup.computed(unmatched.select("city").distinct())
+    if cities.table.isEmpty():
         return differences(table.read(()), table.read(()))
-    cities = Lookup.computed(arrivals.select("city").distinct())
     affected = partial(cities.join, on=["city"], spread_by=["time"], how="left_semi")
     changes = materialize(differences(affected(table.read()), clean(affected(raw), DAILY)), "changes")
-    months = table.months_of(changes)
-    table.replace(apply_differences(table.read(months), changes), months, **progress)
+    parts = table.parts_of(changes)
+    table.replace(apply_differences(table.read(parts), changes), parts, **progress())
     return changes
 
 
@@ -87,7 +99,7 @@ def refresh_cleaned_daily(
     If there is no stored table yet, it is first built from the rows fetched before ``first_load_before``.
     """
     raw = read_observations(spark, data_dir, DAILY)
-    table = MonthlyTable(spark, Output(spark, output_dir).path("cleaned_daily"))
+    table = MonthlyTable(spark, Output(spark, output_dir).path(cleaned_name(DAILY)))
     if not table.version:
         refresh_cleaned(table, raw.where(F.col("fetched_at") < time_literal(first_load_before)))
     return refresh_cleaned(table, raw)

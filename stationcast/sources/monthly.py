@@ -1,14 +1,17 @@
 """A stored table that is updated month by month and is never seen half-written.
 
-An update writes the months it touches to a new folder and then publishes a small commit record
-that lists every month's current folders. Readers follow the newest record, so a stop at any point
-leaves the old table or the new one, and untouched months are neither read nor rewritten. Nothing
-is overwritten or removed; :meth:`MonthlyTable.superseded` tells an operator what can be expired.
+An update writes the parts it touches to a new folder and then publishes a small commit record
+that lists every part's current folders. Readers follow the newest record, so a stop at any point
+leaves the old table or the new one, and untouched parts are neither read nor rewritten. Nothing
+is overwritten. A :class:`Retention` removes what its own run has superseded, and
+:meth:`MonthlyTable.superseded` tells an operator what earlier runs left.
 """
 
 import posixpath
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,23 +21,28 @@ from pyspark.sql.types import StructType
 from stationcast.functions.calendar import month_start
 from stationcast.operators.lookup import join_large
 from stationcast.runtime import files
+from stationcast.runtime.session import listing_in_bulk
 
-_MONTH = "in_month"
+_PART = "in_part"
 _UNDATED = "all"
 
+_retention: ContextVar["Retention | None"] = ContextVar("retention", default=None)
+
 
 class MonthlyTable:
     """One writer's view of the table at ``path``.
 
     Args:
         time: The column whose month places a row; it must not be null. With None, the table is a
-            single part that every update replaces.
+            single part.
+        city_buckets: Divides each month into this many parts by a hash of ``city``, so that an update
+            of a few stations leaves the others' rows alone. An existing table keeps its own number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time: str | None = "time") -> None:
+    def __init__(self, spark: SparkSession, path: str, time: str | None = "time", city_buckets: int = 1) -> None:
         self.spark, self.path, self.time = spark, path, time
         commits = files.list_names(spark, posixpath.join(path, "commits"))
-        self._commit: dict[str, Any] = {"version": 0, "schema": None, "months": {}, "written": {}, "note": {}}
+        self._commit: dict[str, Any] = {"version": 0, "buckets": city_buckets, "parts": {}, "written": {}, "note": {}}
         if commits:
             self._commit = files.read_json(spark, posixpath.join(path, "commits", commits[-1]))
 
@@ -49,71 +57,112 @@ class MonthlyTable:
         return self._commit["note"]
 
     @property
-    def last_months(self) -> list[str]:
-        """The months for which the last update wrote rows."""
+    def last_parts(self) -> list[str]:
+        """The parts for which the last update wrote rows."""
         return list(self._commit["written"])
 
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The months that ``rows`` fall in. The calendar bounds their number."""
-        return [row[0] for row in rows.select(self._month()).distinct().collect()]
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` fall in. The calendar and the buckets bound their number."""
+        return [row[0] for row in rows.select(self._part()).distinct().collect()]
+
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """Where the current rows of ``parts``, by default all, lie."""
+        current = self._commit["parts"]
+        chosen = current if parts is None else set(parts) & current.keys()
+        return [posixpath.join(self.path, folder) for part in sorted(chosen) for folder in current[part]]
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        current = self._commit["months"]
-        return self._scan([part for month in current if months is None or month in months for part in current[month]])
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        return self._scan(self.folders(parts))
 
     def read_last(self) -> DataFrame:
         """The rows that the last update wrote."""
-        return self._scan(list(self._commit["written"].values()))
+        return self._scan(self._last_folders())
 
     def append(self, rows: DataFrame, **note: Any) -> None:
         self.replace(rows, (), **note)
 
-    def replace(self, rows: DataFrame, months: Collection[str] | None = None, **note: Any) -> None:
-        """Drop ``months``, by default all, and add ``rows``."""
+    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **note: Any) -> None:
+        """Drop ``parts``, by default all, and add ``rows``."""
         folder = posixpath.join("data", uuid.uuid4().hex)
         target = posixpath.join(self.path, folder)
-        placed = rows.withColumn(_MONTH, self._month())
-        # Rebalancing merges small months into one task and splits large ones over many.
-        (placed.hint("rebalance", _MONTH) if self.time else placed).write.partitionBy(_MONTH).parquet(target)
+        placed = rows.withColumn(_PART, self._part())
+        if self.time:
+            # Rebalancing merges small parts into one task and splits large ones. Sorting lets readers skip by time.
+            placed = placed.hint("rebalance", _PART).sortWithinPartitions(_PART, self.time)
+        placed.write.partitionBy(_PART).parquet(target)
         names = files.list_names(self.spark, target)
-        written = {name.removeprefix(f"{_MONTH}="): posixpath.join(folder, name) for name in names}
-        earlier = self._commit["months"]
-        current = {month: earlier[month] for month in earlier if months is not None and month not in months}
-        for month, part in written.items():
-            current[month] = [*current.get(month, []), part]
-        commit = {
-            "version": self.version + 1,
-            "schema": rows.schema.jsonValue(),
-            "months": current,
-            "written": written,
-            "note": note,
-        }
+        written = {name.removeprefix(f"{_PART}="): posixpath.join(folder, name) for name in names}
+        earlier = self._commit["parts"]
+        current = {part: earlier[part] for part in earlier if parts is not None and part not in parts}
+        for part, place in written.items():
+            current[part] = [*current.get(part, []), place]
+        update = {"schema": rows.schema.jsonValue(), "parts": current, "written": written, "note": note}
+        commit = self._commit | update | {"version": self.version + 1}
         files.publish_json(self.spark, posixpath.join(self.path, "commits", f"{commit['version']:010}.json"), commit)
         self._commit = commit
+        if retention := _retention.get():
+            retention.after_update(self, self._last_folders())
 
-    def upsert(self, rows: DataFrame, stale: DataFrame, months: Collection[str], **note: Any) -> None:
-        """Put ``rows`` in place of the stored rows whose keys are in ``stale``, all within ``months``."""
+    def upsert(self, rows: DataFrame, stale: DataFrame, parts: Collection[str], **note: Any) -> None:
+        """Put ``rows`` in place of the stored rows whose keys are in ``stale``, all within ``parts``."""
         if self.version:
-            rows = rows.unionByName(join_large(self.read(months), stale, stale.columns, "left_anti"))
-        self.replace(rows, months, **note)
+            rows = rows.unionByName(join_large(self.read(parts), stale, stale.columns, "left_anti"))
+        self.replace(rows, parts, **note)
 
-    def compact(self, max_parts: int = 32) -> None:
-        """Rewrite each month that appends have spread over more than ``max_parts`` folders."""
-        scattered = [month for month, parts in self._commit["months"].items() if len(parts) > max_parts]
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite each part that appends have spread over more than ``max_folders`` folders."""
+        scattered = [part for part, folders in self._commit["parts"].items() if len(folders) > max_folders]
         if scattered:
             self.replace(self.read(scattered), scattered, **self.note)
 
     def superseded(self) -> list[str]:
         """The data folders that the current table doesn't use. They can go once nothing reads or writes them."""
-        used = {posixpath.dirname(part) for parts in self._commit["months"].values() for part in parts}
-        names = files.list_names(self.spark, posixpath.join(self.path, "data"))
-        return [posixpath.join(self.path, "data", name) for name in names if posixpath.join("data", name) not in used]
+        used, data = set(map(posixpath.dirname, self.folders())), posixpath.join(self.path, "data")
+        folders = (posixpath.join(data, name) for name in files.list_names(self.spark, data))
+        return [folder for folder in folders if folder not in used]
 
-    def _month(self) -> Column:
-        return month_start(F.col(self.time)).cast("string") if self.time else F.lit(_UNDATED)
+    def _last_folders(self) -> list[str]:
+        return [posixpath.join(self.path, folder) for folder in self._commit["written"].values()]
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _part(self) -> Column:
+        month = month_start(F.col(self.time)).cast("string") if self.time else F.lit(_UNDATED)
+        buckets = self._commit["buckets"]
+        return month if buckets == 1 else F.concat_ws("_", month, F.pmod(F.xxhash64("city"), F.lit(buckets)))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not self.version:
             raise FileNotFoundError(f"No table was committed at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(self._commit["schema"]))
-        return reader.parquet(*(posixpath.join(self.path, part) for part in parts))
+        with listing_in_bulk(self.spark):
+            return self.spark.read.schema(StructType.fromJson(self._commit["schema"])).parquet(*folders)
+
+
+class Retention:
+    """Removes the folders that updates under it wrote, once ``versions`` later updates have done without them.
+
+    The delay lets readers of a recent version finish. Folders from other runs are never touched.
+    """
+
+    def __init__(self, versions: int) -> None:
+        if versions < 1:
+            raise ValueError("At least the current version must be kept")
+        self.versions = versions
+        self._last_used: dict[str, dict[str, int]] = {}
+
+    @contextmanager
+    def applied(self) -> Iterator[None]:
+        token = _retention.set(self)
+        try:
+            yield
+        finally:
+            _retention.reset(token)
+
+    def after_update(self, table: MonthlyTable, written: Sequence[str]) -> None:
+        last_used = self._last_used.setdefault(table.path, {})
+        last_used |= dict.fromkeys([*written, *(last_used.keys() & table.folders())], table.version)
+        expired = [folder for folder, version in last_used.items() if version <= table.version - self.versions]
+        for folder in expired:
+            del last_used[folder]
+        emptied = set(map(posixpath.dirname, expired)) - set(map(posixpath.dirname, last_used))
+        for folder in (*expired, *emptied):
+            system, location = files.locate(table.spark, folder)
+            system.delete(location, True)

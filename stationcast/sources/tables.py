@@ -19,6 +19,8 @@ INPUT_COLUMNS = {
     "stations": ("ordinal", *STATION_COLUMNS),
     "hourly_observations": (*HOURLY.reading_types, "fetched_at"),
     "daily_observations": (*DAILY.reading_types, "fetched_at"),
+    "cleaned_hourly": HOURLY.cleaned_columns,
+    "cleaned_daily": DAILY.cleaned_columns,
     "archive_payloads": ("payload_id", "city", "fetched_at", "http_status", "body"),
     "station_csv_files": ("file_name", "grain", "content"),
     "daily_forecasts": ("city", "time", "model", "task", "value"),
@@ -49,6 +51,10 @@ def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return files.exists(spark, table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table, or say clearly that it or one of its columns is absent."""
     path = table_path(folder, name)
@@ -87,9 +93,17 @@ class Output:
         """Write table ``name`` in place of an earlier run's, and return it as read back."""
         path = table_path(self.folder, name)
         rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        if partition_by and not files.list_names(self.spark, path):
+            # Without rows there are no partitions, and so no file that would tell a reader the columns.
+            rows.limit(0).write.mode("append").parquet(path)
         stored = self.spark.read.schema(rows.schema).parquet(path)
         return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
+    def replace_parts(self, name: str, rows: DataFrame, by: Sequence[str]) -> None:
+        """Write the partitions that model-sized ``rows`` have, and leave the table's others as they are."""
+        writer = rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*by).parquet(table_path(self.folder, name))
+
     def write_splits(self, name: str, build: Callable[[str], DataFrame]) -> DataFrame:
         """:meth:`write` a table by ``split``. Building each split apart spares sorting its wide rows."""
         path, parts = table_path(self.folder, name), {split: build(split) for split in SPLITS}

@@ -2,5 +2,5 @@
 
 Readings are revised months after their time and must still count, so no watermark can bound these
 jobs. They therefore keep history in Parquet rather than in the state store, and each micro-batch
-touches only the months that it has rows for.
+recomputes only the station days that it has rows for, from the parts of that history which hold them.
 """

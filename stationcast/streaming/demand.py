@@ -5,8 +5,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.operators.lookup import join_large
+from stationcast.operators.lookup import Lookup, join_large
 from stationcast.operators.requests import resolve_stations
+from stationcast.runtime.scratch import materialize
 from stationcast.sources.monthly import MonthlyTable
 from stationcast.streaming.runner import has_batch
 
@@ -17,19 +18,41 @@ MATCH_COUNTS = {"exact": "exact_matches", "partial": "partial_matches", "fallbac
 def _first_arrivals(requests: DataFrame, batch_id: int, folder: str) -> MonthlyTable:
     """The history of requests that name a city, with the batch's new ones as its last update.
 
-    A repeat may come at any time, but it has the same ``received_at``, so only that month is searched.
+    A repeat may come at any time, but it has the same ``received_at``, so only those times are searched,
+    and only the requests found there are shuffled.
     """
     history = MonthlyTable(requests.sparkSession, posixpath.join(folder, "history"), time="received_at")
     if not has_batch(history, batch_id):
-        named = requests.where("city IS NOT NULL").select("request_id", "received_at", "city")
-        fresh = named.distinct()
+        fresh = requests.where("city IS NOT NULL").select("request_id", "received_at", "city").distinct()
         if history.version:
             history.compact()
-            fresh = join_large(fresh, history.read(history.months_of(named)), ["request_id"], "left_anti")
+            arrived = Lookup.computed(fresh)
+            span = arrived.table.selectExpr("date(min(received_at))", "date(max(received_at))").first()
+            nearby = history.read(history.parts_of(arrived.table)).where(F.to_date("received_at").between(*span))
+            seen = arrived.select("request_id").join(nearby, ["request_id"], ["received_at"], "left_semi")
+            fresh = join_large(arrived.table, seen, ["request_id"], "left_anti")
         history.append(fresh, batch=batch_id)
     return history
 
 
+def _resolved(typed: DataFrame, stations: DataFrame, folder: str) -> Lookup:
+    """The ``station`` and ``match_kind`` of each typed ``city``. A text is matched only when it first appears."""
+    known = MonthlyTable(typed.sparkSession, posixpath.join(folder, "resolved"), time=None)
+    texts = Lookup.computed(typed.select("city").distinct())
+
+    def found() -> DataFrame:
+        return texts.join(known.read(), ["city"], ["station"], "left_semi")
+
+    new = texts.table
+    if known.version:
+        new = materialize(join_large(new, found(), ["city"], "left_anti"), "texts")
+    if not known.version or not new.isEmpty():
+        known.compact()
+        matched = resolve_stations(new.withColumn("typed", F.col("city")), stations)
+        known.append(matched.selectExpr("typed AS city", "city AS station", "match_kind"))
+    return Lookup.stored(found())
+
+
 def stored_demand(spark: SparkSession, folder: str) -> MonthlyTable:
     return MonthlyTable(spark, posixpath.join(folder, "demand"), time="received_date")
 
@@ -40,11 +63,11 @@ def apply_batch(stations: DataFrame, requests: DataFrame, batch_id: int, folder:
     if has_batch(demand, batch_id):
         return
     history = _first_arrivals(requests, batch_id, folder)
-    day, months = F.col("received_at").cast("date").alias("received_date"), history.last_months
+    day, months = F.col("received_at").cast("date").alias("received_date"), history.last_parts
     typed = history.read_last().groupBy("city", day).agg(F.count("*").alias("requests"))
     kinds = (f"IF(match_kind = '{kind}', requests, 0) AS {name}" for kind, name in MATCH_COUNTS.items())
-    counts = resolve_stations(typed, stations).where("city IS NOT NULL")
-    counts = counts.selectExpr("city", "received_date", "requests", *kinds)
+    matched = _resolved(typed, stations, folder).join(typed, ["city"], ["received_date"]).where("station IS NOT NULL")
+    counts = matched.selectExpr("station AS city", "received_date", "requests", *kinds)
     if demand.version:
         counts = counts.unionByName(demand.read(months))
     totals = (F.sum(name).alias(name) for name in ("requests", *MATCH_COUNTS.values()))

@@ -12,7 +12,10 @@ from stationcast.operators.lookup import join_large
 from stationcast.operators.reshape import union_all
 from stationcast.operators.series import latest_revision
 from stationcast.sources.monthly import MonthlyTable
-from stationcast.streaming.runner import has_batch, logged
+from stationcast.streaming.runner import CITY_BUCKETS, has_batch, logged, touched_days
+
+_GROUP = ("model", "task", "month_start")
+_SUMS = {"n": "1", "total": "error", "absolute": "abs(error)"}
 
 
 def combine(predicted: DataFrame, observed: DataFrame) -> DataFrame:
@@ -25,30 +28,43 @@ def combine(predicted: DataFrame, observed: DataFrame) -> DataFrame:
     return union_all([monitored, observed.select(*KEY, "fetched_at", *MEASURED_TASKS.values())])
 
 
-def monthly_errors(combined: DataFrame) -> DataFrame:
-    """n, bias and mae per model, task and month, against the latest possible observed values."""
+def _error_sums(combined: DataFrame) -> DataFrame:
+    """Per model, task and month, sums of errors against the latest possible observed values.
+
+    Rows of equal ``sign`` are paired among themselves, and count with that sign.
+    """
     actuals = (
         F.when(F.col(name).between(*BOUNDS[name]), F.col(name)).alias(f"actual_{task}")
         for task, name in MEASURED_TASKS.items()
     )
-    observed = latest_revision(combined.where("model IS NULL")).select(*KEY, *actuals)
-    joined = join_large(forecasts.by_task(combined, MEASURED_TASKS), observed)
+    keys = [*KEY, "sign"]
+    observed = latest_revision(combined.where("model IS NULL"), keys).select(*keys, *actuals)
+    joined = join_large(forecasts.by_task(combined, MEASURED_TASKS, keys), observed, keys)
     errors = [(F.col(task) - F.col(f"actual_{task}")).alias(task) for task in MEASURED_TASKS]
     return (
-        joined.unpivot(["model", "time"], errors, "task", "error")
+        joined.unpivot(["model", "time", "sign"], errors, "task", "error")
         .where("error IS NOT NULL")
         .groupBy("model", "task", month_start(F.col("time")).alias("month_start"))
-        .agg(F.count("*").alias("n"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mae"))
+        .agg(*(F.expr(f"sum(sign * {term}) AS {name}") for name, term in _SUMS.items()))
     )
 
 
-def stored_errors(spark: SparkSession, folder: str) -> MonthlyTable:
-    return MonthlyTable(spark, posixpath.join(folder, "errors"), time="month_start")
+def _stored_sums(spark: SparkSession, folder: str) -> MonthlyTable:
+    return MonthlyTable(spark, posixpath.join(folder, "errors"), time=None)
+
+
+def read_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """n, bias and mae per model, task and month."""
+    return _stored_sums(spark, folder).read().selectExpr(*_GROUP, "n", "total / n AS bias", "absolute / n AS mae")
 
 
-def apply_batch(combined: DataFrame, batch_id: int, folder: str) -> None:
-    """Recompute the months that the batch has rows for."""
-    errors = stored_errors(combined.sparkSession, folder)
-    if not has_batch(errors, batch_id):
-        history = logged(combined, batch_id, folder)
-        errors.replace(monthly_errors(history.read(history.last_months)), history.last_months, batch=batch_id)
+def apply_batch(combined: DataFrame, batch_id: int, folder: str, city_buckets: int = CITY_BUCKETS) -> None:
+    """For the station days that the batch touches, add their errors as they are now and take back the earlier ones."""
+    stored = _stored_sums(combined.sparkSession, folder)
+    if has_batch(stored, batch_id):
+        return
+    _, affected = touched_days(logged(combined.withColumn("batch", F.lit(batch_id)), batch_id, folder, city_buckets))
+    sums = _error_sums(affected.selectExpr("*", f"explode(IF(batch < {batch_id}, array(1, -1), array(1))) AS sign"))
+    if stored.version:
+        sums = sums.unionByName(stored.read()).groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    stored.replace(sums.where("n > 0"), batch=batch_id)

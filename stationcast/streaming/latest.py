@@ -2,12 +2,12 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationcast.grains import HOURLY, KEY
 from stationcast.operators.cleaning import blank_non_finite
-from stationcast.operators.series import first_rows, latest_revision
+from stationcast.operators.series import latest_revision
 from stationcast.sources.monthly import MonthlyTable
 from stationcast.streaming.runner import has_batch
 
@@ -19,19 +19,23 @@ def remembered(spark: SparkSession, folder: str) -> MonthlyTable:
     return MonthlyTable(spark, posixpath.join(folder, "latest"), time=None)
 
 
-def apply_batch(readings: DataFrame, batch_id: int, folder: str) -> None:
-    """Merge a batch into the windows.
+def latest_readings(candidates: DataFrame) -> DataFrame:
+    """The latest revision of each station's latest times.
 
     State keyed by station would send all of a busy station's rows through one task. Here every
-    task cuts its own rows down to a window first.
+    task cuts its own rows down to a window's times before the only shuffle.
     """
+    age = F.dense_rank().over(Window.partitionBy("city").orderBy(F.desc("time")))
+    recent = candidates.withColumn("age", age).where(F.col("age") <= HOURLY.window_length)
+    return latest_revision(recent).select(*INPUT_COLUMNS)
+
+
+def apply_batch(readings: DataFrame, batch_id: int, folder: str) -> None:
+    """Merge a batch into the windows."""
     table = remembered(readings.sparkSession, folder)
-    if has_batch(table, batch_id):
-        return
-    rows = readings.select(*INPUT_COLUMNS)
-    candidates = rows.unionByName(table.read()) if table.version else rows
-    latest = first_rows(latest_revision(candidates), ["city"], [F.desc("time")], HOURLY.window_length)
-    table.replace(latest.select(*INPUT_COLUMNS), batch=batch_id)
+    if not has_batch(table, batch_id):
+        rows = readings.select(*INPUT_COLUMNS)
+        table.replace(latest_readings(rows.unionByName(table.read()) if table.version else rows), batch=batch_id)
 
 
 def read_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import is_on_the_hour
 from stationcast.grains import BOUNDS, KEY
-from stationcast.operators.lookup import Lookup
 from stationcast.operators.series import latest_revision
 from stationcast.sources.monthly import MonthlyTable
-from stationcast.streaming.runner import has_batch, logged
+from stationcast.streaming.runner import CITY_BUCKETS, has_batch, logged, touched_days
 
 INPUT_COLUMNS = (*KEY, "fetched_at", "temperature_2m", "precipitation", "wind_speed_10m")
 
@@ -37,17 +36,16 @@ def daily_figures(readings: DataFrame) -> DataFrame:
     )
 
 
-def stored_days(spark: SparkSession, folder: str) -> MonthlyTable:
-    return MonthlyTable(spark, posixpath.join(folder, "days"))
+def stored_days(spark: SparkSession, folder: str, city_buckets: int = CITY_BUCKETS) -> MonthlyTable:
+    return MonthlyTable(spark, posixpath.join(folder, "days"), city_buckets=city_buckets)
 
 
-def apply_batch(readings: DataFrame, batch_id: int, folder: str) -> None:
+def apply_batch(readings: DataFrame, batch_id: int, folder: str, city_buckets: int = CITY_BUCKETS) -> None:
     """Recompute the station days that the batch touches; a revised extreme cannot be subtracted."""
-    days = stored_days(readings.sparkSession, folder)
+    days = stored_days(readings.sparkSession, folder, city_buckets)
     if has_batch(days, batch_id):
         return
-    history = logged(latest_revision(readings.select(*INPUT_COLUMNS)), batch_id, folder)
-    day, months = F.col("time").cast("date"), history.last_months
-    touched = Lookup.computed(history.read_last().select("city", day.alias("day")).distinct())
-    affected = touched.join(history.read(months).withColumn("day", day), ["city", "day"], ["time"], "left_semi")
-    days.upsert(daily_figures(affected), touched.table.toDF(*KEY), months, batch=batch_id)
+    history = logged(latest_revision(readings.select(*INPUT_COLUMNS)), batch_id, folder, city_buckets)
+    touched, affected = touched_days(history)
+    stale = touched.table.toDF(*KEY)
+    days.upsert(daily_figures(affected), stale, days.parts_of(stale), batch=batch_id)

@@ -5,25 +5,41 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationcast.operators.lookup import Lookup
 from stationcast.runtime import files
 from stationcast.runtime.scratch import temporary_tables
-from stationcast.sources.monthly import MonthlyTable
+from stationcast.runtime.stages import input_fingerprint
+from stationcast.sources.monthly import MonthlyTable, Retention
 from stationcast.sources.tables import read_table, table_path
 
 # Takes a micro-batch, its id and the job's folder. It must tolerate getting a batch again.
 BatchHandler = Callable[[DataFrame, int, str], None]
 
+KEPT_VERSIONS = 2
 
-def start(stream: DataFrame, handler: BatchHandler, folder: str, interval: str | None = None) -> StreamingQuery:
+# Parts per month of a new history. About one for each gigabyte of a month keeps a late row cheap.
+CITY_BUCKETS = 2
+
+
+def start(
+    stream: DataFrame,
+    handler: BatchHandler,
+    folder: str,
+    interval: str | None = None,
+    keep_versions: int = KEPT_VERSIONS,
+) -> StreamingQuery:
     """Feed ``stream`` to ``handler`` from the checkpoint in ``folder`` on.
 
-    With an ``interval`` such as '1 minute' it runs until stopped; without, until it has caught up.
+    With an ``interval`` such as '1 minute' it runs until stopped; without, until it has caught up. Of the
+    table versions that this run writes, only the last ``keep_versions`` stay readable.
     """
+    retention = Retention(keep_versions)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables(batch.sparkSession):
+        with temporary_tables(batch.sparkSession), retention.applied():
             handler(batch, batch_id, folder)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", posixpath.join(folder, "checkpoint"))
@@ -35,23 +51,41 @@ def has_batch(table: MonthlyTable, batch_id: int) -> bool:
     return table.note.get("batch", -1) >= batch_id
 
 
-def logged(batch: DataFrame, batch_id: int, folder: str) -> MonthlyTable:
+def logged(batch: DataFrame, batch_id: int, folder: str, city_buckets: int) -> MonthlyTable:
     """The job's history of input rows, with ``batch`` as its last update."""
-    history = MonthlyTable(batch.sparkSession, posixpath.join(folder, "history"))
+    history = MonthlyTable(batch.sparkSession, posixpath.join(folder, "history"), city_buckets=city_buckets)
     if not has_batch(history, batch_id):
         history.compact()
         history.append(batch, batch=batch_id)
     return history
 
 
+def touched_days(history: MonthlyTable) -> tuple[Lookup, DataFrame]:
+    """The (city, day) pairs of the history's last update, and all rows that it holds for them.
+
+    Only the update's own parts are opened, within them only its days are read, and only matches are shuffled.
+    """
+    day = F.col("time").cast("date")
+    touched = Lookup.computed(history.read_last().select("city", day.alias("day")).distinct())
+    first, last = touched.table.selectExpr("min(day)", "max(day)").first()
+    nearby = history.read(history.last_parts).where(day.between(first, last))
+    return touched, touched.join(nearby.withColumn("day", day), ["city", "day"], ["time"], "left_semi").drop("day")
+
+
 def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int) -> DataFrame:
-    """A stored table as a file stream of about ``batches`` micro-batches, as for a backfill.
+    """A stored table as a file stream of up to about ``batches`` micro-batches, as for a backfill.
 
-    A table of enough files is streamed where it lies. Any other is first cut into smaller files in
-    the job's ``folder``, once, in its stored order.
+    A folder is streamed where it lies, so a later run takes the files that were added. A lone file cannot
+    grow: it is cut into smaller ones in the job's ``folder``, and a later run refuses it if it has changed.
     """
     table, source = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < max(batches, 2):
+    is_lone_file = not files.is_folder(spark, source)
+    origin, record = input_fingerprint(spark, source) if is_lone_file else None, posixpath.join(folder, "sources", name)
+    if not files.exists(spark, record):
+        files.publish_json(spark, record, origin)
+    elif files.read_json(spark, record) != origin:
+        raise ValueError(f"{source} was replaced since {folder} began; add files to a folder, or use a new output")
+    if is_lone_file:
         source = posixpath.join(folder, "landing", name)
         if not files.exists(spark, posixpath.join(source, "_SUCCESS")):
             rows_per_file = math.ceil(table.count() / batches)

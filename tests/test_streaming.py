@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, and however they are interrupted."""
 
 import os
+import re
 from functools import partial
 
 import numpy as np
@@ -8,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stationcast.plans.streams import stream_latest_windows
+from stationcast.grains import HOURLY
+from stationcast.plans.streams import stream_archive_ingest, stream_latest_windows
 from stationcast.sources.tables import read_catalog, read_table, table_path
 from stationcast.streaming import demand, errors, ingest, latest, rollup
-from stationcast.streaming.runner import start
-from tests.support import Expected, assert_same_rows, records
+from stationcast.streaming.runner import logged, start, touched_days
+from tests.builders import day, hour, reading, table, write_observations, write_stations
+from tests.support import Expected, assert_same_rows, column, final_plan, records
+from tests.test_ingest import ONE_DAY, write_payloads
 
 
 def shuffled_stream(spark, folder, name, landing):
@@ -72,7 +76,7 @@ def test_forecast_errors(spark, small_dir, tmp_path):
     streams = (shuffled_stream(spark, small_dir, name, tmp_path) for name in ("daily_forecasts", "daily_observations"))
     run_with_a_crash(errors.combine(*streams), errors.apply_batch, tmp_path)
     wanted = Expected(small_dir).table("stream_forecast_errors")
-    assert_same_rows(errors.stored_errors(spark, str(tmp_path)).read(), wanted)
+    assert_same_rows(errors.read_errors(spark, str(tmp_path)), wanted)
 
 
 def test_request_demand(spark, data_dir, expected, tmp_path):
@@ -92,3 +96,40 @@ def test_a_table_of_many_files_is_streamed_in_place_and_a_rerun_takes_only_new_o
     assert_same_rows(windows, Expected(awkward_dir).table("stream_latest_windows"))
     assert latest.remembered(spark, str(tmp_path / "out")).version == 3
     assert not (tmp_path / "out" / "landing").exists()
+
+
+def test_a_table_that_grows_from_one_file_gives_every_row_once(spark, tmp_path):
+    delivered = write_payloads(tmp_path / "all", *[("A", 200, ONE_DAY)] * 9)
+    answers = pq.read_table(table_path(delivered, "archive_payloads"))
+    folder, source = write_stations(tmp_path, "A"), tmp_path / "archive_payloads.parquet"
+    source.mkdir()
+    for number in range(3):
+        pq.write_table(answers.slice(3 * number, 3), source / f"{number}.parquet")
+        audit = stream_archive_ingest(spark, folder, tmp_path / "out")
+        assert column(audit, "payload_id", order="payload_id") == list(range(3 * number + 3))
+
+
+def test_old_windows_expire_and_a_lone_file_that_changed_is_refused(spark, tmp_path):
+    rows = [reading(HOURLY, "A", hour(number)) for number in range(30)]
+    folder = write_observations(tmp_path, HOURLY, rows)
+    for _ in range(2):
+        assert stream_latest_windows(spark, folder, tmp_path / "out", batches=5).first().ready
+    assert len(list((tmp_path / "out" / "latest" / "data").iterdir())) == 2
+    with pytest.raises(ValueError, match="was replaced"):
+        stream_latest_windows(spark, write_observations(tmp_path, HOURLY, rows[1:]), tmp_path / "out")
+
+
+def test_windows_are_cut_before_the_only_shuffle(spark, awkward_dir):
+    plan = final_plan(latest.latest_readings(read_table(spark, awkward_dir, "hourly_observations")))
+    _, below = plan.split("- Exchange")
+    assert re.search(r"WindowGroupLimit .*dense_rank.* 24, Partial", below)
+
+
+def test_a_batch_of_one_row_reads_only_its_own_part_and_day(spark, tmp_path):
+    rows = [(f"city {city}", day(number)) for city in range(20) for number in range(90)]
+    for batch_id, batch in enumerate([rows, rows[40:41]]):
+        history = logged(table(spark, batch, "city string, time date"), batch_id, str(tmp_path), city_buckets=4)
+    _, affected = touched_days(history)
+    assert affected.collect() == [rows[40]] * 2
+    assert (len(history.read().inputFiles()), sum("history" in path for path in affected.inputFiles())) == (13, 2)
+    assert "2024-02-10" in final_plan(affected).split("DataFilters")[1]

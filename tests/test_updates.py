@@ -4,9 +4,9 @@ from datetime import datetime
 import pytest
 
 from stationcast.grains import DAILY
-from stationcast.plans import updates
+from stationcast.plans import inputs, updates
 from stationcast.runtime import files
-from stationcast.sources.monthly import MonthlyTable
+from stationcast.sources.monthly import MonthlyTable, Retention
 from tests.builders import day, reading, table, write_observations
 from tests.support import Expected, assert_same_rows, column, records
 
@@ -23,10 +23,10 @@ def test_an_update_is_atomic_and_touches_only_its_months(spark, tmp_path, monkey
     february = stored.read(["2024-02-01"]).inputFiles()
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(files, "publish_json", stop)
-        stored.upsert(change, change.select("time"), stored.months_of(change))
+        stored.upsert(change, change.select("time"), stored.parts_of(change))
     rival = MonthlyTable(spark, str(tmp_path))
     assert column(rival.read(), "value") == [1, 1, 1]
-    stored.upsert(change, change.select("time"), stored.months_of(change))
+    stored.upsert(change, change.select("time"), stored.parts_of(change))
     assert column(stored.read(), "value") == [1, 2, 2, 1]
     assert stored.read(["2024-02-01"]).inputFiles() == february
     with pytest.raises(FileExistsError):
@@ -38,11 +38,25 @@ def test_compacting_keeps_rows_and_progress_and_frees_the_old_folders(spark, tmp
     for batch, number in enumerate((0, 1, 2, 40)):
         stored.append(table(spark, [(day(number), batch)], "time date, value int"), batch=batch)
     assert stored.superseded() == []
-    stored.compact(max_parts=2)
+    stored.compact(max_folders=2)
     assert (column(stored.read(), "value"), stored.note) == ([0, 1, 2, 3], {"batch": 3})
     assert (len(stored.read().inputFiles()), len(stored.superseded())) == (2, 3)
 
 
+def test_a_retention_removes_only_what_it_wrote_and_no_recent_version_needs(spark, tmp_path):
+    def update(*numbers):
+        rows = table(spark, [(day(number), stored.version) for number in numbers], "time date, value int")
+        stored.replace(rows, stored.parts_of(rows))
+        return stored.read()
+
+    stored = MonthlyTable(spark, str(tmp_path))
+    from_an_earlier_run = update(0)
+    with Retention(versions=2).applied():
+        *_, previous, current = [update(0, 40), update(0), update(0), update(0)]
+    assert [column(rows, "value") for rows in (from_an_earlier_run, previous, current)] == [[0], [3, 1], [4, 1]]
+    assert len(list(tmp_path.glob("data/*/*/*.parquet"))) == 4
+
+
 def test_merging_the_same_answers_again_changes_nothing(spark, small_dir, tmp_path):
     first, second = (updates.upsert_daily_observations(spark, small_dir, tmp_path) for _ in range(2))
     assert_same_rows(second.drop("action"), first.drop("action"), tolerance=0)
@@ -82,3 +96,14 @@ def test_late_rows_refill_old_gaps_and_can_remove_a_city(spark, tmp_path):
     assert column(changes, "change") == ["updated", "inserted", "deleted"]
     assert column(changes, "temperature_2m_max") == [4, 8, 5]
     assert set(column(MonthlyTable(spark, str(tmp_path / "cleaned_daily")).read(), "city")) == {"refilled", "untouched"}
+
+
+def test_a_refresh_notices_rows_whenever_they_were_fetched(spark, tmp_path):
+    rows = [reading(DAILY, city, day(0)) for city in ("A", "B", "withdrawn")]
+    updates.refresh_cleaned_daily(spark, write_observations(tmp_path / "1", DAILY, rows), tmp_path)
+    late = [reading(DAILY, "A", day(1)), reading(DAILY, "B", day(1), fetched_at=datetime(2024, 2, 1))]
+    folder = write_observations(tmp_path / "2", DAILY, rows[:2] + late)
+    changes = updates.refresh_cleaned_daily(spark, folder, tmp_path)
+    assert column(changes, "change", order="city") == ["inserted", "inserted", "deleted"]
+    assert updates.refresh_cleaned_daily(spark, folder, tmp_path).count() == 0
+    assert_same_rows(inputs.cleaned(spark, str(tmp_path), DAILY), Expected(folder).table("clean_daily_observations"))
