@@ -10,8 +10,13 @@ STATION_COLUMNS = ("city", "country", "latitude", "longitude")
 TEST_START = date(2024, 1, 1)
 SPLITS = ("train", "test")
 
+# The condition code of an hourly reading, and the two features that tell of severe conditions.
+CODE = "weather_code"
+SEVERE_FLAG = "is_severe_weather"
+SEVERITY_INDEX = "severe_weather_index"
+
 # Measures that hold a category number instead of a quantity.
-CODE_MEASURES = ("weather_code",)
+CODE_MEASURES = (CODE,)
 
 Bounds = tuple[float | None, float | None]
 
@@ -130,10 +135,10 @@ HOURLY = Grain(
         "wind_direction_10m",
         "wind_gusts_10m",
         "shortwave_radiation",
-        "weather_code",
+        CODE,
     ),
     required=("temperature_2m", "relative_humidity_2m", "pressure_msl", "precipitation"),
-    categories=("city", "country", "weather_code"),
+    categories=("city", "country", CODE),
     targets=(
         "temperature_2m",
         "precipitation",
@@ -159,7 +164,7 @@ VALUE_TASKS = {
     "wind": "wind_speed_10m_max",
 }
 AMOUNT_TASKS = {"rain_sum": "rain_sum", "snow_sum": "snow_sum"}
-EVENT_TASKS = {"rain": "is_rainy", "snow": "is_snowy", "severe": "is_severe_weather"}
+EVENT_TASKS = {"rain": "is_rainy", "snow": "is_snowy", "severe": SEVERE_FLAG}
 TASK_COLUMNS = VALUE_TASKS | AMOUNT_TASKS | EVENT_TASKS
 
 # The value tasks whose column is measured rather than derived.

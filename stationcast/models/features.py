@@ -2,11 +2,13 @@
 
 import logging
 import posixpath
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationcast.grains import TEST_START, Grain
 from stationcast.operators import features
@@ -14,13 +16,14 @@ from stationcast.operators.cleaning import clean
 from stationcast.operators.encoding import CategoryEncoder
 from stationcast.operators.reshape import in_split, task_count, with_split
 from stationcast.operators.scaling import Scaler
-from stationcast.operators.series import POSITION, Series
+from stationcast.operators.series import POSITION, Series, first_rows
 from stationcast.operators.windows import Windows
 from stationcast.runtime import files
 from stationcast.runtime.local import side_by_side, small_table
 from stationcast.runtime.scratch import materialize
 from stationcast.runtime.session import limit_generated_methods
-from stationcast.sources.tables import Output, read_observations, read_table
+from stationcast.sources.cleaned import read_cleaned
+from stationcast.sources.tables import Output, has_table, read_observations, read_table
 
 _log = logging.getLogger(__name__)
 
@@ -82,6 +85,21 @@ class FeatureModel:
         ids = self.encoder.id_columns
         return widened.selectExpr(f"* EXCEPT ({', '.join(ids)})", *ids) if ids else widened
 
+    @property
+    def scales(self) -> np.ndarray:
+        """Each scaled column's offset and divisor."""
+        return np.array(list(map(self.scaler.offset_and_divisor, self.scaler.columns)), float)
+
+    def is_like(self, other: "FeatureModel") -> bool:
+        """Whether both have as many ids and, up to rounding, the same scales, as when fitted on the same rows."""
+        if (self.scaler.columns, self.encoder.classes) != (other.scaler.columns, other.encoder.classes):
+            return False
+        return np.allclose(self.scales, other.scales, rtol=1e-9, atol=1e-9, equal_nan=True)
+
+    @staticmethod
+    def is_in(spark: SparkSession, folder: str, grain: Grain) -> bool:
+        return files.exists(spark, _model_path(folder, grain))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write settings, statistics and dictionaries to the grain's own subfolder of ``folder``."""
         output = Output(spark, _model_path(folder, self.grain))
@@ -106,15 +124,28 @@ class FeatureModel:
         return cls(grain, settings, encoder, scaler)
 
 
+@dataclass(frozen=True)
+class Period:
+    """The days from ``start`` up to, but without, ``end``."""
+
+    start: date = date.min
+    end: date = date.max
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        return rows if self == Period() else rows.where(in_split("test", self.start) & in_split("train", self.end))
+
+
 @dataclass(frozen=True)
 class FeatureSet:
-    """Stored cleaned rows with their fitted model.
+    """Stored rows with their fitted model.
 
-    Features cost a projection, so they are recomputed where needed rather than stored and shuffled.
+    Features cost a projection, so they are recomputed from cleaned rows where needed rather than stored
+    and shuffled. ``is_derived`` says that the stored rows are features already.
     """
 
-    cleaned: DataFrame
+    stored: DataFrame
     model: FeatureModel
+    is_derived: bool = False
 
     @classmethod
     def fit(cls, cleaned: DataFrame, grain: Grain, settings: FeatureSettings = FeatureSettings()) -> "FeatureSet":
@@ -127,42 +158,84 @@ class FeatureSet:
         folder: str,
         grain: Grain,
         settings: FeatureSettings = FeatureSettings(),
-        model_dir: str | None = None,
+        model: FeatureModel | None = None,
     ) -> "FeatureSet":
-        """Clean the grain's raw table in ``folder`` once, and fit the model to it.
+        """Start from the grain's cleaned table in ``folder``, else from its raw one, else from its feature table.
 
-        If a training job left its feature model in ``model_dir``, that one is used instead, so that
-        saved models keep seeing the ids and scales they were trained on.
+        Raw rows are cleaned once. Unless a saved ``model`` is given, one is fitted with ``settings``.
         """
-        rows = clean(read_observations(spark, folder, grain), grain, keep_position=True)
-        cleaned = materialize(rows, f"cleaned-{grain.name}")
-        if model_dir and files.exists(spark, _model_path(model_dir, grain)):
-            return cls(cleaned, FeatureModel.load(spark, model_dir, grain))
-        return cls.fit(cleaned, grain, settings)
+        cleaned = read_cleaned(spark, folder, grain)
+        if cleaned is None:
+            has_raw = has_table(spark, folder, f"{grain.name}_observations")
+            if not has_raw and has_table(spark, folder, f"{grain.name}_features"):
+                return cls._from_features(spark, folder, grain, model)
+            rows = clean(read_observations(spark, folder, grain), grain, keep_position=True)
+            cleaned = materialize(rows, f"cleaned-{grain.name}")
+        return cls(cleaned, model) if model else cls.fit(cleaned, grain, settings)
+
+    @classmethod
+    def _from_features(cls, spark: SparkSession, folder: str, grain: Grain, model: FeatureModel | None) -> "FeatureSet":
+        is_described = FeatureModel.is_in(spark, folder, grain)
+        own = FeatureModel.load(spark, folder, grain) if is_described or not model else model
+        if model and not model.is_like(own):
+            raise ValueError(f"The {grain.name} features in {folder} have other ids or scales than the models expect")
+        return cls(read_table(spark, folder, f"{grain.name}_features").drop("split"), own, is_derived=True)
 
     @cached_property
     def tasks(self) -> int:
         """How many tasks share the work on the features."""
-        return task_count(self.cleaned)
+        return task_count(self.stored)
 
     @property
     def grain(self) -> Grain:
         return self.model.grain
 
+    def tested_on(self, period: Period) -> "FeatureSet":
+        """The same features with ``period`` as their test split. Without a start, that begins as before."""
+        start = self.model.settings.test_start if period.start == date.min else period.start
+        model = replace(self.model, settings=replace(self.model.settings, test_start=start))
+        return replace(self, stored=Period(end=period.end).restrict(self.stored), model=model)
+
     def rows(self, split: str | None = None) -> DataFrame:
         """The feature table, or its 'train' or 'test' part, with ``split`` as its last column."""
-        return with_split(self.model.transform(self.cleaned_rows(split).drop(POSITION)), self.model.settings.test_start)
+        return with_split(self.derive(self._part(split).drop(POSITION)), self.model.settings.test_start)
 
     def windows(self, split: str | None = None, length: int | None = None, horizon: int = 1) -> Windows:
         """Windows over the features that cross neither cities nor splits."""
         return Windows(
-            with_split(self.cleaned_rows(split), self.model.settings.test_start),
+            with_split(self._part(split), self.model.settings.test_start),
             Series.of(self.grain).within("split"),
             self.grain.window_length if length is None else length,
             horizon,
-            derive=self.model.transform,
+            derive=self.derive,
             tasks=self.tasks,
         )
 
+    def unsplit_windows(self) -> Windows:
+        """Windows over each city's whole series, for predicting rather than testing."""
+        length = self.grain.window_length
+        return Windows(self.stored, Series.of(self.grain), length, derive=self.derive, tasks=self.tasks)
+
+    def latest_windows(self) -> Windows:
+        """Each city's last full window, whose target is still to come; it goes by its last input's time."""
+        length = self.grain.window_length
+        latest = first_rows(self.stored.drop(POSITION), ["city"], [F.desc("time")], length)
+        return Windows(latest, Series(block_span=None), length, horizon=0, derive=self.derive)
+
+    def derive(self, rows: DataFrame) -> DataFrame:
+        """The features of some of the stored rows."""
+        return rows if self.is_derived else self.model.transform(rows)
+
     def cleaned_rows(self, split: str | None = None) -> DataFrame:
-        return self.cleaned.where(in_split(split, self.model.settings.test_start)) if split else self.cleaned
+        rows = self._part(split)
+        if self.is_derived:
+            return self.model.scaler.inverse_transform(rows).select(*self.grain.cleaned_columns)
+        return rows
+
+    def training_fingerprint(self) -> str:
+        """A digest that changes with any training value, and with how features are made from them."""
+        content = self._part("train").agg(F.count("*"), F.bit_xor(F.xxhash64(*self.grain.cleaned_columns))).first()
+        return files.digest(*content, self.model.settings, [f"{value:.6g}" for value in self.model.scales.flat])
+
+    def _part(self, split: str | None) -> DataFrame:
+        return self.stored.where(in_split(split, self.model.settings.test_start)) if split else self.stored

@@ -1,13 +1,14 @@
 """Fitted linear models: storing them, scoring with them and explaining them."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.numeric import double_literal, quoted, ratio_or_zero
-from stationcast.grains import DAILY, EVENT_TASKS, HOURLY, VALUE_TASKS, Grain
+from stationcast.grains import CODE, DAILY, EVENT_TASKS, HOURLY, VALUE_TASKS, Grain
 from stationcast.operators.reshape import numeric_columns, require_columns
 from stationcast.operators.scaling import column_statistics
 from stationcast.runtime.local import collect_at_most, small_table
@@ -22,7 +23,7 @@ TASKS = EVENT_TASKS | VALUE_TASKS
 LEAKING = {
     DAILY.name: ("rain_sum", "snow_sum", "is_heavy_rain", "precipitation_level"),
     HOURLY.name: (
-        "weather_code",
+        CODE,
         "rain",
         "snowfall",
         "precipitation",
@@ -55,48 +56,62 @@ class LinearModel:
         return [*self.coefficients.items(), (INTERCEPT, self.intercept)]
 
 
-def to_table(spark: SparkSession, models: Mapping[str, LinearModel]) -> DataFrame:
-    """One row per task and feature; ``position`` keeps the order of the inputs."""
-    rows = [(task, *term, position) for task, model in models.items() for position, term in enumerate(model.terms())]
-    return small_table(spark, rows, "task string, feature string, coefficient double, position int")
+class ModelKey(NamedTuple):
+    """What a model predicts: the task's label ``horizon`` rows after its inputs."""
 
+    grain: str
+    task: str
+    horizon: int
 
-def from_table(coefficients: DataFrame, tasks: Collection[str]) -> dict[str, LinearModel]:
-    """The models of ``tasks`` in a (task, feature, coefficient) table. All must be there."""
-    rows = collect_at_most(coefficients.where(F.col("task").isin(list(tasks))), MAX_COEFFICIENTS, "coefficients")
-    order = "position" if "position" in coefficients.columns else "feature"
-    terms: dict[str, dict[str, float]] = {task: {} for task in tasks}
-    for row in sorted(rows, key=lambda row: row[order]):
-        terms[row.task][row.feature] = row.coefficient
-    absent = [task for task in tasks if not terms[task]]
-    if absent:
-        raise ValueError(f"No linear model for {', '.join(absent)}")
-    return {task: LinearModel(values.pop(INTERCEPT, 0.0), values) for task, values in terms.items()}
+    @property
+    def label(self) -> str:
+        """The column that holds this label beside the inputs."""
+        return f"label_{self.task}_{self.horizon}"
+
+
+def to_table(spark: SparkSession, models: Mapping[ModelKey, LinearModel]) -> DataFrame:
+    """One row per model and feature; ``position`` keeps the order of the inputs."""
+    rows = [(*key, *term, position) for key, model in models.items() for position, term in enumerate(model.terms())]
+    schema = "grain string, task string, horizon int, feature string, coefficient double, position int"
+    return small_table(spark, rows, schema)
+
+
+def from_table(coefficients: DataFrame) -> dict[ModelKey, LinearModel]:
+    """The models in a (task, feature, coefficient) table. Unless it says otherwise, they are daily with horizon 0."""
+    defaults = {"grain": DAILY.name, "horizon": 0, "position": 0}
+    rows = [defaults | row.asDict() for row in collect_at_most(coefficients, MAX_COEFFICIENTS, "coefficients")]
+    terms: dict[ModelKey, dict[str, float]] = {}
+    for row in sorted(rows, key=lambda row: (row["position"], row["feature"])):
+        terms.setdefault(ModelKey(*map(row.get, ModelKey._fields)), {})[row["feature"]] = row["coefficient"]
+    return {key: LinearModel(terms[key].pop(INTERCEPT, 0.0), terms[key]) for key in sorted(terms)}
+
+
+def input_names(models: Iterable[LinearModel]) -> list[str]:
+    return list(dict.fromkeys(name for model in models for name in model.coefficients))
 
 
-def require_inputs(features: DataFrame, models: Mapping[str, LinearModel]) -> None:
-    names = (name for model in models.values() for name in model.coefficients)
-    require_columns(features, dict.fromkeys(names), "the features of the linear models")
+def require_inputs(features: DataFrame, models: Iterable[LinearModel]) -> None:
+    require_columns(features, dict.fromkeys(input_names(models)), "the features of the linear models")
 
 
-def score(
-    rows: DataFrame, models: Mapping[str, LinearModel], labels: Mapping[str, str], keep: Collection[str]
-) -> DataFrame:
-    """One row per input row and task, with ``actual`` from the task's column in ``labels``.
+def score(rows: DataFrame, models: Mapping[ModelKey, LinearModel], keep: Collection[str]) -> DataFrame:
+    """One row per model and input row that has the model's label, with that label as ``actual``.
 
     Events get a ``probability`` and ``predicted`` 1 or 0; values get ``predicted`` and its ``error``.
     All models run in one projection, without Python.
     """
-    require_inputs(rows, models)
+    require_inputs(rows, models.values())
     scores = (f"{model.score} AS score{index}" for index, model in enumerate(models.values()))
-    cells = ", ".join(f"'{task}', double({labels[task]}), score{index}" for index, task in enumerate(models))
+    cells = (f"{key.task!r}, {key.horizon}, double({key.label}), score{index}" for index, key in enumerate(models))
     is_event = f"task IN {tuple(EVENT_TASKS)}"
     return (
         rows.selectExpr("*", *scores)
-        .selectExpr(*keep, f"stack({len(models)}, {cells}) AS (task, actual, score)")
+        .selectExpr(*keep, f"stack({len(models)}, {', '.join(cells)}) AS (task, horizon, actual, score)")
+        .where("actual IS NOT NULL")
         .selectExpr(
             *keep,
             "task",
+            "horizon",
             "actual",
             f"IF({is_event}, double(score > 0), score) AS predicted",
             f"IF({is_event}, 1 / (1 + exp(-score)), NULL) AS probability",

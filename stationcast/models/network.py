@@ -1,23 +1,23 @@
 """Wide-and-deep networks (Cheng et al., 2016): their shapes, their weights table, and batch scoring."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from stationcast.grains import DAILY, HOURLY, Grain
 from stationcast.models.matrices import as_matrix
-from stationcast.runtime.local import collect_at_most, small_table
 from stationcast.runtime.shipping import ship_package
 
 INPUTS = ("ids", "deep", "wide")
 NORM_EPSILON = 1e-5
-MAX_UNITS = 500_000
 
 # Each unit's scalar fields, with the values that leave its output unchanged.
 UNIT_FIELDS = {"bias": 0.0, "norm_mean": 0.0, "norm_var": 1.0, "norm_gain": 1.0, "norm_shift": 0.0}
@@ -117,19 +117,23 @@ COMPACT_HOURLY_NETWORK = Architecture(
     output=Layer("output", 32, 5),
 )
 
+# The names under which shapes are saved beside their weights.
+ARCHITECTURES = {"daily": DAILY_NETWORK, "hourly": HOURLY_NETWORK, "compact_hourly": COMPACT_HOURLY_NETWORK}
 
-def _read_layer(name: str, units: list[Row], width: int, count: int | None) -> Parameters:
+
+def _read_layer(table: pa.Table, name: str, width: int, count: int | None) -> Parameters:
     """Check and stack a layer's rows. ``count`` is None for an embedding, which may lack any id."""
-    if not units:
+    units = table.filter(pc.field("layer") == name).sort_by("unit")
+    if not len(units):
         raise ValueError(f"Layer {name} is absent")
-    units = sorted(units, key=lambda row: row.unit)
-    if count is not None and [row.unit for row in units] != list(range(count)):
+    if count is not None and units["unit"].to_pylist() != list(range(count)):
         raise ValueError(f"Layer {name} has {len(units)} units; expected {count}, numbered from 0")
-    widths = {len(row.weights) for row in units}
-    if widths != {width}:
+    widths = pc.unique(pc.list_value_length(units["weights"])).to_pylist()
+    if widths != [width]:
         raise ValueError(f"Layer {name} has units of width {sorted(widths)}; expected {width}")
-    fields = ("unit", "weights", *UNIT_FIELDS)
-    return {(name, field): np.array([row[field] for row in units], np.float64) for field in fields}
+    fields = {field: units[field].to_numpy() for field in ("unit", *UNIT_FIELDS)}
+    fields["weights"] = as_matrix(units["weights"].combine_chunks())
+    return {(name, field): values.astype(np.float64) for field, values in fields.items()}
 
 
 @dataclass(frozen=True)
@@ -142,33 +146,42 @@ class Network:
     @classmethod
     def from_table(cls, weights: DataFrame, architecture: Architecture) -> "Network":
         """Load the network named like the grain; ValueError tells of an absent or misshapen layer."""
-        layers = defaultdict(list)
-        own = weights.where(F.col("network") == architecture.grain.name)
-        for row in collect_at_most(own, MAX_UNITS, "network units"):
-            layers[row.layer].append(row)
+        own = weights.where(F.col("network") == architecture.grain.name).toArrow()
         parameters: Parameters = {}
         for layer in architecture.layers:
-            parameters |= _read_layer(layer.name, layers[layer.name], layer.inputs, layer.units)
+            parameters |= _read_layer(own, layer.name, layer.inputs, layer.units)
         for name, width in architecture.embeddings.items():
-            parameters |= _read_layer(name, layers[name], width, None)
+            parameters |= _read_layer(own, name, width, None)
         return cls(architecture, parameters)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per unit, as :meth:`from_table` reads it."""
-        rows = []
+        layers = []
         for name in (*self.architecture.embeddings, *(layer.name for layer in self.architecture.layers)):
             weights = self.parameters[name, "weights"]
-            numbers = self.parameters.get((name, "unit"), np.arange(len(weights))).astype(int)
-            scalars = (self.parameters.get((name, f), np.full(len(weights), v)) for f, v in UNIT_FIELDS.items())
-            units = zip(*(column.tolist() for column in (numbers, weights, *scalars)), strict=True)
-            rows += [(self.architecture.grain.name, name, *unit) for unit in units]
-        return small_table(spark, rows, WEIGHTS_SCHEMA)
+            count, offsets = len(weights), np.arange(0, weights.size + 1, weights.shape[1], dtype=np.int32)
+            units = {
+                "network": pa.repeat(self.architecture.grain.name, count),
+                "layer": pa.repeat(name, count),
+                "unit": self.parameters.get((name, "unit"), np.arange(count)).astype(np.int32),
+                "weights": pa.ListArray.from_arrays(offsets, weights.ravel()),
+            }
+            scalars = {f: self.parameters.get((name, f), np.full(count, value)) for f, value in UNIT_FIELDS.items()}
+            layers.append(pa.table(units | scalars))
+        return spark.createDataFrame(pa.concat_tables(layers), WEIGHTS_SCHEMA)
+
+    @cached_property
+    def _broadcasts(self) -> dict[str, Broadcast]:
+        """The weights go to an application's executors once, however often they score."""
+        return {}
 
     def score(self, samples: DataFrame) -> DataFrame:
         """Replace the ``INPUTS`` arrays by ``outputs``, one value per target. Other columns stay."""
-        spark = samples.sparkSession
-        ship_package(spark)
-        shared = spark.sparkContext.broadcast(self)
+        ship_package(samples.sparkSession)
+        context = samples.sparkSession.sparkContext
+        if context.applicationId not in self._broadcasts:
+            self._broadcasts[context.applicationId] = context.broadcast(replace(self))
+        shared = self._broadcasts[context.applicationId]
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):

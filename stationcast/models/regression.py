@@ -24,10 +24,14 @@ TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Fit:
-    """A model, or None if its examples allow none, and how many examples there were."""
+    """How many examples there were, and either a model or the reason why there is none."""
 
     model: LinearModel | None = None
     examples: int = 0
+    failure: str | None = None
+
+
+_NO_EXAMPLES = Fit(failure="there are no training examples")
 
 
 def _design(inputs: Sequence[str], labels: Sequence[str], number_type: str) -> str:
@@ -36,8 +40,10 @@ def _design(inputs: Sequence[str], labels: Sequence[str], number_type: str) -> s
     return array_of(f"{number_type}({value})" for value in values)
 
 
-def _model(inputs: Sequence[str], slopes: np.ndarray, intercept: float) -> LinearModel:
-    return LinearModel(float(intercept), dict(zip(inputs, slopes.tolist(), strict=True)))
+def _checked(inputs: Sequence[str], slopes: np.ndarray, intercept: float, examples: int) -> Fit:
+    if not np.isfinite([*slopes, intercept]).all():
+        return Fit(None, examples, "its coefficients are not finite")
+    return Fit(LinearModel(float(intercept), dict(zip(inputs, slopes.tolist(), strict=True))), examples)
 
 
 def fit_ridge(
@@ -59,16 +65,18 @@ def fit_ridge(
         parts = (matrix[:, pick] for pick in picks)
         return {index: Moments.of(part[~np.isnan(part).any(axis=1)]) for index, part in enumerate(parts)}
 
-    fits = {name: Fit() for labels in label_sets for name in labels}
+    fits = {name: _NO_EXAMPLES for labels in label_sets for name in labels}
     matrices = Matrices.of(examples, _design(inputs, columns, "double"), partitions)
     for index, moments in (matrices.sum(summarise) or {}).items():
         if moments is None:
             continue
         scatter, mean = moments.scatter, moments.mean
-        slopes = np.linalg.solve(scatter[:width, :width] + alpha * np.eye(width), scatter[:width, width:])
-        intercepts = mean[width:] - mean[:width] @ slopes
-        for name, own_slopes, intercept in zip(label_sets[index], slopes.T, intercepts, strict=True):
-            fits[name] = Fit(_model(inputs, own_slopes, intercept), moments.count)
+        for column, name in enumerate(label_sets[index], start=width):
+            try:
+                slopes = np.linalg.solve(scatter[:width, :width] + alpha * np.eye(width), scatter[:width, column])
+                fits[name] = _checked(inputs, slopes, mean[column] - mean[:width] @ slopes, moments.count)
+            except np.linalg.LinAlgError as problem:
+                fits[name] = Fit(None, moments.count, f"its equations cannot be solved: {problem}")
     return fits
 
 
@@ -103,6 +111,8 @@ class _NewtonSearch:
             return np.inf
         gradient = sums["gradient"] + penalty * self.trial
         step = np.linalg.solve(sums["hessian"] + np.diag(penalty), gradient)
+        if not np.isfinite(step).all():
+            raise np.linalg.LinAlgError("a step is not finite")
         self.accepted, self.accepted_loss, self.trial = self.trial, loss, self.trial - step
         return gradient @ step / 2
 
@@ -125,7 +135,7 @@ def fit_logistic(
     with Matrices.of(examples, _design(inputs, list(labels.values()), "float"), partitions).cached() as matrices:
         sums = matrices.sum(lambda matrix: {"count": len(matrix), "columns": matrix.sum(axis=0, dtype=np.float64)})
         if sums is None:
-            return dict.fromkeys(labels, Fit())
+            return dict.fromkeys(labels, _NO_EXAMPLES)
         count, mean = sums["count"], sums["columns"] / sums["count"]
         centre, origin = mean[:width], np.zeros(width + 1)
         searches = {
@@ -133,7 +143,7 @@ def fit_logistic(
             for index, name in enumerate(labels, start=width)
             if 0 < mean[index] < 1
         }
-        active = dict(searches)
+        active, fits = dict(searches), dict.fromkeys(labels, Fit(None, count, "its training examples lack a class"))
 
         def summarise(matrix: np.ndarray) -> dict[str, dict[str, np.ndarray]]:
             design = np.column_stack([matrix[:, :width] - centre, np.ones(len(matrix))])
@@ -143,10 +153,14 @@ def fit_logistic(
             if not active:
                 break
             for name, derivatives in matrices.sum(summarise).items():
-                if active[name].advance(derivatives, penalty) < TOLERANCE * count:
-                    del active[name]
+                try:
+                    if active[name].advance(derivatives, penalty) < TOLERANCE * count:
+                        del active[name]
+                except np.linalg.LinAlgError as problem:
+                    fits[name] = Fit(None, count, f"its equations cannot be solved: {problem}")
+                    del active[name], searches[name]
     if active:
         _log.warning("Stopped after %d iterations before %s converged", max_iterations, ", ".join(active))
-    points = {name: search.trial for name, search in searches.items()}
-    models = {name: _model(inputs, point[:-1], point[-1] - centre @ point[:-1]) for name, point in points.items()}
-    return {name: Fit(models.get(name), count) for name in labels}
+    for name, search in searches.items():
+        fits[name] = _checked(inputs, search.trial[:-1], search.trial[-1] - centre @ search.trial[:-1], count)
+    return fits

@@ -4,6 +4,7 @@ Samples are dealt into shards by a hash of their key. An epoch is one Spark job:
 from the shared weights and runs AdamW over its own mini-batches, and the results are averaged
 (Zinkevich et al., 2010). Tasks never talk to each other and draw their randomness from seed, epoch
 and shard, so a lost task is simply run again. Only weights travel, and each epoch is checkpointed.
+Of an embedding, a shard updates and returns only the vectors that its samples use.
 """
 
 import io
@@ -15,19 +16,19 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 
 import numpy as np
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import DAY_PERIODS, SEASONS
-from stationcast.grains import DAILY, KEY
+from stationcast.grains import CODE, DAILY, KEY
 from stationcast.models.features import FeatureSet
 from stationcast.models.gradients import Backpropagation
 from stationcast.models.matrices import Matrices, Moments
 from stationcast.models.network import INPUTS, UNIT_FIELDS, Architecture, Network, Parameters
 from stationcast.operators import samples
 from stationcast.runtime import files
-from stationcast.runtime.local import small_table
+from stationcast.runtime.local import side_by_side, small_table
 
 _log = logging.getLogger(__name__)
 
@@ -39,19 +40,18 @@ LOSS_WEIGHTS = dict.fromkeys(DAILY.targets, 1) | {
     "wind_speed_10m_max": 2,
 }
 
-# A shard has enough rows to make progress between two averagings, and few enough to cache well.
-SHARD_ROWS = (2_000, 250_000)
-
-# Each vector is averaged in every epoch. Further ids are trained and scored with the zero vector.
-MAX_EMBEDDED_IDS = 100_000
-
+_STATE_GROUPS = ("parameters", "velocity", "energy")
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Hyperparameters. The learning rate falls along a cosine; ``patience`` defaults to the grain's."""
+    """Hyperparameters. The learning rate falls along a cosine; ``patience`` defaults to the grain's.
+
+    The samples are dealt into ``shards``, or more if each would get over ``shard_rows``. The cluster has no
+    say in that, so the same data and settings give the same weights anywhere.
+    """
 
     epochs: int = 20
     patience: int | None = None
@@ -62,9 +62,12 @@ class TrainingSettings:
     dropout: float = 0.1
     max_gradient_norm: float = 5.0
     seed: int = 42
+    shards: int = 8
+    shard_rows: int = 250_000
 
     def __post_init__(self) -> None:
-        if self.epochs < 1 or self.batch_size < 2 or not 0 < self.validation_share < 1 or not 0 <= self.dropout < 1:
+        counts = (self.epochs, self.batch_size - 1, self.shards, self.shard_rows)
+        if min(counts) < 1 or not 0 < self.validation_share < 1 or not 0 <= self.dropout < 1:
             raise ValueError(f"Unusable training settings: {self}")
 
 
@@ -169,7 +172,7 @@ class _Problem:
         """Random hidden layers. An added wide side starts as the ridge fit, with the deep side silent."""
         rng, parameters = np.random.default_rng(self.settings.seed), {}
         for name, width in self.shape.embeddings.items():
-            parameters[name, "weights"] = np.zeros((min(max(id_counts[name], 1), MAX_EMBEDDED_IDS), width))
+            parameters[name, "weights"] = np.zeros((max(id_counts[name], 1), width))
         for layer in self.shape.layers:
             parameters[layer.name, "weights"] = rng.normal(0, layer.inputs**-0.5, (layer.units, layer.inputs))
             fields = UNIT_FIELDS if layer.is_normalised else ["bias"]
@@ -202,16 +205,45 @@ class _Problem:
         return self.network(folded)
 
 
+@dataclass(frozen=True)
+class _RowSums:
+    """Weighted sums of some rows of an array. Adding two joins their rows."""
+
+    rows: np.ndarray
+    weights: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, weights: np.ndarray) -> "_RowSums":
+        rows = np.flatnonzero(weights)
+        return cls(rows, weights[rows], values[rows] * weights[rows, None])
+
+    def __add__(self, other: "_RowSums") -> "_RowSums":
+        rows = np.union1d(self.rows, other.rows)
+        weights, sums = np.zeros(len(rows), np.float32), np.zeros((len(rows), self.sums.shape[1]), np.float32)
+        for part in self, other:
+            places = np.searchsorted(rows, part.rows)
+            weights[places] += part.weights
+            sums[places] += part.sums
+        return _RowSums(rows, weights, sums)
+
+    def averaged_into(self, values: np.ndarray) -> np.ndarray:
+        result = values.copy()
+        result[self.rows] = self.sums / self.weights[:, None]
+        return result
+
+
 def _adam_step(
-    state: Mapping[str, Parameters], gradients: Parameters, step: int, rate: float, settings: TrainingSettings
+    state: Mapping[str, Parameters], learner: Backpropagation, step: int, rate: float, settings: TrainingSettings
 ) -> None:
     """One AdamW update in place, after clipping the gradient's norm."""
-    norm = math.sqrt(sum(float(np.vdot(gradient, gradient)) for gradient in gradients.values()))
+    norm = math.sqrt(sum(float(np.vdot(gradient, gradient)) for gradient in learner.gradients.values()))
     clip = settings.max_gradient_norm / max(norm, settings.max_gradient_norm)
     fast, slow = _ADAM_DECAYS
     size = rate * math.sqrt(1 - slow**step) / (1 - fast**step)
-    for key, gradient in gradients.items():
-        value, velocity, energy = state["parameters"][key], state["velocity"][key], state["energy"][key]
+    for key, gradient in learner.gradients.items():
+        rows = learner.touched.get(key, slice(None))
+        value, velocity, energy = (state[group][key][rows] for group in _STATE_GROUPS)
         velocity *= fast
         velocity += (1 - fast) * clip * gradient
         energy *= slow
@@ -219,23 +251,27 @@ def _adam_step(
         if value.ndim > 1:
             value *= 1 - rate * settings.weight_decay
         value -= size * velocity / (np.sqrt(energy) + _ADAM_EPSILON)
+        if key in learner.touched:
+            for group, updated in zip(_STATE_GROUPS, (value, velocity, energy), strict=True):
+                state[group][key][rows] = updated
 
 
-def _run_shard(
-    problem: _Problem, shared: Mapping[str, Parameters], epoch: int, steps: int, matrices: Iterator[np.ndarray]
-) -> dict:
+def _run_shard(problem: _Problem, shared: Broadcast, epoch: int, steps: int, matrices: Iterator[np.ndarray]) -> dict:
     """Validate the shared weights and, in the same pass, train the next epoch from them.
 
-    Everything is returned times its number of rows, so that adding shards up averages them.
+    Everything is returned times its number of rows, so that adding shards up averages them. An embedded
+    id's vector counts by the batches that had it, so shards that never saw it do not dilute it.
     """
     settings = problem.settings
     rng = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
-    state = {group: {key: value.copy() for key, value in values.items()} for group, values in shared.items()}
+    state = {group: {key: value.copy() for key, value in values.items()} for group, values in shared.value.items()}
     weights = np.array([LOSS_WEIGHTS.get(name, 1) for name in problem.shape.grain.targets], np.float32)
-    frozen = problem.network(shared["parameters"])
+    frozen = problem.network(shared.value["parameters"])
     learner = Backpropagation(problem.network(state["parameters"]), weights, settings.dropout, rng)
     rate = settings.learning_rate * (1 + math.cos(math.pi * epoch / settings.epochs)) / 2
     sums = dict.fromkeys(("train_rows", "train_loss", "val_rows", "val_loss"), 0)
+    embedded = [(name, "weights") for name in problem.shape.embeddings]
+    uses = {key: np.zeros(len(state["parameters"][key]), np.float32) for key in embedded}
     for matrix in matrices:
         is_held_out = matrix[:, 0] >= problem.validation_day
         if epoch and is_held_out.any():
@@ -248,16 +284,25 @@ def _run_shard(
             for batch in zip(*(np.array_split(part, batches) for part in problem.parts(matrix[order])), strict=True):
                 steps += 1
                 sums["train_loss"] += learner.run(*batch) * len(batch[0])
-                _adam_step(state, learner.gradients, steps, rate, settings)
+                _adam_step(state, learner, steps, rate, settings)
+                for key, touched in learner.touched.items():
+                    uses[key][touched] += 1
             sums["train_rows"] += len(order)
     rows = sums["train_rows"]
-    weighted = {group: {key: value * rows for key, value in values.items()} for group, values in state.items()}
+    weighted = {
+        (group, key): _RowSums.of(value, uses[key]) if key in uses else value * rows
+        for group, values in state.items()
+        for key, value in values.items()
+    }
     return sums | {"steps": steps * rows, "state": weighted if rows else None}
 
 
 def _run_epoch(matrices: Matrices, problem: _Problem, progress: _Progress) -> None:
-    epoch = len(progress.train_losses)
-    sums = matrices.sum_partitions(partial(_run_shard, problem, progress.state, epoch, progress.steps))
+    epoch, shared = len(progress.train_losses), matrices.table.sparkSession.sparkContext.broadcast(progress.state)
+    try:
+        sums = matrices.sum_partitions(partial(_run_shard, problem, shared, epoch, progress.steps))
+    finally:
+        shared.destroy()
     if epoch:
         # A training period of a single day has no tail to hold out.
         loss = sums["val_loss"] / sums["val_rows"] if sums["val_rows"] else progress.train_losses[-1]
@@ -266,21 +311,21 @@ def _run_epoch(matrices: Matrices, problem: _Problem, progress: _Progress) -> No
         if not progress.stale_epochs:
             progress.best = progress.state["parameters"]
     if rows := sums["train_rows"]:
-        groups = sums["state"].items()
-        progress.state = {group: {key: value / rows for key, value in values.items()} for group, values in groups}
+        earlier, progress.state = progress.state, {group: {} for group in _STATE_GROUPS}
+        for (group, key), summed in sums["state"].items():
+            is_sparse = isinstance(summed, _RowSums)
+            progress.state[group][key] = summed.averaged_into(earlier[group][key]) if is_sparse else summed / rows
         progress.steps = round(sums["steps"] / rows)
         progress.train_losses.append(sums["train_loss"] / rows)
 
 
-def _shards(features: FeatureSet, seed: int) -> Matrices:
-    """The training samples in an order that depends only on their keys and the seed."""
+def _shards(features: FeatureSet, settings: TrainingSettings) -> Matrices:
+    """The training samples in an order that depends only on their keys and the settings."""
     windows, grain = features.windows("train"), features.grain
     training = samples.network_inputs(windows, grain, samples.targets(windows, grain))
-    rows, (fewest, most) = features.model.scaler.training_rows, SHARD_ROWS
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    count = max(1, min(cores, rows // fewest), math.ceil(rows / most))
+    count = max(settings.shards, math.ceil(features.model.scaler.training_rows / settings.shard_rows))
     arrays = (f"CAST({sql} AS array<float>)" for sql in ("array(unix_date(date(time)))", *INPUTS, "targets"))
-    draw = F.xxhash64(F.lit(seed), *KEY).alias("draw")
+    draw = F.xxhash64(F.lit(settings.seed), *KEY).alias("draw")
     narrow = training.select(draw, F.expr(f"concat({', '.join(arrays)}) AS sample"))
     return Matrices.of(narrow.repartition(count, "draw").sortWithinPartitions("draw"), "sample", count)
 
@@ -292,21 +337,21 @@ def train_network(
 
     A run continues from the latest checkpoint that the same data and settings left behind.
     """
-    spark, classes = features.cleaned.sparkSession, features.model.encoder.classes
+    spark, classes = features.stored.sparkSession, features.model.encoder.classes
     id_counts = {
         "embed_city": classes["city"],
         "embed_country": classes["country"],
-        "embed_code": classes.get("weather_code", 0),
+        "embed_code": classes.get(CODE, 0),
         "embed_month": 13,
         "embed_hour": 24,
         "embed_season": len(SEASONS),
         "embed_period": len(DAY_PERIODS),
     }
     patience = settings.patience or shape.grain.patience
-    with _shards(features, settings.seed).cached(block_rows=8 * settings.batch_size) as matrices:
+    shards, data = side_by_side(spark, partial(_shards, features, settings), features.training_fingerprint)
+    folder = posixpath.join(checkpoint_dir, files.digest(shape, asdict(settings), data, id_counts))
+    with shards.cached(block_rows=8 * settings.batch_size) as matrices:
         problem = _Problem.measure(matrices, shape, settings)
-        data = (problem.moments.count, problem.moments.mean.round(6).tolist(), id_counts)
-        folder = posixpath.join(checkpoint_dir, files.digest(shape, asdict(settings), data))
         progress = _Progress.latest(spark, folder) or problem.start(id_counts)
         while len(progress.val_losses) < settings.epochs and progress.stale_epochs < patience:
             _run_epoch(matrices, problem, progress)

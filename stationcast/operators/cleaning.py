@@ -1,16 +1,16 @@
 """From raw readings to one complete, physically possible row per station and time."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stationcast.functions.numeric import finite, is_above, is_below, quoted
 from stationcast.grains import BOUNDS, CODE_MEASURES, Bounds, Grain
-from stationcast.operators.gaps import fill_gaps
+from stationcast.operators.gaps import IS_FILLED, fill_gaps
 from stationcast.operators.reshape import floating_columns, numeric_columns, replace_columns, require_columns
-from stationcast.operators.series import Series, latest_revision, latest_series
+from stationcast.operators.series import POSITION, Series, latest_revision, latest_series
 
 # How gaps are filled, by words in the column's name. The first rule that matches applies, and
 # a column that matches none is interpolated. Codes are carried, since their averages mean nothing.
@@ -23,6 +23,8 @@ FILL_RULES = (
 # Words in the names of columns that cannot be negative.
 NON_NEGATIVE = ("precipitation", "rain", "snowfall", "wind_speed", "cloud_cover", "shortwave_radiation")
 
+_IS_PLACED = "abs(latitude) < double('inf') AND abs(longitude) < double('inf')"
+
 
 def fill_rule(column: str) -> str:
     """'interpolate', 'zero' or 'carry'."""
@@ -50,10 +52,14 @@ def blank_non_finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def current_readings(
-    raw: DataFrame, grain: Grain, work: Callable[[DataFrame, Series], DataFrame] = lambda rows, series: rows
+    raw: DataFrame,
+    grain: Grain,
+    work: Callable[[DataFrame, Series], DataFrame] = lambda rows, series: rows,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """The latest download of each station and time, with every missing value as null, after ``work``."""
-    readings = blank_non_finite(raw.selectExpr(*grain.cleaned_columns, "fetched_at"), grain.measures)
+    chosen = raw.selectExpr(*grain.cleaned_columns, *map(quoted, extra), "fetched_at")
+    readings = blank_non_finite(chosen, [*grain.measures, *extra])
     return latest_series(readings, grain, lambda rows, series: work(rows.drop("fetched_at"), series))
 
 
@@ -62,7 +68,7 @@ def fill_constant(rows: DataFrame, columns: Sequence[str], value: float = 0) ->
     return rows.fillna(value, [quoted(name) for name in columns])
 
 
-def fill_by_rule(rows: DataFrame, series: Series, columns: Sequence[str], **options: bool) -> DataFrame:
+def fill_by_rule(rows: DataFrame, series: Series, columns: Sequence[str], **options: Any) -> DataFrame:
     """Fill each numeric column of ``columns`` by its :func:`fill_rule`; ``options`` are :func:`fill_gaps`'s."""
     numeric = [name for name in numeric_columns(rows) if name in columns]
     filled = fill_gaps(rows, series, filled_by("interpolate", numeric), filled_by("carry", numeric), **options)
@@ -102,19 +108,40 @@ def make_possible(rows: DataFrame) -> DataFrame:
     return clip_ranges(rows, dict.fromkeys(non_negative_columns(rows), (0, None)) | BOUNDS)
 
 
-def clean(raw: DataFrame, grain: Grain, keep_position: bool = False) -> DataFrame:
-    """Resolve revisions, fill gaps, drop what cannot be filled, and only then limit the values.
-
-    A gap stays open only if the station never reports that measure. Stations are therefore dropped
-    whole, and the positions that ``keep_position`` asks for have no holes.
+def clean(
+    raw: DataFrame,
+    grain: Grain,
+    keep_position: bool = False,
+    extra: Sequence[str] = (),
+    counters: Observation | None = None,
+) -> DataFrame:
+    """Resolve revisions, fill gaps, drop the rows that still lack a value, and only then limit the values.
+
+    Args:
+        keep_position: Also return the row numbers, provided that they have no holes. A measure stays
+            missing only for a whole station, but rows without usable coordinates go one by one.
+        extra: Further columns to return; numeric ones are filled too.
+        counters: Gets the rows read and dropped, the values floored and clipped, and as ``missing`` a JSON
+            list of the gaps that each measure and extra column had.
     """
-    fill = partial(fill_by_rule, columns=grain.measures, keep_position=keep_position, drop_unfillable=True)
-    return make_possible(current_readings(raw, grain, fill))
+    values = [*grain.measures, *extra]
+    marks = {name: f"_missing{index}" for index, name in enumerate(values)} if counters else {}
+
+    def fill(rows: DataFrame, series: Series) -> DataFrame:
+        marked = rows.selectExpr("*", *(f"{quoted(name)} IS NULL AS {mark}" for name, mark in marks.items()))
+        return fill_by_rule(marked, series, values, keep_position=keep_position, required=grain.measures)
+
+    filled = current_readings(raw, grain, fill, extra).withColumn(IS_FILLED, F.expr(f"{IS_FILLED} AND {_IS_PLACED}"))
+    if counters:
+        gaps = F.array(*map(F.count_if, marks.values())).cast("string").alias("missing")
+        filled = filled.observe(counters, *_repair_counters(filled), gaps)
+    cleaned = make_possible(filled.where(IS_FILLED).drop(IS_FILLED, *marks.values()))
+    has_holes = keep_position and not raw.where(f"NOT coalesce({_IS_PLACED}, false)").isEmpty()
+    return cleaned.drop(POSITION) if has_holes else cleaned
 
 
-def repair_counters(filled: DataFrame, grain: Grain) -> list[Column]:
+def _repair_counters(filled: DataFrame) -> list[Column]:
     """Aggregates over gap-filled rows that count what the rest of :func:`clean` will change."""
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in grain.measures)
     floors = non_negative_columns(filled)
     floored = [f"{quoted(name)} < 0" for name in floors]
     bounds = bounded_columns(filled).items()
@@ -123,11 +150,11 @@ def repair_counters(filled: DataFrame, grain: Grain) -> list[Column]:
 
     def cells(conditions: Iterable[str]) -> str:
         per_row = " + ".join(f"IF({condition}, 1, 0)" for condition in conditions)
-        return f"coalesce(sum(IF({complete}, {per_row}, 0)), 0)"
+        return f"coalesce(sum(IF({IS_FILLED}, {per_row}, 0)), 0)"
 
     return [
         F.expr("count(*) AS rows_read"),
-        F.expr(f"count(IF({complete}, NULL, 1)) AS rows_dropped"),
+        F.expr(f"count(IF({IS_FILLED}, NULL, 1)) AS rows_dropped"),
         F.expr(f"{cells(floored)} AS values_floored"),
         F.expr(f"{cells(too_low + too_high)} AS values_clipped"),
     ]

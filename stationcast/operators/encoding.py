@@ -12,6 +12,7 @@ from stationcast.functions.numeric import quoted
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.ranking import with_rank
 from stationcast.operators.reshape import union_labelled
+from stationcast.runtime import files
 from stationcast.runtime.local import side_by_side, small_table
 
 UNSEEN = -1
@@ -102,5 +103,7 @@ class CategoryEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, columns: Sequence[str]) -> "CategoryEncoder":
-        tables = {column: spark.read.parquet(posixpath.join(folder, f"{column}.parquet")) for column in columns}
-        return cls({column: Dictionary.from_table(table) for column, table in tables.items()})
+        paths = {column: posixpath.join(folder, f"{column}.parquet") for column in columns}
+        if absent := [column for column, path in paths.items() if not files.exists(spark, path)]:
+            raise FileNotFoundError(f"No dictionary for {', '.join(absent)} in {folder}")
+        return cls({column: Dictionary.from_table(spark.read.parquet(path)) for column, path in paths.items()})

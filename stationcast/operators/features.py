@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions import calendar, physics
 from stationcast.functions.numeric import flag, level
-from stationcast.grains import DAILY, HOURLY, Grain
+from stationcast.grains import DAILY, HOURLY, SEVERE_FLAG, SEVERITY_INDEX, Grain
 
 # The length of each calendar cycle. A leap year also counts 365 days.
 CYCLES = {"month": 12, "day_of_year": 365, "day_of_week": 7, "hour": 24}
@@ -56,7 +56,7 @@ DAILY_FEATURES = {
     "is_windy": above("wind_speed_10m_max", physics.WINDY_KMH),
     "radiation_level": levels("shortwave_radiation_sum", 5, 15),
     "is_sunny": above("shortwave_radiation_sum", 15),
-    "is_severe_weather": Feature(
+    SEVERE_FLAG: Feature(
         physics.is_severe_day, "precipitation_sum", "wind_speed_10m_max", "temperature_2m_min"
     ),
     "feels_like_temperature": Feature(physics.feels_like, "temperature_2m_mean", "wind_speed_10m_max"),
@@ -89,8 +89,8 @@ HOURLY_FEATURES = {
     "cloud_level": levels("cloud_cover", 10, 30, 60, 90),
     "is_clear": below("cloud_cover", 10),
     "is_overcast": above("cloud_cover", physics.OVERCAST_PERCENT),
-    "severe_weather_index": Feature(physics.severity_index, *_SEVERITY_INPUTS),
-    "is_severe_weather": Feature(physics.is_severe_hour, *_SEVERITY_INPUTS),
+    SEVERITY_INDEX: Feature(physics.severity_index, *_SEVERITY_INPUTS),
+    SEVERE_FLAG: Feature(physics.is_severe_hour, *_SEVERITY_INPUTS),
     "is_high_latitude": Feature(physics.is_high_latitude, "latitude"),
     "is_mediterranean": Feature(physics.is_mediterranean, "latitude", "longitude"),
 }

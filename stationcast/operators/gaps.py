@@ -12,6 +12,8 @@ from stationcast.operators.series import POSITION, Series
 
 INTERPOLATION_DECIMALS = 9
 
+IS_FILLED = "_is_filled"
+
 
 @dataclass(frozen=True)
 class _Anchor:
@@ -46,7 +48,7 @@ def fill_gaps(
     interpolate: Sequence[str] = (),
     carry: Sequence[str] = (),
     keep_position: bool = False,
-    drop_unfillable: bool = False,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """Fill nulls in time order. A column that is null throughout a series cannot be filled.
 
@@ -55,14 +57,15 @@ def fill_gaps(
             Gaps at the ends of a series take the nearest value.
         carry: Columns that take the nearest earlier value, or else the nearest later one.
         keep_position: Also return ``POSITION``, which saves later windows from numbering again.
-        drop_unfillable: Leave out the series in which one of these columns stays null.
+        required: If any, also return ``IS_FILLED``: whether none of these columns stays null.
     """
     anchors, filled, fillable = [], {}, []
     for index, name in enumerate([*interpolate, *carry]):
         column, value, at = quoted(name), f"_value{index}", f"_at{index}"
         anchors.append(_Anchor(value, column, is_carried=name in carry))
         filled[name] = nearest = f"coalesce({value}_before, {value}_after)"
-        fillable.append(f"{nearest} IS NOT NULL")
+        if name in required:
+            fillable.append(f"{nearest} IS NOT NULL")
         if name in interpolate:
             anchors.append(_Anchor(at, f"IF({column} IS NULL, NULL, {POSITION})", is_position=True))
             rise = f"({value}_after - {value}_before) * ({POSITION} - {at}_before)"
@@ -73,9 +76,9 @@ def fill_gaps(
     anchored = numbered.selectExpr("*", *(sql for anchor in anchors for sql in anchor.in_block(series)))
     if series.block_span:
         anchored = _reach_across_blocks(anchored, _block_surroundings(numbered, series, anchors), series, anchors)
-    if drop_unfillable and fillable:
-        anchored = anchored.where(" AND ".join(fillable))
     columns = [f"{filled[name]} AS {quoted(name)}" if name in filled else quoted(name) for name in rows.columns]
+    if required:
+        columns.append(f"{' AND '.join(fillable) or 'true'} AS {IS_FILLED}")
     return anchored.selectExpr(*columns, *([POSITION] if keep_position else []))
 
 

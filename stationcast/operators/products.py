@@ -17,6 +17,12 @@ from stationcast.runtime.scratch import materialize
 # The hour whose sky stands for a whole day.
 REPRESENTATIVE_HOUR = 14
 
+# The relative humidity that a day's condition assumes if no hour of it has a forecast.
+TYPICAL_HUMIDITY = 60
+
+# How many of the linear models' inputs a document names.
+LEADING_FEATURES = 10
+
 # The daily tasks that the published fields are made from.
 DAILY_TASKS = ("temp_max", "temp_min", "temp_mean", "precipitation", "wind")
 
@@ -29,8 +35,15 @@ def _published(rows: DataFrame, fields: Mapping[str, Column], condition: Column)
     return rows.select(*KEY, *rounded, condition.alias("condition"))
 
 
+def daily_humidity(hours: DataFrame) -> DataFrame:
+    """Each day's mean forecast ``humidity``. Only full hours count, so that a burst of readings does not tilt it."""
+    full = hours.where(is_on_the_hour(F.col("time")))
+    days = full.groupBy("city", F.col("time").cast("date").alias("time"))
+    return days.agg(F.round(F.avg("pred_relative_humidity_2m"), 9).alias("humidity"))
+
+
 def daily_outlook(forecast: DataFrame) -> DataFrame:
-    """Published fields and condition from ``DAILY_TASKS`` columns and the station's ``latitude``.
+    """Published fields and condition from ``DAILY_TASKS`` columns, ``humidity`` and the station's ``latitude``.
 
     Wind is published in m/s. The condition is judged before rounding, by the day's maximum.
     """
@@ -44,6 +57,7 @@ def daily_outlook(forecast: DataFrame) -> DataFrame:
         "temperature_min": F.col("temp_min"),
         "temperature_mean": mean,
         "apparent_temperature": mean - 0.15 * wind,
+        "humidity": F.col("humidity"),
         "precipitation": amount,
         "rain_amount": amount * (1 - snow_chance / 2),
         "snow_amount": amount * snow_chance,
@@ -52,7 +66,8 @@ def daily_outlook(forecast: DataFrame) -> DataFrame:
         "snow_probability": snow_chance,
         "severe_probability": clamp(amount / 15, high=0.15),
     }
-    condition = conditions.condition(warmest, amount, rain_chance, snow_chance, wind=wind, hour=REPRESENTATIVE_HOUR)
+    humidity = F.coalesce("humidity", F.lit(TYPICAL_HUMIDITY))
+    condition = conditions.condition(warmest, amount, rain_chance, snow_chance, humidity, wind, REPRESENTATIVE_HOUR)
     return _published(forecast, fields, condition)
 
 
@@ -90,12 +105,26 @@ def _listed(outlook: DataFrame, name: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
 
 
-def forecast_documents(resolved: DataFrame, daily: DataFrame, hourly: DataFrame, weights: Sequence[Row]) -> DataFrame:
+def leading_features(importance: DataFrame) -> list[Row]:
+    """The inputs with the greatest mean ``importance`` in the linear models of the published tasks."""
+    own = importance.where(F.col("task").isin(*DAILY_TASKS))
+    shares = own.groupBy("feature").agg(F.round(F.avg("importance"), 6).alias("importance"))
+    return shares.orderBy(F.desc("importance"), "feature").take(LEADING_FEATURES)
+
+
+def _as_literal(rows: Sequence[Row]) -> Column:
+    return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.asDict().items())) for row in rows))
+
+
+def forecast_documents(
+    resolved: DataFrame, daily: DataFrame, hourly: DataFrame, weights: Sequence[Row], importance: Sequence[Row]
+) -> DataFrame:
     """One nested record per resolved request: its week of days, its first day's hours, and a status.
 
     The lists are built once per station and first day that anyone asked for, and then handed to
     all who did. They hold the steps that have a forecast; ``current`` is the earliest such hour.
-    ``model_weights`` lists those of the (task, model, weight) rows that shaped the days.
+    ``model_weights`` lists those of the (task, model, weight) rows that shaped the days, and
+    ``feature_importance`` the given :func:`leading_features`.
     """
     ask = ["city", "first_day"]
     requests = resolved.withColumn("first_day", first_day())
@@ -112,7 +141,6 @@ def forecast_documents(resolved: DataFrame, daily: DataFrame, hourly: DataFrame,
         .otherwise("ok")
     )
     used = sorted(row for row in weights if row.task in DAILY_TASKS)
-    entries = (F.struct(*(F.lit(value).alias(name) for name, value in row.asDict().items())) for row in used)
     return answered.select(
         "request_id",
         status.alias("status"),
@@ -122,5 +150,6 @@ def forecast_documents(resolved: DataFrame, daily: DataFrame, hourly: DataFrame,
         F.get("hourly", 0).alias("current"),
         F.coalesce("daily", F.array()).alias("daily"),
         F.coalesce("hourly", F.array()).alias("hourly"),
-        F.array(*entries).alias("model_weights"),
+        _as_literal(used).cast("array<struct<task: string, model: string, weight: double>>").alias("model_weights"),
+        _as_literal(importance).cast("array<struct<feature: string, importance: double>>").alias("feature_importance"),
     )

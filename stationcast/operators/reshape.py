@@ -98,16 +98,14 @@ def in_split(split: str, test_start: date = TEST_START) -> Column:
     return {"train": time < boundary, "test": time >= boundary}[split]
 
 
-def sample_rows(
-    rows: DataFrame, fraction: float, seed: int = 42, min_rows: int = 100_000, keys: Sequence[str] = KEY
-) -> DataFrame:
-    """Keep about ``fraction`` of the rows, unless there are no more than ``min_rows``.
+def sample_rows(rows: DataFrame, fraction: float, seed: int = 42, keys: Sequence[str] = KEY) -> DataFrame:
+    """Keep about ``fraction`` of the rows.
 
     A hash of seed and key decides, so retried tasks and other partitionings draw the same rows.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The sampled fraction must lie in (0, 1], not at {fraction}")
-    if fraction == 1 or (min_rows and rows.count() <= min_rows):
+    if fraction == 1:
         return rows
     key = F.concat_ws("|", F.lit(str(seed)), *(F.col(name).cast("string") for name in keys))
     draw = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")

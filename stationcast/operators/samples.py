@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from stationcast.functions.calendar import DAY_PERIODS, SEASONS
-from stationcast.grains import DAILY, HOURLY, KEY, Grain
+from stationcast.grains import DAILY, HOURLY, KEY, SEVERITY_INDEX, Grain
 from stationcast.operators.features import CYCLES, DAILY_FEATURES, HOURLY_FEATURES
 from stationcast.operators.windows import Windows
 
@@ -55,7 +55,7 @@ _HOURLY_CONTINUOUS = (
     "wind_u",
     "wind_v",
     "precipitation_intensity",
-    "severe_weather_index",
+    SEVERITY_INDEX,
 )
 
 

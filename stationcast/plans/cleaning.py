@@ -1,17 +1,18 @@
 """Validating and cleaning raw observations, as whole jobs and one repair at a time."""
 
+import json
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.functions.numeric import quoted
-from stationcast.grains import DAILY, HOURLY, KEY, STATION_COLUMNS, Grain
+from stationcast.grains import DAILY, HOURLY, KEY, Grain
 from stationcast.operators import cleaning, profiling
-from stationcast.operators.series import Series, latest_series
+from stationcast.operators.series import Series
 from stationcast.plans import inputs
 from stationcast.runtime.local import side_by_side, small_table
+from stationcast.sources.cleaned import write_cleaned
 from stationcast.sources.tables import Output, read_observations
 
 __all__ = [
@@ -37,22 +38,11 @@ def _clean(spark: SparkSession, data_dir: str, grain: Grain, output_dir: str | N
     """
     raw = read_observations(spark, data_dir, grain)
     informative, noise = profiling.drop_noise(raw, keep=(*grain.cleaned_columns, "fetched_at"))
-    kept = informative.drop("data_type")
-    values = [name for name in kept.columns if name not in (*STATION_COLUMNS, "time", "fetched_at")]
-    was_missing = {name: f"_missing{index}" for index, name in enumerate(values)}
-
-    def fill(rows: DataFrame, series: Series) -> DataFrame:
-        marks = (f"{quoted(name)} IS NULL AS {mark}" for name, mark in was_missing.items())
-        return cleaning.fill_by_rule(rows.selectExpr("*", *marks).drop("fetched_at"), series, values)
-
-    filled, counters = latest_series(cleaning.blank_non_finite(kept, values), grain, fill), Observation()
-    gap_counters = (F.expr(f"count_if({mark}) AS {mark}") for mark in was_missing.values())
-    counted = filled.observe(counters, *cleaning.repair_counters(filled, grain), *gap_counters)
-    complete = cleaning.drop_incomplete(counted.drop(*was_missing.values()), grain.measures)
-    output = Output(spark, output_dir)
-    stored = output.write(f"cleaned_{grain.name}", cleaning.make_possible(complete))
+    extra = [name for name in informative.columns if name not in (*grain.reading_types, "fetched_at")]
+    output, counters = Output(spark, output_dir), Observation()
+    stored = write_cleaned(cleaning.clean(informative, grain, extra=extra, counters=counters), grain, output)
     repairs = dict(counters.get)
-    missing = {name: repairs.pop(mark) for name, mark in was_missing.items()}
+    missing = dict(zip([*grain.measures, *extra], json.loads(repairs.pop("missing")), strict=True))
     _write_reports(output, grain, missing, repairs, noise)
     return stored.selectExpr(*grain.cleaned_columns)
 

@@ -9,7 +9,7 @@ from stationcast.operators import forecasts, metrics
 from stationcast.operators.histogram import residual_histogram
 from stationcast.operators.history import early_stopping
 from stationcast.operators.lookup import join_large
-from stationcast.plans.inputs import cleaned, hourly_predictions
+from stationcast.plans.inputs import cleaned, cleaned_while_forecast, hourly_predictions
 from stationcast.sources.tables import Output, read_table
 
 __all__ = [
@@ -36,21 +36,22 @@ _PER_EVENT = ("model", "event")
 
 def _value_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = forecasts.by_task(read_table(spark, data_dir, "daily_forecasts"), _QUANTITIES)
-    return forecasts.align(delivered, cleaned(spark, data_dir, DAILY), _QUANTITIES)
+    return forecasts.align(delivered, cleaned_while_forecast(spark, data_dir, DAILY), _QUANTITIES)
 
 
 def _event_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.align_events(read_table(spark, data_dir, "daily_forecasts"), cleaned(spark, data_dir, DAILY))
+    delivered = read_table(spark, data_dir, "daily_forecasts")
+    return forecasts.align_events(delivered, cleaned_while_forecast(spark, data_dir, DAILY))
 
 
 def _hourly_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.align_hourly(hourly_predictions(spark, data_dir), cleaned(spark, data_dir, HOURLY))
+    return forecasts.align_hourly(hourly_predictions(spark, data_dir), cleaned_while_forecast(spark, data_dir, HOURLY))
 
 
 def align_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every delivered daily forecast with the cleaned observation of its station and day."""
     delivered = forecasts.by_task(read_table(spark, data_dir, "daily_forecasts"))
-    return forecasts.align(delivered, cleaned(spark, data_dir, DAILY), TASK_COLUMNS)
+    return forecasts.align(delivered, cleaned_while_forecast(spark, data_dir, DAILY), TASK_COLUMNS)
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,12 +123,9 @@ def split_hourly_by_time(
     return with_split(cleaned(spark, data_dir, HOURLY), settings.test_start)
 
 
-def sample_training_rows(
-    spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 42, min_rows: int = 100_000
-) -> DataFrame:
-    """Draw a repeatable share of the cleaned hourly training rows for quick trials; few rows are all kept."""
-    training = materialize(cleaned(spark, data_dir, HOURLY).where(in_split("train")), "training")
-    return sample_rows(training, fraction, seed, min_rows)
+def sample_training_rows(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Draw a repeatable share of the cleaned hourly training rows for quick trials."""
+    return sample_rows(cleaned(spark, data_dir, HOURLY).where(in_split("train")), fraction, seed)
 
 
 def _hourly_categories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CategoryEncoder]:

@@ -1,28 +1,30 @@
 """The linear baseline: training, scoring, evaluating, explaining and backtesting it."""
 
-import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.grains import DAILY, EVENT_TASKS, HOURLY, KEY, TEST_START, VALUE_TASKS
-from stationcast.models import linear, regression
-from stationcast.models.features import FeatureSet, FeatureSettings
-from stationcast.models.linear import LinearModel
+from stationcast.grains import DAILY, EVENT_TASKS, GRAINS, HOURLY, KEY, TEST_START, VALUE_TASKS, Grain
+from stationcast.models import linear
+from stationcast.models.examples import Examples, fitted_models, model_keys
+from stationcast.models.features import FeatureSet, FeatureSettings, Period
+from stationcast.models.linear import LinearModel, ModelKey
+from stationcast.models.regression import Fit
+from stationcast.models.store import ModelStore
 from stationcast.operators import metrics
-from stationcast.operators.reshape import in_split, sample_rows, union_all
+from stationcast.operators.reshape import in_split
 from stationcast.plans.inputs import cleaned
 from stationcast.runtime.local import side_by_side, small_table
 from stationcast.runtime.scratch import materialize
-from stationcast.sources.tables import Output, read_table
+from stationcast.sources.tables import Output
 
 __all__ = [
     "backtest_ridge_by_quarter",
     "evaluate_linear_models",
+    "evaluate_saved_models",
     "fit_next_day_rain",
     "fit_week_ahead_ridge",
     "linear_feature_importance",
@@ -31,82 +33,48 @@ __all__ = [
     "train_hourly_event_models",
 ]
 
-_log = logging.getLogger(__name__)
+WEEK_AHEAD = model_keys(DAILY, VALUE_TASKS, *range(1, 8))
+NEXT_DAY_RAIN = model_keys(DAILY, ["rain"], 1)
+NEXT_HOUR_EVENTS = model_keys(HOURLY, EVENT_TASKS, 1)
 
+# The columns of reports that are not scores.
+_TYPES = {
+    **dict.fromkeys(("grain", "task", "status", "failure"), "string"),
+    **dict.fromkeys(("n", "train_rows", "test_rows", "test_positives"), "bigint"),
+    "horizon": "int",
+}
 
-class Examples:
-    """Feature rows as model inputs, each with the labels of the row ``horizon`` rows later.
 
-    With ``history``, a row counts only if it ends a window of that many rows.
-    """
+def train_into(
+    store: ModelStore, data_dir: str, grain: Grain, keys: Sequence[ModelKey], sample_fraction: float = 1.0
+) -> tuple[Examples, dict[ModelKey, Fit], dict[ModelKey, LinearModel]]:
+    """Fit and save models. Returns their examples, how each fit went, and the models as read back."""
+    examples = Examples(store.features_to_train(data_dir, grain, keys), keys)
+    fits = examples.fit(sample_fraction)
+    return examples, fits, store.save_linear(fitted_models(fits), examples.features.model)
+
+
+def _as_table(spark: SparkSession, records: Iterable[Mapping], columns: Sequence[str]) -> DataFrame:
+    schema = ", ".join(f"{name} {_TYPES.get(name, 'double')}" for name in columns)
+    return small_table(spark, ([*map(record.get, columns)] for record in records), schema)
+
 
-    def __init__(self, features: FeatureSet, tasks: Sequence[str], horizon: int, history: int = 1) -> None:
-        unknown = [task for task in tasks if task not in linear.TASKS]
-        if unknown or not tasks:
-            raise ValueError(f"Choose tasks from {', '.join(linear.TASKS)}; got {list(tasks)}")
-        self.features, self.horizon, self.history = features, horizon, history
-        self.inputs = linear.model_inputs(features.rows(), features.grain)
-        self.labels = {task: f"label_{task}" for task in tasks}
-
-    def rows(self, split: str) -> DataFrame:
-        windows = self.features.windows(split, self.history, self.horizon)
-        labels = {column: windows.target(linear.TASKS[task]) for task, column in self.labels.items()}
-        return windows.select({name: name for name in self.inputs} | labels)
-
-    def fit(self, sample_fraction: float = 1.0) -> tuple[dict[str, LinearModel], int]:
-        """The models that the training split allows, and its number of examples."""
-        training = sample_rows(self.rows("train"), sample_fraction)
-        events = {task: column for task, column in self.labels.items() if task in EVENT_TASKS}
-        values = {task: column for task, column in self.labels.items() if task not in EVENT_TASKS}
-        shared = {"examples": training, "inputs": self.inputs, "partitions": self.features.tasks}
-        fits = [partial(regression.fit_logistic, labels=events, **shared)] if events else []
-        fits += [partial(regression.fit_ridge, label_sets=[values], **shared)] if values else []
-        fitted = {task: fit for result in side_by_side(training.sparkSession, *fits) for task, fit in result.items()}
-        for task, fit in fitted.items():
-            if fit.model is None:
-                _log.warning("Task %s failed: its %d training examples lack a class or are none", task, fit.examples)
-        models = {task: fitted[task].model for task in self.labels if fitted[task].model}
-        return models, max(fit.examples for fit in fitted.values())
-
-    def predictions(self, models: Mapping[str, LinearModel]) -> DataFrame:
-        return linear.score(self.rows("test"), models, self.labels, KEY)
-
-
-def _save_and_reload(models: Mapping[str, LinearModel], features: FeatureSet, output: Output) -> dict[str, LinearModel]:
-    """Store the models with the feature model that they depend on, and go on with what was stored."""
-    stored, _ = side_by_side(
-        output.spark,
-        partial(output.report, "linear_coefficients", linear.to_table(output.spark, models)),
-        partial(features.model.save, output.spark, output.folder),
-    )
-    return linear.from_table(stored, models)
-
-
-def _evaluate(rows: DataFrame, models: Mapping[str, LinearModel], labels: Mapping[str, str]) -> DataFrame:
-    """Value scores and event scores per task. Each kind computes only its own models."""
-    reports = []
-    for tasks, measure in ((VALUE_TASKS, metrics.regression_metrics), (EVENT_TASKS, metrics.event_metrics)):
-        if own := {task: model for task, model in models.items() if task in tasks}:
-            reports.append(measure(linear.score(rows, own, labels, keep=()), ["task"]))
-    return union_all(reports)
-
-
-def _train_and_test(examples: Examples, sample_fraction: float, output: Output, columns: Sequence[str]) -> DataFrame:
-    fitted, train_rows = examples.fit(sample_fraction)
-    models = _save_and_reload(fitted, examples.features, output)
+def _train_and_test(
+    store: ModelStore, data_dir: str, grain: Grain, keys: Sequence[ModelKey], fraction: float, columns: Sequence[str]
+) -> DataFrame:
+    """The stored summary also says why each failed task did."""
+    examples, fits, models = train_into(store, data_dir, grain, keys, fraction)
     # A failed task is run with an empty model, only to count its test examples.
-    tested = {task: models.get(task, LinearModel(0.0, {})) for task in examples.labels}
-    measured = {row.task: row.asDict() for row in _evaluate(examples.rows("test"), tested, examples.labels).collect()}
+    measured = examples.scores({key: models.get(key, LinearModel(0.0, {})) for key in keys})
 
-    def summary(task: str) -> list:
-        found = measured.get(task, {})
-        counts = {"train_rows": train_rows, "test_rows": found.get("n", 0), "test_positives": found.get("positives", 0)}
-        values = (found if task in models else {}) | counts
-        return [task, "ok" if task in models else "failed", *map(values.get, columns)]
+    def summary(key: ModelKey) -> dict:
+        found, fit = measured[key], fits[key]
+        counts = {"train_rows": fit.examples, "test_rows": found["n"], "test_positives": found.get("positives", 0)}
+        outcome = found | {"status": "ok"} if fit.model else {"status": "failed", "failure": fit.failure}
+        return key._asdict() | counts | outcome
 
-    types = (f"{name} {'bigint' if name.startswith(('train_', 'test_')) else 'double'}" for name in columns)
-    schema = ", ".join(["task string", "status string", *types])
-    return output.report("training_summary", small_table(output.spark, map(summary, examples.labels), schema))
+    table = _as_table(store.spark, map(summary, keys), [*ModelKey._fields, "status", "failure", *columns])
+    return store.report("training_summary", table).select("task", "status", *columns)
 
 
 def train_daily_linear_tasks(
@@ -122,27 +90,25 @@ def train_daily_linear_tasks(
     """Fit, save and test the daily event classifiers and value regressors, and summarise each task.
 
     ``horizon`` 0 labels each row by itself, and 1 by the next one. A task that cannot be fitted is
-    reported as 'failed' and doesn't stop the others.
+    reported as 'failed' and doesn't stop the others. Other models in ``output_dir`` stay as they are.
     """
     chosen = [task for task in tasks if not (skip_events if task in EVENT_TASKS else skip_values)]
-    examples = Examples(FeatureSet.from_observations(spark, data_dir, DAILY), chosen, horizon)
     columns = ("train_rows", "test_rows", "accuracy", "f1", "auc", "mae", "rmse", "r2")
-    return _train_and_test(examples, sample_fraction, Output(spark, output_dir), columns)
+    keys = model_keys(DAILY, chosen, horizon)
+    return _train_and_test(ModelStore(spark, output_dir), data_dir, DAILY, keys, sample_fraction, columns)
 
 
 def train_hourly_event_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sample_fraction: float = 1.0
 ) -> DataFrame:
     """Fit, save and test classifiers for rain, snow and severe conditions in the next hourly row."""
-    examples = Examples(FeatureSet.from_observations(spark, data_dir, HOURLY), list(EVENT_TASKS), horizon=1)
     columns = ("train_rows", "test_rows", "test_positives", "accuracy", "f1", "auc")
-    return _train_and_test(examples, sample_fraction, Output(spark, output_dir), columns)
+    return _train_and_test(ModelStore(spark, output_dir), data_dir, HOURLY, NEXT_HOUR_EVENTS, sample_fraction, columns)
 
 
 def fit_next_day_rain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the classifier for tomorrow's rain, and give its probability for every test day."""
-    examples = Examples(FeatureSet.from_observations(spark, data_dir, DAILY), ["rain"], horizon=1)
-    models = _save_and_reload(examples.fit()[0], examples.features, Output(spark, output_dir))
+    examples, _, models = train_into(ModelStore(spark, output_dir), data_dir, DAILY, NEXT_DAY_RAIN)
     if not models:
         return small_table(spark, [], "city string, time date, actual int, probability double, predicted int")
     predictions = examples.predictions(models)
@@ -152,38 +118,31 @@ def fit_next_day_rain(spark: SparkSession, data_dir: str, output_dir: str | None
 def fit_week_ahead_ridge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizons: int = 7
 ) -> DataFrame:
-    """Fit a ridge model for each value task and horizon, all in one pass, and save the coefficients.
-
-    The rows of one horizon load like any other table of linear coefficients.
-    """
-    features = FeatureSet.from_observations(spark, data_dir, DAILY)
-    names = linear.model_inputs(features.rows(), DAILY)
-    windows = replace(features.windows("train", length=1), lookahead=horizons)
-    label_sets = [{(task, h): f"label_{task}_{h}" for task in VALUE_TASKS} for h in range(1, horizons + 1)]
-    labels = {name: windows.ahead(VALUE_TASKS[task], h) for group in label_sets for (task, h), name in group.items()}
-    examples = windows.select({name: name for name in names} | labels)
-    fits = regression.fit_ridge(examples, names, label_sets, partitions=features.tasks)
+    """Fit a ridge model for each value task and horizon, all in one pass, save them and list their coefficients."""
+    store = ModelStore(spark, output_dir)
+    _, fits, models = train_into(store, data_dir, DAILY, model_keys(DAILY, VALUE_TASKS, *range(1, horizons + 1)))
     rows = [
-        (task, horizon, feature, fit.examples, coefficient)
-        for (task, horizon), fit in fits.items()
-        if fit.model
-        for feature, coefficient in fit.model.terms()
+        (key.task, key.horizon, feature, fits[key].examples, coefficient)
+        for key, model in models.items()
+        for feature, coefficient in model.terms()
     ]
     schema = "task string, horizon int, feature string, examples bigint, coefficient double"
-    return Output(spark, output_dir).report("week_ahead_coefficients", small_table(spark, rows, schema))
+    return store.report("week_ahead_coefficients", small_table(spark, rows, schema))
 
 
 def _backtest_fold(days: DataFrame, start: date, end: date) -> tuple | None:
     """Refit ids, scaling and model on the days before ``start``, and measure up to ``end``."""
     features = FeatureSet.fit(days.where(in_split("train", end)), DAILY, FeatureSettings(test_start=start))
-    examples = Examples(features, ["temp_mean"], horizon=1)
-    models, train_rows = examples.fit()
-    if not models:
+    key = ModelKey(DAILY.name, "temp_mean", 1)
+    examples = Examples(features, [key])
+    fit = examples.fit()[key]
+    if not fit.model:
         return None
-    unscale = partial(features.model.scaler.unscale, column=VALUE_TASKS["temp_mean"])
-    degrees = examples.predictions(models).withColumns({name: unscale(F.col(name)) for name in ("actual", "predicted")})
+    unscale = partial(features.model.scaler.unscale, column=VALUE_TASKS[key.task])
+    physical = {name: unscale(F.col(name)) for name in ("actual", "predicted")}
+    degrees = examples.predictions({key: fit.model}).withColumns(physical)
     scores: Row = metrics.regression_metrics(degrees, by=[]).first()
-    return (start, train_rows, scores.n, scores.mae, scores.rmse, scores.r2) if scores.n else None
+    return (start, fit.examples, scores.n, scores.mae, scores.rmse, scores.r2) if scores.n else None
 
 
 def backtest_ridge_by_quarter(spark: SparkSession, data_dir: str, year: int = TEST_START.year) -> DataFrame:
@@ -195,34 +154,86 @@ def backtest_ridge_by_quarter(spark: SparkSession, data_dir: str, year: int = TE
     return small_table(spark, filter(None, folds), schema)
 
 
-def saved_models(spark: SparkSession, folder: str) -> dict[str, LinearModel]:
-    return linear.from_table(read_table(spark, folder, "linear_coefficients"), linear.TASKS)
-
-
 def score_linear_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    tasks: Collection[str] = (),
+    horizon: int | None = None,
+    grain: Grain = DAILY,
+    period: Period = Period(),
 ) -> DataFrame:
-    """Apply the ten saved linear models to the daily test rows, and store the predictions per task."""
-    models = saved_models(spark, model_dir or data_dir)
-    test = FeatureSet.from_observations(spark, data_dir, DAILY, model_dir=model_dir).rows("test")
-    scored = linear.score(test, models, linear.TASKS, keep=(*KEY, "country"))
+    """Apply saved linear models to the test rows, or to those of ``period``, and store the predictions per task.
+
+    By default every saved task is scored, at its least horizon. ``actual`` is the label that the model predicts.
+    """
+    store = ModelStore(spark, model_dir or data_dir)
+    models = store.linear(grain, tasks, horizon)
+    scored = Examples(store.features_to_score(data_dir, grain).tested_on(period), models).predictions(models)
     predictions = scored.select(*KEY, "task", "country", "actual", "predicted", "probability", "error")
     return Output(spark, output_dir).write("linear_predictions", predictions, ["task"])
 
 
 def evaluate_linear_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    tasks: Collection[str] = (),
+    horizon: int | None = None,
+    grain: Grain = DAILY,
+    period: Period = Period(),
 ) -> DataFrame:
-    """Report how well the ten saved linear models do on the test period, in scaled units."""
-    models = saved_models(spark, model_dir or data_dir)
-    test = FeatureSet.from_observations(spark, data_dir, DAILY, model_dir=model_dir).rows("test")
+    """Report how well the models that :func:`score_linear_models` would apply do, in scaled units."""
+    store = ModelStore(spark, model_dir or data_dir)
+    models = store.linear(grain, tasks, horizon)
+    measured = Examples(store.features_to_score(data_dir, grain).tested_on(period), models).scores(models)
     scores = ("mae", "rmse", "r2", "mape", "accuracy", "precision_score", "recall", "f1", "auc")
-    report = _evaluate(test, models, linear.TASKS).select("task", "n", *scores)
+    report = _as_table(spark, (found for found in measured.values() if found["n"]), ["task", "n", *scores])
     return Output(spark, output_dir).report("linear_evaluation", report)
 
 
-def linear_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    period: Period = Period(),
+) -> DataFrame:
+    """Measure every linear model in ``model_dir`` at its own grain and horizon, in scaled units.
+
+    Without ``model_dir``, the week-ahead, next-day rain and next-hour event models are first trained into
+    ``output_dir``. :func:`evaluate_linear_models` and :func:`score_linear_models` take chosen models instead.
+    """
+    output = ModelStore(spark, output_dir)
+    store = ModelStore(spark, model_dir) if model_dir else output
+    if model_dir:
+        used = {key.grain for key in store.all_linear()}
+        if not used:
+            raise ValueError(f"No linear model in {model_dir}")
+        sets = [store.features_to_score(data_dir, grain) for grain in GRAINS if grain.name in used]
+    else:
+        wanted = {DAILY: WEEK_AHEAD + NEXT_DAY_RAIN, HOURLY: NEXT_HOUR_EVENTS}
+        sets = side_by_side(spark, *(partial(store.features_to_train, data_dir, *item) for item in wanted.items()))
+        fits = side_by_side(spark, *(Examples(features, wanted[features.grain]).fit for features in sets))
+        for features, own in zip(sets, fits, strict=True):
+            store.save_linear(fitted_models(own), features.model)
+    saved = store.all_linear()
+
+    def measure(features: FeatureSet) -> Iterable[dict]:
+        models = {key: model for key, model in saved.items() if key.grain == features.grain.name}
+        return Examples(features.tested_on(period), models).scores(models).values() if models else ()
+
+    measured = (found for part in side_by_side(spark, *(partial(measure, each) for each in sets)) for found in part)
+    columns = (*ModelKey._fields, "n", "mae", "rmse", "r2", "accuracy", "f1", "auc")
+    return output.report("saved_model_evaluation", _as_table(spark, measured, columns))
+
+
+def linear_feature_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, horizon: int | None = None, grain: Grain = DAILY
+) -> DataFrame:
     """Explain each saved linear model by ranking its inputs' shares of influence."""
-    coefficients = read_table(spark, model_dir or data_dir, "linear_coefficients")
-    features = FeatureSet.from_observations(spark, data_dir, DAILY, model_dir=model_dir)
-    return linear.feature_importance(coefficients, features.rows("train"))
+    store = ModelStore(spark, model_dir or data_dir)
+    coefficients = linear.to_table(spark, store.linear(grain, horizon=horizon))
+    return linear.feature_importance(coefficients, store.features_to_score(data_dir, grain).rows("train"))

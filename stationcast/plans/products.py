@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from stationcast.grains import KEY
 from stationcast.operators import products, requests
+from stationcast.operators.lookup import join_large
 from stationcast.plans.ensemble import Blend, skill_blend
-from stationcast.plans.inputs import hourly_predictions
+from stationcast.plans.inputs import distinct_requests, hourly_predictions
+from stationcast.plans.linear import linear_feature_importance
 from stationcast.runtime.local import side_by_side
 from stationcast.sources.tables import Output, read_catalog, read_table
 
@@ -21,26 +23,22 @@ __all__ = [
 ]
 
 
-def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One row per request. Repeats are copies, so only the needed columns have to be compared."""
-    return read_table(spark, data_dir, "forecast_requests").select("request_id", *columns).distinct()
-
-
 def resolve_request_stations(spark: SparkSession, data_dir: str, fallback: bool = True) -> DataFrame:
     """Match the free-text city of every request to a catalog station, and say how good the match is."""
     stations = read_table(spark, data_dir, "stations")
-    return requests.resolve_stations(_requests(spark, data_dir, "city"), stations, fallback)
+    return requests.resolve_stations(distinct_requests(spark, data_dir, "city"), stations, fallback)
 
 
 def expand_request_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each request's date, and expand it into the seven days and 24 hours to forecast."""
-    return requests.expand_calendar(_requests(spark, data_dir, "received_at", "target_time"))
+    return requests.expand_calendar(distinct_requests(spark, data_dir, "received_at", "target_time"))
 
 
 def _publish_days(spark: SparkSession, data_dir: str, blend: Blend) -> DataFrame:
     values = (F.expr(f"max(IF(task = '{task}', blended, NULL)) AS {task}") for task in products.DAILY_TASKS)
     days = blend.rows.where(F.col("task").isin(*products.DAILY_TASKS)).groupBy(*KEY).agg(*values)
-    located = read_catalog(spark, data_dir).join(days, ["city"], spread_by=["time"])
+    humid = join_large(days, products.daily_humidity(hourly_predictions(spark, data_dir)), how="left")
+    located = read_catalog(spark, data_dir).join(humid, ["city"], spread_by=["time"])
     return products.with_alerts(products.daily_outlook(located))
 
 
@@ -55,13 +53,14 @@ def hourly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer every request with one nested record of its station, week, hours and model weights."""
-    asked = _requests(spark, data_dir, "received_at", "city", "target_time")
-    resolved, blend = side_by_side(
+    """Answer every request with one nested record of its station, week and hours, and what shaped them."""
+    asked = distinct_requests(spark, data_dir, "received_at", "city", "target_time")
+    resolved, blend, importance = side_by_side(
         spark,
         partial(requests.resolve_stations, asked, read_table(spark, data_dir, "stations")),
         partial(skill_blend, spark, data_dir),
+        lambda: products.leading_features(linear_feature_importance(spark, data_dir)),
     )
     daily, hourly = _publish_days(spark, data_dir, blend), hourly_outlook(spark, data_dir)
-    documents = products.forecast_documents(resolved, daily, hourly, blend.weights)
+    documents = products.forecast_documents(resolved, daily, hourly, blend.weights, importance)
     return Output(spark, output_dir).write("forecast_documents", documents)

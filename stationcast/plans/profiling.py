@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import season
-from stationcast.grains import DAILY, EVENT_TASKS, HOURLY, Grain
+from stationcast.grains import DAILY, EVENT_TASKS, HOURLY, SEVERE_FLAG, Grain
 from stationcast.operators import profiling
 from stationcast.operators.features import with_derived
 from stationcast.operators.reshape import in_split, spread, with_split
@@ -76,10 +76,10 @@ def top_extreme_days(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
 
 def severe_days_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count severe days and average the feels-like temperature for each city and season."""
-    days = with_derived(cleaned(spark, data_dir, DAILY), DAILY, ["is_severe_weather", "feels_like_temperature"])
+    days = with_derived(cleaned(spark, data_dir, DAILY), DAILY, [SEVERE_FLAG, "feels_like_temperature"])
     return days.groupBy("city", season(F.col("time")).alias("season")).agg(
         F.count("*").alias("day_count"),
-        F.sum("is_severe_weather").alias("severe_days"),
+        F.sum(SEVERE_FLAG).alias("severe_days"),
         F.avg("feels_like_temperature").alias("mean_feels_like"),
     )
 

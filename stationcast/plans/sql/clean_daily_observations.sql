@@ -5,4 +5,4 @@ SELECT city, country, latitude, longitude, time,
        least(greatest(COLUMNS('^wind'), 0), 200),
        greatest(COLUMNS('^shortwave'), 0)
 FROM fill_daily_gaps
-WHERE COLUMNS(*) IS NOT NULL
+WHERE COLUMNS(*) IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)

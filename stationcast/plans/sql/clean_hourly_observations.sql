@@ -17,4 +17,4 @@ SELECT city, country, latitude, longitude, time,
        least(greatest(wind_speed_10m, 0), 200) AS wind_speed_10m,
        wind_direction_10m, wind_gusts_10m, greatest(shortwave_radiation, 0) AS shortwave_radiation, weather_code
 FROM filled
-WHERE COLUMNS(*) IS NOT NULL
+WHERE COLUMNS(*) IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)

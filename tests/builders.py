@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from stationcast.grains import DAILY, HOURLY, Grain
+from stationcast.grains import CODE, DAILY, HOURLY, Grain
 from stationcast.sources.tables import table_path
 
 FETCHED = datetime(2024, 6, 1)
@@ -65,7 +65,7 @@ def dirty_readings(grain: Grain, times_by_city: dict[str, list], seed: int = 0)
             for revision in range(1 + (rng.random() < 0.1)):
                 values = {name: round(rng.uniform(-5, 40), 1) for name in grain.quantities}
                 values |= {name: odd[rng.integers(len(odd))] for name in values if rng.random() < 0.15}
-                values |= {"weather_code": int(rng.choice([2, 10, 61]))} if grain == HOURLY else {}
+                values |= {CODE: int(rng.choice([2, 10, 61]))} if grain == HOURLY else {}
                 values |= {name: None for name, (start, end) in outages.items() if start <= index < end}
                 fetched_at = FETCHED + timedelta(days=45 * revision + int(rng.integers(40)))
                 rows += [reading(grain, city, time, **place, **values, fetched_at=fetched_at)] * (1 + (index % 17 == 0))

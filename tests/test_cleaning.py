@@ -4,7 +4,7 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from stationcast.grains import DAILY, HOURLY
+from stationcast.grains import CODE, DAILY, HOURLY
 from stationcast.operators import cleaning, profiling, reshape
 from stationcast.plans import cleaning as jobs
 from stationcast.plans.profiling import approx_measure_profile
@@ -14,9 +14,9 @@ from tests.support import assert_quantile, column, records
 
 
 def test_fill_rules_go_by_the_first_matching_word():
-    names = ("apparent_temperature", "rain_sum", "wind_gusts_10m", "weather_code", "cloud_cover", "wind_temperature")
+    names = ("apparent_temperature", "rain_sum", "wind_gusts_10m", CODE, "cloud_cover", "wind_temperature")
     assert cleaning.filled_by("zero", names) == ["rain_sum"]
-    assert cleaning.filled_by("carry", names) == ["wind_gusts_10m", "weather_code"]
+    assert cleaning.filled_by("carry", names) == ["wind_gusts_10m", CODE]
     assert cleaning.filled_by("interpolate", names) == ["apparent_temperature", "cloud_cover", "wind_temperature"]
 
 
@@ -81,16 +81,16 @@ def test_a_date_bound_covers_its_whole_day(spark):
     assert column(reshape.with_split(rows, day(1), datetime(2023, 12, 31)), "split") == ["train"] * 2 + ["test"]
 
 
-def test_sampling_is_repeatable_and_spares_small_tables(spark):
+def test_sampling_is_repeatable_at_every_size(spark):
     rows = spark.range(20_000)
 
     def draw(source, **options):
         return set(column(reshape.sample_rows(source, 0.1, keys=["id"], **options), "id", order="id"))
 
-    sample = draw(rows, min_rows=10)
+    sample = draw(rows)
     assert 1800 < len(sample) < 2200
-    assert sample == draw(rows.repartition(3), min_rows=10) != draw(rows, min_rows=10, seed=1)
-    assert len(draw(rows)) == 20_000
+    assert sample == draw(rows.repartition(3)) != draw(rows, seed=1)
+    assert draw(spark.range(100)) == {number for number in sample if number < 100}
 
 
 def test_the_approximate_profile_keeps_its_bounds(spark, data_dir, expected):

@@ -1,6 +1,6 @@
 import pytest
 
-from stationcast.grains import DAILY, HOURLY
+from stationcast.grains import DAILY, HOURLY, SEVERE_FLAG
 from stationcast.models.features import FeatureModel, FeatureSet, FeatureSettings
 from stationcast.operators.encoding import CategoryEncoder
 from stationcast.operators.features import with_derived
@@ -30,7 +30,7 @@ def test_daily_features_of_five_known_days(spark):
         "snow_sum": [0, 0, 3, 2, 0],
         "wind_level": [1, 3, 2, 3, 1],
         "radiation_level": [1, 2, 2, 0, 1],
-        "is_severe_weather": [0, 1, 0, 1, 0],
+        SEVERE_FLAG: [0, 1, 0, 1, 0],
         "feels_like_temperature": [2.4189, 19, 29.5635, -10.2386, 11.0858],
     }
     for name, values in wanted.items():
@@ -85,7 +85,8 @@ def test_a_saved_feature_model_keeps_its_settings(spark, awkward_dir, tmp_path):
     settings = FeatureSettings(test_start=day(30), cyclical=False, derived=False, scaling="minmax")
     fitted = FeatureSet.from_observations(spark, awkward_dir, DAILY, settings)
     fitted.model.save(spark, str(tmp_path))
-    reloaded = FeatureSet.from_observations(spark, awkward_dir, DAILY, model_dir=str(tmp_path))
+    saved = FeatureModel.load(spark, str(tmp_path), DAILY)
+    reloaded = FeatureSet.from_observations(spark, awkward_dir, DAILY, model=saved)
     assert not {"month_sin", "is_rainy"} & set(reloaded.rows().columns)
     assert_same_rows(reloaded.rows(), fitted.rows(), tolerance=0)
     with pytest.raises(FileNotFoundError):

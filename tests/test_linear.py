@@ -5,10 +5,12 @@ from datetime import date
 import numpy as np
 import pytest
 
-from stationcast.grains import DAILY, EVENT_TASKS, VALUE_TASKS
+from stationcast.grains import DAILY, EVENT_TASKS, HOURLY, VALUE_TASKS
 from stationcast.models import linear, matrices, regression
+from stationcast.models.store import ModelStore
 from stationcast.plans import linear as jobs
 from stationcast.plans import sql
+from stationcast.plans.features import build_daily_features, build_hourly_features
 from stationcast.sources.tables import read_table
 from tests.builders import day, reading, table, write_observations
 from tests.support import Expected, assert_same_rows, final_plan, frame, pairwise_auc, records, value_scores
@@ -65,7 +67,7 @@ def test_daily_tasks_reach_the_optimum_and_reload(spark, data_dir, features, inp
     for task, row in summary.items():
         wanted = held_out_scores(features, inputs, task, horizon=0)
         assert {name: row[name] for name in wanted} == pytest.approx(wanted, abs=1e-6)
-    assert list(jobs.saved_models(spark, str(tmp_path))["wind"].coefficients) == inputs
+    assert list(ModelStore(spark, tmp_path).all_linear()["daily", "wind", 0].coefficients) == inputs
     for row in records(jobs.evaluate_linear_models(spark, data_dir, model_dir=str(tmp_path))):
         assert (row["r2"], row["auc"]) == pytest.approx((summary[row["task"]]["r2"], summary[row["task"]]["auc"]))
 
@@ -101,7 +103,7 @@ def test_week_ahead_coefficients(spark, data_dir, features, inputs):
                 wanted.append(model | {"feature": feature, "coefficient": value})
     coefficients = jobs.fit_week_ahead_ridge(spark, data_dir)
     assert_same_rows(coefficients, wanted, tolerance=1e-5)
-    assert len(linear.from_table(coefficients.where("horizon = 3"), VALUE_TASKS)["wind"].coefficients) == 25
+    assert len(linear.from_table(coefficients)["daily", "wind", 3].coefficients) == 25
 
 
 def test_backtest_refits_everything_before_each_quarter(spark, data_dir, expected, inputs):
@@ -125,12 +127,58 @@ def test_a_task_with_one_class_fails_alone(spark, tmp_path):
     found = {row.task: (row.status, row.train_rows, row.test_rows, row.f1 is None) for row in summary.collect()}
     assert found == {"rain": ("ok", 20, 5, False), "snow": ("failed", 20, 5, True)}
     with pytest.raises(ValueError, match="No linear model for snow"):
-        linear.from_table(read_table(spark, folder, "linear_coefficients"), ["rain", "snow"])
+        ModelStore(spark, folder).linear(DAILY, ["rain", "snow"])
+
+
+def test_a_model_keeps_its_horizon_and_retraining_one_task_keeps_the_others(spark, small_dir, awkward_dir, tmp_path):
+    def scores(report):
+        return {row.task: row.r2 or row.auc for row in report.collect()}
+
+    trained = scores(jobs.train_daily_linear_tasks(spark, small_dir, tmp_path, horizon=1))
+    assert scores(jobs.evaluate_linear_models(spark, small_dir, model_dir=str(tmp_path))) == pytest.approx(trained)
+    jobs.train_daily_linear_tasks(spark, awkward_dir, tmp_path, tasks=["wind"], horizon=1)
+    later = scores(jobs.evaluate_linear_models(spark, small_dir, model_dir=str(tmp_path)))
+    assert later.pop("wind") < trained.pop("wind")
+    assert later == pytest.approx(trained)
+
+
+def test_every_stored_model_is_measured_at_its_own_horizon(spark, small_dir, tmp_path):
+    source, models, tables = Expected(small_dir), str(tmp_path / "models"), str(tmp_path / "features")
+    features, inputs = source.frame("build_daily_features"), source.table("daily_model_inputs").column_names[3:]
+    report = records(jobs.evaluate_saved_models(spark, small_dir, models))
+    assert len(report) == 49 + 1 + 3
+    for row in (row for row in report if row["grain"] == "daily"):
+        wanted = held_out_scores(features, inputs, row["task"], row["horizon"])
+        assert row["n"] == wanted["test_rows"]
+        assert all(row[name] == pytest.approx(wanted.get(name), abs=1e-5) for name in list(row)[4:])
+
+    build_daily_features(spark, small_dir, tables), build_hourly_features(spark, small_dir, tables)
+    assert_same_rows(jobs.evaluate_saved_models(spark, tables, model_dir=models), report, tolerance=1e-6)
+    snow = jobs.score_linear_models(spark, tables, model_dir=models, tasks=["snow"], grain=HOURLY)
+    accuracy = next(row["accuracy"] for row in report if row["task"] == "snow")
+    assert snow.selectExpr("avg(int(actual = predicted))").first()[0] == pytest.approx(accuracy)
+
+
+def test_a_solve_that_fails_takes_only_its_task_with_it(spark, awkward_dir, tmp_path, monkeypatch):
+    solve, calls = np.linalg.solve, []
+
+    def unreliable(matrix, values):
+        calls.append(len(values))
+        if calls.count(len(values)) == 1:
+            raise np.linalg.LinAlgError("Singular matrix")
+        is_second_ridge = (len(values), calls.count(25)) == (25, 2)
+        return solve(matrix, values) * (np.nan if is_second_ridge else 1)
+
+    monkeypatch.setattr(np.linalg, "solve", unreliable)
+    jobs.train_daily_linear_tasks(spark, awkward_dir, tmp_path, tasks=["rain", "snow", "temp_max", "temp_min", "wind"])
+    failures = {row.task: row.failure for row in read_table(spark, str(tmp_path), "training_summary").collect()}
+    assert "Singular" in failures["rain"] and "Singular" in failures["temp_max"] and "finite" in failures["temp_min"]
+    assert [key.task for key in ModelStore(spark, tmp_path).all_linear()] == ["snow", "wind"]
 
 
 def test_scoring_names_an_absent_feature(spark):
     with pytest.raises(ValueError, match="elevation is absent"):
-        linear.score(spark.range(1), {"wind": linear.LinearModel(0, {"elevation": 1})}, {"wind": "id"}, keep=())
+        linear.score(spark.range(1), {jobs.WEEK_AHEAD[0]: linear.LinearModel(0, {"elevation": 1})}, keep=())
 
 
 def test_sums_meet_in_a_tree_and_tolerate_empty_partitions(spark, monkeypatch):

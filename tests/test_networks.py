@@ -6,6 +6,8 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from stationcast.grains import BOUNDS, DAILY, EVENT_TASKS, HOURLY, VALUE_TASKS
 from stationcast.models import training
@@ -13,6 +15,7 @@ from stationcast.models.features import FeatureSet
 from stationcast.models.gradients import Backpropagation
 from stationcast.models.network import DAILY_NETWORK, HOURLY_NETWORK, Network
 from stationcast.models.training import TrainingSettings, train_network
+from stationcast.operators.encoding import Dictionary
 from stationcast.plans import networks as jobs
 from stationcast.plans.ensemble import predict_daily_ensemble
 from stationcast.sources.tables import read_table
@@ -175,14 +178,16 @@ def test_gradients_equal_finite_differences(spark, small_dir, shape):
 
     def differentiate():
         learner = Backpropagation(network, np.arange(1.0, 1 + widths[2]), 0.3, np.random.default_rng(5))
-        return learner.run(*batch), learner.gradients
+        return learner.run(*batch), learner
 
-    for key, gradient in differentiate()[1].items():
-        nudge, losses = 1e-7 * rng.normal(size=gradient.shape), []
+    _, found = differentiate()
+    for key, gradient in found.gradients.items():
+        nudge, losses = 1e-7 * rng.normal(size=network.parameters[key].shape), []
         for step in (1, -2, 1):
             network.parameters[key] += step * nudge
             losses.append(differentiate()[0])
-        assert (losses[0] - losses[1]) / 2 == pytest.approx(np.vdot(gradient, nudge), rel=1e-4, abs=1e-13), key
+        slope = np.vdot(gradient, nudge[found.touched.get(key, slice(None))])
+        assert (losses[0] - losses[1]) / 2 == pytest.approx(slope, rel=1e-4, abs=1e-13), key
 
 
 def forecast_errors(cells, samples, grain, last_input):
@@ -205,7 +210,7 @@ def test_the_daily_forecaster_beats_simple_guesses(spark, data_dir, expected, tm
     name, wind = "temperature_2m_mean", "wind_speed_10m_max"
     assert model[name].mean() < min(0.5 * mean[name].mean(), 1.3 * repeat[name].mean())
     assert (model[wind] ** 2).mean() < (mean[wind] ** 2).mean()
-    assert read_table(spark, str(tmp_path), "test_metrics").count() == len(DAILY.targets) + 1
+    assert read_table(spark, str(tmp_path), "daily_test_metrics").count() == len(DAILY.targets) + 1
 
 
 def test_the_hourly_forecaster_beats_simple_guesses(spark, data_dir, expected):
@@ -217,10 +222,9 @@ def test_the_hourly_forecaster_beats_simple_guesses(spark, data_dir, expected):
 
 
 def test_training_resumes_exactly_and_keeps_its_best_epoch(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(training, "SHARD_ROWS", (50, 60))
     features = FeatureSet.from_observations(spark, awkward_dir, DAILY)
     # The values are noise, so a fast learner soon overfits.
-    settings = TrainingSettings(epochs=30, patience=3, batch_size=16, learning_rate=0.05, dropout=0.05)
+    settings = TrainingSettings(epochs=30, patience=3, batch_size=16, learning_rate=0.05, dropout=0.05, shards=4)
     run_epoch, snapshots = training._run_epoch, []
 
     def watched(matrices, problem, progress):
@@ -243,6 +247,45 @@ def test_training_resumes_exactly_and_keeps_its_best_epoch(spark, awkward_dir, t
     assert len(other.history) == 1
 
 
+def test_weights_follow_the_data_and_the_settings_but_not_the_cluster(spark, awkward_dir, tmp_path, monkeypatch):
+    features = FeatureSet.from_observations(spark, awkward_dir, DAILY)
+
+    def train(source, folder, cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return train_network(source, DAILY_NETWORK, str(tmp_path / folder), TrainingSettings(epochs=1)).history
+
+    assert train(features, "one", 1) == train(replace(features), "five", 5)
+    nudged = features.stored.withColumn("rain_sum", F.expr("rain_sum + IF(time = DATE '2023-10-01', 1e-5, 0)"))
+    train(replace(features, stored=nudged), "one", 1)
+    assert len(list((tmp_path / "one").iterdir())) == 2
+
+
+def test_every_city_gets_a_vector_and_unused_ones_stay_untouched(spark, awkward_dir, tmp_path):
+    features = FeatureSet.from_observations(spark, awkward_dir, DAILY)
+    few = features.model.encoder.dictionaries["city"].entries
+    shifted = few.select("category", F.expr("category_id + 600000 AS category_id"))
+    features.model.encoder.dictionaries["city"] = Dictionary(shifted, 600_003)
+    settings = TrainingSettings(epochs=1, batch_size=16, shards=2)
+    trained = train_network(features, DAILY_NETWORK, str(tmp_path), settings).network
+    vectors = Network.from_table(trained.to_table(spark), DAILY_NETWORK).parameters["embed_city", "weights"]
+    assert len(vectors) == 600_003
+    assert np.flatnonzero(vectors.any(axis=1)).tolist() == [600_001, 600_002]
+
+
+def test_a_vector_is_averaged_only_over_the_shards_that_used_it():
+    one = training._RowSums.of(np.full((3, 1), 2.0), np.array([1.0, 1.0, 0.0]))
+    other = training._RowSums.of(np.full((3, 1), 6.0), np.array([0.0, 3.0, 0.0]))
+    assert (one + other).averaged_into(np.full((3, 1), 9.0)).ravel().tolist() == [2, 5, 9]
+
+
+def test_both_forecasters_share_a_folder_and_load_in_their_own_shapes(spark, awkward_dir, tmp_path):
+    trainers = (jobs.train_hourly_forecaster, jobs.train_daily_forecaster)
+    hours, days = (train(spark, awkward_dir, tmp_path, TrainingSettings(epochs=1)) for train in trainers)
+    assert_same_rows(jobs.score_daily_network(spark, awkward_dir, model_dir=str(tmp_path)), days.drop("actual"))
+    forecast = jobs.predict_hourly(spark, awkward_dir, model_dir=str(tmp_path))
+    assert forecast.dropna().count() * len(HOURLY.targets) == hours.count() > 0
+
+
 def test_trained_weights_load_into_the_scoring_jobs(spark, data_dir, tmp_path):
     weights = jobs.train_network_weights(spark, data_dir, tmp_path)
     assert weights.dtypes == read_table(spark, data_dir, "network_weights").dtypes

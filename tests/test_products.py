@@ -47,7 +47,7 @@ def test_requested_dates(spark):
 def test_snow_needs_winter_a_northern_station_and_a_cold_day(spark):
     rows = [("snowy", day(0), 49, 0), ("south", day(1), 48, 0), ("mild", day(2), 49, 3), ("march", day(60), 49, 0)]
     forecast = table(spark, rows, "city string, time date, latitude double, temp_max double").selectExpr(
-        "*", "-4D AS temp_min", "-2D AS temp_mean", "1.8D AS precipitation", "36D AS wind"
+        "*", "-4D AS temp_min", "-2D AS temp_mean", "1.8D AS precipitation", "36D AS wind", "double(NULL) AS humidity"
     )
     outlook = products.with_alerts(products.daily_outlook(forecast))
     assert column(outlook, "condition") == ["Heavy Snow", *["Light Rain"] * 3]
@@ -57,6 +57,7 @@ def test_snow_needs_winter_a_northern_station_and_a_cold_day(spark):
             "temperature_min": -4,
             "temperature_mean": -2,
             "apparent_temperature": -3.5,
+            "humidity": None,
             "precipitation": 1.8,
             "rain_amount": 1.26,
             "snow_amount": 1.08,
@@ -72,6 +73,16 @@ def test_snow_needs_winter_a_northern_station_and_a_cold_day(spark):
     ]
 
 
+def test_the_humidity_of_its_full_hours_can_make_a_calm_day_foggy(spark):
+    rows = [("A", hour(number), value) for number, value in ((0, 90), (0.5, 0), (23, 100), (24, 85))]
+    hours = table(spark, rows, "city string, time timestamp_ntz, pred_relative_humidity_2m double")
+    humid = products.daily_humidity(hours)
+    days = table(spark, [("A", day(number)) for number in range(3)], "city string, time date")
+    calm = days.selectExpr("*", "50D AS latitude", *(f"0D AS {task}" for task in products.DAILY_TASKS))
+    outlook = products.daily_outlook(calm.join(humid, ["city", "time"], "left"))
+    assert (column(outlook, "humidity"), column(outlook, "condition")) == ([95, 85, None], ["Fog", "Mist", "Sunny"])
+
+
 def test_outlooks_publish_every_forecast(spark, small_dir):
     source = Expected(small_dir)
     blended = source.frame("blend_daily_forecasts").query("task in @products.DAILY_TASKS")
@@ -94,6 +105,9 @@ def test_documents_equal_a_lookup_per_request(spark, data_dir, expected):
     starts = {row["request_id"]: row["time"] for row in calendar if not row["step"]}
     weights = expected.frame("ensemble_weights", ["task", "model"]).query("method == 'r2'")
     weights = records(weights.loc[weights.task.isin(products.DAILY_TASKS), ["task", "model", "weight"]])
+    shares = expected.frame("linear_feature_importance", ["task", "feature"])
+    shares = shares[shares.task.isin(products.DAILY_TASKS)].groupby("feature").importance.mean().round(6)
+    explanation = {"model_weights": weights, "feature_importance": records(shares.nlargest(10).reset_index())}
     wanted = []
     for row in records(expected.table("resolve_request_stations")):
         start, lists = starts[row["request_id"]], {"daily": [], "hourly": []}
@@ -103,7 +117,7 @@ def test_documents_equal_a_lookup_per_request(spark, data_dir, expected):
         lists = {kind: list(filter(None, entries)) for kind, entries in lists.items()}
         problems = {"no_station": not row["city"], "bad_date": not start, "no_forecast": not any(lists.values())}
         current = next(iter(lists["hourly"]), None)
-        extras = {"first_day": start and start.date(), "current": current, "model_weights": weights}
+        extras = {"first_day": start and start.date(), "current": current} | explanation
         wanted.append(row | lists | extras | {"status": next(filter(problems.get, problems), "ok")})
     assert {row["status"] for row in wanted} == {"no_station", "bad_date", "no_forecast", "ok"}
     assert_same_rows(jobs.forecast_documents(spark, data_dir), wanted)
