@@ -9,32 +9,25 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.arrays import as_binary, as_lists, bounded, flat_bytes, hash_ranges, offsets_of, runs, scramble, spread
-from stationcast.llm.components import connected_components
+from stationcast.llm.arrays import as_binary, as_lists, bounded, runs, spread
 from stationcast.llm.corpus import KEY_TYPE, document_key, keyed_texts, repeat_documents, unused_name
 from stationcast.llm.setsketch import REGISTER_TYPE, estimate_jointly, sketch_sets
+from stationcast.llm.shingles import shingle_sets
+from stationcast.llm.tiles import link_within
 from stationcast.operators.lookup import Lookup, join_large
 from stationcast.runtime.scratch import materialize
 from stationcast.runtime.session import releasing_shuffles
 from stationcast.runtime.shipping import ship_package
 
-# Says which members of a tile are linked, from their payloads and the sizes of their sets.
-type Comparison = Callable[[Sequence[np.ndarray], np.ndarray], np.ndarray]
-
-_IS_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
-
 _BATCH_BYTES = 2**20
 _BATCH_ROWS = 1024
-_SHINGLES_PER_PLACE = 2048
 _MATRIX_COLUMNS = 4096
 
 
@@ -55,32 +48,6 @@ class Similarity:
     block_places: int = 256
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct 64-bit hashes of each text's shingles, in a row, and the texts' offsets in them."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
-    is_space = _IS_SPACE[data]
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[1:-1], is_bound[offsets] = is_space[1:] != is_space[:-1], True
-    bounds = np.flatnonzero(is_bound)
-    found = np.flatnonzero(~is_space[bounds[:-1]])
-    hashes = hash_ranges(data, bounds[found], bounds[found + 1] - bounds[found])
-
-    # Zeros after each text's words let a short text make one shingle in the ordinary way.
-    n_words = np.diff(np.searchsorted(bounds[found], offsets))
-    firsts = offsets_of(n_words + shingle_words)
-    padded = np.zeros(firsts[-1] + shingle_words, np.uint64)
-    padded[spread(firsts[:-1], n_words)] = hashes
-    chained = np.zeros(firsts[-1], np.uint64)
-    for word in range(shingle_words):
-        chained = scramble(chained + padded[word : word + len(chained)])
-    counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
-    shingles, ends = chained[spread(firsts[:-1], counts)], offsets_of(counts)
-    for start, end in pairwise(ends):
-        shingles[start:end].sort()
-    distinct, _ = runs(shingles, np.repeat(np.arange(len(counts)), counts))
-    return shingles[distinct], np.searchsorted(distinct, ends)
-
-
 def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for larger in bounded(batches, "text", _BATCH_BYTES):
         for batch in (larger.slice(first, _BATCH_ROWS) for first in range(0, len(larger), _BATCH_ROWS)):
@@ -132,78 +99,26 @@ def _are_linked(payloads: Sequence[np.ndarray], sizes: np.ndarray, similarity: S
     return 100 * shared >= similarity.percent * (np.add.outer(sizes, sizes) - shared)
 
 
-def _first_reachable(is_linked: np.ndarray) -> np.ndarray:
-    labels, is_linked = np.arange(len(is_linked)), is_linked | is_linked.T
-    while not np.array_equal(lower := np.where(is_linked, labels, labels[:, None]).min(axis=1), labels):
-        labels = lower[lower]
-    return labels
-
-
-def _tile_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    payloads = batch["payload"]
-    if pa.types.is_nested(payloads.type):
-        values, offsets = payloads.flatten().to_numpy(), offsets_of(payloads.value_lengths().to_numpy())
-    else:
-        values, offsets = flat_bytes(payloads)
-    columns = (batch[name].to_numpy().tolist() for name in ("group", "tile", "node", "size"))
-    return zip(*columns, (values[start:end] for start, end in pairwise(offsets.tolist())), strict=True)
-
-
-def _span_tiles(batches: Iterable[pa.RecordBatch], compare: Comparison) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for (group, _), rows in groupby((row for batch in batches for row in _tile_rows(batch)), itemgetter(0, 1)):
-        _, _, nodes, sizes, payloads = zip(*rows, strict=True)
-        roots = np.array(nodes)[_first_reachable(compare(payloads, np.array(sizes)))]
-        pending.append(np.array([np.full(len(nodes), group), nodes, roots]))
-        if len(pending) == _BATCH_ROWS:
-            yield pa.record_batch(list(np.hstack(pending)), ["group", "node", "root"])
-            pending = []
-    if pending:
-        yield pa.record_batch(list(np.hstack(pending)), ["group", "node", "root"])
-
-
-def _places() -> Column:
-    return F.sum(F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1.0)))
-
-
-def _link_within(members: DataFrame, payloads: DataFrame, compare: Comparison, block_places: int) -> DataFrame:
-    """The components that ``compare`` makes of the stored ``members`` (``group``, ``node``, ``size``) of each group.
-
-    A large group is dealt into blocks, and its least node visits them all. Whatever joins that node is one
-    component already, which settles a group of near copies in linear time. Only the members left over still
-    meet every block, so no link that could change a component is missed.
-    """
-
-    def span(seats: DataFrame) -> DataFrame:
-        loaded = join_large(seats, payloads, ["node"]).select("group", F.explode("tiles").alias("tile"), "node", "size", "payload")
-        tiles = loaded.repartition("group", "tile").sortWithinPartitions("group", "tile", "node")
-        return tiles.mapInArrow(partial(_span_tiles, compare=compare), "group long, node long, root long")
-
-    n_blocks = F.least(F.ceil(_places() / block_places), F.count("*"))
-    large = Lookup.computed(members.groupBy("group").agg(n_blocks.alias("blocks"), F.min("node").alias("pivot")).where("blocks > 1"))
-    dealt = large.join(members, ["group"], spread_by=["node"]).withColumn("block", F.expr("coalesce(pmod(xxhash64(node), blocks), 0)"))
-    forest = materialize(span(dealt.withColumn("tiles", F.expr("if(node = pivot, sequence(0, blocks - 1), array(block))"))), "forest")
-
-    left_over = large.join(forest, ["group"], spread_by=["node"], how="inner").where("root != pivot")
-    if not left_over.isEmpty():
-        marked = materialize(join_large(dealt.where("blocks > 1"), left_over.select("group", "node", "root"), ["group", "node"], "left"), "left")
-        rounds = Lookup.computed(marked.where("root IS NOT NULL").groupBy("group").agg(n_blocks.alias("turns")))
-        hosting = "transform(sequence(0, turns - 1), turn -> turn * blocks + block)"
-        visiting = "transform(sequence(0, blocks - 1), other -> pmod(hash(node), turns) * blocks + other)"
-        tiles = F.expr(f"if(root IS NULL, {hosting}, array_union({hosting}, {visiting}))")
-        forest = forest.union(span(rounds.join(marked, ["group"], spread_by=["node"], how="inner").withColumn("tiles", tiles)))
-    return connected_components(forest.where("node != root").select("node", "root"))
-
-
 def _band_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes of each band's bucket that holds several. Buckets with the same nodes are one ``group``."""
     entries = with_buckets(nodes, similarity).select("node", "size", "bucket")
-    shared = entries.groupBy("bucket").agg(F.when(F.count("*") > 1, F.bit_xor(F.xxhash64("node"))).alias("group")).dropna()
-    members = Lookup.computed(shared).join(entries, ["bucket"], spread_by=["node"], how="inner")
+    group = F.when(F.count("*") > 1, F.bit_xor(F.xxhash64("node")))
+    shared = Lookup.computed(entries.groupBy("bucket").agg(group.alias("group")).dropna())
+    members = shared.join(entries, ["bucket"], spread_by=["node"], how="inner")
     return materialize(members.select("group", "node", "size").distinct(), "members")
 
 
-def _without_loners(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
+def _load_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The full shingle set of each ``wanted`` node, made again from its text rather than kept for all."""
+    keys = Lookup.computed(join_large(nodes.select("node", "key"), wanted, ["node"], "left_semi"))
+    found = keys.join(keyed_texts(docs), ["key"], spread_by=["key"], how="inner").select("node", "text").distinct()
+    listing = partial(_list_shingles, shingle_words=similarity.shingle_words)
+    return materialize(found.mapInArrow(listing, "node long, payload array<long>"), "sets")
+
+
+def _without_loners(
+    members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], similarity: Similarity
+) -> DataFrame:
     """Thin the buckets that a common passage has crowded, without losing a link.
 
     If too many of a document's shingles occur in no other document of these buckets, it has no partner there.
@@ -212,37 +127,37 @@ def _without_loners(members: DataFrame, load_sets: Callable[[DataFrame], DataFra
     if crowded.table.isEmpty():
         return members
     marked = crowded.join(members, ["group"], spread_by=["node"])
-    shingles = load_sets(marked.where("count IS NOT NULL").select("node")).select("node", F.explode("payload").alias("shingle"))
+    shingles = load_sets(marked.where("count IS NOT NULL")).select("node", F.explode("payload").alias("shingle"))
     owners = shingles.groupBy("shingle").agg(F.when(F.count("*") == 1, F.min("node")).alias("node")).dropna()
     counted = join_large(marked, owners.groupBy("node").agg(F.count("*").alias("own")), ["node"], "left")
     hopeful = counted.where(f"count IS NULL OR 100 * (size - coalesce(own, 0)) >= {similarity.percent} * size")
     return materialize(hopeful.select(*members.columns), "members")
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For every row its ``key``, ``size``, and the key of its class's ``first`` row."""
-    sketches = materialize(sketch_documents(docs, similarity), "sketches")
-    can_link = F.expr("size > 0 AND key.id IS NOT NULL")
-    distinct = sketches.where(can_link).groupBy("digest", "size", "payload").agg(F.min("key").alias("key"))
-    # Nodes are numbered in order of their ids, so that a component's least node is its first document.
-    nodes = materialize(distinct.orderBy("key").withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-    def load_sets(wanted: DataFrame) -> DataFrame:
-        keys = Lookup.computed(join_large(nodes.select("node", "key"), wanted, ["node"], "left_semi"))
-        found = keys.join(keyed_texts(docs), ["key"], spread_by=["key"], how="inner").select("node", "text").distinct()
-        listing = partial(_list_shingles, shingle_words=similarity.shingle_words)
-        return materialize(found.mapInArrow(listing, "node long, payload array<long>"), "sets")
-
-    members = _without_loners(_band_members(nodes, similarity), load_sets, similarity)
+def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``root`` of each ``node`` that is not the first of its class."""
+    load_sets = partial(_load_sets, docs=docs, nodes=nodes, similarity=similarity)
     screen, verify = (partial(compare, similarity=similarity) for compare in (_are_plausible, _are_linked))
-    near = _link_within(members, nodes.select("node", "payload"), screen, similarity.block_places)
+    members = _without_loners(_band_members(nodes, similarity), load_sets, similarity)
+    near = link_within(members, nodes.select("node", "payload"), screen, similarity.block_places)
     ends = near.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()
     neighbours = materialize(join_large(ends, nodes.select("node", "size"), ["node"]), "neighbours")
-    linked = _link_within(neighbours, load_sets(neighbours), verify, similarity.block_places)
+    return link_within(neighbours, load_sets(neighbours), verify, similarity.block_places)
+
 
-    roots = Lookup.computed(join_large(nodes.selectExpr("node AS root", "key AS first"), linked.select("root").distinct(), ["root"]))
-    firsts = join_large(nodes, roots.join(linked, ["root"], spread_by=["node"]), ["node"], "left")
-    classes = Lookup.computed(firsts.select("digest", F.coalesce("first", "key").alias("first")))
+def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """For every row its ``key``, ``size``, and the key of its class's ``first`` row."""
+    can_link = F.expr("size > 0 AND key.id IS NOT NULL")
+    with releasing_shuffles(docs.sparkSession):
+        sketches = materialize(sketch_documents(docs, similarity), "sketches")
+        distinct = sketches.where(can_link).groupBy("digest", "size", "payload").agg(F.min("key").alias("key"))
+        # Nodes are numbered in order of their ids, so that a component's least node is its first document.
+        nodes = materialize(distinct.orderBy("key").withColumn("node", F.monotonically_increasing_id()), "nodes")
+        linked = _link(docs, nodes, similarity)
+        named = nodes.selectExpr("node AS root", "key AS first")
+        roots = Lookup.computed(join_large(named, linked.select("root").distinct(), ["root"]))
+        firsts = join_large(nodes, roots.join(linked, ["root"], spread_by=["node"]), ["node"], "left")
+        classes = Lookup.computed(firsts.select("digest", F.coalesce("first", "key").alias("first")))
     rows = classes.join(sketches.drop("payload"), ["digest"], spread_by=["key"])
     return rows.select("key", "size", F.when(can_link, F.col("first")).otherwise(F.col("key")).alias("first"))
 
@@ -254,14 +169,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     one shingle. One without words, like a null one, is linked with nothing, and so is a row without an id;
     both are kept. Repeated rows get equal answers, and different texts under one id are separate documents.
     """
-    with releasing_shuffles(docs.sparkSession):
-        classified = _classify(docs, similarity)
-    return classified.selectExpr("key.id AS doc_id", "size AS n_shingles", "first.id AS component_id", "key.id <=> first.id AS kept")
+    columns = ("key.id AS doc_id", "size AS n_shingles", "first.id AS component_id", "key.id <=> first.id AS kept")
+    return _classify(docs, similarity).selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first row of each class of :func:`find_near_duplicates`, with all its columns, and once even if repeated."""
-    with releasing_shuffles(docs.sparkSession):
-        firsts = _classify(docs, similarity).where("key = first").select("key", F.lit(1).alias("copies")).distinct()
+    firsts = _classify(docs, similarity).where("key = first").select("key", F.lit(1).alias("copies")).distinct()
     name = unused_name(docs, "key")
-    return repeat_documents(docs.withColumn(name, document_key()), F.col(name), firsts).dropDuplicates([name]).drop(name)
+    kept = repeat_documents(docs.withColumn(name, document_key()), F.col(name), firsts)
+    return kept.dropDuplicates([name]).drop(name)

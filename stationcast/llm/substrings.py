@@ -1,187 +1,38 @@
 """Removing text that an earlier document already has, exactly, with many small suffix arrays.
 
-A window is a string of ``min_bytes`` bytes. One suffix array over a corpus fits no machine, so equal
-windows are first routed to the same small shard:
+One suffix array over a corpus fits no machine, so :mod:`routing` first names a shard for every window that
+may repeat. Each shard's excerpts get a suffix array. Equal windows are neighbours in it, and all that lie
+in a later document than the first are removed. Hashes only route; the bytes decide.
 
-1. A window's signature is the least hash of its shorter substrings. Equal windows have equal signatures
-   and neighbours mostly share theirs, so only a record per run of windows is shuffled, and no text.
-2. A signature that one document has alone cannot repeat. The others go to the shard that is named after
-   the place of their first occurrence, which keeps a copied passage in a few long excerpts.
-3. Each shard's excerpts get a suffix array. Equal windows are neighbours in it, and all that lie in a
-   later document than the first are removed.
-
-Hashes only route; the bytes decide. Signatures that a sample shows to be very common would crowd one
-shard, so their windows are dealt out one by one, and each batch sends on only its first of equal ones.
+A passage that very many documents share would crowd one shard. Its windows are dealt out one by one
+instead, and each batch sends on only the first document's of equal ones.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from stationcast.llm.arrays import (
-    GOLDEN,
-    as_binary,
-    as_lists,
-    bounded,
-    eight_bytes_at,
-    flat_bytes,
-    offsets_of,
-    runs,
-    scramble,
-    spread,
-)
+from stationcast.llm import arrays
+from stationcast.llm.arrays import as_binary, bounded, flat_bytes, offsets_of, runs, spread
 from stationcast.llm.corpus import whole_text
+from stationcast.llm.routing import CROWDED, SubstringSettings, route, runs_by_document
 from stationcast.llm.suffix_array import suffix_arrays
-from stationcast.runtime.scratch import materialize
+from stationcast.llm.window_runs import DOCUMENT, ROUTED, SPAN, Runs, joined, single_windows, take, unnest
 from stationcast.runtime.session import releasing_shuffles
 from stationcast.runtime.shipping import ship_package
 
-# A run is ``count`` windows from byte ``start`` of a document. ``variant`` tells apart texts that share an id.
-_SPAN = "doc_id long, variant int, start int, count int"
-_RUN = f"{_SPAN}, shard long"
-_SIGNED = "doc_id array<long>, variant array<int>, start array<int>, count array<int>, check array<int>, bucket int"
-
-type Runs = dict[str, np.ndarray]
-
-# Stands for the shard of a run whose windows are dealt out one by one.
-_CROWDED = 0
+_EXCERPT = ROUTED.append(pa.field("text", pa.binary()))
+_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
+# Dealing out windows multiplies their bytes, so it takes little text at a time.
+_DEALT_BYTES = 2**19
 _BATCH_BYTES = 4 * 2**20
-_CACHED_WINDOWS = 2**15
-
-
-@dataclass(frozen=True)
-class SubstringSettings:
-    """Only ``min_bytes`` changes the result; the rest sizes the work.
-
-    A signature is crowded if it has ``crowded_runs`` in a sample of ``sample_fraction``, and is among the
-    ``max_crowded`` commonest there. A shard covers ``block_bytes`` of a first occurrence and is divided if
-    it holds more than ``shard_bytes``. A task works on about ``bucket_bytes`` of text at a time.
-    """
-
-    min_bytes: int = 50
-    sample_fraction: float = 1 / 256
-    crowded_runs: int = 8
-    max_crowded: int = 2**21
-    block_bytes: int = 256
-    shard_bytes: int = 2048
-    bucket_bytes: int = 3 * 2**20
-
-    def __post_init__(self) -> None:
-        if self.min_bytes < 8:
-            raise ValueError("min_bytes must be at least 8")
-
-
-def _take(table: Runs, which: np.ndarray) -> Runs:
-    return {name: values[which] for name, values in table.items()}
-
-
-def _gram_hashes(chunks: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the ``length`` bytes from each position, given :func:`eight_bytes_at` of the text."""
-    hashes = np.zeros(len(positions), np.uint64)
-    for offset in (*range(0, length - 8, 8), length - 8):
-        hashes = (hashes ^ (hashes >> 29) ^ chunks[positions + offset]) * GOLDEN
-    return hashes
-
-
-def _signatures(chunks: np.ndarray, min_bytes: int) -> np.ndarray:
-    """For each window that starts in ``chunks``, the least hash of its substrings of two thirds its length."""
-    length = max(min_bytes * 2 // 3 // 8, 1) * 8
-    count = len(chunks) - length + 1
-    least, aligned = np.zeros(count, np.uint64), chunks.copy()
-    for offset in range(0, length, 8):
-        least = (least ^ (least >> 29) ^ aligned[offset : offset + count]) * GOLDEN
-    covered, wanted = 1, min_bytes - length + 1
-    while step := min(covered, wanted - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least
-
-
-def _signed_runs(batch: pa.RecordBatch, min_bytes: int) -> Runs:
-    data, offsets = flat_bytes(batch["text"])
-    chunks, stops = eight_bytes_at(data), np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
-    is_break = np.zeros(len(data) + 1, bool)
-    is_break[offsets] = is_break[stops] = True
-    signatures = np.zeros(len(data), np.uint64)
-    for first in range(0, len(data) - min_bytes + 1, _CACHED_WINDOWS):
-        found = _signatures(chunks[first : first + _CACHED_WINDOWS + min_bytes - 1], min_bytes)
-        signatures[first : first + len(found)] = found
-    is_break[1:-1] |= signatures[1:] != signatures[:-1]
-    bounds = np.flatnonzero(is_break)
-    row = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(bounds, offsets)))
-    table = {
-        "doc_id": batch["doc_id"].to_numpy()[row],
-        "variant": batch["variant"].to_numpy()[row],
-        "start": (bounds[:-1] - offsets[row]).astype(np.int32),
-        "count": np.diff(bounds).astype(np.int32),
-        "signature": scramble(signatures[bounds[:-1]]).view(np.int64),
-    }
-    return _take(table, np.flatnonzero(bounds[:-1] < stops[row]))
-
-
-def _list_signatures(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text", _BATCH_BYTES):
-        yield pa.record_batch({"signature": _signed_runs(batch, min_bytes)["signature"]})
-
-
-def _crowded_signatures(texts: DataFrame, settings: SubstringSettings) -> np.ndarray:
-    sample = texts.sample(settings.sample_fraction, seed=0)
-    counted = sample.mapInArrow(partial(_list_signatures, min_bytes=settings.min_bytes), "signature long")
-    common = counted.groupBy("signature").count().where(F.col("count") >= settings.crowded_runs)
-    return np.sort(common.orderBy(F.desc("count")).limit(settings.max_crowded).toArrow()["signature"].to_numpy())
-
-
-def _sign(batches: Iterable[pa.RecordBatch], min_bytes: int, crowded: Broadcast, buckets: int) -> Iterator[pa.RecordBatch]:
-    """A row of runs for each bucket of signatures. Crowded runs get negative buckets, by document."""
-    listed = np.append(crowded.value, np.iinfo(np.int64).max)
-    for batch in bounded(batches, "text", _BATCH_BYTES):
-        table = _signed_runs(batch, min_bytes)
-        signature = table.pop("signature")
-        is_crowded = listed[np.searchsorted(listed, signature)] == signature
-        bucket = (signature >> 32) % buckets
-        bucket[is_crowded] = -1 - (table["doc_id"][is_crowded] ^ table["variant"][is_crowded]) % buckets
-        order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
-        starts, lengths = runs(bucket[order])
-        table = _take(table | {"check": signature.astype(np.int32)}, order)
-        lists = {name: as_lists(values, offsets_of(lengths)) for name, values in table.items()}
-        yield pa.record_batch(lists | {"bucket": bucket[order[starts]].astype(np.int32)})
-
-
-def _route(bucket: pa.Table, block_bytes: int) -> pa.Table:
-    """Name the shard of each run whose signature more than one document has."""
-    table = {name: bucket[name].combine_chunks().flatten().to_numpy() for name in bucket.column_names if name != "bucket"}
-    check = table.pop("check").astype(np.int64)
-    if bucket["bucket"][0].as_py() < 0:
-        return pa.table(table | {"shard": np.full(len(check), _CROWDED)})
-    order = np.sort(check << 32 | np.arange(len(check))) & 0xFFFFFFFF
-    starts, lengths = runs(check[order])
-    doc_id = table["doc_id"][order]
-    first_id = np.minimum.reduceat(doc_id, starts)
-    first_starts = np.where(doc_id == np.repeat(first_id, lengths), table["start"][order], np.iinfo(np.int32).max)
-    block = np.minimum.reduceat(first_starts, starts) // block_bytes
-    shard = scramble(scramble(first_id) + block.astype(np.uint64)).view(np.int64) | 1
-    is_shared = np.repeat(np.maximum.reduceat(doc_id, starts) > first_id, lengths)
-    return pa.table(_take(table, order[is_shared]) | {"shard": np.repeat(shard, lengths)[is_shared]})
-
-
-def _joined(table: Runs, *keys: str) -> Runs:
-    """Merge each run into the one before it, if it continues that and agrees in ``keys``."""
-    starts, _ = runs(table["start"] - offsets_of(table["count"])[:-1], *(table[key] for key in keys))
-    return _take(table, starts) | {"count": np.add.reduceat(table["count"], starts).astype(np.int32)}
-
-
-def _single_windows(table: Runs) -> Runs:
-    """A run for each window. ``at`` is a run's position in the bytes at hand."""
-    count = table["count"]
-    singles = {name: np.repeat(values, count) for name, values in table.items()}
-    within = spread(np.zeros_like(count), count).astype(np.int32)
-    return singles | {"start": singles["start"] + within, "at": singles["at"] + within, "count": np.ones_like(within)}
+_COMPARED_WINDOWS = 2**15
 
 
 def _windows_of(data: np.ndarray, min_bytes: int) -> np.ndarray:
@@ -195,104 +46,91 @@ def _is_later(doc_id: np.ndarray, windows: np.ndarray) -> np.ndarray:
 
 
 def _deal_out(table: Runs, data: np.ndarray, min_bytes: int) -> tuple[Runs, Runs]:
-    """Give each window of crowded runs its own shard. Returns the firsts of equal windows, and the later ones."""
-    singles = _single_windows(table)
-    singles["shard"] = scramble(_gram_hashes(eight_bytes_at(data), singles["at"], min_bytes)).view(np.int64)
-    order = np.argsort(singles["shard"])
-    is_later = np.empty(len(order), bool)
+    """Give each window a shard by its own hash. Returns the firsts of equal windows, and the later ones."""
+    singles, chunks = single_windows(table), arrays.eight_bytes_at(data)
+    hashes = np.zeros(len(singles["at"]), np.uint64)
+    for offset in (*range(0, min_bytes - 8, 8), min_bytes - 8):
+        hashes = arrays.scramble(hashes ^ chunks[singles["at"] + offset])
+    singles["shard"], order, is_later = hashes.view(np.int64), np.argsort(hashes), np.empty(len(hashes), bool)
     is_later[order] = _is_later(singles["doc_id"][order], _windows_of(data, min_bytes)[singles["at"][order]])
-    return _take(singles, ~is_later), _joined(_take(singles, is_later), "doc_id", "variant")
-
-
-def _unnest(batch: pa.RecordBatch, offsets: np.ndarray) -> Runs:
-    """The ``runs`` of a batch of documents in the order of their bytes."""
-    listed = batch["runs"].flatten()
-    row = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths().fill_null(0))
-    table = {field.name: listed.field(field.name).to_numpy() for field in listed.type}
-    at = offsets[row] + table["start"]
-    return _take(table | {"row": row, "at": at}, np.argsort(at))
+    return take(singles, ~is_later), joined(take(singles, is_later), *DOCUMENT)
 
 
-def _as_batch(table: Runs, excerpts: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({name: table[name] for name in ("doc_id", "variant", "start", "count", "shard")} | {"text": excerpts})
+def _excerpts(table: Runs, data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that the runs cover, in a row, and their offsets."""
+    lengths = table["count"] + min_bytes - 1
+    return data[spread(table["at"], lengths)], offsets_of(lengths)
 
 
 def _cut_excerpts(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Each routed run with its bytes. Runs that the batch itself shows to be repeats need none."""
-    for batch in bounded(batches, "text", _BATCH_BYTES // 8):
+    for batch in bounded(batches, "text", _DEALT_BYTES):
         data, offsets = flat_bytes(batch["text"])
-        table = _unnest(batch, offsets)
-        table = _joined(_take(table, runs(table["at"])[0]), "row", "shard")
-        table |= {name: batch[name].to_numpy()[table["row"]] for name in ("doc_id", "variant")}
-        firsts, repeats = _deal_out(_take(table, table["shard"] == _CROWDED), data, min_bytes)
-        for part in _take(table, table["shard"] != _CROWDED), firsts:
-            lengths = part["count"] + min_bytes - 1
-            yield _as_batch(part, as_binary(data[spread(part["at"], lengths)], offsets_of(lengths)))
-        yield _as_batch(repeats | {"shard": repeats["doc_id"]}, pa.nulls(len(repeats["at"]), pa.binary()))
+        table = unnest(batch, offsets)
+        table = joined(take(table, runs(table["at"])[0]), "row", "shard")
+        table |= {name: batch[name].to_numpy()[table["row"]] for name in DOCUMENT}
+        firsts, repeats = _deal_out(take(table, table["shard"] == CROWDED), data, min_bytes)
+        for part in take(table, table["shard"] != CROWDED), firsts:
+            yield pa.record_batch(part | {"text": as_binary(*_excerpts(part, data, min_bytes))}, schema=_EXCERPT)
+        settled = {"shard": repeats["doc_id"], "text": pa.nulls(len(repeats["at"]), pa.binary())}
+        yield pa.record_batch(repeats | settled, schema=_EXCERPT)
 
 
 def _search_shards(table: Runs, data: np.ndarray, min_bytes: int) -> Runs:
     """The windows that their shard's suffix array shows next to an equal one of an earlier document."""
-    table = _take(table, np.argsort(table["shard"], kind="stable"))
-    lengths = table["count"] + min_bytes - 1
-    text, offsets = data[spread(table["at"], lengths)], offsets_of(lengths)
+    table = take(table, np.argsort(table["shard"], kind="stable"))
+    text, offsets = _excerpts(table, data, min_bytes)
     suffixes = suffix_arrays(text, offsets[offsets_of(runs(table["shard"])[1])])
 
-    excerpt = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    excerpt = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
     suffixes = suffixes[suffixes < (offsets[:-1] + table["count"]).astype(np.int32)[excerpt[suffixes]]]
     windows, is_new = _windows_of(text, min_bytes), np.ones(len(suffixes), bool)
-    for first in range(1, len(suffixes), _CACHED_WINDOWS):
-        neighbours = windows[suffixes[first - 1 : first + _CACHED_WINDOWS]]
-        is_new[first : first + _CACHED_WINDOWS] = neighbours[1:] != neighbours[:-1]
+    for first in range(1, len(suffixes), _COMPARED_WINDOWS):
+        neighbours = windows[suffixes[first - 1 : first + _COMPARED_WINDOWS]]
+        is_new[first : first + _COMPARED_WINDOWS] = neighbours[1:] != neighbours[:-1]
     is_repeat = np.zeros(len(text), bool)
     is_repeat[suffixes] = _is_later(table["doc_id"][excerpt[suffixes]], np.cumsum(is_new, dtype=np.int32))
 
     starts, counts = runs(is_repeat)
     starts, counts = starts[is_repeat[starts]], counts[is_repeat[starts]]
-    found = _take(table, excerpt[starts])
+    found = take(table, excerpt[starts])
     return found | {"start": found["start"] + starts - offsets[excerpt[starts]], "count": counts}
 
 
-def _find_repeats(bucket: pa.Table, settings: SubstringSettings) -> pa.Table:
-    data, offsets = flat_bytes(bucket["text"].combine_chunks())
-    spans = bucket.select(["doc_id", "variant", "start", "count"]).schema
-    table = {name: bucket[name].to_numpy() for name in (*spans.names, "shard")} | {"at": offsets[:-1]}
+def _find_repeats(rows: pa.Table, settings: SubstringSettings) -> Runs:
+    data, offsets = flat_bytes(rows["text"].combine_chunks())
+    table = {name: rows[name].to_numpy() for name in ROUTED.names} | {"at": offsets[:-1]}
     lengths, shard = np.diff(offsets), np.unique_inverse(table["shard"]).inverse_indices
-    is_known, is_large = lengths == 0, np.bincount(shard, lengths)[shard] > settings.shard_bytes
+    is_settled, is_large = lengths == 0, np.bincount(shard, lengths)[shard] > settings.shard_bytes
 
-    found = [_take(table, is_known), _search_shards(_take(table, ~is_known & ~is_large), data, settings.min_bytes)]
-    large = np.flatnonzero(~is_known & is_large)
-    parts = lengths[large].sum() // (_BATCH_BYTES // 8) + 1
+    found = [take(table, is_settled), _search_shards(take(table, ~is_settled & ~is_large), data, settings.min_bytes)]
+    large = np.flatnonzero(~is_settled & is_large)
+    parts = lengths[large].sum() // _DEALT_BYTES + 1
     for part in range(parts):
-        firsts, repeats = _deal_out(_take(table, large[shard[large] % parts == part]), data, settings.min_bytes)
+        firsts, repeats = _deal_out(take(table, large[shard[large] % parts == part]), data, settings.min_bytes)
         # A window that is now alone in its shard has no twin left to find.
         _, own, sizes = np.unique(firsts["shard"], return_inverse=True, return_counts=True)
-        found += [repeats, _search_shards(_take(firsts, sizes[own] > 1), data, settings.min_bytes)]
-    return pa.table({name: np.concatenate([part[name] for part in found]) for name in spans.names}).cast(spans)
+        found += [repeats, _search_shards(take(firsts, sizes[own] > 1), data, settings.min_bytes)]
+    return {name: np.concatenate([part[name] for part in found], dtype=table[name].dtype) for name in SPAN.names}
 
 
 def _remove(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
-        table = _unnest(batch, offsets)
+        table = unnest(batch, offsets)
         reach = np.maximum.accumulate(table["at"] + table["count"] + min_bytes - 1)
         firsts, lengths = runs(table["row"], np.cumsum(table["at"] > np.roll(reach, 1)))
         row, starts, ends = table["row"][firsts], table["at"][firsts], reach[firsts + lengths - 1]
         bounds = np.searchsorted(row, np.arange(len(batch) + 1))
         spans = pa.StructArray.from_arrays([starts - offsets[row], ends - offsets[row]], ["start", "end"])
         kept = as_binary(np.delete(data, spread(starts, ends - starts)), offsets - offsets_of(ends - starts)[bounds])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "removed": as_lists(spans, bounds), "kept": kept})
+        columns = {"n_bytes": np.diff(offsets), "removed": arrays.as_lists(spans, bounds), "kept": kept}
+        yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
 
 
-def _by_document(table: DataFrame) -> DataFrame:
-    listed = F.collect_list(F.struct(*table.drop("doc_id", "variant").columns)).alias("runs")
-    return table.repartition("doc_id", "variant").groupBy("doc_id", "variant").agg(listed)
-
-
-def _count_buckets(rows: DataFrame, size: Column, settings: SubstringSettings) -> int:
-    """Enough buckets for each to fit a task, and for all shuffle partitions to get some."""
-    total = rows.agg(F.sum(size)).first()[0] or 0
-    return max(total // settings.bucket_bytes, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _with_runs(texts: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Hashing the narrow side spares sorting the texts."""
+    return texts.join(listed.hint("shuffle_hash"), DOCUMENT, how)
 
 
 def remove_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSettings()) -> DataFrame:
@@ -303,24 +141,15 @@ def remove_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSetti
     documents. Repeats inside a text, or between rows with the same id, stay. A text shorter than a window,
     like a null or empty one, is kept whole, and a row without an id neither loses nor takes anything.
     """
-    spark, min_bytes = docs.sparkSession, settings.min_bytes
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     text = whole_text().cast("binary")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("variant"), text.alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.hash(text).alias("variant"), text.alias("text"))
     known = texts.where(F.col("doc_id").isNotNull())
-
-    def with_runs(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        return rows.join(table.hint("shuffle_hash"), ["doc_id", "variant"], how)
-
-    crowded = spark.sparkContext.broadcast(_crowded_signatures(known, settings))
-    sign = partial(_sign, min_bytes=min_bytes, crowded=crowded, buckets=_count_buckets(known, F.length("text"), settings))
-    routed = known.mapInArrow(sign, _SIGNED).groupBy("bucket").applyInArrow(lambda rows: _route(rows, settings.block_bytes), _RUN)
-    with releasing_shuffles(spark):
-        candidates = materialize(_by_document(routed), "candidates")
-        crowded.unpersist()
-        buckets = _count_buckets(candidates, F.expr("aggregate(runs.count, 0L, (sum, more) -> sum + more)") * 2, settings)
-        excerpts = with_runs(known, candidates, "inner").mapInArrow(partial(_cut_excerpts, min_bytes=min_bytes), f"{_RUN}, text binary")
-        shards = excerpts.withColumn("bucket", F.pmod(F.xxhash64("shard"), F.lit(buckets))).groupBy("bucket")
-        repeats = materialize(_by_document(shards.applyInArrow(lambda rows: _find_repeats(rows, settings), _SPAN)), "repeats")
-    schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return with_runs(texts, repeats, "left").mapInArrow(partial(_remove, min_bytes=min_bytes), schema)
+    cut, remove = (partial(work, min_bytes=settings.min_bytes) for work in (_cut_excerpts, _remove))
+    with releasing_shuffles(docs.sparkSession):
+        routed = route(known, settings)
+        buckets = settings.buckets_for(routed, 2 * F.expr("aggregate(runs.count, 0L, (sum, more) -> sum + more)"))
+        excerpts = _with_runs(known, routed, "inner").mapInArrow(cut, from_arrow_schema(_EXCERPT))
+        shards = excerpts.withColumn("bucket", F.pmod(F.xxhash64("shard"), F.lit(buckets)))
+        repeats = runs_by_document(shards, partial(_find_repeats, settings=settings), SPAN)
+    return _with_runs(texts, repeats, "left").mapInArrow(remove, _RESULT)
