@@ -13,7 +13,7 @@ import numpy as np
 from stationcast.llm.voters import CLEAN, TOXIC
 
 _VOTES = 3
-_STEPS = 25
+_STEPS = 100
 
 # Imagined documents that keep every chance away from 0 and pull rare pairs of votes towards independence.
 _PRIOR_DOCUMENTS = 1.0
@@ -36,7 +36,7 @@ class LabelModel:
         drifting to some other trait that the voters share.
         """
         anchors = labelled * max(unlabelled.sum() / max(labelled.sum(), 1), 1)
-        toxic = (patterns == TOXIC).any(axis=1).astype(float)
+        toxic = _first_guess(patterns, unlabelled + labelled.sum(axis=1))
         for _ in range(_STEPS):
             model = cls._maximise(patterns, anchors + unlabelled[:, None] * np.column_stack([1 - toxic, toxic]))
             toxic = model.posterior(patterns)
@@ -79,6 +79,15 @@ class LabelModel:
         return covariances / np.outer(spreads, spreads)
 
 
+def _first_guess(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """1 for the rows with more toxic votes than usual, where voters that echo each other share one say."""
+    accused = patterns == TOXIC
+    centred = accused - counts @ accused / max(counts.sum(), 1)
+    covariances = centred.T * counts @ centred + _PRIOR_DOCUMENTS * np.eye(patterns.shape[1])
+    echoes = (covariances**2 / np.outer(np.diag(covariances), np.diag(covariances))).sum(axis=1)
+    return (centred @ (1 / echoes) > 0).astype(float)
+
+
 def _heaviest_tree(weights: np.ndarray) -> tuple[tuple[int, int], ...]:
     inside, edges = [0], []
     while outside := [node for node in range(len(weights)) if node not in inside]:
