@@ -77,8 +77,14 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator
 
 
 def _search_shards(table: Runs, data: np.ndarray, min_bytes: int) -> Runs:
-    """The windows that their shard's suffix array shows next to an equal one of an earlier document."""
+    """The windows that their shard's suffix array shows next to an equal one of an earlier document.
+
+    A shard that one document has to itself holds none.
+    """
     table = take(table, np.argsort(table["shard"], kind="stable"))
+    starts, lengths = runs(table["shard"])
+    has_several = np.minimum.reduceat(table["doc_id"], starts) < np.maximum.reduceat(table["doc_id"], starts)
+    table = take(table, np.repeat(has_several, lengths))
     text, offsets = _excerpts(table, data, min_bytes)
     suffixes = suffix_arrays(text, offsets[offsets_of(runs(table["shard"])[1])])
 
@@ -108,9 +114,7 @@ def _find_repeats(rows: pa.Table, settings: SubstringSettings) -> Runs:
     parts = lengths[large].sum() // _DEALT_BYTES + 1
     for part in range(parts):
         firsts, repeats = _deal_out(take(table, large[shard[large] % parts == part]), data, settings.min_bytes)
-        # A window that is now alone in its shard has no twin left to find.
-        _, own, sizes = np.unique(firsts["shard"], return_inverse=True, return_counts=True)
-        found += [repeats, _search_shards(take(firsts, sizes[own] > 1), data, settings.min_bytes)]
+        found += [repeats, _search_shards(firsts, data, settings.min_bytes)]
     return {name: np.concatenate([part[name] for part in found], dtype=table[name].dtype) for name in SPAN.names}
 
 
