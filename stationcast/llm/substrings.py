@@ -22,15 +22,15 @@ from stationcast.llm.arrays import as_binary, bounded, flat_bytes, offsets_of, r
 from stationcast.llm.corpus import whole_text
 from stationcast.llm.routing import CROWDED, SubstringSettings, route, runs_by_document
 from stationcast.llm.suffix_array import suffix_arrays
-from stationcast.llm.window_runs import DOCUMENT, ROUTED, SPAN, Runs, joined, single_windows, take, unnest
+from stationcast.llm.window_runs import DOCUMENT, ROUTED, SPAN, Runs, in_parts, joined, single_windows, take, unnest
 from stationcast.runtime.session import releasing_shuffles
 from stationcast.runtime.shipping import ship_package
 
 _EXCERPT = ROUTED.append(pa.field("text", pa.binary()))
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
-# Dealing out windows multiplies their bytes, so it takes little text at a time.
-_DEALT_BYTES = 2**19
+# Dealing out windows multiplies their bytes, so it takes only this many at a time.
+_DEALT_WINDOWS = 2**19
 _BATCH_BYTES = 4 * 2**20
 _COMPARED_WINDOWS = 2**15
 
@@ -64,16 +64,22 @@ def _excerpts(table: Runs, data: np.ndarray, min_bytes: int) -> tuple[np.ndarray
 
 def _cut_excerpts(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Each routed run with its bytes. Runs that the batch itself shows to be repeats need none."""
-    for batch in bounded(batches, "text", _DEALT_BYTES):
+
+    def with_bytes(part: Runs, data: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(part | {"text": as_binary(*_excerpts(part, data, min_bytes))}, schema=_EXCERPT)
+
+    for batch in bounded(batches, "text", 8 * _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
         table = unnest(batch, offsets)
         table = joined(take(table, runs(table["at"])[0]), "row", "shard")
         table |= {name: batch[name].to_numpy()[table["row"]] for name in DOCUMENT}
-        firsts, repeats = _deal_out(take(table, table["shard"] == CROWDED), data, min_bytes)
-        for part in take(table, table["shard"] != CROWDED), firsts:
-            yield pa.record_batch(part | {"text": as_binary(*_excerpts(part, data, min_bytes))}, schema=_EXCERPT)
-        settled = {"shard": repeats["doc_id"], "text": pa.nulls(len(repeats["at"]), pa.binary())}
-        yield pa.record_batch(repeats | settled, schema=_EXCERPT)
+        for part in in_parts(take(table, table["shard"] != CROWDED), _DEALT_WINDOWS):
+            yield with_bytes(part, data)
+        for part in in_parts(take(table, table["shard"] == CROWDED), _DEALT_WINDOWS):
+            firsts, repeats = _deal_out(part, data, min_bytes)
+            yield with_bytes(firsts, data)
+            settled = {"shard": repeats["doc_id"], "text": pa.nulls(len(repeats["at"]), pa.binary())}
+            yield pa.record_batch(repeats | settled, schema=_EXCERPT)
 
 
 def _search_shards(table: Runs, data: np.ndarray, min_bytes: int) -> Runs:
@@ -111,7 +117,7 @@ def _find_repeats(rows: pa.Table, settings: SubstringSettings) -> Runs:
 
     found = [take(table, is_settled), _search_shards(take(table, ~is_settled & ~is_large), data, settings.min_bytes)]
     large = np.flatnonzero(~is_settled & is_large)
-    parts = lengths[large].sum() // _DEALT_BYTES + 1
+    parts = table["count"][large].sum() // _DEALT_WINDOWS + 1
     for part in range(parts):
         firsts, repeats = _deal_out(take(table, large[shard[large] % parts == part]), data, settings.min_bytes)
         found += [repeats, _search_shards(firsts, data, settings.min_bytes)]

@@ -5,6 +5,8 @@ document. ``variant`` tells apart texts that share a ``doc_id``, and ``at`` is a
 bytes at hand.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,10 +19,16 @@ SPAN = pa.schema({"doc_id": pa.int64(), "variant": pa.int32(), "start": pa.int32
 ROUTED = SPAN.append(pa.field("shard", pa.int64()))
 
 
-def take(table: Runs, which: np.ndarray) -> Runs:
+def take(table: Runs, which: np.ndarray | slice) -> Runs:
     return {name: values[which] for name, values in table.items()}
 
 
+def in_parts(table: Runs, windows: int) -> Iterator[Runs]:
+    """Consecutive runs that hold about so many windows."""
+    for start, length in zip(*runs(offsets_of(table["count"])[:-1] // windows), strict=True):
+        yield take(table, slice(start, start + length))
+
+
 def joined(table: Runs, *keys: str) -> Runs:
     """Merge each run into the one before it, if it continues that and agrees in ``keys``."""
     starts, _ = runs(table["start"] - offsets_of(table["count"])[:-1], *(table[key] for key in keys))
