@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.llm import window_runs
-from stationcast.llm.arrays import GOLDEN, bounded, eight_bytes_at, flat_bytes, runs, scramble
+from stationcast.llm.arrays import GOLDEN, as_lists, bounded, eight_bytes_at, flat_bytes, offsets_of, runs, scramble
 from stationcast.llm.window_runs import DOCUMENT, ROUTED, SPAN, Runs, bundle, bundle_schema, take, unbundle
 from stationcast.runtime.scratch import materialize
 
@@ -139,12 +139,28 @@ def _name_shards(rows: pa.Table, block_bytes: int) -> Runs:
     return take(table, order[is_shared]) | {"shard": np.repeat(shard, lengths)[is_shared]}
 
 
-def runs_by_document(rows: DataFrame, find: Callable[[pa.Table], Runs], schema: pa.Schema) -> DataFrame:
+def _gather(rows: pa.Table) -> pa.Table:
+    """A row per document that lists its runs in order, merged where they continue each other."""
+    table = unbundle(rows)
+    table = take(table, np.lexsort([table["start"], *map(table.get, DOCUMENT)]))
+    table = window_runs.joined(table, *(name for name in table if name not in ("start", "count")))
+    starts, lengths = runs(*map(table.get, DOCUMENT))
+    documents = {name: table.pop(name)[starts] for name in DOCUMENT}
+    listed = pa.StructArray.from_arrays(list(table.values()), list(table))
+    return pa.table(documents | {"runs": as_lists(listed, offsets_of(lengths))})
+
+
+def runs_by_document(rows: DataFrame, find: Callable[[pa.Table], Runs], schema: pa.Schema, buckets: int) -> DataFrame:
     """Apply ``find`` to each ``bucket`` of ``rows``, and store a list of the ``runs`` found for each document."""
-    buckets = rows.groupBy("bucket")
-    found = buckets.applyInArrow(lambda bucket: pa.table(find(bucket), schema), from_arrow_schema(schema))
-    listed = F.collect_list(F.struct(*found.drop(*DOCUMENT).columns)).alias("runs")
-    return materialize(found.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(listed), "runs")
+
+    def find_and_bundle(bucket: pa.Table) -> pa.Table:
+        found = find(bucket)
+        return pa.table(bundle(found, _document_bucket(found, buckets)))
+
+    listed = pa.list_(pa.struct(field for field in schema if field.name not in DOCUMENT))
+    gathered = pa.schema([*map(schema.field, DOCUMENT), ("runs", listed)])
+    bundles = rows.groupBy("bucket").applyInArrow(find_and_bundle, from_arrow_schema(bundle_schema(schema)))
+    return materialize(bundles.groupBy("bucket").applyInArrow(_gather, from_arrow_schema(gathered)), "runs")
 
 
 def route(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
@@ -154,6 +170,6 @@ def route(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
     sign = partial(_sign, min_bytes=settings.min_bytes, crowded=crowded, buckets=buckets)
     signed = texts.mapInArrow(sign, from_arrow_schema(bundle_schema(_SIGNED)))
     try:
-        return runs_by_document(signed, partial(_name_shards, block_bytes=settings.block_bytes), ROUTED)
+        return runs_by_document(signed, partial(_name_shards, block_bytes=settings.block_bytes), ROUTED, buckets)
     finally:
         crowded.destroy()

@@ -71,7 +71,6 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator
     for batch in bounded(batches, "text", 8 * _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
         table = unnest(batch, offsets)
-        table = joined(take(table, runs(table["at"])[0]), "row", "shard")
         table |= {name: batch[name].to_numpy()[table["row"]] for name in DOCUMENT}
         for part in in_parts(take(table, table["shard"] != CROWDED), _DEALT_WINDOWS):
             yield with_bytes(part, data)
@@ -138,6 +137,17 @@ def _remove(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Re
         yield pa.record_batch({"doc_id": batch["doc_id"]} | columns)
 
 
+def _identified(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``variant``, and the distinct ones that have an id.
+
+    Every run carries its variant, so where no id repeats that is 0 and compresses to nothing.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    is_unique = rows.dropna().groupBy("doc_id").count().where("count > 1").isEmpty()
+    texts = rows.withColumn("variant", F.lit(0) if is_unique else F.hash("text"))
+    return texts, texts.dropna() if is_unique else texts.dropna().distinct()
+
+
 def _with_runs(texts: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """Hashing the narrow side spares sorting the texts."""
     return texts.join(listed.hint("shuffle_hash"), DOCUMENT, how)
@@ -152,14 +162,12 @@ def remove_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSetti
     like a null or empty one, is kept whole, and a row without an id neither loses nor takes anything.
     """
     ship_package(docs.sparkSession)
-    text = whole_text().cast("binary")
-    texts = docs.select(F.col("doc_id").cast("long"), F.hash(text).alias("variant"), text.alias("text"))
-    known = texts.where(F.col("doc_id").isNotNull())
+    texts, known = _identified(docs)
     cut, remove = (partial(work, min_bytes=settings.min_bytes) for work in (_cut_excerpts, _remove))
     with releasing_shuffles(docs.sparkSession):
         routed = route(known, settings)
         buckets = settings.buckets_for(routed, 2 * F.expr("aggregate(runs.count, 0L, (sum, more) -> sum + more)"))
         excerpts = _with_runs(known, routed, "inner").mapInArrow(cut, from_arrow_schema(_EXCERPT))
         shards = excerpts.withColumn("bucket", F.pmod(F.xxhash64("shard"), F.lit(buckets)))
-        repeats = runs_by_document(shards, partial(_find_repeats, settings=settings), SPAN)
+        repeats = runs_by_document(shards, partial(_find_repeats, settings=settings), SPAN, buckets)
     return _with_runs(texts, repeats, "left").mapInArrow(remove, _RESULT)
