@@ -32,7 +32,7 @@ def test_the_cleaning_job_fills_before_it_limits_and_reports_what_it_did(spark,
     cleaned = jobs.clean_daily_observations(spark, write_table(tmp_path, "daily_observations", rows, schema), tmp_path)
     assert column(cleaned, "temperature_2m_max") == [0, 40, 50]
     stored = read_table(spark, str(tmp_path), "cleaned_daily")
-    assert stored.columns == [*DAILY.cleaned_columns, "visibility"]
+    assert stored.columns == [*DAILY.cleaned_columns, "visibility", "in_year"]
     assert column(stored, "visibility") == [2, 3, 4]
     assert read_table(spark, str(tmp_path), "daily_repairs").first().asDict() == {
         "rows_read": 4,
