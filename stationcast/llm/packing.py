@@ -190,7 +190,8 @@ def pack(docs: DataFrame, settings: PackingSettings = PackingSettings()) -> Data
     restart with every segment, and after ``n_tokens`` follow end ids at position 0. ``cu_seqlens`` runs from
     0 to ``n_tokens`` over the segments. For each of these, ``doc_ids`` and ``doc_offsets`` say where it was
     cut from, and ``doc_numbers`` tells apart the pool's rows even if their ids are null or repeated.
-    A null or empty text is just its end id, and repeated rows are packed as often as they occur.
+    A null or empty text is just its end id, and repeated rows are packed as often as they occur. A word of
+    over 4,096 bytes is encoded in parts of that size, which may add tokens but loses nothing.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

@@ -62,7 +62,8 @@ def encode(docs: DataFrame, sampling: Sampling = Sampling(), key: str = "doc_id"
     """Replace ``text`` by ``piece_ids``: null for null, and no ids for an empty text.
 
     The ids depend only on the text, the row's ``key`` and ``sampling``, not on partitioning or retries.
-    Repeated rows therefore get equal ids, and null is a key like any other.
+    Repeated rows therefore get equal ids, and null is a key like any other. A word of over 4,096 bytes
+    is sampled in parts of that size.
     """
     ship_package(docs.sparkSession)
     text = F.col("text").cast("string")

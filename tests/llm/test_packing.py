@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,6 +40,13 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(texts):
     assert ids.tolist() == [token for one in expected for token in one]
 
 
+@pytest.mark.parametrize("character", "z \né😀")
+def test_a_word_of_megabytes_is_encoded_without_loss(character):
+    text = "." + character * 1_200_000 + "."
+    ids, _ = packing.tokenize(pa.array([text]), encoding())
+    assert encoding().decode(ids[:-1].tolist()) == text
+
+
 def test_stored_sequences_give_back_every_row(spark, tmp_path):
     rows = [*awkward_rows(), *((100 + n, prose(n, random.Random(n).randint(1, 90))) for n in range(300))]
     options = packing.PackingSettings(length=128, pool_tokens=8000)

@@ -51,6 +51,12 @@ def test_the_published_decoder_reads_the_ids_and_batches_do_not_matter(texts):
     assert together == [sample([text], [seed])[0] for seed, text in enumerate(spaced)]
 
 
+@pytest.mark.parametrize("word", ["z", " ", "ré"])
+def test_a_word_of_megabytes_is_sampled_without_loss(word):
+    text = "r" + word * 1_000_000
+    assert LIBRARY.decode(list(*sample([text], [0]))) == text
+
+
 def test_awkward_rows_come_back_unchanged(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     decoded = pieces.decode(pieces.encode(docs))
