@@ -65,7 +65,9 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        key, salt = F.xxhash64(*on), f"salt_{uuid.uuid4().hex}"
+        # Equal keys must hash alike on both sides, also where one has them as int and the other as bigint.
+        types, salt = dict(self.table.dtypes), f"salt_{uuid.uuid4().hex}"
+        key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
         counted = rows.groupBy(key.alias("key")).count().where(F.col("count") > HOT_ROWS)
         listed = counted.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
         hot = materialize(listed.selectExpr(f"struct(key, ceil(count / {HOT_ROWS}) AS parts) AS {salt}"), "hot-keys")

@@ -35,3 +35,8 @@ def test_only_the_entries_of_hot_keys_are_copied(sides, monkeypatch):
     monkeypatch.setattr(type(entries), "hint", watched)
     Lookup(entries, is_small=False).join(rows, ["key"], ["number"])
     assert Counter(row.key for row in shuffled[0].collect()) == {"hot": 5, "cold": 1, "unused": 1}
+
+
+def test_a_hot_key_matches_across_integer_widths(spark, sides):
+    rows, entries = spark.range(50).selectExpr("id", "7L AS key"), table(spark, [(7, 1)], "key int, value int")
+    assert Lookup(entries, is_small=False).join(rows, ["key"], ["id"], "inner").count() == 50
