@@ -87,7 +87,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = Output(spark, output_dir).path("archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     records = warc.read_archives(spark, folder)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
