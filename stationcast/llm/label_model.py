@@ -15,6 +15,9 @@ from stationcast.llm.voters import CLEAN, TOXIC
 _VOTES = 3
 _STEPS = 100
 
+# How many times as much all labelled documents count as all unlabelled ones.
+_LABEL_WEIGHT = 10
+
 # Imagined documents that keep every chance away from 0 and pull rare pairs of votes towards independence.
 _PRIOR_DOCUMENTS = 1.0
 
@@ -32,10 +35,10 @@ class LabelModel:
     def fit(cls, patterns: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray) -> "LabelModel":
         """Fit to how often each row of votes occurs without a label, and with each of the two labels.
 
-        Labels are optional. However few, they weigh as much as the rest, which keeps the hidden class from
-        drifting to some other trait that the voters share.
+        Labels are optional. However few, they outweigh the rest (Nigam et al., 2000), which keeps the hidden
+        class from drifting to some other trait that the voters share.
         """
-        anchors = labelled * max(unlabelled.sum() / max(labelled.sum(), 1), 1)
+        anchors = labelled * max(_LABEL_WEIGHT * unlabelled.sum() / max(labelled.sum(), 1), 1)
         toxic = _first_guess(patterns, unlabelled + labelled.sum(axis=1))
         for _ in range(_STEPS):
             model = cls._maximise(patterns, anchors + unlabelled[:, None] * np.column_stack([1 - toxic, toxic]))
