@@ -1,9 +1,9 @@
 """Finding the components within groups of any size, without ever listing pairs.
 
 A group's members are compared in tiles of bounded size, and only a spanning forest leaves each tile. A
-large group is dealt into blocks, and its least node visits them all. Whatever joins that node is one
-component already, which settles a group of near copies in linear time. Only the members left over still
-meet every block, so no link that could change a component is missed.
+large group is dealt into blocks, and a few pivots visit them all, which joins a group of near copies in
+linear time. Only the members that then lie outside the group's largest component still meet every
+block, so no link that could change a component is missed.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import flat_bytes, offsets_of
@@ -27,6 +27,7 @@ type Comparison = Callable[[Sequence[np.ndarray], np.ndarray], np.ndarray]
 # A member takes one place in a block, or one for each so much of its size.
 _SIZE_PER_PLACE = 2048
 
+_PIVOTS = 4
 _TILES_PER_BATCH = 1024
 
 
@@ -49,25 +50,20 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 def _span_tiles(batches: Iterable[pa.RecordBatch], compare: Comparison) -> Iterator[pa.RecordBatch]:
     def forest(rows: Iterable[tuple]) -> np.ndarray:
-        groups, _, nodes, sizes, payloads = zip(*rows, strict=True)
-        return np.array([groups, nodes, np.array(nodes)[_first_reachable(compare(payloads, np.array(sizes)))]])
+        _, _, nodes, sizes, payloads = zip(*rows, strict=True)
+        return np.array([nodes, np.array(nodes)[_first_reachable(compare(payloads, np.array(sizes)))]])
 
     tiles = groupby((row for batch in batches for row in _rows(batch)), itemgetter(0, 1))
     for forests in batched((forest(rows) for _, rows in tiles), _TILES_PER_BATCH):
-        yield pa.record_batch(list(np.hstack(forests)), ["group", "node", "root"])
+        yield pa.record_batch(list(np.hstack(forests)), ["node", "root"])
 
 
 def _span(members: DataFrame, tiles: str, payloads: DataFrame, compare: Comparison) -> DataFrame:
-    """For each member in each of its ``tiles``, the least node that it reaches there."""
+    """Links from each member to the least node that it reaches in each of its ``tiles``."""
     loaded = join_large(members, payloads, ["node"])
     seated = loaded.selectExpr("group", f"explode({tiles}) AS tile", "node", "size", "payload")
     ordered = seated.repartition("group", "tile").sortWithinPartitions("group", "tile", "node")
-    return ordered.mapInArrow(partial(_span_tiles, compare=compare), "group long, node long, root long")
-
-
-def _block_count(block_places: int) -> Column:
-    places = F.sum(F.greatest(F.col("size") / _SIZE_PER_PLACE, F.lit(1.0)))
-    return F.least(F.ceil(places / block_places), F.count("*"))
+    return ordered.mapInArrow(partial(_span_tiles, compare=compare), "node long, root long").where("node != root")
 
 
 def link_within(members: DataFrame, payloads: DataFrame, compare: Comparison, block_places: int) -> DataFrame:
@@ -76,18 +72,27 @@ def link_within(members: DataFrame, payloads: DataFrame, compare: Comparison, bl
     ``members`` is a stored table of ``group``, ``node`` and ``size``, and ``payloads`` one of ``node`` and ``payload``.
     """
     by_group = partial(Lookup.join, on=["group"], spread_by=["node"])
-    layouts = members.groupBy("group").agg(_block_count(block_places).alias("blocks"), F.min("node").alias("pivot"))
+    places = f"sum(least(ceil(size / {_SIZE_PER_PLACE}), {block_places}))"
+    pivots = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(_PIVOTS)))
+    layouts = members.groupBy("group").agg(F.expr(f"ceil({places} / {block_places}) AS blocks"), pivots.alias("pivots"))
     large = Lookup.computed(layouts.where("blocks > 1"))
     dealt = by_group(large, members).withColumn("block", F.expr("coalesce(pmod(xxhash64(node), blocks), 0)"))
-    own_blocks = "if(node = pivot, sequence(0, blocks - 1), array(block))"
-    forest = materialize(_span(dealt, own_blocks, payloads, compare), "forest")
-
-    left_over = by_group(large, forest, how="inner").where("root != pivot").select(*forest.columns)
-    if not left_over.isEmpty():
-        marked = materialize(join_large(dealt.where("blocks > 1"), left_over, ["group", "node"], "left"), "left-over")
-        turns = marked.where("root IS NOT NULL").groupBy("group").agg(_block_count(block_places).alias("turns"))
-        hosting = "transform(sequence(0, turns - 1), turn -> turn * blocks + block)"
-        visiting = "transform(sequence(0, blocks - 1), other -> pmod(hash(node), turns) * blocks + other)"
-        meetings = f"if(root IS NULL, {hosting}, array_union({hosting}, {visiting}))"
-        forest = forest.union(_span(by_group(Lookup.computed(turns), marked, how="inner"), meetings, payloads, compare))
-    return connected_components(forest.where("node != root").select("node", "root"))
+    own_blocks = "if(array_contains(pivots, node), sequence(0, blocks - 1), array(block))"
+    links = connected_components(_span(dealt, own_blocks, payloads, compare))
+    if large.table.isEmpty():
+        return links
+
+    rooted = join_large(dealt.where("blocks > 1"), links, ["node"], "left")
+    classed = materialize(rooted.withColumn("root", F.coalesce("root", "node")), "classed")
+    components = classed.groupBy("group", "root").agg(F.expr(f"{places} AS places"))
+    turns = F.expr(f"ceil((sum(places) - max(places)) / {block_places}) AS turns")
+    summaries = components.groupBy("group").agg(F.max_by("root", "places").alias("largest"), turns)
+    divided = Lookup.computed(summaries.where("turns > 0"))
+    if divided.table.isEmpty():
+        return links
+
+    hosting = "transform(sequence(0, turns - 1), turn -> turn * blocks + block)"
+    visiting = "transform(sequence(0, blocks - 1), other -> pmod(hash(node), turns) * blocks + other)"
+    meetings = f"if(root = largest, {hosting}, array_union({hosting}, {visiting}))"
+    further = _span(by_group(divided, classed, how="inner"), meetings, payloads, compare)
+    return connected_components(links.union(further))
