@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import as_binary, as_lists, bounded, runs, spread
@@ -22,6 +22,7 @@ from stationcast.llm.setsketch import REGISTER_TYPE, estimate_jointly, sketch_se
 from stationcast.llm.shingles import shingle_sets
 from stationcast.llm.tiles import link_within
 from stationcast.operators.lookup import Lookup, join_large
+from stationcast.operators.reshape import union_all
 from stationcast.runtime.scratch import materialize
 from stationcast.runtime.session import releasing_shuffles
 from stationcast.runtime.shipping import ship_package
@@ -116,29 +117,45 @@ def _load_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, similarity:
     return materialize(found.mapInArrow(listing, "node long, payload array<long>"), "sets")
 
 
-def _without_loners(
+def _rare_shingle_groups(sets: DataFrame, most: int) -> DataFrame:
+    """Each ``group`` of at most ``most`` nodes that are the only ``holders`` of some ``shingles``."""
+    entries = sets.selectExpr("node", "bigint(size(payload)) AS size", "explode(payload) AS shingle")
+    common = Lookup.computed(entries.groupBy("shingle").count().where(F.col("count") > most))
+    rare, own = common.join(entries, ["shingle"], spread_by=["node"], how="left_anti"), Window.partitionBy("shingle")
+    held = rare.withColumns({"group": F.bit_xor(F.xxhash64("node")).over(own), "holders": F.count("*").over(own)})
+    return materialize(held.groupBy("group", "node", "size", "holders").agg(F.count("*").alias("shingles")), "rare")
+
+
+def _relieve_crowds(
     members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], similarity: Similarity
 ) -> DataFrame:
-    """Thin the buckets that a common passage has crowded, without losing a link.
+    """Empty the buckets that a common passage has crowded with unlike documents, without losing a link.
 
-    If too many of a document's shingles occur in no other document of these buckets, it has no partner there.
+    A partner lacks at most a few ``spare`` shingles of a document, so it has one of any more than these
+    (prefix filtering: Chaudhuri et al., 2006). A document with that many rare shingles therefore leaves its
+    crowded buckets for the small groups that share the rarest of them.
     """
     crowded = Lookup.computed(members.groupBy("group").count().where(F.col("count") > similarity.block_places))
     if crowded.table.isEmpty():
         return members
-    marked = crowded.join(members, ["group"], spread_by=["node"])
-    shingles = load_sets(marked.where("count IS NOT NULL")).select("node", F.explode("payload").alias("shingle"))
-    owners = shingles.groupBy("shingle").agg(F.when(F.count("*") == 1, F.min("node")).alias("node")).dropna()
-    counted = join_large(marked, owners.groupBy("node").agg(F.count("*").alias("own")), ["node"], "left")
-    hopeful = counted.where(f"count IS NULL OR 100 * (size - coalesce(own, 0)) >= {similarity.percent} * size")
-    return materialize(hopeful.select(*members.columns), "members")
+    inside, outside = (crowded.join(members, ["group"], ["node"], how) for how in ("left_semi", "left_anti"))
+    rare = _rare_shingle_groups(load_sets(inside), similarity.block_places)
+    rarest = rare.selectExpr(
+        "*",
+        f"size - ceil({similarity.percent} * size / 100) AS spare",
+        "sum(shingles) OVER (PARTITION BY node) AS total",
+        "sum(shingles) OVER (PARTITION BY node ORDER BY holders, group) - shingles AS rarer",
+    ).where("total > spare AND rarer <= spare")
+    staying = join_large(inside, rarest, ["node"], "left_anti")
+    regrouped = join_large(rare, rarest.where("holders > 1"), ["group"], "left_semi")
+    return materialize(union_all([outside, staying, regrouped]).select(*members.columns).distinct(), "members")
 
 
 def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of each ``node`` that is not the first of its class."""
     load_sets = partial(_load_sets, docs=docs, nodes=nodes, similarity=similarity)
     screen, verify = (partial(compare, similarity=similarity) for compare in (_are_plausible, _are_linked))
-    members = _without_loners(_band_members(nodes, similarity), load_sets, similarity)
+    members = _relieve_crowds(_band_members(nodes, similarity), load_sets, similarity)
     near = link_within(members, nodes.select("node", "payload"), screen, similarity.block_places)
     ends = near.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()
     neighbours = materialize(join_large(ends, nodes.select("node", "size"), ["node"]), "neighbours")

@@ -6,11 +6,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from stationcast.llm import setsketch
+from stationcast.llm import near_duplicates, setsketch
 from stationcast.llm.arrays import offsets_of, scramble
 from stationcast.llm.components import connected_components
 from stationcast.llm.corpus import WORD
 from stationcast.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from stationcast.llm.tiles import link_within
 from stationcast.runtime.local import small_table
 from tests.llm.corpora import awkward_rows, documents, edited, prose, tally, with_clashing_columns
 
@@ -42,6 +43,7 @@ def mixed_corpus():
     texts += [edited(original, seed, seed % 9) for seed in range(60)]
     texts += [f"{passage} {prose(seed, seed % 40 + 8)}" for seed in range(50)]
     texts += [" ".join(prose(-shorter, 103).split()[:kept]) for shorter in (83, 82) for kept in (103, shorter)]
+    texts += [edited(f"{passage} {prose(seed // 3 + 500, 45)}", seed, seed % 3) for seed in range(60)]
     texts += ["Two WORDS", "two\twords ", "words two", "É", "é"]
     ids = random.Random(0).sample(range(100, 10_000), len(texts))
     return [*awkward_rows(), *zip(ids, texts, strict=True)]
@@ -80,6 +82,20 @@ def test_no_link_is_lost_when_groups_outgrow_their_tiles(spark, as_if_huge):
     assert tally(find_near_duplicates(documents(spark, rows), Similarity(4, block_places=6))) == by_all_pairs(rows, 4)
 
 
+def test_twins_that_share_a_passage_are_never_compared_all_with_all(spark, monkeypatch):
+    passage, largest = prose("passage", 120), []
+    rows = [(number, edited(f"{passage} {prose(number // 2, 60)}", number, number % 2)) for number in range(400)]
+
+    def measured(members, *others):
+        largest.append(members.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return link_within(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "link_within", measured)
+    found = find_near_duplicates(documents(spark, rows), Similarity(block_places=16))
+    assert tally(found, "doc_id", "component_id") == Counter((number, number - number % 2) for number in range(400))
+    assert max(largest) <= 16
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, [*awkward_rows(), (5, edited(prose(4, 80), 0, 1))]))
     kept = drop_near_duplicates(docs)
