@@ -167,16 +167,18 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     can_link = F.expr("size > 0 AND key.id IS NOT NULL")
     with releasing_shuffles(docs.sparkSession):
         sketches = materialize(sketch_documents(docs, similarity), "sketches")
-        distinct = sketches.where(can_link).groupBy("digest", "size", "payload").agg(F.min("key").alias("key"))
+        equal_sets = sketches.where(can_link).groupBy("digest", "size", "payload")
+        distinct = equal_sets.agg(F.min("key").alias("key"), F.count("*").alias("rows"))
         # Nodes are numbered in order of their ids, so that a component's least node is its first document.
         nodes = materialize(distinct.orderBy("key").withColumn("node", F.monotonically_increasing_id()), "nodes")
         linked = _link(docs, nodes, similarity)
         named = nodes.selectExpr("node AS root", "key AS first")
         roots = Lookup.computed(join_large(named, linked.select("root").distinct(), ["root"]))
         firsts = join_large(nodes, roots.join(linked, ["root"], spread_by=["node"]), ["node"], "left")
-        classes = Lookup.computed(firsts.select("digest", F.coalesce("first", "key").alias("first")))
+        repeated = firsts.where("first IS NOT NULL OR rows > 1")
+        classes = Lookup.computed(repeated.select("digest", F.coalesce("first", "key").alias("first")))
     rows = classes.join(sketches.drop("payload"), ["digest"], spread_by=["key"])
-    return rows.select("key", "size", F.when(can_link, F.col("first")).otherwise(F.col("key")).alias("first"))
+    return rows.select("key", "size", F.coalesce(F.when(can_link, F.col("first")), "key").alias("first"))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
