@@ -154,6 +154,15 @@ def backtest_ridge_by_quarter(spark: SparkSession, data_dir: str, year: int = TE
     return small_table(spark, filter(None, folds), schema)
 
 
+def _saved(
+    spark: SparkSession, data_dir: str, model_dir: str | None, grain: Grain, tasks: Collection[str], horizon: int | None
+) -> tuple[Mapping[ModelKey, LinearModel], FeatureSet]:
+    """The chosen models and their features. Supplied models must cover all tasks unless some are named."""
+    store = ModelStore(spark, model_dir or data_dir)
+    models = store.linear(grain, tasks if tasks or model_dir else linear.TASKS, horizon)
+    return models, store.features_to_score(data_dir, grain)
+
+
 def score_linear_models(
     spark: SparkSession,
     data_dir: str,
@@ -168,9 +177,8 @@ def score_linear_models(
 
     By default every saved task is scored, at its least horizon. ``actual`` is the label that the model predicts.
     """
-    store = ModelStore(spark, model_dir or data_dir)
-    models = store.linear(grain, tasks, horizon)
-    scored = Examples(store.features_to_score(data_dir, grain).tested_on(period), models).predictions(models)
+    models, features = _saved(spark, data_dir, model_dir, grain, tasks, horizon)
+    scored = Examples(features.tested_on(period), models).predictions(models)
     predictions = scored.select(*KEY, "task", "country", "actual", "predicted", "probability", "error")
     return Output(spark, output_dir).write("linear_predictions", predictions, ["task"])
 
@@ -186,9 +194,8 @@ def evaluate_linear_models(
     period: Period = Period(),
 ) -> DataFrame:
     """Report how well the models that :func:`score_linear_models` would apply do, in scaled units."""
-    store = ModelStore(spark, model_dir or data_dir)
-    models = store.linear(grain, tasks, horizon)
-    measured = Examples(store.features_to_score(data_dir, grain).tested_on(period), models).scores(models)
+    models, features = _saved(spark, data_dir, model_dir, grain, tasks, horizon)
+    measured = Examples(features.tested_on(period), models).scores(models)
     scores = ("mae", "rmse", "r2", "mape", "accuracy", "precision_score", "recall", "f1", "auc")
     report = _as_table(spark, (found for found in measured.values() if found["n"]), ["task", "n", *scores])
     return Output(spark, output_dir).report("linear_evaluation", report)

@@ -127,7 +127,8 @@ def test_a_task_with_one_class_fails_alone(spark, tmp_path):
     found = {row.task: (row.status, row.train_rows, row.test_rows, row.f1 is None) for row in summary.collect()}
     assert found == {"rain": ("ok", 20, 5, False), "snow": ("failed", 20, 5, True)}
     with pytest.raises(ValueError, match="No linear model for snow"):
-        ModelStore(spark, folder).linear(DAILY, ["rain", "snow"])
+        jobs.score_linear_models(spark, folder)
+    assert jobs.score_linear_models(spark, folder, model_dir=folder).count() == 5
 
 
 def test_a_model_keeps_its_horizon_and_retraining_one_task_keeps_the_others(spark, small_dir, awkward_dir, tmp_path):
