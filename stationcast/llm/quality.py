@@ -38,6 +38,9 @@ RULES = {
 # How many bad documents a cutoff must catch for each good one that it loses; one proposal for each.
 EXCHANGE_RATES = (1000, 100, 10)
 
+# Proposals take good documents to be so much worse than they are, which leaves room for those not seen.
+MARGIN_LEVELS = 2
+
 _TOP_LEVEL = 100
 
 
@@ -129,6 +132,7 @@ def _propose(examples: DataFrame) -> DataFrame:
     placed = F.array(*(record(rule=F.lit(rule), level=level) for rule, level in _levels().items()))
     tallies = (
         examples.select("stratum", "good", F.inline(placed))
+        .withColumn("level", F.expr(f"if(good, least(level + {MARGIN_LEVELS}, {_TOP_LEVEL}), level)"))
         .groupBy("stratum", "rule", "level")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )

@@ -36,7 +36,7 @@ def test_stored_fingerprints_alone_show_a_small_change_of_a_long_text(spark):
     pairs = [(lines(range(5000)), lines(range(2, 5001))), (lines(range(5000)), lines(range(500, 5000)))]
     compared = fingerprints.compare_versions(versions(spark, pairs), "other")
     stored = versions(spark, compared.select("fingerprint", "other_fingerprint").collect())
-    assert all(len(fingerprint) < 1100 for row in stored for fingerprint in row)
+    assert all(len(fingerprint) < 1100 for row in stored.collect() for fingerprint in row)
     difference = fingerprints.subtract(*(fingerprints.from_text(F.col(name)) for name in ("text", "other")))
     small, large = (row.found for row in stored.select(fingerprints.peel(difference).alias("found")).collect())
     assert (small.complete, len(small.removed), len(small.added)) == (True, 2, 1)
