@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by connecting, shortcutting and altering edges at once (Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +8,25 @@ from stationcast.runtime.scratch import materialize
 
 
 def _unsettled(links: DataFrame) -> Lookup:
-    """The ``least`` neighbour of each node that points to a smaller one and has another link as well."""
-    ends = links.selectExpr("inline(array(struct(node AS at, root AS least), struct(root AS at, null AS least)))")
-    tallies = ends.groupBy("at").agg(F.min("least").alias("least"), F.count("*").alias("degree"))
-    return Lookup.computed(tallies.where("least IS NOT NULL AND degree > 1").drop("degree"))
+    """The ``parent``, or least neighbour, of each node that has several smaller neighbours or one on either side."""
+    ends = links.selectExpr("stack(2, node, root, root, null) AS (at, smaller)")
+    is_unsettled = F.expr("min(smaller) < max(smaller) OR count(smaller) BETWEEN 1 AND count(*) - 1")
+    return Lookup.computed(ends.groupBy("at").agg(F.when(is_unsettled, F.min("smaller")).alias("parent")).dropna())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links (``node``, ``root``) with ``node > root`` into one from each node to its component's least.
 
-    That node itself gets no row. The steps needed grow with the logarithm of a component's size, each
-    is stored, and no step gathers the neighbours of a node in one place.
+    That node itself gets no row. In each step, a node's link to its parent moves on to its grandparent,
+    and any other link moves to the parents of its two ends. The steps needed grow about with the logarithm
+    of a component's size. Each is stored, none adds links, and none gathers a node's neighbours in one place.
     """
-    stars = materialize(links.distinct(), "links")
-    while not (unsettled := _unsettled(stars)).table.isEmpty():
-        # Larger neighbours move to their node's least neighbour; then the smaller ones and the node itself do.
-        hooked = unsettled.join(stars.selectExpr("node", "root AS at"), ["at"], spread_by=["node"])
-        moved = materialize(hooked.selectExpr("node", "least(at, least) AS root"), "links")
-        several = moved.groupBy("node").agg(F.nullif(F.min("root"), F.max("root")).alias("least")).dropna()
-        gathered = Lookup.computed(several).join(moved, ["node"], spread_by=["root"])
-        relinked = gathered.selectExpr("if(root > least, root, node) AS node", "least(root, least) AS root")
-        stars = materialize(relinked.distinct(), "links")
-    return stars
+    links = materialize(links, "links")
+    while not (parents := _unsettled(links)).table.isEmpty():
+        for end, other in ("node", "root"), ("root", "node"):
+            own = parents.select(F.col("at").alias(end), F.col("parent").alias(f"{end}_parent"))
+            links = own.join(links, [end], spread_by=[other])
+        ends = F.expr("if(node_parent < root, node_parent, node)"), F.coalesce("root_parent", "root")
+        moved = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+        links = materialize(moved.where("node > root"), "links")
+    return materialize(links.distinct(), "components")
