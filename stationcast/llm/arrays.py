@@ -23,6 +23,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
         sizes = measure(batch[column]).fill_null(0).to_numpy()
         for start, length in zip(*runs(offsets_of(sizes)[:-1] // limit), strict=True):
             yield batch.slice(start, length)
+        # Arrow keeps freed memory for itself, and a worker outlives its task.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
