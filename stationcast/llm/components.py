@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     and any other link moves to the parents of its two ends. The steps needed grow about with the logarithm
     of a component's size. Each is stored, none adds links, and none gathers a node's neighbours in one place.
     """
-    links = materialize(links, "links")
+    links = given = materialize(links.distinct(), "links")
     while not (parents := _unsettled(links)).table.isEmpty():
         for end, other in ("node", "root"), ("root", "node"):
             own = parents.select(F.col("at").alias(end), F.col("parent").alias(f"{end}_parent"))
@@ -29,4 +29,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = F.expr("if(node_parent < root, node_parent, node)"), F.coalesce("root_parent", "root")
         moved = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
         links = materialize(moved.where("node > root"), "links")
-    return materialize(links.distinct(), "components")
+    return given if links is given else materialize(links.distinct(), "components")
