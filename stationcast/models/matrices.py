@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from stationcast.runtime.scratch import checkpoint
 from stationcast.runtime.shipping import ship_package
 
-# At most this many partial results are added up in any one place.
+# At most this many partial results are added up in any one place, and fewer if they would exceed these bytes.
 FAN_IN = 64
+GATHERED_BYTES = 48 * 2**20
+
+PARTIALS = "part bigint, summary binary"
 
 Summary = TypeVar("Summary")
 
@@ -41,6 +44,25 @@ def total(summaries: Iterable[Summary | None]) -> Summary | None:
     return reduce(add, summaries, None)
 
 
+def as_partial(part: int, summary: Summary | None) -> pa.Table:
+    """One row of ``PARTIALS``."""
+    return pa.table({"part": [part], "summary": [pickle.dumps(summary)]})
+
+
+def add_partials(partials: DataFrame, count: int, summary_bytes: int = 1) -> Summary | None:
+    """The :func:`total` of ``PARTIALS`` numbered below ``count``, added on the executors in a fixed tree order."""
+    fan_in = min(max(GATHERED_BYTES // summary_bytes, 2), FAN_IN)
+
+    def add_siblings(siblings: pa.Table) -> pa.Table:
+        summaries = map(pickle.loads, siblings.sort_by("part")["summary"].to_pylist())
+        return as_partial(siblings["part"][0].as_py() // fan_in, total(summaries))
+
+    while count > fan_in:
+        partials = partials.groupBy(F.expr(f"part DIV {fan_in}")).applyInArrow(add_siblings, PARTIALS)
+        count = math.ceil(count / fan_in)
+    return total(pickle.loads(row.summary) for row in sorted(partials.collect(), key=lambda row: row.part))
+
+
 @dataclass(frozen=True)
 class Moments:
     """Row count, column means and centred cross products. They add up without cancellation."""
@@ -116,28 +138,20 @@ class Matrices:
         finally:
             blocks.unpersist()
 
-    def sum(self, summarise: Callable[[np.ndarray], Summary]) -> Summary | None:
-        """The :func:`total` of ``summarise`` over all matrices."""
-        return self.sum_partitions(lambda matrices: total(map(summarise, matrices)))
+    def sum(self, summarise: Callable[[np.ndarray], Summary], summary_bytes: int = 1) -> Summary | None:
+        """The :func:`total` of ``summarise`` over all matrices. Give ``summary_bytes`` if a summary is large."""
+        return self.sum_partitions(lambda matrices: total(map(summarise, matrices)), summary_bytes)
 
-    def sum_partitions(self, summarise: Callable[[Iterator[np.ndarray]], Summary]) -> Summary | None:
-        """The :func:`total` of ``summarise`` over all partitions, added in a fixed tree order."""
-        read, schema = self._reader(), "part bigint, summary binary"
+    def sum_partitions(
+        self, summarise: Callable[[Iterator[np.ndarray]], Summary], summary_bytes: int = 1
+    ) -> Summary | None:
+        """The :func:`total` of ``summarise`` over all partitions."""
+        read = self._reader()
 
         def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summary = pickle.dumps(summarise(read(batches)))
-            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "summary": [summary]})
-
-        def add_siblings(siblings: pa.Table) -> pa.Table:
-            summaries = map(pickle.loads, siblings.sort_by("part")["summary"].to_pylist())
-            parent = siblings["part"][0].as_py() // fan_in
-            return pa.table({"part": [parent], "summary": [pickle.dumps(total(summaries))]})
-
-        partials, count, fan_in = self.table.mapInArrow(summarise_partition, schema), self.partitions, FAN_IN
-        while count > fan_in:
-            partials = partials.groupBy(F.expr(f"part DIV {fan_in}")).applyInArrow(add_siblings, schema)
-            count = math.ceil(count / fan_in)
-        return total(pickle.loads(row.summary) for row in sorted(partials.collect(), key=lambda row: row.part))
+            yield from as_partial(TaskContext.get().partitionId(), summarise(read(batches))).to_batches()
+
+        return add_partials(self.table.mapInArrow(summarise_partition, PARTIALS), self.partitions, summary_bytes)
 
     def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
         decode = self.decode

@@ -6,11 +6,14 @@ from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A model lives whole on the driver and in every Python worker. A larger one is refused, never cut.
+MAX_MODEL_BYTES = 512 * 2**20
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of fitted parameters or settings. Going through Arrow needs no Python worker."""
@@ -27,6 +30,18 @@ def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def require_model_size(size: int, what: str) -> None:
+    """Refuse, before it is built or fetched, a model of more bytes than every worker can be given."""
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"{size:,} bytes of {what} are too many to send to every worker; at most {MAX_MODEL_BYTES:,}")
+
+
+def broadcast_at_most(spark: SparkSession, model: Any, size: int, what: str) -> Broadcast:
+    """Send a model whose arrays have ``size`` bytes to every worker."""
+    require_model_size(size, what)
+    return spark.sparkContext.broadcast(model)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks leave no executor idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
