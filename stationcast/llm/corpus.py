@@ -1,8 +1,14 @@
 """What the operators agree on about documents: their words, their identity and their labels."""
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.llm.arrays import bounded
+from stationcast.runtime.shipping import ship_package
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 KEY_TYPE = "struct<id: bigint, content: bigint>"
@@ -16,6 +22,17 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def per_text(docs: DataFrame, work: Callable[[pa.Array], pa.Array], result_type: str, batch_bytes: int) -> Column:
+    """A column that ``work`` computes from about ``batch_bytes`` of whole texts at a time. Null counts as empty."""
+    ship_package(docs.sparkSession)
+
+    def in_batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": texts}) for texts in columns)
+        return (work(batch["text"]) for batch in bounded(batches, "text", batch_bytes))
+
+    return F.arrow_udf(in_batches, result_type)(whole_text())
+
+
 def document_key(*more: Column | str) -> Column:
     """Identifies a row even where ids are null or repeated. Rows equal in id, text and ``more`` share it."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(whole_text(), *more).alias("content"))

@@ -6,7 +6,20 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.llm import mixing, near_duplicates, packing, pieces, quality, secret_scan, substrings, toxicity, warc
+from stationcast.llm import (
+    mixing,
+    near_duplicates,
+    packing,
+    periodic_runs,
+    pieces,
+    quality,
+    quality_classifier,
+    secret_scan,
+    substrings,
+    toxicity,
+    warc,
+    whitening,
+)
 from stationcast.sources.tables import Output, read_table, table_path
 
 
@@ -100,3 +113,20 @@ def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the first of its class, where links need 80% of the four-word shingles in common."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicates.find_near_duplicates(docs, near_duplicates.Similarity(shingle_words=4))
+
+
+def classify_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its learned quality score, and whether its label, if it has one, was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, read_training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def collapse_periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the stretches in which it repeats itself, and its text with each cut to one period."""
+    return periodic_runs.find_runs(read_table(spark, data_dir, "documents")).select("doc_id", "runs", "collapsed")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings, each with a ``whitened`` vector of uncorrelated entries of variance 1."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
