@@ -2,12 +2,12 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.grains import DAILY, GRAINS, HOURLY, Grain
@@ -39,8 +39,7 @@ _log = logging.getLogger(__name__)
 # The stored bytes of archive answers that one wave of a load takes on.
 WAVE_BYTES = 32 * 2**30
 
-# If more cities of a wave cannot be written, the fault is not theirs, and the wave fails as a whole.
-MAX_FAILED_CITIES = 20
+_SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 
 def parsed_payloads(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
@@ -77,43 +76,49 @@ def ingest_hourly_archive(spark: SparkSession, data_dir: str, output_dir: str |
     return _ingest_archive(spark, data_dir, HOURLY, output_dir)
 
 
-def _write_cities(parsed: DataFrame, output: Output, on_failure: Callable[[str, Exception], None]) -> None:
-    """Write both grains. If that fails, halve the cities until those that cannot be written stand alone."""
-    try:
-        side_by_side(output.spark, *(partial(_write_readings, parsed, grain, output) for grain in GRAINS))
-    except (PySparkException, Py4JJavaError) as failure:
-        place = F.xxhash64("city")
-        first, last, city = parsed.agg(F.min(place), F.max(place), F.min("city")).first()
-        if first == last:
-            on_failure(city, failure)
-            return
-        is_lower = place <= (first + last) // 2
-        for half in is_lower, ~is_lower:
-            _write_cities(parsed.where(half), output, on_failure)
+def _reading_count() -> Column:
+    return sum(archive.reading_count(grain) for grain in GRAINS)
 
 
-def _load_wave(payloads: DataFrame, catalog: Lookup, output: Output, ledger_dir: str) -> None:
-    """Write both grains of some cities, and only then record them in the ledger."""
-    unwritten: list[str] = []
+def _write_in_groups(parsed: DataFrame, output: Output) -> Iterator[tuple[DataFrame, str | None]]:
+    """Write both grains, and yield each group of cities as soon as it is settled, with the error if it failed.
+
+    A group that cannot be written is halved until the cities at fault stand alone, however many they are.
+    Before one is blamed, a probe shows whether the target takes any write at all; if not, its error ends the wave.
+    """
+    place, groups = F.xxhash64("city"), [parsed]
+    while groups:
+        group = groups.pop()
+        try:
+            if not (filled := group.where(_reading_count() > 0)).isEmpty():
+                side_by_side(output.spark, *(partial(_write_readings, filled, grain, output) for grain in GRAINS))
+        except _SPARK_FAILURES as failure:
+            first, last, city = group.agg(F.min(place), F.max(place), F.min("city")).first()
+            if first < last:
+                middle = (first + last) // 2
+                groups += [parsed.where(place.between(middle + 1, last)), parsed.where(place.between(first, middle))]
+                continue
+            probes = (partial(station_csv.probe, output.spark, output.path(grain.name)) for grain in GRAINS)
+            side_by_side(output.spark, *probes)
+            _log.error("City %r could not be written; it stays pending", city, exc_info=failure)
+            yield group, " ".join(str(failure).splitlines()[:2])
+        else:
+            yield group, None
 
-    def give_up(city: str, failure: Exception) -> None:
-        _log.error("City %r could not be written; it stays pending", city, exc_info=failure)
-        unwritten.append(city)
-        if len(unwritten) > MAX_FAILED_CITIES:
-            raise failure
 
+def _load_wave(payloads: DataFrame, catalog: Lookup, output: Output, ledger_dir: str) -> None:
+    """Write both grains of some cities. Each group enters the ledger only after its write, but right after it."""
     with temporary_tables(output.spark):
         parsed = materialize(archive.parse_payloads(payloads, catalog), "payloads")
-        readings = sum(archive.reading_count(grain) for grain in GRAINS)
-        if not parsed.where(readings > 0).isEmpty():
-            _write_cities(parsed.where(readings > 0), output, give_up)
-        is_done = (F.sum(readings) > 0) & ~F.col("city").isin(unwritten)
-        entries = parsed.groupBy("city").agg(
-            F.when(is_done, ledger.DONE).otherwise(ledger.FAILED).alias("status"),
-            F.count("*").alias("payloads"),
-            F.count_if(F.col("status") != archive.ACCEPTED).alias("rejected"),
-        )
-        ledger.record(entries, ledger_dir)
+        for group, error in _write_in_groups(parsed, output):
+            is_done = (F.sum(_reading_count()) > 0) & (error is None)
+            entries = group.groupBy("city").agg(
+                F.when(is_done, ledger.DONE).otherwise(ledger.FAILED).alias("status"),
+                F.count("*").alias("payloads"),
+                F.count_if(F.col("status") != archive.ACCEPTED).alias("rejected"),
+                F.lit(error).cast("string").alias("error"),
+            )
+            ledger.record(entries, ledger_dir)
 
 
 def _wave_count(spark: SparkSession, data_dir: str) -> int:
@@ -132,7 +137,7 @@ def _load_pending(spark: SparkSession, data_dir: str, output: Output, ledger_dir
         for wave in sorted(pending.agg(F.collect_set("wave")).first()[0]):
             try:
                 _load_wave(spread(pending.where(F.col("wave") == wave)), catalog, output, ledger_dir)
-            except (PySparkException, Py4JJavaError) as failure:
+            except _SPARK_FAILURES as failure:
                 _log.exception("Wave %d failed; its cities stay pending", wave)
                 failures.append(failure)
     if failures:

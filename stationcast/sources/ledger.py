@@ -13,8 +13,8 @@ _SCHEMA = "city string, status string, payloads bigint, rejected bigint, recorde
 
 
 def record(entries: DataFrame, folder: str) -> None:
-    """Append (city, status, payloads, rejected) rows, as JSON lines that a person can read."""
-    stamped = entries.select("city", "status", "payloads", "rejected", F.unix_micros(F.now()).alias("recorded_at"))
+    """Append (city, status, payloads, rejected) rows with any ``error``, as JSON lines that a person can read."""
+    stamped = entries.withColumn("recorded_at", F.unix_micros(F.now()))
     stamped.write.mode("append").json(folder)
 
 

@@ -1,5 +1,7 @@
 """Station CSV files: reading downloaded ones, whose headers differ, and publishing our own."""
 
+import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +11,7 @@ from stationcast.functions.text import as_code, csv_fields, folder_name, parse_n
 from stationcast.grains import Grain
 from stationcast.operators.lookup import Lookup
 from stationcast.operators.reshape import spread, task_count
+from stationcast.runtime import files
 from stationcast.runtime.session import listing_in_bulk
 from stationcast.sources.tables import schema_text
 
@@ -51,6 +54,17 @@ def write_per_station(rows: DataFrame, grain: Grain, folder: str, keep_other_sta
     )
 
 
+def probe(spark: SparkSession, folder: str) -> None:
+    """Have an executor write a line of no station under ``folder``, which fails if nothing can be written there.
+
+    It goes to a new subfolder that readers ignore, and that alone is removed again.
+    """
+    trial = posixpath.join(folder, f"_probe-{uuid.uuid4().hex}")
+    spark.range(0, 1, numPartitions=1).write.csv(trial)
+    system, location = files.locate(spark, trial)
+    system.delete(location, True)
+
+
 def read_per_station(spark: SparkSession, grain: Grain, folder: str) -> DataFrame:
     """Read what :func:`write_per_station` wrote. A changed header or a damaged line is an error."""
     reader = spark.read.schema(schema_text(grain.reading_types | {STATION_FOLDER: "string"}))

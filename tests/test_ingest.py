@@ -119,6 +119,43 @@ def test_a_city_that_cannot_be_written_fails_alone_and_is_tried_again(spark, tmp
     assert column(ingest.load_archive(spark, folder, tmp_path), "status", order="city") == ["done"] * 8
 
 
+def refusing(cities, monkeypatch):
+    """Make every write fail that has a row of one of ``cities``."""
+    write = ingest._write_readings
+
+    def refuse(parsed, grain, output):
+        if not parsed.where(parsed.city.isin(cities)).isEmpty():
+            raise PySparkException("no permission for this folder")
+        if grain == DAILY:
+            write(parsed, grain, output)
+
+    monkeypatch.setattr(ingest, "_write_readings", refuse)
+
+
+def test_however_many_cities_cannot_be_written_the_others_are_done(spark, tmp_path, monkeypatch):
+    cities = [f"City {number}" for number in range(60)]
+    folder = write_payloads(tmp_path, *((city, 200, ONE_DAY) for city in cities))
+    write_stations(tmp_path, *cities)
+    refusing(cities[:25], monkeypatch)
+    report = ingest.load_archive(spark, folder, tmp_path, waves=1)
+    found = {row.city: (row.status, row.daily_rows) for row in report.collect()}
+    assert found == dict.fromkeys(cities[:25], ("failed", 0)) | dict.fromkeys(cities[25:], ("done", 1))
+    assert spark.read.json(str(tmp_path / "ledger")).where("error LIKE 'no permission%'").count() == 25
+    assert not list(tmp_path.rglob("_probe*"))
+
+
+def test_a_target_that_breaks_ends_the_wave_but_keeps_the_groups_already_written(spark, tmp_path, monkeypatch):
+    folder = write_payloads(tmp_path, *((city, 200, ONE_DAY) for city in "ABCD"))
+    by_hash = read_table(spark, folder, "archive_payloads").selectExpr("city", "xxhash64(city) AS place")
+    *written, last = column(by_hash, "city", order="place")
+    refusing([last], monkeypatch)
+    (tmp_path / "hourly").write_text("A file is in the way of the folder.")
+    with pytest.raises(RuntimeError, match="1 of 1 waves failed"):
+        ingest.load_archive(spark, folder, tmp_path, waves=1)
+    entries = ledger.latest_entries(spark, str(tmp_path / "ledger"))
+    assert dict(entries.select("city", "status").collect()) == dict.fromkeys(written, "done")
+
+
 def _read_field(text, kind):
     forms = {"date": (r"\d{4}-\d\d-\d\d", date), "timestamp_ntz": (r"\d{4}-\d\d-\d\dT\d\d:\d\d", datetime)}
     try:
