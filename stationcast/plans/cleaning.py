@@ -12,7 +12,7 @@ from stationcast.operators import cleaning, profiling
 from stationcast.operators.series import Series
 from stationcast.plans import inputs
 from stationcast.runtime.local import side_by_side, small_table
-from stationcast.sources.cleaned import write_cleaned
+from stationcast.sources.cleaned import RawTable, write_cleaned
 from stationcast.sources.tables import Output, read_observations
 
 __all__ = [
@@ -36,11 +36,11 @@ def _clean(spark: SparkSession, data_dir: str, grain: Grain, output_dir: str | N
 
     The reports are counted on the rows as they are written, so they cost no pass of their own.
     """
-    raw = read_observations(spark, data_dir, grain)
-    informative, noise = profiling.drop_noise(raw, keep=(*grain.cleaned_columns, "fetched_at"))
+    raw, output, counters = RawTable.open(spark, data_dir, grain), Output(spark, output_dir), Observation()
+    profile = partial(profiling.drop_noise, raw.rows, keep=(*grain.cleaned_columns, "fetched_at"))
+    (informative, noise), source = side_by_side(spark, profile, partial(raw.record_in, output))
     extra = [name for name in informative.columns if name not in (*grain.reading_types, "fetched_at")]
-    output, counters = Output(spark, output_dir), Observation()
-    stored = write_cleaned(cleaning.clean(informative, grain, extra=extra, counters=counters), grain, output)
+    stored = write_cleaned(cleaning.clean(informative, grain, extra=extra, counters=counters), grain, output, source)
     repairs = dict(counters.get)
     missing = dict(zip([*grain.measures, *extra], json.loads(repairs.pop("missing")), strict=True))
     _write_reports(output, grain, missing, repairs, noise)

@@ -18,7 +18,7 @@ def current(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str, grain: Grain, keep_position: bool = False) -> DataFrame:
-    """The folder's stored cleaned table, or else its raw readings cleaned.
+    """The folder's stored cleaned table, caught up with its raw one, or else its raw readings cleaned.
 
     ``keep_position`` adds the row numbers that windows need, where cleaning gives them for free.
     """

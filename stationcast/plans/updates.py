@@ -18,7 +18,7 @@ from stationcast.plans.ingest import parsed_payloads
 from stationcast.runtime.local import side_by_side
 from stationcast.runtime.scratch import materialize
 from stationcast.sources import archive
-from stationcast.sources.cleaned import cleaned_name
+from stationcast.sources.cleaned import RawTable, SourceRecord, cleaned_name
 from stationcast.sources.monthly import MonthlyTable
 from stationcast.sources.tables import Output, read_observations
 
@@ -55,23 +55,23 @@ def upsert_daily_observations(spark: SparkSession, data_dir: str, output_dir: st
     return merge_observations(table, archive.newest_readings(parsed, DAILY))
 
 
-def refresh_cleaned(table: MonthlyTable, raw: DataFrame) -> DataFrame:
+def refresh_cleaned(table: MonthlyTable, raw: DataFrame, source: SourceRecord | None = None) -> DataFrame:
     """Make ``table`` equal the cleaned ``raw`` rows, and return the rows that this changed.
 
     The table records a row count and a checksum of each city's raw rows, in the same commit as its own
     rows, so a delivery is noticed whenever it was fetched. Only cities that differ are cleaned again,
     each in full, because one new value can change a gap that began long before. Only months with a
-    change are rewritten.
+    change are rewritten. ``source`` tells later readers which files ``raw`` is all the rows of.
     """
     # A hash skips nulls, so their places are hashed too.
     content = F.xxhash64(*DAILY.cleaned_columns, "fetched_at", *map(F.isnull, DAILY.measures))
     checksum = F.sum(content.cast("decimal(38)"))
     now = materialize(raw.groupBy("city").agg(F.count("*").alias("rows"), checksum.alias("checksum")), "checksums")
 
-    def progress() -> dict[str, str]:
+    def progress() -> dict[str, str | SourceRecord | None]:
         path = posixpath.join("processed", uuid.uuid4().hex)
         now.write.parquet(posixpath.join(table.path, path))
-        return {"processed": path}
+        return {"processed": path, "source": source}
 
     if not table.version:
         table.replace(clean(raw, DAILY), **progress())
@@ -80,6 +80,8 @@ def refresh_cleaned(table: MonthlyTable, raw: DataFrame) -> DataFrame:
     unmatched = now.union(seen).groupBy(*now.columns).count().where("count = 1")
     cities = Lookup.computed(unmatched.select("city").distinct())
     if cities.table.isEmpty():
+        if source and source["fingerprint"] != (table.note.get("source") or {}).get("fingerprint"):
+            table.append(table.read(()), **progress())
         return differences(table.read(()), table.read(()))
     affected = partial(cities.join, on=["city"], spread_by=["time"], how="left_semi")
     changes = materialize(differences(affected(table.read()), clean(affected(raw), DAILY)), "changes")
@@ -98,8 +100,8 @@ def refresh_cleaned_daily(
 
     If there is no stored table yet, it is first built from the rows fetched before ``first_load_before``.
     """
-    raw = read_observations(spark, data_dir, DAILY)
-    table = MonthlyTable(spark, Output(spark, output_dir).path(cleaned_name(DAILY)))
+    raw, output = RawTable.open(spark, data_dir, DAILY), Output(spark, output_dir)
+    table = MonthlyTable(spark, output.path(cleaned_name(DAILY)))
     if not table.version:
-        refresh_cleaned(table, raw.where(F.col("fetched_at") < time_literal(first_load_before)))
-    return refresh_cleaned(table, raw)
+        refresh_cleaned(table, raw.rows.where(F.col("fetched_at") < time_literal(first_load_before)))
+    return refresh_cleaned(table, raw.rows, raw.record_in(output))

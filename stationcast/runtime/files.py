@@ -3,6 +3,7 @@
 import hashlib
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
@@ -15,6 +16,17 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same to any later run."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def literal(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)

@@ -5,7 +5,7 @@ import posixpath
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.runtime import files
 
@@ -14,12 +14,23 @@ _log = logging.getLogger(__name__)
 _MARKER = "_FINISHED"
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of a table's files. No content is read."""
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """The path, length and modification time of a table's files as they are now. No content is read."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no table at {path}")
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return listing.select("path", "length", "modificationTime")
+
+
+def listing_fingerprint(listing: DataFrame) -> str:
     return files.digest(*listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest that changes whenever a file of the table is added, changed or removed."""
+    return listing_fingerprint(file_listing(spark, path))
+
+
 def run_stage(spark: SparkSession, root: str, name: str, depends_on: Any, build: Callable[[str], None]) -> str:
     """Return the folder with the stage's output, calling ``build`` on it unless it was finished.
 

@@ -1,31 +1,125 @@
-"""Stored cleaned tables. A folder that holds one spares every later job from cleaning again."""
+"""Stored cleaned tables. A folder that holds one spares later jobs from cleaning, for as long as it is current.
 
+Beside the table lies a record of the raw files that it was made from. Every read compares that record with
+the files that are there now, without opening any. If files were only added, the cities that they mention are
+cleaned again and all others are taken as stored. After any other change, everything is cleaned again.
+"""
+
+import logging
 import posixpath
+import uuid
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.grains import Grain
+from stationcast.operators.cleaning import clean
+from stationcast.operators.lookup import Lookup, join_large
+from stationcast.runtime import files
+from stationcast.runtime.scratch import materialize
+from stationcast.runtime.stages import file_listing, listing_fingerprint
 from stationcast.sources.monthly import MonthlyTable
-from stationcast.sources.tables import Output, has_table, read_table
+from stationcast.sources.tables import Output, has_table, read_observations, read_table, table_path
+
+_log = logging.getLogger(__name__)
 
 _YEAR = "in_year"
 
+# The raw table's folder, the fingerprint of its files, and the name under which those are listed.
+type SourceRecord = dict[str, str]
+
 
 def cleaned_name(grain: Grain) -> str:
     return f"cleaned_{grain.name}"
 
 
-def write_cleaned(rows: DataFrame, grain: Grain, output: Output) -> DataFrame:
+def _record_path(folder: str, grain: Grain) -> str:
+    """Inside the table's own folder, so that whatever replaces the table also removes the record."""
+    return posixpath.join(table_path(folder, cleaned_name(grain)), "_source.json")
+
+
+@dataclass(frozen=True)
+class RawTable:
+    """A grain's raw ``rows`` and their files. Files are listed first, so one that lands in between counts as new."""
+
+    folder: str
+    grain: Grain
+    listing: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, grain: Grain) -> "RawTable":
+        listing = file_listing(spark, table_path(folder, f"{grain.name}_observations"))
+        return cls(files.qualified(spark, folder), grain, listing, read_observations(spark, folder, grain))
+
+    @cached_property
+    def fingerprint(self) -> str:
+        return listing_fingerprint(self.listing)
+
+    def record_in(self, output: Output) -> SourceRecord:
+        """List the files beside the cleaned table that is about to be made from them."""
+        name = posixpath.join(f"{cleaned_name(self.grain)}_sources", uuid.uuid4().hex)
+        self.listing.write.parquet(output.path(name))
+        return {"folder": self.folder, "fingerprint": self.fingerprint, "listing": name}
+
+    def files_added_since(self, earlier: DataFrame) -> list[str] | None:
+        """The new files, or None if any earlier one was changed or removed. Spark's driver holds their names anyway."""
+        if not join_large(earlier, self.listing, earlier.columns, "left_anti").isEmpty():
+            return None
+        return [row.path for row in join_large(self.listing, earlier, ["path"], "left_anti").collect()]
+
+
+def write_cleaned(rows: DataFrame, grain: Grain, output: Output, source: SourceRecord | None = None) -> DataFrame:
     """Store each year in files of its own, so that a filter on ``time`` skips the others unread."""
-    return output.write(cleaned_name(grain), rows.withColumn(_YEAR, F.year("time")), [_YEAR]).drop(_YEAR)
+    stored = output.write(cleaned_name(grain), rows.withColumn(_YEAR, F.year("time")), [_YEAR]).drop(_YEAR)
+    if source:
+        files.publish_json(output.spark, _record_path(output.folder, grain), source)
+    return stored
 
 
-def read_cleaned(spark: SparkSession, folder: str, grain: Grain) -> DataFrame | None:
-    """The cleaned rows that a refresh or else a cleaning job left in ``folder``, if any."""
+def _stored_tables(spark: SparkSession, folder: str, grain: Grain) -> list[tuple[DataFrame, SourceRecord]]:
+    """What a refresh and what a cleaning job left in ``folder``, each with its record, which may be empty."""
     refreshed = MonthlyTable(spark, posixpath.join(folder, cleaned_name(grain)))
-    if refreshed.version:
-        return refreshed.read()
+    found = [(refreshed.read(), refreshed.note.get("source") or {})] if refreshed.version else []
     if has_table(spark, folder, cleaned_name(grain)):
-        return read_table(spark, folder, cleaned_name(grain)).selectExpr(*grain.cleaned_columns)
-    return None
+        path = _record_path(folder, grain)
+        record = files.read_json(spark, path) if files.exists(spark, path) else {}
+        found.append((read_table(spark, folder, cleaned_name(grain)).selectExpr(*grain.cleaned_columns), record))
+    return found
+
+
+def _caught_up(stored: DataFrame, earlier: DataFrame | None, raw: RawTable) -> DataFrame:
+    added = None if earlier is None else raw.files_added_since(earlier)
+    if not added:
+        _log.warning("The cleaned %s table is not of the raw files in %s; cleaning all", raw.grain.name, raw.folder)
+        return materialize(clean(raw.rows, raw.grain), "cleaned-again")
+    _log.warning("%d raw %s files came after the cleaning; cleaning their cities again", len(added), raw.grain.name)
+    reader = stored.sparkSession.read.option("basePath", table_path(raw.folder, f"{raw.grain.name}_observations"))
+    late = reader.schema(raw.rows.schema).parquet(*map(files.literal, added))
+    cities = Lookup.computed(late.select("city").distinct())
+    again = materialize(clean(cities.join(raw.rows, ["city"], ["time"], "left_semi"), raw.grain), "cleaned-again")
+    return cities.join(stored, ["city"], ["time"], "left_anti").unionByName(again)
+
+
+def read_cleaned(spark: SparkSession, folder: str, grain: Grain) -> DataFrame | None:
+    """The cleaned table in ``folder``, if any, as cleaning the raw table now would give it. Nothing stored changes.
+
+    The raw table is that in ``folder``, or else the one that the cleaned table was made from. If there is
+    neither, the stored rows are all that is known, and count as they are.
+    """
+    if not (tables := _stored_tables(spark, folder, grain)):
+        return None
+    stored, record = tables[0]
+    places = (folder, *(own["folder"] for _, own in tables if own))
+    source = next((place for place in places if has_table(spark, place, f"{grain.name}_observations")), None)
+    if source is None:
+        return stored
+    raw = RawTable.open(spark, source, grain)
+    for rows, own in tables:
+        if own and own["fingerprint"] == raw.fingerprint:
+            return rows
+    listing = posixpath.join(folder, record["listing"]) if record else None
+    is_listed = listing and files.exists(spark, listing)
+    return _caught_up(stored, spark.read.schema(raw.listing.schema).parquet(listing) if is_listed else None, raw)
