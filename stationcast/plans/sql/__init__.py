@@ -1,14 +1,18 @@
 """What the jobs return, stated independently in DuckDB's SQL, for tests to compare them with.
 
 Each file holds one SELECT over the input tables. A line ``-- uses: a, b`` lets it read the results
-of other files as tables.
+of other files as tables, and ``${NAME}`` stands for the column that :mod:`stationcast.grains` calls so.
 """
 
 import re
+from collections.abc import Collection
 from functools import cache
 from importlib import resources
 
+from stationcast import grains
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_COLUMN = re.compile(r"\$\{([A-Z_]+)\}")
 
 
 @cache
@@ -17,17 +21,17 @@ def names() -> frozenset[str]:
     return frozenset(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
 
 
-def _with_inputs(name: str) -> dict[str, str]:
+def _with_inputs(name: str, given: Collection[str]) -> dict[str, str]:
     """The text of a file after those of all that it uses."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     texts: dict[str, str] = {}
     for line in _USES.findall(text):
         for used in line.split(", "):
-            texts |= _with_inputs(used)
-    return texts | {name: text}
+            texts |= {} if used in given else _with_inputs(used, given)
+    return texts | {name: _COLUMN.sub(lambda match: getattr(grains, match[1]), text)}
 
 
-def statement(name: str) -> str:
-    """A self-contained statement for the result called ``name``."""
-    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in _with_inputs(name).items())
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """A statement for the result called ``name``. It needs only the input tables and any ``given`` results."""
+    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in _with_inputs(name, given).items())
     return f"WITH {tables}\nSELECT * FROM {name}"

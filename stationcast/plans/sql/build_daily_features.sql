@@ -25,6 +25,6 @@ SELECT city, country, z.latitude, z.longitude, time, z.temperature_2m_max, z.tem
        year, month, day, day_of_year, day_of_week, quarter, week_of_year, season,
        z.month_sin, z.month_cos, z.day_of_year_sin, z.day_of_year_cos, z.day_of_week_sin, z.day_of_week_cos,
        z.temperature_range, is_freezing, is_hot_day, is_rainy, is_heavy_rain, precipitation_level, z.snow_sum, is_snowy,
-       wind_level, is_windy, radiation_level, is_sunny, is_severe_weather, z.feels_like_temperature, is_high_latitude,
+       wind_level, is_windy, radiation_level, is_sunny, ${SEVERE_FLAG}, z.feels_like_temperature, is_high_latitude,
        coalesce(cities.id, -1)::INT AS city_id, coalesce(countries.id, -1)::INT AS country_id, split
 FROM unscaled JOIN z USING (city, time) LEFT JOIN cities USING (city) LEFT JOIN countries USING (country)

@@ -15,6 +15,6 @@ SELECT city, country, latitude, longitude, time,
        least(greatest(snowfall, 0), 200) AS snowfall,
        least(greatest(cloud_cover, 0), 100) AS cloud_cover,
        least(greatest(wind_speed_10m, 0), 200) AS wind_speed_10m,
-       wind_direction_10m, wind_gusts_10m, greatest(shortwave_radiation, 0) AS shortwave_radiation, weather_code
+       wind_direction_10m, wind_gusts_10m, greatest(shortwave_radiation, 0) AS shortwave_radiation, ${CODE}
 FROM filled
 WHERE COLUMNS(*) IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)

@@ -12,7 +12,7 @@ SELECT city, time,
        (wind_speed_10m_max > 20)::INT AS is_windy,
        len([e FOR e IN [5, 15] IF shortwave_radiation_sum > e])::INT AS radiation_level,
        (shortwave_radiation_sum > 15)::INT AS is_sunny,
-       is_rainy & (is_windy | is_freezing) AS is_severe_weather,
+       is_rainy & (is_windy | is_freezing) AS ${SEVERE_FLAG},
        temperature_2m_mean - 0.5 * sqrt(wind_speed_10m_max) AS feels_like_temperature,
        (abs(latitude) > 55)::INT AS is_high_latitude
 FROM clean_daily_observations

@@ -5,4 +5,4 @@ FROM (FROM clean_daily_observations JOIN daily_derived_features USING (city, tim
 UNPIVOT (actual FOR task IN (
     temperature_2m_mean AS temp_mean, temperature_2m_max AS temp_max, temperature_2m_min AS temp_min,
     temperature_range AS temp_range, feels_like_temperature AS temp_feels, precipitation_sum AS precipitation,
-    wind_speed_10m_max AS wind, rain_sum, snow_sum, is_rainy AS rain, is_snowy AS snow, is_severe_weather AS severe))
+    wind_speed_10m_max AS wind, rain_sum, snow_sum, is_rainy AS rain, is_snowy AS snow, ${SEVERE_FLAG} AS severe))

@@ -12,8 +12,8 @@ SELECT city, time, split,
        list([month_sin, month_cos, day_of_year_sin, day_of_year_cos,
              day_of_week_sin, day_of_week_cos]) OVER inputs AS cyclical,
        list([is_freezing, is_hot_day, is_rainy, is_heavy_rain, is_snowy, is_windy, is_sunny,
-             is_severe_weather, is_high_latitude]) OVER inputs AS flags,
-       list((month % 12 // 3)::INT) OVER inputs AS season, targets
+             ${SEVERE_FLAG}, is_high_latitude]) OVER inputs AS flags,
+       list(list_position(['winter', 'spring', 'summer', 'autumn'], season) - 1) OVER inputs AS season, targets
 FROM days
 WINDOW inputs AS (PARTITION BY city, split ORDER BY time ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER inputs = 7

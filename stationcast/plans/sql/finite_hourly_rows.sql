@@ -3,5 +3,5 @@
 SELECT city, country, latitude, longitude, time,
        CASE WHEN isfinite(COLUMNS('temperature|humidity|pressure|precipitation|rain|snow|cloud|wind|radiation'))
             THEN COLUMNS('temperature|humidity|pressure|precipitation|rain|snow|cloud|wind|radiation') END,
-       weather_code
+       ${CODE}
 FROM latest_hourly_rows

@@ -17,8 +17,8 @@ SELECT city, time,
        len([e FOR e IN [10, 30, 60, 90] IF cloud_cover > e])::INT AS cloud_level,
        (cloud_cover < 10)::INT AS is_clear,
        (cloud_cover > 90)::INT AS is_overcast,
-       is_rainy + is_snowy + is_windy + is_freezing + is_overcast AS severe_weather_index,
-       (severe_weather_index >= 3)::INT AS is_severe_weather,
+       is_rainy + is_snowy + is_windy + is_freezing + is_overcast AS ${SEVERITY_INDEX},
+       (${SEVERITY_INDEX} >= 3)::INT AS ${SEVERE_FLAG},
        (abs(latitude) > 55)::INT AS is_high_latitude,
        (latitude BETWEEN 35 AND 45 AND longitude BETWEEN -10 AND 35)::INT AS is_mediterranean
 FROM clean_hourly_observations

@@ -1,6 +1,6 @@
 -- uses: daily_feature_cells
 WITH labels(task, feature) AS (
-    VALUES ('rain', 'is_rainy'), ('snow', 'is_snowy'), ('severe', 'is_severe_weather'),
+    VALUES ('rain', 'is_rainy'), ('snow', 'is_snowy'), ('severe', '${SEVERE_FLAG}'),
            ('temp_mean', 'temperature_2m_mean'), ('temp_max', 'temperature_2m_max'), ('temp_min', 'temperature_2m_min'),
            ('temp_range', 'temperature_range'), ('temp_feels', 'feels_like_temperature'),
            ('precipitation', 'precipitation_sum'), ('wind', 'wind_speed_10m_max')

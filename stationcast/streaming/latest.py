@@ -5,13 +5,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.grains import HOURLY, KEY
+from stationcast.grains import CODE, HOURLY
 from stationcast.operators.cleaning import blank_non_finite
 from stationcast.operators.series import latest_revision
 from stationcast.sources.monthly import MonthlyTable
 from stationcast.streaming.runner import has_batch
 
-INPUT_COLUMNS = (*KEY, "fetched_at", *HOURLY.targets)
+INPUT_COLUMNS = (*HOURLY.cleaned_columns, "fetched_at")
 
 
 def remembered(spark: SparkSession, folder: str) -> MonthlyTable:
@@ -39,13 +39,17 @@ def apply_batch(readings: DataFrame, batch_id: int, folder: str) -> None:
 
 
 def read_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per station with its times and measures as arrays, oldest first."""
-    rows = blank_non_finite(remembered(spark, folder).read(), HOURLY.targets)
-    windows = rows.groupBy("city").agg(F.sort_array(F.collect_list(F.struct("time", *HOURLY.targets))).alias("window"))
+    """One row per station: where its newest reading was taken, and its times and measures as arrays, oldest first."""
+    place = ("country", "latitude", "longitude")
+    rows = blank_non_finite(remembered(spark, folder).read(), HOURLY.quantities)
+    readings = F.sort_array(F.collect_list(F.struct("time", *place, *HOURLY.measures)))
+    windows = rows.groupBy("city").agg(readings.alias("window"))
     return windows.selectExpr(
         "city",
+        *(f"element_at(window, -1).{name} AS {name}" for name in place),
         "size(window) AS readings",
         f"size(window) = {HOURLY.window_length} AS ready",
         "window.time AS times",
-        *(f"window.{name} AS {name}" for name in HOURLY.targets),
+        *(f"window.{name} AS {name}" for name in HOURLY.quantities),
+        f"window.{CODE} AS condition_code",
     )
