@@ -1,7 +1,7 @@
 """Labelled examples for linear models of any tasks and horizons: fitting on them and measuring against them."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationcast.grains import EVENT_TASKS, VALUE_TASKS, Grain
 from stationcast.models import linear, regression
 from stationcast.models.features import FeatureSet
-from stationcast.models.linear import LinearModel, ModelKey
+from stationcast.models.linear import LinearModels, ModelKey
 from stationcast.models.regression import Fit
 from stationcast.operators import metrics
 from stationcast.operators.reshape import sample_rows, union_all
@@ -27,32 +27,30 @@ def model_keys(grain: Grain, tasks: Collection[str], *horizons: int) -> list[Mod
     return [ModelKey(grain.name, task, horizon) for horizon in horizons for task in tasks]
 
 
-def fitted_models(fits: Mapping[ModelKey, Fit]) -> dict[ModelKey, LinearModel]:
-    return {key: fit.model for key, fit in fits.items() if fit.model}
-
-
 class Examples:
     """Feature rows as model inputs, each with every key's label from the row that is its horizon later.
 
-    With ``history``, a row counts only if it ends a window of that many rows.
+    With ``history``, a row counts only if it ends a window of that many rows. Fits take ``sample_fraction`` of them.
     """
 
-    def __init__(self, features: FeatureSet, keys: Collection[ModelKey], history: int = 1) -> None:
-        self.features, self.keys, self.history = features, list(keys), history
+    def __init__(
+        self, features: FeatureSet, keys: Collection[ModelKey], history: int = 1, sample_fraction: float = 1.0
+    ) -> None:
+        self.features, self.keys, self.history, self.sample_fraction = features, list(keys), history, sample_fraction
         self.horizons = sorted({key.horizon for key in keys})
         self.inputs = linear.model_inputs(features.rows(), features.grain)
 
     def rows(self, split: str, inputs: Sequence[str]) -> DataFrame:
         """Labels are null where the series ends too soon. ``later`` lists the labelled rows by horizon."""
         windows = replace(self.features.windows(split, self.history, self.horizons[0]), lookahead=self.horizons[-1])
-        labels = {key.label: windows.ahead(linear.TASKS[key.task], key.horizon) for key in self.keys}
+        labels = {key.label: windows.ahead(key.column, key.horizon) for key in self.keys}
         later = (windows.ahead("struct(time, country)", horizon) for horizon in self.horizons)
         listed = f"map_from_arrays({array_of(map(str, self.horizons))}, {array_of(later)})"
         return windows.select({name: name for name in inputs} | labels | {"later": listed})
 
-    def fit(self, sample_fraction: float = 1.0) -> dict[ModelKey, Fit]:
+    def fit(self) -> dict[ModelKey, Fit]:
         """Fit all keys on the training split. Events must be of the least horizon."""
-        training = sample_rows(self.rows("train", self.inputs), sample_fraction)
+        training = sample_rows(self.rows("train", self.inputs), self.sample_fraction)
         events = {key: key.label for key in self.keys if key.task in EVENT_TASKS}
         others = [key for key in self.keys if key not in events]
         values = [{key: key.label for key in others if key.horizon == horizon} for horizon in self.horizons]
@@ -65,13 +63,13 @@ class Examples:
                 _log.warning("The %s model of %s at horizon %d failed: %s", *key, fit.failure)
         return {key: fits[key] for key in self.keys}
 
-    def predictions(self, models: Mapping[ModelKey, LinearModel]) -> DataFrame:
+    def predictions(self, models: LinearModels) -> DataFrame:
         """:func:`linear.score` of the test split, with the labelled row's city, time and country."""
         scored = linear.score(self._test_rows(models), models, keep=("city", "later"))
         labelled = scored.withColumn("later", F.expr("later[horizon]"))
         return labelled.selectExpr("city", "later.*", "* EXCEPT (city, later)")
 
-    def evaluate(self, models: Mapping[ModelKey, LinearModel]) -> DataFrame:
+    def evaluate(self, models: LinearModels) -> DataFrame:
         """Value scores and event scores per task and horizon. Each kind computes only its own models."""
         rows, reports = self._test_rows(models), []
         for tasks, measure in ((VALUE_TASKS, metrics.regression_metrics), (EVENT_TASKS, metrics.event_metrics)):
@@ -79,12 +77,12 @@ class Examples:
                 reports.append(measure(linear.score(rows, own, keep=()), ["task", "horizon"]))
         return union_all(reports)
 
-    def scores(self, models: Mapping[ModelKey, LinearModel]) -> dict[ModelKey, dict]:
+    def scores(self, models: LinearModels) -> dict[ModelKey, dict]:
         """:meth:`evaluate` by key; a model without test examples has only ``n``, which is 0."""
         found = {(row.task, row.horizon): row.asDict() for row in self.evaluate(models).collect()}
         return {key: key._asdict() | found.get((key.task, key.horizon), {"n": 0}) for key in models}
 
-    def _test_rows(self, models: Mapping[ModelKey, LinearModel]) -> DataFrame:
+    def _test_rows(self, models: LinearModels) -> DataFrame:
         names = linear.input_names(models.values())
         if not set(names) <= set(self.inputs):
             linear.require_inputs(self.features.rows(), models.values())

@@ -49,7 +49,7 @@ def _unfitted_features(rows: DataFrame, grain: Grain, settings: FeatureSettings)
     return features.with_derived(dated, grain) if settings.derived else dated
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FeatureModel:
     """Turns cleaned rows into the 43 daily or 67 hourly feature columns."""
 
@@ -90,11 +90,19 @@ class FeatureModel:
         """Each scaled column's offset and divisor."""
         return np.array(list(map(self.scaler.offset_and_divisor, self.scaler.columns)), float)
 
+    @cached_property
+    def digest(self) -> str:
+        """Names the content: settings, ids, and the scales to ten digits, beyond which two fits may differ."""
+        scales = [f"{round(value, 12) + 0:.10g}" for value in self.scales.flat]
+        return files.digest(self.grain.name, self.settings, self.scaler.columns, scales, self.encoder.checksum)
+
     def is_like(self, other: "FeatureModel") -> bool:
-        """Whether both have as many ids and, up to rounding, the same scales, as when fitted on the same rows."""
-        if (self.scaler.columns, self.encoder.classes) != (other.scaler.columns, other.encoder.classes):
-            return False
-        return np.allclose(self.scales, other.scales, rtol=1e-9, atol=1e-9, equal_nan=True)
+        """Whether both have the same ids and, up to rounding, the same scales, as when fitted on the same rows."""
+        return (
+            self.scaler.columns == other.scaler.columns
+            and np.allclose(self.scales, other.scales, rtol=1e-9, atol=1e-9, equal_nan=True)
+            and self.encoder.checksum == other.encoder.checksum
+        )
 
     @staticmethod
     def is_in(spark: SparkSession, folder: str, grain: Grain) -> bool:
@@ -177,9 +185,16 @@ class FeatureSet:
     def _from_features(cls, spark: SparkSession, folder: str, grain: Grain, model: FeatureModel | None) -> "FeatureSet":
         is_described = FeatureModel.is_in(spark, folder, grain)
         own = FeatureModel.load(spark, folder, grain) if is_described or not model else model
-        if model and not model.is_like(own):
-            raise ValueError(f"The {grain.name} features in {folder} have other ids or scales than the models expect")
-        return cls(read_table(spark, folder, f"{grain.name}_features").drop("split"), own, is_derived=True)
+        stored = cls(read_table(spark, folder, f"{grain.name}_features").drop("split"), own, is_derived=True)
+        return stored.under(model or own)
+
+    def under(self, model: FeatureModel) -> "FeatureSet":
+        """The same rows with another feature model. Stored features cannot be made anew, so theirs must be like it."""
+        if model is self.model:
+            return self
+        if self.is_derived and not model.is_like(self.model):
+            raise ValueError(f"The stored {self.grain.name} features have other ids or scales than the models expect")
+        return replace(self, model=model)
 
     @cached_property
     def tasks(self) -> int:
@@ -198,12 +213,12 @@ class FeatureSet:
 
     def rows(self, split: str | None = None) -> DataFrame:
         """The feature table, or its 'train' or 'test' part, with ``split`` as its last column."""
-        return with_split(self.derive(self._part(split).drop(POSITION)), self.model.settings.test_start)
+        return with_split(self.derive(self.stored_rows(split).drop(POSITION)), self.model.settings.test_start)
 
     def windows(self, split: str | None = None, length: int | None = None, horizon: int = 1) -> Windows:
         """Windows over the features that cross neither cities nor splits."""
         return Windows(
-            with_split(self._part(split), self.model.settings.test_start),
+            with_split(self.stored_rows(split), self.model.settings.test_start),
             Series.of(self.grain).within("split"),
             self.grain.window_length if length is None else length,
             horizon,
@@ -227,15 +242,16 @@ class FeatureSet:
         return rows if self.is_derived else self.model.transform(rows)
 
     def cleaned_rows(self, split: str | None = None) -> DataFrame:
-        rows = self._part(split)
+        rows = self.stored_rows(split)
         if self.is_derived:
             return self.model.scaler.inverse_transform(rows).select(*self.grain.cleaned_columns)
         return rows
 
     def training_fingerprint(self) -> str:
         """A digest that changes with any training value, and with how features are made from them."""
-        content = self._part("train").agg(F.count("*"), F.bit_xor(F.xxhash64(*self.grain.cleaned_columns))).first()
+        checksum = F.bit_xor(F.xxhash64(*self.grain.cleaned_columns))
+        content = self.stored_rows("train").agg(F.count("*"), checksum).first()
         return files.digest(*content, self.model.settings, [f"{value:.6g}" for value in self.model.scales.flat])
 
-    def _part(self, split: str | None) -> DataFrame:
+    def stored_rows(self, split: str | None) -> DataFrame:
         return self.stored.where(in_split(split, self.model.settings.test_start)) if split else self.stored

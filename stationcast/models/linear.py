@@ -1,9 +1,10 @@
 """Fitted linear models: storing them, scoring with them and explaining them."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,9 +56,13 @@ class LinearModel:
     def terms(self) -> list[tuple[str, float]]:
         return [*self.coefficients.items(), (INTERCEPT, self.intercept)]
 
+    def as_vector(self, inputs: Sequence[str]) -> np.ndarray:
+        """The coefficients of ``inputs``, which must include the model's own, and then the intercept."""
+        return np.array([*(self.coefficients.get(name, 0.0) for name in inputs), self.intercept])
+
 
 class ModelKey(NamedTuple):
-    """What a model predicts: the task's label ``horizon`` rows after its inputs."""
+    """What a model predicts: a task's label ``horizon`` rows after its inputs, or a measure that many hours after."""
 
     grain: str
     task: str
@@ -68,8 +73,24 @@ class ModelKey(NamedTuple):
         """The column that holds this label beside the inputs."""
         return f"label_{self.task}_{self.horizon}"
 
+    @property
+    def counts_hours(self) -> bool:
+        return self.grain == HOURLY.name and self.task in HOURLY.targets
+
+    @property
+    def counts_rows(self) -> bool:
+        return self.task in TASKS and not self.counts_hours
+
+    @property
+    def column(self) -> str:
+        """The feature column that is predicted."""
+        return self.task if self.counts_hours else TASKS[self.task]
+
+
+type LinearModels = Mapping[ModelKey, LinearModel]
+
 
-def to_table(spark: SparkSession, models: Mapping[ModelKey, LinearModel]) -> DataFrame:
+def to_table(spark: SparkSession, models: LinearModels) -> DataFrame:
     """One row per model and feature; ``position`` keeps the order of the inputs."""
     rows = [(*key, *term, position) for key, model in models.items() for position, term in enumerate(model.terms())]
     schema = "grain string, task string, horizon int, feature string, coefficient double, position int"
@@ -94,7 +115,7 @@ def require_inputs(features: DataFrame, models: Iterable[LinearModel]) -> None:
     require_columns(features, dict.fromkeys(input_names(models)), "the features of the linear models")
 
 
-def score(rows: DataFrame, models: Mapping[ModelKey, LinearModel], keep: Collection[str]) -> DataFrame:
+def score(rows: DataFrame, models: LinearModels, keep: Collection[str]) -> DataFrame:
     """One row per model and input row that has the model's label, with that label as ``actual``.
 
     Events get a ``probability`` and ``predicted`` 1 or 0; values get ``predicted`` and its ``error``.

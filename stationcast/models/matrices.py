@@ -31,6 +31,11 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The inverse of :func:`as_matrix`."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def total(summaries: Iterable[Summary | None]) -> Summary | None:
     """Add up summaries; dicts are added key by key, and None stands for no rows."""
 

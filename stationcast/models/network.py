@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from stationcast.grains import DAILY, HOURLY, Grain
-from stationcast.models.matrices import as_matrix
+from stationcast.models.matrices import as_lists, as_matrix
+from stationcast.operators.lookup import Lookup
+from stationcast.runtime.local import broadcast_at_most, require_model_size
 from stationcast.runtime.shipping import ship_package
 
 INPUTS = ("ids", "deep", "wide")
@@ -25,6 +27,11 @@ WEIGHTS_SCHEMA = "network string, layer string, unit int, weights array<double>,
     f"{field} double" for field in UNIT_FIELDS
 )
 
+# The one layer that grows with the data, and the first of every network's embeddings. The vectors of so many
+# cities travel with the other weights to every worker; any further ones stay a table that samples are joined to.
+CITIES = "embed_city"
+RESIDENT_CITIES = 1_000_000
+
 # Rows scored at a time, so that the widest layer's activations stay in the processor's cache.
 _SCORING_ROWS = 512
 
@@ -82,7 +89,7 @@ def _hidden(*widths: int) -> tuple[Layer, ...]:
 
 DAILY_NETWORK = Architecture(
     DAILY,
-    {"embed_city": 6, "embed_country": 6, "embed_season": 3},
+    {CITIES: 6, "embed_country": 6, "embed_season": 3},
     embeddings_first=True,
     deep=_hidden(118, 64, 32),
     wide=Layer("wide", 22, 9),
@@ -92,7 +99,7 @@ DAILY_NETWORK = Architecture(
 HOURLY_NETWORK = Architecture(
     HOURLY,
     {
-        "embed_city": 8,
+        CITIES: 8,
         "embed_country": 6,
         "embed_code": 4,
         "embed_month": 4,
@@ -138,65 +145,86 @@ def _read_layer(table: pa.Table, name: str, width: int, count: int | None) -> Pa
 
 @dataclass(frozen=True)
 class Network:
-    """An architecture with its weights."""
+    """An architecture with its weights. ``further_cities`` has (unit, weights) of those beyond the resident ones."""
 
     architecture: Architecture
     parameters: Parameters
+    further_cities: Lookup | None = None
 
     @classmethod
     def from_table(cls, weights: DataFrame, architecture: Architecture) -> "Network":
-        """Load the network named like the grain; ValueError tells of an absent or misshapen layer."""
-        own = weights.where(F.col("network") == architecture.grain.name).toArrow()
+        """Load the network named like the grain; ValueError tells of an absent, misshapen or oversized layer."""
+        named = weights.where(F.col("network") == architecture.grain.name)
+        is_further = (F.col("layer") == CITIES) & (F.col("unit") >= RESIDENT_CITIES)
+        unit_bytes = F.when(~is_further, 8 * (F.size("weights") + 1 + len(UNIT_FIELDS)))
+        size, n_further = named.agg(F.coalesce(F.sum(unit_bytes), F.lit(0)), F.count_if(is_further)).first()
+        require_model_size(size, f"the {architecture.grain.name} network")
+        own = named.where(~is_further).select("layer", "unit", "weights", *UNIT_FIELDS).toArrow()
+        further = Lookup.computed(named.where(is_further).select("unit", "weights").distinct()) if n_further else None
         parameters: Parameters = {}
         for layer in architecture.layers:
             parameters |= _read_layer(own, layer.name, layer.inputs, layer.units)
         for name, width in architecture.embeddings.items():
             parameters |= _read_layer(own, name, width, None)
-        return cls(architecture, parameters)
+        return cls(architecture, parameters, further)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per unit, as :meth:`from_table` reads it."""
         layers = []
         for name in (*self.architecture.embeddings, *(layer.name for layer in self.architecture.layers)):
             weights = self.parameters[name, "weights"]
-            count, offsets = len(weights), np.arange(0, weights.size + 1, weights.shape[1], dtype=np.int32)
+            count = len(weights)
             units = {
                 "network": pa.repeat(self.architecture.grain.name, count),
                 "layer": pa.repeat(name, count),
                 "unit": self.parameters.get((name, "unit"), np.arange(count)).astype(np.int32),
-                "weights": pa.ListArray.from_arrays(offsets, weights.ravel()),
+                "weights": as_lists(weights),
             }
             scalars = {f: self.parameters.get((name, f), np.full(count, value)) for f, value in UNIT_FIELDS.items()}
             layers.append(pa.table(units | scalars))
-        return spark.createDataFrame(pa.concat_tables(layers), WEIGHTS_SCHEMA)
+        resident = spark.createDataFrame(pa.concat_tables(layers), WEIGHTS_SCHEMA).coalesce(1)
+        if not self.further_cities:
+            return resident
+        fixed = {"network": self.architecture.grain.name, "layer": CITIES} | UNIT_FIELDS
+        return resident.unionByName(self.further_cities.table.withColumns({f: F.lit(fixed[f]) for f in fixed}))
 
     @cached_property
     def _broadcasts(self) -> dict[str, Broadcast]:
-        """The weights go to an application's executors once, however often they score."""
         return {}
 
+    def on_workers(self, spark: SparkSession) -> Broadcast:
+        """The resident weights. They go to an application's executors once, however often they are used."""
+        ship_package(spark)
+        if (application := spark.sparkContext.applicationId) not in self._broadcasts:
+            size = sum(values.nbytes for values in self.parameters.values())
+            resident = replace(self, further_cities=None)
+            self._broadcasts[application] = broadcast_at_most(spark, resident, size, "weights")
+        return self._broadcasts[application]
+
     def score(self, samples: DataFrame) -> DataFrame:
         """Replace the ``INPUTS`` arrays by ``outputs``, one value per target. Other columns stay."""
-        ship_package(samples.sparkSession)
-        context = samples.sparkSession.sparkContext
-        if context.applicationId not in self._broadcasts:
-            self._broadcasts[context.applicationId] = context.broadcast(replace(self))
-        shared = self._broadcasts[context.applicationId]
+        shared, inputs = self.on_workers(samples.sparkSession), INPUTS
+        if self.further_cities:
+            samples, inputs = self._with_city_vectors(samples), (*INPUTS, "city_vector")
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                outputs = shared.value.predict(*(as_matrix(batch.column(name)) for name in INPUTS))
-                offsets = np.arange(0, outputs.size + 1, outputs.shape[1], dtype=np.int32)
-                column = pa.ListArray.from_arrays(offsets, outputs.ravel())
-                yield batch.append_column("outputs", column).drop_columns(INPUTS)
+                outputs = shared.value.predict(*(as_matrix(batch.column(name)) for name in inputs))
+                yield batch.append_column("outputs", as_lists(outputs)).drop_columns(inputs)
 
-        schema = samples.drop(*INPUTS).schema.add("outputs", ArrayType(DoubleType()))
+        schema = samples.drop(*inputs).schema.add("outputs", ArrayType(DoubleType()))
         return samples.mapInArrow(score_batches, schema)
 
-    def predict(self, ids: np.ndarray, deep: np.ndarray, wide: np.ndarray) -> np.ndarray:
-        """The outputs for matrices with one row per sample."""
-        parts = (slice(start, start + _SCORING_ROWS) for start in range(0, len(ids), _SCORING_ROWS))
-        return np.vstack([self._predict(ids[part], deep[part], wide[part]) for part in parts])
+    def _with_city_vectors(self, samples: DataFrame) -> DataFrame:
+        """Add ``city_vector``, which is zero for all but the further cities."""
+        joined = self.further_cities.join(samples.withColumn("unit", F.expr("int(ids[0])")), ["unit"], ["deep"])
+        zeros = F.array_repeat(F.lit(0.0), self.architecture.embeddings[CITIES])
+        return joined.select(*samples.columns, F.coalesce("weights", zeros).alias("city_vector"))
+
+    def predict(self, *inputs: np.ndarray) -> np.ndarray:
+        """The outputs for matrices with one row per sample: the ``INPUTS`` and, optionally, further city vectors."""
+        parts = (slice(start, start + _SCORING_ROWS) for start in range(0, len(inputs[0]), _SCORING_ROWS))
+        return np.vstack([self._predict(*(matrix[part] for matrix in inputs)) for part in parts])
 
     def embedding_rows(self, name: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each id's row in the embedding, and a column that is false where the id has none."""
@@ -212,9 +240,11 @@ class Network:
             vectors.append(self.parameters[name, "weights"][rows] * is_known)
         return vectors
 
-    def _predict(self, ids: np.ndarray, deep: np.ndarray, wide: np.ndarray) -> np.ndarray:
-        shape = self.architecture
-        hidden = shape.deep_input(deep, self.embed(ids))
+    def _predict(
+        self, ids: np.ndarray, deep: np.ndarray, wide: np.ndarray, city_vectors: np.ndarray | int = 0
+    ) -> np.ndarray:
+        shape, (city, *others) = self.architecture, self.embed(ids)
+        hidden = shape.deep_input(deep, [city + city_vectors, *others])
         for layer in shape.deep:
             hidden = self._apply(layer, hidden)
         side = self._apply(shape.wide, wide)

@@ -6,7 +6,7 @@ first-order solver needs hundreds per label on inputs as collinear as calendar p
 """
 
 import logging
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +34,7 @@ class Fit:
 _NO_EXAMPLES = Fit(failure="there are no training examples")
 
 
-def _design(inputs: Sequence[str], labels: Sequence[str], number_type: str) -> str:
+def design_array(inputs: Sequence[str], labels: Sequence[str], number_type: str) -> str:
     """SQL for an array of the inputs, with 0 for a missing one, followed by the labels."""
     values = [*(f"coalesce({name}, 0)" for name in inputs), *labels]
     return array_of(f"{number_type}({value})" for value in values)
@@ -46,6 +46,22 @@ def _checked(inputs: Sequence[str], slopes: np.ndarray, intercept: float, exampl
     return Fit(LinearModel(float(intercept), dict(zip(inputs, slopes.tolist(), strict=True))), examples)
 
 
+def solve_ridge(
+    moments: Moments | None, inputs: Sequence[str], names: Iterable[Hashable], alpha: float = 1.0
+) -> dict[Hashable, Fit]:
+    """A ridge model for each of ``names``, from the moments of the inputs and, after them, those labels."""
+    if moments is None:
+        return dict.fromkeys(names, _NO_EXAMPLES)
+    width, scatter, mean, fits = len(inputs), moments.scatter, moments.mean, {}
+    for column, name in enumerate(names, start=width):
+        try:
+            slopes = np.linalg.solve(scatter[:width, :width] + alpha * np.eye(width), scatter[:width, column])
+            fits[name] = _checked(inputs, slopes, mean[column] - mean[:width] @ slopes, moments.count)
+        except np.linalg.LinAlgError as problem:
+            fits[name] = Fit(None, moments.count, f"its equations cannot be solved: {problem}")
+    return fits
+
+
 def fit_ridge(
     examples: DataFrame,
     inputs: Sequence[str],
@@ -65,19 +81,9 @@ def fit_ridge(
         parts = (matrix[:, pick] for pick in picks)
         return {index: Moments.of(part[~np.isnan(part).any(axis=1)]) for index, part in enumerate(parts)}
 
-    fits = {name: _NO_EXAMPLES for labels in label_sets for name in labels}
-    matrices = Matrices.of(examples, _design(inputs, columns, "double"), partitions)
-    for index, moments in (matrices.sum(summarise) or {}).items():
-        if moments is None:
-            continue
-        scatter, mean = moments.scatter, moments.mean
-        for column, name in enumerate(label_sets[index], start=width):
-            try:
-                slopes = np.linalg.solve(scatter[:width, :width] + alpha * np.eye(width), scatter[:width, column])
-                fits[name] = _checked(inputs, slopes, mean[column] - mean[:width] @ slopes, moments.count)
-            except np.linalg.LinAlgError as problem:
-                fits[name] = Fit(None, moments.count, f"its equations cannot be solved: {problem}")
-    return fits
+    moments = Matrices.of(examples, design_array(inputs, columns, "double"), partitions).sum(summarise) or {}
+    solved = (solve_ridge(moments.get(index), inputs, labels, alpha) for index, labels in enumerate(label_sets))
+    return {name: fit for fits in solved for name, fit in fits.items()}
 
 
 @dataclass
@@ -132,7 +138,7 @@ def fit_logistic(
     width = len(inputs)
     penalty = np.append(np.full(width, 1 / inverse_penalty), 0)
     # Single precision halves what every pass reads. All sums are still taken in double precision.
-    with Matrices.of(examples, _design(inputs, list(labels.values()), "float"), partitions).cached() as matrices:
+    with Matrices.of(examples, design_array(inputs, list(labels.values()), "float"), partitions).cached() as matrices:
         sums = matrices.sum(lambda matrix: {"count": len(matrix), "columns": matrix.sum(axis=0, dtype=np.float64)})
         if sums is None:
             return dict.fromkeys(labels, _NO_EXAMPLES)

@@ -1,100 +1,166 @@
-"""A folder of saved models, each of which can be replaced without touching the others."""
+"""A folder of saved models, in which no model depends on any other.
 
-from collections.abc import Collection, Mapping
-from functools import partial
+    models/commits/<number>.json     every model's parts and status; the newest counts
+    models/features/<digest>-<id>/   dictionaries and scales, shared by models only if the digest is equal
+    models/linear/<digest>.json      the coefficients of one training run, in input order
+    models/networks/<id>/            the weights table of one network
+"""
+
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.grains import Grain
+from stationcast.grains import GRAINS, Grain
 from stationcast.models import linear
+from stationcast.models.catalog import Catalog, Entry
 from stationcast.models.features import FeatureModel, FeatureSet
-from stationcast.models.linear import LinearModel, ModelKey
+from stationcast.models.linear import LinearModel, LinearModels, ModelKey
+from stationcast.models.lineup import Lineup
 from stationcast.models.network import ARCHITECTURES, Network
+from stationcast.models.regression import Fit
 from stationcast.models.training import TrainedNetwork
+from stationcast.runtime import files
 from stationcast.runtime.local import side_by_side
 from stationcast.sources.tables import Output, has_table, read_table
 
-_LINEAR, _NETWORKS = "linear_coefficients", "network_weights"
+_LINEAR, _NETWORKS, _HISTORY = "linear_coefficients", "network_weights", "training_history"
+
+_NETWORK_TASK = "network"
+
+
+def network_key(grain: Grain) -> ModelKey:
+    return ModelKey(grain.name, _NETWORK_TASK, 1)
 
-# Stands for a grain's network among the keys of its linear models.
-NETWORK = "network"
 
-type LinearModels = Mapping[ModelKey, LinearModel]
+def grain_of(key: ModelKey) -> Grain:
+    return next(grain for grain in GRAINS if grain.name == key.grain)
 
 
 class ModelStore(Output):
-    """Linear models by grain, task and horizon, a network per grain, and each grain's feature model.
+    """Linear models by grain, task and horizon, and a network per grain, each with its own feature model.
 
-    A folder of supplied tables reads as a store too, one without feature models.
+    A store shows the folder as it was when the store was opened or last saved to. Tables of supplied models
+    in the folder read as part of it, for whatever was not trained there.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self._loaded: dict[Grain, FeatureModel] = {}
-
-    def feature_model(self, grain: Grain) -> FeatureModel:
-        """The ids and scales that the grain's models were trained on; FileNotFoundError names an absent part."""
-        self._loaded[grain] = FeatureModel.load(self.spark, self.folder, grain)
-        return self._loaded[grain]
-
-    def features_to_score(self, data_dir: str, grain: Grain) -> FeatureSet:
-        """The rows of ``data_dir`` with the saved feature model, or else with one fitted to them."""
-        model = self.feature_model(grain) if FeatureModel.is_in(self.spark, self.folder, grain) else None
-        return FeatureSet.from_observations(self.spark, data_dir, grain, model=model)
-
-    def features_to_train(self, data_dir: str, grain: Grain, replacing: Collection[ModelKey | str]) -> FeatureSet:
-        """Ids and scales are fitted anew, unless a model that is to stay depends on the saved ones."""
-        saved = [key for key in self.all_linear() if key.grain == grain.name]
-        if has_table(self.spark, self.folder, _NETWORKS) and not self._weights(grain).isEmpty():
-            saved.append(NETWORK)
-        if set(saved) - set(replacing):
-            return self.features_to_score(data_dir, grain)
-        return FeatureSet.from_observations(self.spark, data_dir, grain)
+        self._part = partial(self.path, "models")
+        self.catalog = Catalog(spark, self._part("commits"))
+        self._features, self._coefficients = cache(self._read_features), cache(self._read_coefficients)
+        self._kept: dict[FeatureModel, str] = {}
 
     def all_linear(self) -> LinearModels:
-        if not has_table(self.spark, self.folder, _LINEAR):
-            return {}
-        return linear.from_table(read_table(self.spark, self.folder, _LINEAR))
+        saved = {key: name for key in self.catalog.entries if (name := self._entry(key).weights)}
+        trained = {key: self._coefficients(name)[key] for key, name in saved.items() if key.task != _NETWORK_TASK}
+        return dict(sorted((self._supplied_linear | trained).items()))
 
     def linear(self, grain: Grain, tasks: Collection[str] = (), horizon: int | None = None) -> LinearModels:
         """A model for each of ``tasks``, by default all that are saved, at ``horizon`` or else at its least."""
         own = {key: model for key, model in self.all_linear().items() if key.grain == grain.name}
-        fitting = [key for key in own if key.task in linear.TASKS and horizon in (None, key.horizon)]
+        fitting = [key for key in own if key.counts_rows and horizon in (None, key.horizon)]
         nearest = {key.task: key for key in sorted(fitting, reverse=True)}
         if (absent := [task for task in tasks if task not in nearest]) or not nearest:
             kind = grain.name if horizon is None else f"{grain.name}, horizon {horizon}"
             raise ValueError(f"No linear model for {', '.join(absent) or 'any task'} ({kind}) in {self.folder}")
         return {nearest[task]: own[nearest[task]] for task in tasks or nearest}
 
-    def save_linear(self, models: LinearModels, features: FeatureModel) -> LinearModels:
-        """Store models with the feature model that they depend on, and return them as read back."""
-        if not models:
-            return {}
-        save = partial(self.replace_parts, _LINEAR, linear.to_table(self.spark, models), ModelKey._fields)
-        side_by_side(self.spark, save, partial(self._save_features, features))
-        stored = self.all_linear()
-        return {key: stored[key] for key in models}
+    def network_weights(self, grain: Grain) -> DataFrame:
+        name = self._entry(network_key(grain)).weights
+        weights = read_table(self.spark, self._part("networks", name) if name else self.folder, _NETWORKS)
+        return weights.where(F.col("network") == grain.name)
 
     def network(self, grain: Grain) -> Network:
         """The grain's network in the shape that it was saved with; supplied weights have the full one."""
-        weights = self._weights(grain)
+        weights = self.network_weights(grain)
         named = weights.select("architecture").first() if "architecture" in weights.columns else None
         return Network.from_table(weights, ARCHITECTURES[named.architecture if named else grain.name])
 
+    def feature_model(self, key: ModelKey, is_required: bool = False) -> FeatureModel | None:
+        """The ids and scales that a model was trained on.
+
+        A supplied model has those that a feature job left in the folder, if any. If they are required,
+        FileNotFoundError names the absent part.
+        """
+        if name := self._entry(key).features:
+            return self._features(self._part("features", name), grain_of(key))
+        is_there = is_required or FeatureModel.is_in(self.spark, self.folder, grain_of(key))
+        return self._features(self.folder, grain_of(key)) if is_there else None
+
+    def features_to_score(self, data_dir: str, keys: Sequence[ModelKey]) -> FeatureSet:
+        """The rows of ``data_dir`` for models of one grain, with the first one's feature model.
+
+        If any of the models has none, one is fitted to the rows instead, and stands in for those that lack theirs.
+        """
+        own = [self.feature_model(key) for key in keys]
+        return FeatureSet.from_observations(self.spark, data_dir, grain_of(keys[0]), model=own[0] if all(own) else None)
+
+    def as_trained(self, features: FeatureSet, key: ModelKey) -> FeatureSet:
+        """The same rows with a model's own ids and scales."""
+        return features.under(self.feature_model(key) or features.model)
+
+    def cohorts(self, features: FeatureSet, models: LinearModels) -> list[tuple[FeatureSet, LinearModels]]:
+        """The models grouped by their feature model, each group with the rows as it was trained to read them."""
+        groups: dict[FeatureModel, dict[ModelKey, LinearModel]] = {}
+        for key, model in models.items():
+            groups.setdefault(self.feature_model(key) or features.model, {})[key] = model
+        return [(features.under(own), group) for own, group in groups.items()]
+
+    def lineup(self, features: FeatureSet, models: LinearModels, beside: ModelKey | None = None) -> Lineup:
+        """The models restated to run in one pass over ``features``, or over those of the model ``beside``."""
+        trained_on = {key: self.feature_model(key) or features.model for key in models}
+        return Lineup.of(self.as_trained(features, beside) if beside else features, models, trained_on)
+
+    def keep_features(self, model: FeatureModel) -> str:
+        """Write a feature model unless an equal one is saved, and name it. It may be called during a fit."""
+        if model not in self._kept:
+            saved = (entry.features for entry in self.catalog.entries.values() if entry.features)
+            name = next((name for name in saved if name.startswith(model.digest)), None)
+            if not name:
+                name = f"{model.digest}-{uuid.uuid4().hex[:8]}"
+                model.save(self.spark, self._part("features", name))
+            self._kept[model] = name
+        return self._kept[model]
+
+    def save_linear(self, fits: Mapping[ModelKey, Fit], features: FeatureModel) -> LinearModels:
+        """Commit models, their scales and the failures among ``fits`` together. Returns the models as read back."""
+        outcomes = {key: Entry(failure=fit.failure) for key, fit in fits.items()}
+        if fitted := {key: fit for key, fit in fits.items() if fit.model}:
+            listed = [[*key, fit.model.intercept, list(fit.model.coefficients.items())] for key, fit in fitted.items()]
+            name = files.digest(listed)
+            if not files.exists(self.spark, path := self._part("linear", f"{name}.json")):
+                files.publish_json(self.spark, path, listed)
+            outcomes |= {key: Entry(name, self.keep_features(features), fit.examples) for key, fit in fitted.items()}
+        self.catalog.commit(outcomes)
+        return {key: self._coefficients(self._entry(key).weights)[key] for key in fitted}
+
     def save_network(self, trained: TrainedNetwork, features: FeatureModel) -> None:
+        """Commit a network with its scales, and then add its losses to the folder's table of training runs."""
         shape = next(name for name, known in ARCHITECTURES.items() if known == trained.network.architecture)
         weights = trained.network.to_table(self.spark).withColumn("architecture", F.lit(shape))
-        side_by_side(
-            self.spark,
-            partial(self.replace_parts, _NETWORKS, weights, ["network"]),
-            partial(self.replace_parts, "training_history", trained.history_table(self.spark), ["run"]),
-            partial(self._save_features, features),
-        )
-
-    def _save_features(self, model: FeatureModel) -> None:
-        if self._loaded.get(model.grain) is not model:
-            model.save(self.spark, self.folder)
-
-    def _weights(self, grain: Grain) -> DataFrame:
-        return read_table(self.spark, self.folder, _NETWORKS).where(F.col("network") == grain.name)
+        name, history = uuid.uuid4().hex, trained.history_table(self.spark)
+        write = partial(Output(self.spark, self._part("networks", name)).write, _NETWORKS, weights)
+        _, kept = side_by_side(self.spark, write, partial(self.keep_features, features))
+        self.catalog.commit({network_key(features.grain): Entry(name, kept, trained.examples)})
+        self.replace_parts(_HISTORY, history, ["run"])
+
+    def _entry(self, key: ModelKey) -> Entry:
+        return self.catalog.entries.get(key, Entry())
+
+    @cached_property
+    def _supplied_linear(self) -> dict[ModelKey, LinearModel]:
+        if not has_table(self.spark, self.folder, _LINEAR):
+            return {}
+        return linear.from_table(read_table(self.spark, self.folder, _LINEAR))
+
+    def _read_features(self, folder: str, grain: Grain) -> FeatureModel:
+        return FeatureModel.load(self.spark, folder, grain)
+
+    def _read_coefficients(self, name: str) -> LinearModels:
+        listed = files.read_json(self.spark, path := self._part("linear", f"{name}.json"))
+        if files.digest(listed) != name:
+            raise ValueError(f"{path} was changed after it was saved")
+        return {ModelKey(*key): LinearModel(intercept, dict(terms)) for *key, intercept, terms in listed}

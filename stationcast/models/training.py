@@ -5,6 +5,9 @@ from the shared weights and runs AdamW over its own mini-batches, and the result
 (Zinkevich et al., 2010). Tasks never talk to each other and draw their randomness from seed, epoch
 and shard, so a lost task is simply run again. Only weights travel, and each epoch is checkpointed.
 Of an embedding, a shard updates and returns only the vectors that its samples use.
+
+The state that every shard starts from is bounded: it holds the vectors of at most ``RESIDENT_CITIES``, and is
+measured before it is built. All samples train it, and any further cities are folded in afterwards.
 """
 
 import io
@@ -12,7 +15,7 @@ import logging
 import math
 import posixpath
 from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -22,13 +25,15 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import DAY_PERIODS, SEASONS
 from stationcast.grains import CODE, DAILY, KEY
+from stationcast.models import network as networks
 from stationcast.models.features import FeatureSet
+from stationcast.models.fold_in import fit_city_vectors
 from stationcast.models.gradients import Backpropagation
 from stationcast.models.matrices import Matrices, Moments
-from stationcast.models.network import INPUTS, UNIT_FIELDS, Architecture, Network, Parameters
+from stationcast.models.network import CITIES, INPUTS, UNIT_FIELDS, Architecture, Network, Parameters
 from stationcast.operators import samples
 from stationcast.runtime import files
-from stationcast.runtime.local import side_by_side, small_table
+from stationcast.runtime.local import broadcast_at_most, require_model_size, side_by_side, small_table
 
 _log = logging.getLogger(__name__)
 
@@ -73,10 +78,11 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class TrainedNetwork:
-    """The network of the best epoch, and (epoch, train_loss, val_loss) of all epochs."""
+    """The network of the best epoch, (epoch, train_loss, val_loss) of all epochs, and how many samples fitted it."""
 
     network: Network
     history: list[tuple[int, float, float]]
+    examples: int
 
     def history_table(self, spark: SparkSession) -> DataFrame:
         rows = [(self.network.architecture.grain.name, *epoch) for epoch in self.history]
@@ -256,6 +262,10 @@ def _adam_step(
                 state[group][key][rows] = updated
 
 
+def _loss_weights(shape: Architecture) -> np.ndarray:
+    return np.array([LOSS_WEIGHTS.get(name, 1) for name in shape.grain.targets], np.float32)
+
+
 def _run_shard(problem: _Problem, shared: Broadcast, epoch: int, steps: int, matrices: Iterator[np.ndarray]) -> dict:
     """Validate the shared weights and, in the same pass, train the next epoch from them.
 
@@ -265,7 +275,7 @@ def _run_shard(problem: _Problem, shared: Broadcast, epoch: int, steps: int, mat
     settings = problem.settings
     rng = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
     state = {group: {key: value.copy() for key, value in values.items()} for group, values in shared.value.items()}
-    weights = np.array([LOSS_WEIGHTS.get(name, 1) for name in problem.shape.grain.targets], np.float32)
+    weights = _loss_weights(problem.shape)
     frozen = problem.network(shared.value["parameters"])
     learner = Backpropagation(problem.network(state["parameters"]), weights, settings.dropout, rng)
     rate = settings.learning_rate * (1 + math.cos(math.pi * epoch / settings.epochs)) / 2
@@ -298,9 +308,11 @@ def _run_shard(problem: _Problem, shared: Broadcast, epoch: int, steps: int, mat
 
 
 def _run_epoch(matrices: Matrices, problem: _Problem, progress: _Progress) -> None:
-    epoch, shared = len(progress.train_losses), matrices.table.sparkSession.sparkContext.broadcast(progress.state)
+    epoch = len(progress.train_losses)
+    size = sum(values.nbytes for group in progress.state.values() for values in group.values())
+    shared = broadcast_at_most(matrices.table.sparkSession, progress.state, size, "training state")
     try:
-        sums = matrices.sum_partitions(partial(_run_shard, problem, shared, epoch, progress.steps))
+        sums = matrices.sum_partitions(partial(_run_shard, problem, shared, epoch, progress.steps), size)
     finally:
         shared.destroy()
     if epoch:
@@ -319,10 +331,14 @@ def _run_epoch(matrices: Matrices, problem: _Problem, progress: _Progress) -> No
         progress.train_losses.append(sums["train_loss"] / rows)
 
 
+def _training_samples(features: FeatureSet) -> DataFrame:
+    windows, grain = features.windows("train"), features.grain
+    return samples.network_inputs(windows, grain, samples.targets(windows, grain))
+
+
 def _shards(features: FeatureSet, settings: TrainingSettings) -> Matrices:
     """The training samples in an order that depends only on their keys and the settings."""
-    windows, grain = features.windows("train"), features.grain
-    training = samples.network_inputs(windows, grain, samples.targets(windows, grain))
+    training = _training_samples(features)
     count = max(settings.shards, math.ceil(features.model.scaler.training_rows / settings.shard_rows))
     arrays = (f"CAST({sql} AS array<float>)" for sql in ("array(unix_date(date(time)))", *INPUTS, "targets"))
     draw = F.xxhash64(F.lit(settings.seed), *KEY).alias("draw")
@@ -339,7 +355,7 @@ def train_network(
     """
     spark, classes = features.stored.sparkSession, features.model.encoder.classes
     id_counts = {
-        "embed_city": classes["city"],
+        CITIES: min(classes["city"], networks.RESIDENT_CITIES),
         "embed_country": classes["country"],
         "embed_code": classes.get(CODE, 0),
         "embed_month": 13,
@@ -347,6 +363,8 @@ def train_network(
         "embed_season": len(SEASONS),
         "embed_period": len(DAY_PERIODS),
     }
+    n_embedded = sum(id_counts[name] * width for name, width in shape.embeddings.items())
+    require_model_size(4 * len(_STATE_GROUPS) * n_embedded, "training state")
     patience = settings.patience or shape.grain.patience
     shards, data = side_by_side(spark, partial(_shards, features, settings), features.training_fingerprint)
     folder = posixpath.join(checkpoint_dir, files.digest(shape, asdict(settings), data, id_counts))
@@ -356,5 +374,9 @@ def train_network(
         while len(progress.val_losses) < settings.epochs and progress.stale_epochs < patience:
             _run_epoch(matrices, problem, progress)
             progress.save(spark, folder)
+    network = problem.finish(progress.best)
+    if classes["city"] > id_counts[CITIES]:
+        further = _training_samples(features).where(F.col("ids")[0] >= id_counts[CITIES])
+        network = replace(network, further_cities=fit_city_vectors(network, further, _loss_weights(shape)))
     losses = zip(progress.train_losses, progress.val_losses, strict=False)
-    return TrainedNetwork(problem.finish(progress.best), [(i, *pair) for i, pair in enumerate(losses, start=1)])
+    return TrainedNetwork(network, [(i, *pair) for i, pair in enumerate(losses, start=1)], problem.moments.count)

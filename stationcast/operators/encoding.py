@@ -3,7 +3,7 @@
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +43,9 @@ class Dictionary:
         return cls(entries, entries.table.count())
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Dictionary":
-        return cls(Lookup.stored(table), table.count())
+    def load(cls, spark: SparkSession, path: str) -> "Dictionary":
+        table = spark.read.parquet(path)
+        return cls(*side_by_side(spark, partial(Lookup.stored, table), table.count))
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,14 @@ class CategoryEncoder:
     def id_columns(self) -> list[str]:
         return [f"{column}_id" for column in self.dictionaries]
 
-    def transform(self, rows: DataFrame, spread_by: Sequence[str] = ("time",)) -> DataFrame:
-        """Add ``<column>_id`` for each column; a value that training lacked gets ``UNSEEN``."""
-        kept, ids = rows.columns, self.id_columns
+    @cached_property
+    def checksum(self) -> int | None:
+        """A number that is the same for encoders which give all categories the same ids."""
+        return self.to_table().selectExpr("bit_xor(xxhash64(column_name, category, category_id))").first()[0]
+
+    def transform(self, rows: DataFrame, spread_by: Sequence[str] = ("time",), suffix: str = "") -> DataFrame:
+        """Add ``<column>_id<suffix>`` for each column; a value that training lacked gets ``UNSEEN``."""
+        kept, ids = rows.columns, [name + suffix for name in self.id_columns]
         for (column, dictionary), name in zip(self.dictionaries.items(), ids, strict=True):
             entries = dictionary.entries.select(F.col("category").alias(column), F.col("category_id").alias(name))
             rows = entries.join(rows, [column], spread_by)
@@ -106,4 +112,5 @@ class CategoryEncoder:
         paths = {column: posixpath.join(folder, f"{column}.parquet") for column in columns}
         if absent := [column for column, path in paths.items() if not files.exists(spark, path)]:
             raise FileNotFoundError(f"No dictionary for {', '.join(absent)} in {folder}")
-        return cls({column: Dictionary.from_table(spark.read.parquet(path)) for column, path in paths.items()})
+        loads = (partial(Dictionary.load, spark, path) for path in paths.values())
+        return cls(dict(zip(paths, side_by_side(spark, *loads), strict=True)))

@@ -130,6 +130,11 @@ def distinct_hours(forecasts: DataFrame) -> DataFrame:
     return forecasts.groupBy(*KEY).agg(*(F.expr(f"max(z_{name}) AS z_{name}") for name in HOURLY.targets))
 
 
+def possible(value: Column, measure: str) -> Column:
+    """A forecast of an hourly measure within its ``HOURLY_LIMITS``."""
+    return clamp(value, *HOURLY_LIMITS.get(measure, ()))
+
+
 def postprocess_hourly(
     standardised: DataFrame,
     scales: Mapping[str, tuple[float, float]],
@@ -137,10 +142,7 @@ def postprocess_hourly(
     keep: Collection[str] = KEY,
 ) -> DataFrame:
     """From ``z_<target>`` to physically possible ``pred_<target>`` and three event probabilities."""
-    values = [
-        clamp(finite(F.col(f"z_{name}")) * scales[name][1] + scales[name][0], *HOURLY_LIMITS.get(name, ()))
-        for name in HOURLY.targets
-    ]
+    values = [possible(finite(F.col(f"z_{name}")) * scales[name][1] + scales[name][0], name) for name in HOURLY.targets]
     named = (value.alias(f"pred_{name}") for name, value in zip(HOURLY.targets, values, strict=True))
     return standardised.select(*keep, *named).withColumns(
         {

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from stationcast.functions.numeric import quoted
 from stationcast.grains import KEY
@@ -44,6 +44,8 @@ class Lookup:
         for field in table.schema:
             if isinstance(field.dataType, StringType | BinaryType):
                 sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
+            elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+                sizes.append(f"{_SLOT_BYTES}L * coalesce(array_size({quoted(field.name)}), 0)")
             elif not isinstance(field.dataType, AtomicType):
                 sizes.append(f"coalesce(octet_length(to_json({quoted(field.name)})), 0)")
         size = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]

@@ -30,19 +30,19 @@ DAILY_TASKS = ("temp_max", "temp_min", "temp_mean", "precipitation", "wind")
 _TWO_DECIMALS = ("precipitation", "_amount", "_probability")
 
 
-def _published(rows: DataFrame, fields: Mapping[str, Column], condition: Column) -> DataFrame:
+def _published(rows: DataFrame, fields: Mapping[str, Column], condition: Column, keep: Sequence[str]) -> DataFrame:
     rounded = (F.round(value, 2 if name.endswith(_TWO_DECIMALS) else 1).alias(name) for name, value in fields.items())
-    return rows.select(*KEY, *rounded, condition.alias("condition"))
+    return rows.select(*KEY, *keep, *rounded, condition.alias("condition"))
 
 
-def daily_humidity(hours: DataFrame) -> DataFrame:
+def daily_humidity(hours: DataFrame, by: Sequence[str] = ("city",)) -> DataFrame:
     """Each day's mean forecast ``humidity``. Only full hours count, so that a burst of readings does not tilt it."""
     full = hours.where(is_on_the_hour(F.col("time")))
-    days = full.groupBy("city", F.col("time").cast("date").alias("time"))
+    days = full.groupBy(*by, F.col("time").cast("date").alias("time"))
     return days.agg(F.round(F.avg("pred_relative_humidity_2m"), 9).alias("humidity"))
 
 
-def daily_outlook(forecast: DataFrame) -> DataFrame:
+def daily_outlook(forecast: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Published fields and condition from ``DAILY_TASKS`` columns, ``humidity`` and the station's ``latitude``.
 
     Wind is published in m/s. The condition is judged before rounding, by the day's maximum.
@@ -68,10 +68,10 @@ def daily_outlook(forecast: DataFrame) -> DataFrame:
     }
     humidity = F.coalesce("humidity", F.lit(TYPICAL_HUMIDITY))
     condition = conditions.condition(warmest, amount, rain_chance, snow_chance, humidity, wind, REPRESENTATIVE_HOUR)
-    return _published(forecast, fields, condition)
+    return _published(forecast, fields, condition, keep)
 
 
-def hourly_outlook(forecast: DataFrame) -> DataFrame:
+def hourly_outlook(forecast: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Published fields and condition from post-processed ``pred_`` columns. Wind is in m/s."""
     temperature, humidity = F.col("pred_temperature_2m"), F.col("pred_relative_humidity_2m")
     amount, wind = F.col("pred_precipitation"), metres_per_second(F.col("pred_wind_speed_10m"))
@@ -85,7 +85,7 @@ def hourly_outlook(forecast: DataFrame) -> DataFrame:
         "rain_probability": rain_chance,
     }
     condition = conditions.condition(temperature, amount, rain_chance, 0, humidity, wind, F.hour("time"))
-    return _published(forecast, fields, condition)
+    return _published(forecast, fields, condition, keep)
 
 
 def with_alerts(outlook: DataFrame) -> DataFrame:
@@ -99,10 +99,10 @@ def with_alerts(outlook: DataFrame) -> DataFrame:
     return outlook.withColumns(alerts)
 
 
-def _listed(outlook: DataFrame, name: str) -> Column:
-    """Aggregate an outlook's rows, at most a week's days or a day's hours, into a list in time order."""
-    fields = ["time", *(column for column in outlook.columns if column not in KEY)]
-    return F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
+def _listed(outlook: DataFrame, ask: Sequence[str], name: str) -> DataFrame:
+    """Per ask, its rows of an outlook, at most a week's days or a day's hours, as a list in time order."""
+    fields = ["time", *(column for column in outlook.columns if column not in (*ask, "time"))]
+    return outlook.groupBy(*ask).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
 
 def leading_features(importance: DataFrame) -> list[Row]:
@@ -119,21 +119,33 @@ def _as_literal(rows: Sequence[Row]) -> Column:
 def forecast_documents(
     resolved: DataFrame, daily: DataFrame, hourly: DataFrame, weights: Sequence[Row], importance: Sequence[Row]
 ) -> DataFrame:
-    """One nested record per resolved request: its week of days, its first day's hours, and a status.
-
-    The lists are built once per station and first day that anyone asked for, and then handed to
-    all who did. They hold the steps that have a forecast; ``current`` is the earliest such hour.
-    ``model_weights`` lists those of the (task, model, weight) rows that shaped the days, and
-    ``feature_importance`` the given :func:`leading_features`.
-    """
+    """The :func:`documents` of resolved requests, from outlooks that have one row per station and time."""
     ask = ["city", "first_day"]
     requests = resolved.withColumn("first_day", first_day())
     asked = materialize(requests.select(*ask).dropna().distinct(), "asked")
     days = asked.withColumn("time", F.explode(F.sequence("first_day", F.date_add("first_day", FORECAST_DAYS - 1))))
-    weeks = join_large(days, daily).groupBy(*ask).agg(_listed(daily, "daily"))
     full_hours = hourly.where(is_on_the_hour(F.col("time"))).withColumn("first_day", F.col("time").cast("date"))
-    hours = join_large(full_hours, asked, ask, "left_semi").groupBy(*ask).agg(_listed(hourly, "hourly"))
-    answered = Lookup.computed(weeks.join(hours, ask, "full")).join(requests, ask, spread_by=["request_id"])
+    hours = join_large(full_hours, asked, ask, "left_semi")
+    return documents(requests, join_large(days, daily), hours, ask, weights, importance)
+
+
+def documents(
+    requests: DataFrame,
+    days: DataFrame,
+    hours: DataFrame,
+    ask: Sequence[str],
+    weights: Sequence[Row],
+    importance: Sequence[Row],
+) -> DataFrame:
+    """One nested record per request: its week of days, its first day's hours, and a status.
+
+    Requests that agree in the columns ``ask`` get the same answer, so the lists are built once per ask and then
+    handed to all who made it. They hold the steps that have a forecast; ``current`` is the earliest such hour.
+    ``model_weights`` lists those of the (task, model, weight) rows that shaped the days, and
+    ``feature_importance`` the given :func:`leading_features`.
+    """
+    answers = join_large(_listed(days, ask, "daily"), _listed(hours, ask, "hourly"), ask, "full")
+    answered = Lookup.computed(answers).join(requests, ask, spread_by=["request_id"])
     status = (
         F.when(F.col("city").isNull(), "no_station")
         .when(F.col("first_day").isNull(), "bad_date")

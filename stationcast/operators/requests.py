@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationcast.functions.calendar import is_on_the_hour
 from stationcast.functions.text import parse_typed_date, search_text
 from stationcast.grains import STATION_COLUMNS
 from stationcast.operators.lookup import Lookup
@@ -79,12 +80,25 @@ def first_day() -> Column:
     return F.when(F.col("target_time").isNull(), tomorrow).when(typed <= F.lit(LAST_FIRST_DAY).cast("date"), typed)
 
 
-def last_day_before(moments: DataFrame, days: DataFrame) -> DataFrame:
-    """Add to each distinct (city, before) the ``origin_time``: that city's latest of ``days`` before it, if any.
+def with_cutoffs(requests: DataFrame) -> DataFrame:
+    """Add ``first_day``, and the day and the full hour before which an answer must find its readings.
 
-    Both tables are merged in time order instead of being joined by range. The calendar bounds a city's rows.
+    A reading counts only if it precedes both the request and the first day that the request asks for.
     """
-    observed = days.selectExpr("city", "time AS before", "time AS observed")
+    dated = requests.withColumn("first_day", first_day())
+    known_until = F.least("received_at", F.col("first_day").cast("timestamp_ntz"))
+    day, hours = known_until.cast("date"), F.hour(known_until) + (~is_on_the_hour(known_until)).cast("int")
+    next_full_hour = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours)
+    return dated.withColumns({"daily_cutoff": day, "hourly_cutoff": next_full_hour})
+
+
+def latest_before(moments: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add to each distinct (city, before) the ``origin_time``: that city's latest of ``readings`` before it, if any.
+
+    Both tables are merged in time order instead of being joined by range. Their times must be days or full
+    hours, so that the calendar bounds a city's rows.
+    """
+    observed = readings.selectExpr("city", "time AS before", "time AS observed")
     so_far = Window.partitionBy("city").orderBy("before", F.asc_nulls_first("observed"))
     merged = union_all([moments, observed]).withColumn("origin_time", F.max("observed").over(so_far))
     return merged.where("observed IS NULL").drop("observed")

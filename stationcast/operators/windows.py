@@ -1,7 +1,7 @@
 """Forecast samples: a run of input rows and the target row that follows it."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +31,8 @@ class Windows:
         derive: Adds per-row features. It runs after the shuffle, which so moves only narrow rows.
         tasks: How many tasks share the work. By default Spark sizes them by the shuffled bytes,
             which understate the work if ``derive`` makes the rows much wider.
+        variants: Columns by which ``derive`` tells apart several versions that it makes of every row.
+            A window holds rows of one version.
     """
 
     rows: DataFrame
@@ -40,6 +42,7 @@ class Windows:
     lookahead: int = 0
     derive: Callable[[DataFrame], DataFrame] | None = None
     tasks: int | None = None
+    variants: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.length < 1 or self.horizon < 0:
@@ -54,7 +57,12 @@ class Windows:
         return POSITION if self.series.block_span else self.series.time
 
     def _over(self, frame: str = "") -> str:
-        return over(self._partition, quoted(self._order), frame)
+        return over([*self._partition, *self.variants], quoted(self._order), frame)
+
+    def then(self, step: Callable[[DataFrame], DataFrame], variants: Sequence[str] = ()) -> "Windows":
+        """The same windows with ``step`` applied to their rows after ``derive``."""
+        derive = (lambda rows: step(self.derive(rows))) if self.derive else step
+        return replace(self, derive=derive, variants=(*self.variants, *variants))
 
     def ago(self, expression: str, rows: int) -> str:
         """``expression`` in the row that many before the last input row."""

@@ -1,4 +1,4 @@
-"""Combining the linear and the deep model, and converting their amounts into probabilities."""
+"""Combining the delivered linear and deep forecasts, and converting their amounts into probabilities."""
 
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -6,20 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.functions.numeric import sigmoid
 from stationcast.functions.probability import is_called
-from stationcast.grains import AMOUNT_TASKS, DAILY, EVENT_TASKS, KEY, MEASURED_TASKS, VALUE_TASKS
-from stationcast.models import linear
-from stationcast.models.examples import model_keys
-from stationcast.models.features import FeatureSet, Period
-from stationcast.models.linear import LinearModel, ModelKey
-from stationcast.models.network import Network
-from stationcast.models.store import ModelStore
-from stationcast.operators import ensemble, forecasts, metrics, samples
-from stationcast.operators.forecasts import DEEP, LINEAR, MEMBERS
+from stationcast.grains import AMOUNT_TASKS, DAILY, EVENT_TASKS, KEY, MEASURED_TASKS
+from stationcast.operators import ensemble, forecasts
+from stationcast.operators.forecasts import DEEP, MEMBERS
 from stationcast.operators.lookup import join_large
 from stationcast.operators.reshape import union_labelled
-from stationcast.operators.windows import Windows
 from stationcast.plans import inputs
 from stationcast.runtime.scratch import materialize
 from stationcast.sources.tables import Output, read_table
@@ -31,17 +23,9 @@ __all__ = [
     "evaluate_daily_ensemble",
     "member_event_probabilities",
     "postprocess_hourly_forecasts",
-    "predict_daily_ensemble",
     "sigmoid_event_probabilities",
 ]
 
-# Each event's vote: the linear classifier's F1 score against a neutral 0.5. Other tasks weigh alike.
-MEMBER_WEIGHTS = {
-    "rain": {LINEAR: 0.7737, DEEP: 0.5},
-    "snow": {LINEAR: 0.3490, DEEP: 0.5},
-    "severe": {LINEAR: 0.8449, DEEP: 0.5},
-}
-
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both members' delivered values and probabilities, with a column per task."""
@@ -151,88 +135,3 @@ def blend_with_custom_member(
     delivered = forecasts.one_row_per_task(forecasts.by_task(table, MEASURED_TASKS), MEASURED_TASKS)
     custom = ensemble.run_member("custom", member, inputs.cleaned(spark, data_dir, DAILY))
     return ensemble.blend(delivered.unionByName(custom), show=["custom"]).where("members > 1 OR custom_value IS NULL")
-
-
-def score_members(
-    features: FeatureSet, windows: Windows, models: Mapping[ModelKey, LinearModel], network: Network
-) -> tuple[DataFrame, dict[str, dict[str, Column]]]:
-    """Run both members on each daily window, in one pass and so without aligning them afterwards.
-
-    Returns one row per window with city, time and country, and by task the columns over those rows
-    of the 'linear', the 'deep' and, for values, the 'actual' result in physical units.
-    """
-    linear.require_inputs(features.rows(), models.values())
-    unscale = features.model.scaler.unscale
-    linear_inputs = {name: name for name in linear.input_names(models.values())}
-    extra = {"country": windows.target("country")} | samples.targets(windows, DAILY) | linear_inputs
-    # Beside the window's many copies of their inputs, these long sums would take the optimizer minutes.
-    scores = (f"{model.score} AS linear_{key.task}" for key, model in models.items())
-    scored = network.score(samples.network_inputs(windows, DAILY, extra)).selectExpr("*", *scores)
-
-    def physical(array: str, task: str) -> Column:
-        name = (VALUE_TASKS | AMOUNT_TASKS)[task]
-        return unscale(F.expr(f"{array}[{DAILY.targets.index(name)}]"), name)
-
-    chances = forecasts.event_probabilities(lambda task: physical("outputs", task))
-
-    def results(task: str) -> dict[str, Column]:
-        score = F.col(f"linear_{task}")
-        if task in EVENT_TASKS:
-            return {LINEAR: sigmoid(score), DEEP: chances[task]}
-        own = unscale(score, VALUE_TASKS[task])
-        return {LINEAR: own, DEEP: physical("outputs", task), "actual": physical("targets", task)}
-
-    return scored, {key.task: results(key.task) for key in models}
-
-
-class DailyEnsemble(NamedTuple):
-    """Both saved members, and their weights by task; a task that ``weights`` lacks weighs them alike."""
-
-    models: Mapping[ModelKey, LinearModel]
-    network: Network
-    weights: Mapping[str, Mapping[str, float]]
-
-    @classmethod
-    def load(cls, store: ModelStore, weights: Mapping[str, Mapping[str, float]] = MEMBER_WEIGHTS) -> "DailyEnsemble":
-        """Each task takes its next-day linear model, or else the one for the same day."""
-        saved, models = store.all_linear(), {}
-        for task in ensemble.TASKS:
-            usable = [key for key in model_keys(DAILY, [task], 1, 0) if key in saved]
-            if not usable:
-                raise ValueError(f"No linear model for {task} (daily, horizon 1 or 0) in {store.folder}")
-            models[usable[0]] = saved[usable[0]]
-        return cls(models, store.network(DAILY), weights)
-
-    def predict(self, features: FeatureSet, windows: Windows) -> DataFrame:
-        """Per window: city, time, country, each blended value, and each event's probability and call."""
-        scored, results = score_members(features, windows, self.models, self.network)
-        columns = {}
-        for task in ensemble.TASKS:
-            members = {model: results[task][model] for model in MEMBERS}
-            name = f"ensemble_{task}_prob" if task in EVENT_TASKS else f"ensemble_{task}"
-            columns[name] = ensemble.weighted_mean(members, self.weights.get(task, dict.fromkeys(MEMBERS, 1)))
-            if task in EVENT_TASKS:
-                columns[f"ensemble_{task}_pred"] = is_called(columns[name])
-        return scored.withColumns(columns).selectExpr(*KEY, "country", *columns)
-
-
-def predict_daily_ensemble(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    weights: Mapping[str, Mapping[str, float]] = MEMBER_WEIGHTS,
-    period: Period = Period(),
-) -> DataFrame:
-    """The whole daily forecast job: score both saved models on the test windows, blend, store and summarise.
-
-    ``weights`` gives the members' weights by task, and ``period`` other days than those of the test split.
-    """
-    store, output = ModelStore(spark, model_dir or data_dir), Output(spark, output_dir)
-    members = DailyEnsemble.load(store, weights)
-    features = store.features_to_score(data_dir, DAILY).tested_on(period)
-    stored = output.write("ensemble_predictions", members.predict(features, features.windows("test")))
-    reported = [F.col(f"ensemble_{task}{'_prob' * (task in EVENT_TASKS)}").alias(task) for task in ensemble.TASKS]
-    summary = metrics.prediction_summary(stored.unpivot([], reported, "task", "value"), ["task"], list(EVENT_TASKS))
-    output.report("ensemble_summary", summary)
-    return stored

@@ -1,56 +1,74 @@
 """Forecasts from saved models for what is not observed yet, or was only just delivered.
 
 With a ``model_dir``, these jobs fit nothing: they fail if it lacks a model, a dictionary or a statistic.
-Without one they use the supplied models, and first save in ``output_dir`` what those still need.
+Without one they use the supplied models, and first save in ``output_dir`` what those still need. The daily
+jobs blend by ``weights``, or by those saved in ``weights_dir``; see :mod:`stationcast.plans.members`.
 """
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stationcast.grains import DAILY, HOURLY, KEY, VALUE_TASKS, Grain
-from stationcast.models import linear
+from stationcast.grains import DAILY, HOURLY
 from stationcast.models.features import FeatureModel, FeatureSet, Period
 from stationcast.models.linear import ModelKey
-from stationcast.models.store import ModelStore
-from stationcast.operators import requests, samples
+from stationcast.models.network import Network
+from stationcast.models.store import ModelStore, grain_of, network_key
+from stationcast.operators import samples
 from stationcast.operators.cleaning import clean
-from stationcast.operators.lookup import Lookup, join_large
-from stationcast.plans.ensemble import DailyEnsemble
 from stationcast.plans.ingest import parsed_payloads
-from stationcast.plans.inputs import distinct_requests
-from stationcast.plans.linear import WEEK_AHEAD, train_into
+from stationcast.plans.members import MEMBER_WEIGHTS, DailyEnsemble, Weights, blend_weights
 from stationcast.plans.networks import physical_hours
+from stationcast.plans.streams import stream_latest_windows
 from stationcast.runtime.local import side_by_side
 from stationcast.runtime.scratch import materialize
 from stationcast.sources import archive
-from stationcast.sources.tables import Output, read_table
+from stationcast.sources.tables import Output
+from stationcast.streaming import latest
 
 __all__ = [
     "forecast_next_day",
     "forecast_next_hour",
-    "forecast_requested_days",
+    "forecast_streamed_hours",
     "predict_daily_history",
     "predict_new_downloads",
 ]
 
 
-def _features(data_dir: str, grain: Grain, model_dir: str | None, output: Output) -> FeatureSet:
-    """The rows in ``data_dir`` with a feature model that was read from storage. A saved one is never replaced."""
-    spark = output.spark
-    saved = (folder for folder in (data_dir, output.folder) if FeatureModel.is_in(spark, folder, grain))
-    if folder := model_dir or next(saved, None):
-        return FeatureSet.from_observations(spark, data_dir, grain, model=FeatureModel.load(spark, folder, grain))
-    fitted = FeatureSet.from_observations(spark, data_dir, grain)
-    fitted.model.save(spark, output.folder)
-    return replace(fitted, model=FeatureModel.load(spark, output.folder, grain))
+@dataclass(frozen=True)
+class _Job:
+    """Where a job finds its rows and its models, and where it writes."""
 
+    data_dir: str
+    store: ModelStore
+    output: Output
+    may_fit: bool
 
-def _publish(output: Output, name: str, rows: DataFrame, features: FeatureSet) -> DataFrame:
-    """Without training rows there are no scales, and so no forecasts."""
-    return output.write(name, rows if features.model.scaler.training_rows else rows.limit(0))
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, output_dir: str | None, model_dir: str | None) -> "_Job":
+        return cls(data_dir, ModelStore(spark, model_dir or data_dir), Output(spark, output_dir), not model_dir)
+
+    def features(self, keys: Sequence[ModelKey]) -> FeatureSet:
+        """The rows in ``data_dir`` with a feature model that was read from storage. A saved one is never replaced."""
+        spark, grain, saved = self.output.spark, grain_of(keys[0]), self._saved_model(keys)
+        features = FeatureSet.from_observations(spark, self.data_dir, grain, model=saved)
+        if saved:
+            return features
+        features.model.save(spark, self.output.folder)
+        return FeatureSet(features.stored, FeatureModel.load(spark, self.output.folder, grain), features.is_derived)
+
+    def feature_model(self, keys: Sequence[ModelKey]) -> FeatureModel:
+        """That of :meth:`features`. ``data_dir`` is read only if none is saved yet."""
+        return self._saved_model(keys) or self.features(keys).model
+
+    def _saved_model(self, keys: Sequence[ModelKey]) -> FeatureModel | None:
+        own = [self.store.feature_model(key, is_required=not self.may_fit) for key in keys]
+        in_output = self.output.spark, self.output.folder, grain_of(keys[0])
+        if all(own):
+            return own[0]
+        return FeatureModel.load(*in_output) if FeatureModel.is_in(*in_output) else None
 
 
 def _issued(predictions: DataFrame, step: str) -> DataFrame:
@@ -58,24 +76,53 @@ def _issued(predictions: DataFrame, step: str) -> DataFrame:
     return predictions.selectExpr("city", "country", "time AS last_input_time", f"time + INTERVAL {step} AS time", rest)
 
 
+def _next_hour(network: Network, features: FeatureSet) -> DataFrame:
+    """Without training rows there are no scales, and so no forecasts."""
+    scored = network.score(samples.network_inputs(features.latest_windows(), HOURLY, {"country": "country"}))
+    forecast = _issued(physical_hours(scored, features), "1 HOUR")
+    return forecast if features.model.scaler.training_rows else forecast.limit(0)
+
+
 def forecast_next_day(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    weights: Weights = MEMBER_WEIGHTS,
+    weights_dir: str | None = None,
 ) -> DataFrame:
     """Issue each station's blended forecast and event probabilities for the day after its last observation."""
-    output, members = Output(spark, output_dir), DailyEnsemble.load(ModelStore(spark, model_dir or data_dir))
-    features = _features(data_dir, DAILY, model_dir, output)
-    forecast = _issued(members.predict(features, features.latest_windows()), "1 DAY")
-    return _publish(output, "next_day_forecast", forecast, features)
+    job = _Job.open(spark, data_dir, output_dir, model_dir)
+    members = DailyEnsemble.load(job.store, job.features, blend_weights(spark, weights, weights_dir))
+    return job.output.write("next_day_forecast", _issued(members.predict(members.features.latest_windows()), "1 DAY"))
 
 
 def forecast_next_hour(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Issue each station's forecast and event probabilities for one hour after its last reading."""
-    output, network = Output(spark, output_dir), ModelStore(spark, model_dir or data_dir).network(HOURLY)
-    features = _features(data_dir, HOURLY, model_dir, output)
-    scored = network.score(samples.network_inputs(features.latest_windows(), HOURLY, {"country": "country"}))
-    return _publish(output, "next_hour_forecast", _issued(physical_hours(scored, features), "1 HOUR"), features)
+    job = _Job.open(spark, data_dir, output_dir, model_dir)
+    forecast = _next_hour(job.store.network(HOURLY), job.features([network_key(HOURLY)]))
+    return job.output.write("next_hour_forecast", forecast)
+
+
+def forecast_streamed_hours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Catch the stream of hourly readings up, and issue the next hour from each station's remembered window alone.
+
+    Run again with the same ``output_dir``, it reads only the files that came since. Gaps are filled within the
+    window, so a station that lacks a measure in all its 24 readings gets no forecast.
+    """
+    job = _Job.open(spark, data_dir, output_dir, model_dir)
+    network = job.store.network(HOURLY)
+
+    def windows() -> DataFrame:
+        stream_latest_windows(spark, data_dir, job.output.folder)
+        return materialize(clean(latest.remembered(spark, job.output.folder).read(), HOURLY), "cleaned-windows")
+
+    features = FeatureSet(*side_by_side(spark, windows, partial(job.feature_model, [network_key(HOURLY)])))
+    return job.output.write("streamed_hour_forecast", _next_hour(network, features))
 
 
 def predict_daily_history(
@@ -84,15 +131,17 @@ def predict_daily_history(
     output_dir: str | None = None,
     model_dir: str | None = None,
     period: Period = Period(),
+    weights: Weights = MEMBER_WEIGHTS,
+    weights_dir: str | None = None,
 ) -> DataFrame:
     """Give the blended forecast for every day of ``period`` in a raw, cleaned or feature table.
 
     Each comes from the seven rows before its day, which may lie before the period.
     """
-    output, members = Output(spark, output_dir), DailyEnsemble.load(ModelStore(spark, model_dir or data_dir))
-    features = _features(data_dir, DAILY, model_dir, output)
-    predictions = period.restrict(members.predict(features, features.tested_on(period).unsplit_windows()))
-    return _publish(output, "daily_history_predictions", predictions, features)
+    job = _Job.open(spark, data_dir, output_dir, model_dir)
+    members = DailyEnsemble.load(job.store, job.features, blend_weights(spark, weights, weights_dir))
+    predictions = members.predict(members.features.tested_on(period).unsplit_windows())
+    return job.output.write("daily_history_predictions", period.restrict(predictions))
 
 
 def predict_new_downloads(
@@ -101,78 +150,19 @@ def predict_new_downloads(
     output_dir: str | None = None,
     model_dir: str | None = None,
     period: Period = Period(),
+    weights: Weights = MEMBER_WEIGHTS,
+    weights_dir: str | None = None,
 ) -> DataFrame:
     """Take a delivery of archive answers, cleaned on its own, to blended forecasts for its days in ``period``."""
-    output, members = Output(spark, output_dir), DailyEnsemble.load(ModelStore(spark, model_dir or data_dir))
-
-    def saved_model() -> FeatureModel:
-        if model_dir:
-            return FeatureModel.load(spark, model_dir, DAILY)
-        return _features(data_dir, DAILY, None, output).model
+    job = _Job.open(spark, data_dir, output_dir, model_dir)
 
     def delivery() -> DataFrame:
         readings = archive.newest_readings(parsed_payloads(spark, data_dir, DAILY), DAILY)
         return materialize(clean(materialize(readings, "delivery"), DAILY, keep_position=True), "cleaned-delivery")
 
-    features = FeatureSet(*side_by_side(spark, delivery, saved_model))
-    predictions = period.restrict(members.predict(features, features.unsplit_windows()))
-    return _publish(output, "delivery_predictions", predictions, features)
-
-
-def _weeks_from(features: FeatureSet, origins: DataFrame, store: ModelStore) -> DataFrame:
-    """For each origin day, per value task, the physical predictions for one to seven days later."""
-    models = {key: model for key, model in store.all_linear().items() if key in WEEK_AHEAD}
-    rows = features.derive(join_large(features.stored, origins.toDF(*KEY), how="left_semi"))
-    linear.require_inputs(rows, models.values())
-
-    def week(task: str) -> list:
-        keys = (ModelKey(DAILY.name, task, horizon) for horizon in range(1, requests.FORECAST_DAYS + 1))
-        scores = (F.expr(models[key].score if key in models else "double(NULL)") for key in keys)
-        return [features.model.scaler.unscale(score, VALUE_TASKS[task]) for score in scores]
-
-    inputs = materialize(rows.select(*KEY, *linear.input_names(models.values())), "origins")
-    weeks = (F.array(*week(task)).alias(task) for task in VALUE_TASKS)
-    return inputs.select("city", F.col("time").alias("origin_time"), *weeks)
+    def delivered_features(keys: Sequence[ModelKey]) -> FeatureSet:
+        return FeatureSet(*side_by_side(spark, delivery, partial(job.feature_model, keys)))
 
-
-def forecast_requested_days(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    request_dir: str | None = None,
-) -> DataFrame:
-    """Answer each request's seven days from the last day that its station had observed before it.
-
-    Values are null where that day is absent or more than a week earlier. Without ``model_dir``, the
-    week-ahead models are first trained into ``output_dir``. ``request_dir`` defaults to ``data_dir``.
-    """
-    output = ModelStore(spark, output_dir)
-    store = ModelStore(spark, model_dir or output.folder)
-
-    def observed() -> FeatureSet:
-        if model_dir:
-            store.linear(DAILY, VALUE_TASKS, horizon=1)
-            return _features(data_dir, DAILY, model_dir, output)
-        examples, _, models = train_into(output, data_dir, DAILY, WEEK_AHEAD)
-        return replace(examples.features, model=store.feature_model(DAILY)) if models else examples.features
-
-    def asked() -> DataFrame:
-        typed = distinct_requests(spark, request_dir or data_dir, "received_at", "city", "target_time")
-        resolved = requests.resolve_stations(typed, read_table(spark, data_dir, "stations"))
-        dated = resolved.withColumn("first_day", requests.first_day()).dropna(subset=["city", "first_day"])
-        known_until = "least(first_day, date(received_at)) AS before"
-        return materialize(dated.selectExpr("request_id", "city", "first_day", known_until), "requests")
-
-    features, wanted = side_by_side(spark, observed, asked)
-    origins = Lookup.computed(requests.last_day_before(wanted.select("city", "before").distinct(), features.stored))
-    weeks = Lookup.computed(_weeks_from(features, origins.table.select("city", "origin_time"), store))
-    join = partial(Lookup.join, spread_by=["request_id"])
-    answers = (
-        join(weeks, join(origins, wanted, ["city", "before"]), ["city", "origin_time"])
-        .selectExpr("*", f"posexplode(sequence(first_day, first_day + {requests.FORECAST_DAYS - 1})) AS (step, time)")
-        .withColumn("horizon", F.datediff("time", "origin_time"))
-    )
-    values = (f"get({task}, horizon - 1) AS {task}" for task in VALUE_TASKS)
-    columns = ("request_id", "step", *KEY, "origin_time", "horizon")
-    return output.write("requested_forecasts", answers.selectExpr(*columns, *values))
+    members = DailyEnsemble.load(job.store, delivered_features, blend_weights(spark, weights, weights_dir))
+    predictions = members.predict(members.features.unsplit_windows())
+    return job.output.write("delivery_predictions", period.restrict(predictions))

@@ -1,6 +1,7 @@
 """The linear baseline: training, scoring, evaluating, explaining and backtesting it."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 
 from stationcast.grains import DAILY, EVENT_TASKS, GRAINS, HOURLY, KEY, TEST_START, VALUE_TASKS, Grain
 from stationcast.models import linear
-from stationcast.models.examples import Examples, fitted_models, model_keys
+from stationcast.models.catalog import Entry
+from stationcast.models.examples import Examples, model_keys
 from stationcast.models.features import FeatureSet, FeatureSettings, Period
-from stationcast.models.linear import LinearModel, ModelKey
+from stationcast.models.hour_pairs import LONGEST_HORIZON, HourPairs, hours_ahead
+from stationcast.models.linear import LinearModel, LinearModels, ModelKey
 from stationcast.models.regression import Fit
-from stationcast.models.store import ModelStore
+from stationcast.models.store import ModelStore, grain_of
 from stationcast.operators import metrics
-from stationcast.operators.reshape import in_split
+from stationcast.operators.reshape import in_split, union_all
 from stationcast.plans.inputs import cleaned
 from stationcast.runtime.local import side_by_side, small_table
 from stationcast.runtime.scratch import materialize
@@ -23,11 +26,13 @@ from stationcast.sources.tables import Output
 
 __all__ = [
     "backtest_ridge_by_quarter",
+    "evaluate_hours_ahead",
     "evaluate_linear_models",
     "evaluate_saved_models",
     "fit_next_day_rain",
     "fit_week_ahead_ridge",
     "linear_feature_importance",
+    "list_saved_models",
     "score_linear_models",
     "train_daily_linear_tasks",
     "train_hourly_event_models",
@@ -39,19 +44,36 @@ NEXT_HOUR_EVENTS = model_keys(HOURLY, EVENT_TASKS, 1)
 
 # The columns of reports that are not scores.
 _TYPES = {
-    **dict.fromkeys(("grain", "task", "status", "failure"), "string"),
-    **dict.fromkeys(("n", "train_rows", "test_rows", "test_positives"), "bigint"),
-    "horizon": "int",
+    **dict.fromkeys(("grain", "task", "measure", "status", "failure", "weights", "features"), "string"),
+    **dict.fromkeys(("n", "examples", "train_rows", "test_rows", "test_positives"), "bigint"),
+    **dict.fromkeys(("horizon", "saved_in"), "int"),
 }
 
+# Groups of models that share a feature model, each with the rows as it reads them.
+type Cohorts = Sequence[tuple[FeatureSet, LinearModels]]
+
 
 def train_into(
-    store: ModelStore, data_dir: str, grain: Grain, keys: Sequence[ModelKey], sample_fraction: float = 1.0
-) -> tuple[Examples, dict[ModelKey, Fit], dict[ModelKey, LinearModel]]:
-    """Fit and save models. Returns their examples, how each fit went, and the models as read back."""
-    examples = Examples(store.features_to_train(data_dir, grain, keys), keys)
-    fits = examples.fit(sample_fraction)
-    return examples, fits, store.save_linear(fitted_models(fits), examples.features.model)
+    store: ModelStore, data_dir: str, keys: Sequence[ModelKey], sample_fraction: float = 1.0
+) -> tuple[Examples | HourPairs, dict[ModelKey, Fit], LinearModels]:
+    """Fit and save models of one grain and kind. Returns their examples, how each fit went, and the models read back.
+
+    Ids and scales are always fitted anew, so the result doesn't depend on what the store already holds.
+    """
+    features = FeatureSet.from_observations(store.spark, data_dir, grain_of(keys[0]))
+    examples = HourPairs(features, keys) if keys[0].counts_hours else Examples(features, keys, 1, sample_fraction)
+    fits, _ = side_by_side(store.spark, examples.fit, partial(store.keep_features, features.model))
+    return examples, fits, store.save_linear(fits, features.model)
+
+
+def _measure(spark: SparkSession, cohorts: Cohorts, period: Period) -> dict[ModelKey, dict]:
+    """Each model's test scores, in the scaled units of its own feature model."""
+    runs = []
+    for features, models in cohorts:
+        for counts_hours, kind in (False, Examples), (True, HourPairs):
+            if own := {key: model for key, model in models.items() if key.counts_hours == counts_hours}:
+                runs.append(partial(kind(features.tested_on(period), own).scores, own))
+    return {key: found for scores in side_by_side(spark, *runs) for key, found in scores.items()}
 
 
 def _as_table(spark: SparkSession, records: Iterable[Mapping], columns: Sequence[str]) -> DataFrame:
@@ -60,10 +82,10 @@ def _as_table(spark: SparkSession, records: Iterable[Mapping], columns: Sequence
 
 
 def _train_and_test(
-    store: ModelStore, data_dir: str, grain: Grain, keys: Sequence[ModelKey], fraction: float, columns: Sequence[str]
+    store: ModelStore, data_dir: str, keys: Sequence[ModelKey], fraction: float, columns: Sequence[str]
 ) -> DataFrame:
     """The stored summary also says why each failed task did."""
-    examples, fits, models = train_into(store, data_dir, grain, keys, fraction)
+    examples, fits, models = train_into(store, data_dir, keys, fraction)
     # A failed task is run with an empty model, only to count its test examples.
     measured = examples.scores({key: models.get(key, LinearModel(0.0, {})) for key in keys})
 
@@ -90,12 +112,13 @@ def train_daily_linear_tasks(
     """Fit, save and test the daily event classifiers and value regressors, and summarise each task.
 
     ``horizon`` 0 labels each row by itself, and 1 by the next one. A task that cannot be fitted is
-    reported as 'failed' and doesn't stop the others. Other models in ``output_dir`` stay as they are.
+    reported as 'failed' and doesn't stop the others. Other models in ``output_dir`` stay as they are, and so
+    does an earlier model of a task that fails.
     """
     chosen = [task for task in tasks if not (skip_events if task in EVENT_TASKS else skip_values)]
     columns = ("train_rows", "test_rows", "accuracy", "f1", "auc", "mae", "rmse", "r2")
     keys = model_keys(DAILY, chosen, horizon)
-    return _train_and_test(ModelStore(spark, output_dir), data_dir, DAILY, keys, sample_fraction, columns)
+    return _train_and_test(ModelStore(spark, output_dir), data_dir, keys, sample_fraction, columns)
 
 
 def train_hourly_event_models(
@@ -103,12 +126,12 @@ def train_hourly_event_models(
 ) -> DataFrame:
     """Fit, save and test classifiers for rain, snow and severe conditions in the next hourly row."""
     columns = ("train_rows", "test_rows", "test_positives", "accuracy", "f1", "auc")
-    return _train_and_test(ModelStore(spark, output_dir), data_dir, HOURLY, NEXT_HOUR_EVENTS, sample_fraction, columns)
+    return _train_and_test(ModelStore(spark, output_dir), data_dir, NEXT_HOUR_EVENTS, sample_fraction, columns)
 
 
 def fit_next_day_rain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the classifier for tomorrow's rain, and give its probability for every test day."""
-    examples, _, models = train_into(ModelStore(spark, output_dir), data_dir, DAILY, NEXT_DAY_RAIN)
+    examples, _, models = train_into(ModelStore(spark, output_dir), data_dir, NEXT_DAY_RAIN)
     if not models:
         return small_table(spark, [], "city string, time date, actual int, probability double, predicted int")
     predictions = examples.predictions(models)
@@ -120,7 +143,7 @@ def fit_week_ahead_ridge(
 ) -> DataFrame:
     """Fit a ridge model for each value task and horizon, all in one pass, save them and list their coefficients."""
     store = ModelStore(spark, output_dir)
-    _, fits, models = train_into(store, data_dir, DAILY, model_keys(DAILY, VALUE_TASKS, *range(1, horizons + 1)))
+    _, fits, models = train_into(store, data_dir, model_keys(DAILY, VALUE_TASKS, *range(1, horizons + 1)))
     rows = [
         (key.task, key.horizon, feature, fits[key].examples, coefficient)
         for key, model in models.items()
@@ -156,11 +179,11 @@ def backtest_ridge_by_quarter(spark: SparkSession, data_dir: str, year: int = TE
 
 def _saved(
     spark: SparkSession, data_dir: str, model_dir: str | None, grain: Grain, tasks: Collection[str], horizon: int | None
-) -> tuple[Mapping[ModelKey, LinearModel], FeatureSet]:
+) -> Cohorts:
     """The chosen models and their features. Supplied models must cover all tasks unless some are named."""
     store = ModelStore(spark, model_dir or data_dir)
     models = store.linear(grain, tasks if tasks or model_dir else linear.TASKS, horizon)
-    return models, store.features_to_score(data_dir, grain)
+    return store.cohorts(store.features_to_score(data_dir, list(models)), models)
 
 
 def score_linear_models(
@@ -177,8 +200,8 @@ def score_linear_models(
 
     By default every saved task is scored, at its least horizon. ``actual`` is the label that the model predicts.
     """
-    models, features = _saved(spark, data_dir, model_dir, grain, tasks, horizon)
-    scored = Examples(features.tested_on(period), models).predictions(models)
+    cohorts = _saved(spark, data_dir, model_dir, grain, tasks, horizon)
+    scored = union_all(Examples(features.tested_on(period), models).predictions(models) for features, models in cohorts)
     predictions = scored.select(*KEY, "task", "country", "actual", "predicted", "probability", "error")
     return Output(spark, output_dir).write("linear_predictions", predictions, ["task"])
 
@@ -194,13 +217,22 @@ def evaluate_linear_models(
     period: Period = Period(),
 ) -> DataFrame:
     """Report how well the models that :func:`score_linear_models` would apply do, in scaled units."""
-    models, features = _saved(spark, data_dir, model_dir, grain, tasks, horizon)
-    measured = Examples(features.tested_on(period), models).scores(models)
+    measured = _measure(spark, _saved(spark, data_dir, model_dir, grain, tasks, horizon), period)
     scores = ("mae", "rmse", "r2", "mape", "accuracy", "precision_score", "recall", "f1", "auc")
     report = _as_table(spark, (found for found in measured.values() if found["n"]), ["task", "n", *scores])
     return Output(spark, output_dir).report("linear_evaluation", report)
 
 
+def _trained_or_saved(store: ModelStore, data_dir: str, keys: Sequence[ModelKey], is_trained: bool) -> Cohorts:
+    """Those of ``keys`` that the store has a model for, after training them unless that ``is_trained`` already."""
+    if not is_trained:
+        examples, _, models = train_into(store, data_dir, keys)
+        return store.cohorts(examples.features, models)
+    if not (models := {key: model for key, model in store.all_linear().items() if key in keys}):
+        raise ValueError(f"No linear model for {keys[0].task} or the like ({keys[0].grain}) in {store.folder}")
+    return store.cohorts(store.features_to_score(data_dir, list(models)), models)
+
+
 def evaluate_saved_models(
     spark: SparkSession,
     data_dir: str,
@@ -215,32 +247,68 @@ def evaluate_saved_models(
     """
     output = ModelStore(spark, output_dir)
     store = ModelStore(spark, model_dir) if model_dir else output
-    if model_dir:
-        used = {key.grain for key in store.all_linear()}
-        if not used:
-            raise ValueError(f"No linear model in {model_dir}")
-        sets = [store.features_to_score(data_dir, grain) for grain in GRAINS if grain.name in used]
-    else:
-        wanted = {DAILY: WEEK_AHEAD + NEXT_DAY_RAIN, HOURLY: NEXT_HOUR_EVENTS}
-        sets = side_by_side(spark, *(partial(store.features_to_train, data_dir, *item) for item in wanted.items()))
-        fits = side_by_side(spark, *(Examples(features, wanted[features.grain]).fit for features in sets))
-        for features, own in zip(sets, fits, strict=True):
-            store.save_linear(fitted_models(own), features.model)
-    saved = store.all_linear()
-
-    def measure(features: FeatureSet) -> Iterable[dict]:
-        models = {key: model for key, model in saved.items() if key.grain == features.grain.name}
-        return Examples(features.tested_on(period), models).scores(models).values() if models else ()
-
-    measured = (found for part in side_by_side(spark, *(partial(measure, each) for each in sets)) for found in part)
+    keys = list(store.all_linear()) if model_dir else WEEK_AHEAD + NEXT_DAY_RAIN + NEXT_HOUR_EVENTS
+    if not keys:
+        raise ValueError(f"No linear model in {model_dir}")
+
+    def measure(own: Sequence[ModelKey]) -> Iterable[dict]:
+        return _measure(spark, _trained_or_saved(store, data_dir, own, is_trained=bool(model_dir)), period).values()
+
+    by_grain = filter(None, ([key for key in keys if key.grain == grain.name] for grain in GRAINS))
+    measured = (found for part in side_by_side(spark, *(partial(measure, own) for own in by_grain)) for found in part)
     columns = (*ModelKey._fields, "n", "mae", "rmse", "r2", "accuracy", "f1", "auc")
     return output.report("saved_model_evaluation", _as_table(spark, measured, columns))
 
 
+def evaluate_hours_ahead(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    longest_horizon: int = LONGEST_HORIZON,
+    period: Period = Period(),
+) -> DataFrame:
+    """Show how the error of each hourly measure grows with the hours ahead, and what it gains on expecting no change.
+
+    Errors are in physical units, and ``skill`` is the share of ``persistence_mae`` that the model saves.
+    Without ``model_dir``, a ridge model per measure and horizon is first trained into ``output_dir``.
+    """
+    output = ModelStore(spark, output_dir)
+    store = ModelStore(spark, model_dir) if model_dir else output
+    cohorts = _trained_or_saved(store, data_dir, hours_ahead(longest_horizon), is_trained=bool(model_dir))
+    scalers = {key: features.model.scaler for features, models in cohorts for key in models}
+    errors = ("mae", "rmse", "persistence_mae")
+
+    def physical(key: ModelKey, found: dict) -> dict:
+        _, divisor = scalers[key].offset_and_divisor(key.column)
+        return found | {"measure": key.task} | {name: divisor * found[name] for name in errors if name in found}
+
+    measured = (physical(*item) for item in _measure(spark, cohorts, period).items())
+    report = _as_table(spark, measured, ["measure", "horizon", "n", "r2", *errors])
+    skill = 1 - F.try_divide("mae", "persistence_mae")
+    return output.report("hours_ahead_evaluation", report.withColumn("skill", skill))
+
+
+def list_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the models that were trained into a folder, with their parts and how their last training went.
+
+    ``status`` is 'ok', 'failed', or 'kept' where the last training failed and an earlier model still serves.
+    """
+    entries = ModelStore(spark, data_dir).catalog.entries
+    rows = (key._asdict() | asdict(entry) | {"status": entry.status} for key, entry in entries.items())
+    return _as_table(spark, rows, [*ModelKey._fields, "status", *asdict(Entry())])
+
+
+def input_importance(store: ModelStore, features: FeatureSet, models: LinearModels) -> DataFrame:
+    """:func:`linear.feature_importance` of models of different tasks, each on its own features."""
+    tables = ((linear.to_table(store.spark, group), own) for own, group in store.cohorts(features, models))
+    return union_all(linear.feature_importance(coefficients, own.rows("train")) for coefficients, own in tables)
+
+
 def linear_feature_importance(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, horizon: int | None = None, grain: Grain = DAILY
 ) -> DataFrame:
     """Explain each saved linear model by ranking its inputs' shares of influence."""
     store = ModelStore(spark, model_dir or data_dir)
-    coefficients = linear.to_table(spark, store.linear(grain, horizon=horizon))
-    return linear.feature_importance(coefficients, store.features_to_score(data_dir, grain).rows("train"))
+    models = store.linear(grain, horizon=horizon)
+    return input_importance(store, store.features_to_score(data_dir, list(models)), models)

@@ -12,10 +12,11 @@ import pytest
 from stationcast.grains import DAILY, HOURLY, VALUE_TASKS
 from stationcast.models.features import FeatureSettings, Period
 from stationcast.plans import forecasting
+from stationcast.plans.answers import forecast_requested_days
 from stationcast.plans.cleaning import clean_daily_observations
-from stationcast.plans.ensemble import predict_daily_ensemble
 from stationcast.plans.evaluation import event_metrics
 from stationcast.plans.features import build_daily_features
+from stationcast.plans.members import predict_daily_ensemble
 from stationcast.plans.networks import predict_hourly
 from stationcast.plans.samples import daily_wide_features
 from stationcast.sources.tables import read_table, table_path
@@ -58,6 +59,16 @@ def test_the_next_step_equals_the_backtest_of_a_held_out_last_row(
     np.testing.assert_allclose(found.loc[last.index, values], last[values], atol=1e-6)
 
 
+def test_streamed_windows_alone_give_the_forecast_of_the_whole_table(spark, small_dir, tmp_path):
+    streamed = frame(forecasting.forecast_streamed_hours(spark, small_dir, tmp_path))
+    whole = frame(forecasting.forecast_next_hour(spark, small_dir, tmp_path))
+    windows = records(Expected(small_dir).table("stream_latest_windows"))
+    arrays = {row["city"]: list(row.values())[7:] for row in windows if row["ready"]}
+    usable = [city for city, measures in arrays.items() if [None] * 24 not in measures]
+    assert len(usable) > 5
+    assert_same_rows(streamed, whole[whole.city.isin(usable)])
+
+
 def test_a_delivery_is_predicted_with_saved_parts_alone(spark, small_dir, tmp_path):
     models = with_tables(tmp_path / "models", small_dir, *MODELS)
     whole = frame(forecasting.predict_new_downloads(spark, small_dir, models))
@@ -120,7 +131,7 @@ def test_requests_are_answered_from_the_last_day_before_them(spark, data_dir, ex
             found = {"city": city, "time": time, "origin_time": origin, "horizon": horizon}
             wanted.append(row | found | dict.fromkeys(VALUE_TASKS) | own)
     assert {row["wind"] is None for row in wanted} == {True, False}
-    assert_same_rows(forecasting.forecast_requested_days(spark, data_dir), wanted, tolerance=1e-4)
+    assert_same_rows(forecast_requested_days(spark, data_dir), wanted, tolerance=1e-4)
 
 
 def test_jobs_start_from_a_stored_cleaned_table_and_read_only_the_days_they_need(spark, small_dir, tmp_path):

@@ -17,7 +17,7 @@ from stationcast.models.network import DAILY_NETWORK, HOURLY_NETWORK, Network
 from stationcast.models.training import TrainingSettings, train_network
 from stationcast.operators.encoding import Dictionary
 from stationcast.plans import networks as jobs
-from stationcast.plans.ensemble import predict_daily_ensemble
+from stationcast.plans.members import predict_daily_ensemble
 from stationcast.sources.tables import read_table
 from tests.builders import reading, write_observations
 from tests.support import Expected, assert_same_rows, frame, records, value_scores
