@@ -10,9 +10,6 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-# Tokenizers take far more than linear time, or run out of stack, on a single word of megabytes.
-LONGEST_SEGMENT = 4096
-
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -73,18 +70,11 @@ def distinct_segments(
     """Cut the texts between the bytes that ``is_cut`` marks, so that work on a segment is done only once.
 
     Gives the distinct segments, the index among them of each segment in order, and the segments' offsets.
-    A longer stretch without a mark is also cut, between two characters, every ``LONGEST_SEGMENT`` bytes.
     """
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = is_cut
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
-    long = np.flatnonzero(np.diff(bounds) > LONGEST_SEGMENT)
-    counts = (bounds[long + 1] - bounds[long] - 1) // LONGEST_SEGMENT
-    extra = np.repeat(bounds[long], counts) + LONGEST_SEGMENT * spread(np.ones_like(counts), counts)
-    for _ in range(3):
-        extra -= (data[extra] & 0xC0) == 0x80
-    bounds = np.insert(bounds, np.repeat(long + 1, counts), extra)
     coded = as_binary(data, bounds).dictionary_encode()
     return coded.dictionary, coded.indices.to_numpy(), bounds
 

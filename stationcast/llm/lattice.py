@@ -6,8 +6,10 @@ The lattice falls apart wherever no piece can span two bytes, so a batch's disti
 filtered once and every occurrence is sampled for itself.
 """
 
+import math
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,10 @@ _SPACE_MARK = "▁"
 # Chances are kept as whole numbers, so that a draw does not depend on the other texts of its batch.
 _CHANCE_BITS = 31
 
+# Segments up to this long advance side by side, one array operation per byte. The rare longer ones are quicker
+# to walk one at a time. Both ways compute the same sums over the whole segment.
+_SIDE_BY_SIDE_BYTES = 256
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -107,6 +113,17 @@ def _edges(model: PieceModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np
     return np.concatenate([*lasts[::-1], unknown]), np.concatenate([*pieces[::-1], model.byte_pieces[data[unknown]]])
 
 
+def _sum_along(counts: np.ndarray, lengths: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+    """The log of the summed path weights up to each byte of one segment, which ``counts`` edges end at."""
+    sums, edges = np.zeros(len(counts) + 1), zip(lengths.data, log_weights.data, strict=True)
+    totals = sums.data
+    for end, count in enumerate(counts.data, start=1):
+        if scores := [totals[end - length] + log_weight for length, log_weight in islice(edges, count)]:
+            best = max(scores)
+            totals[end] = best + math.log(sum([math.exp(score - best) for score in scores]))
+    return sums[1:]
+
+
 def _filter_forward(model: PieceModel, segments: pa.Array, alpha: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pieces by their last byte, the offset of each byte's pieces, and their cumulative chances."""
     data, offsets = flat_bytes(segments)
@@ -114,16 +131,16 @@ def _filter_forward(model: PieceModel, segments: pa.Array, alpha: float) -> tupl
     piece = piece[np.argsort(last, kind="stable")]
     counts = np.bincount(last)
     firsts, lengths = offsets_of(counts), np.diff(model.spelling_offsets)
-
     log_total, cumulative = np.zeros(len(data)), np.empty(len(piece), np.uint32)
-    cursor, end, depth = offsets[:-1], offsets[1:], 0
-    while len(cursor):
-        position = cursor[counts[cursor] > 0]
+
+    def settle(positions: np.ndarray, origins: np.ndarray) -> None:
+        """Weigh the pieces that end at ``positions`` of segments from ``origins``, given the sums before them."""
+        position, origin = (values[counts[positions] > 0] for values in (positions, origins))
         count = counts[position]
         edges, bounds = spread(firsts[position], count), offsets_of(count)
-        length = lengths[piece[edges]]
-        before = np.where(length <= depth, log_total[np.repeat(position, count) - length], 0)
-        scores = before + alpha * model.log_probabilities[piece[edges]]
+        before = np.repeat(position, count) - lengths[piece[edges]]
+        scores = np.where(before >= np.repeat(origin, count), log_total[before], 0)
+        scores += alpha * model.log_probabilities[piece[edges]]
         best = np.maximum.reduceat(scores, bounds[:-1])
         weights = np.exp(scores - np.repeat(best, count))
         total = np.add.reduceat(weights, bounds[:-1])
@@ -131,11 +148,31 @@ def _filter_forward(model: PieceModel, segments: pa.Array, alpha: float) -> tupl
         summed = offsets_of((weights * np.repeat(2**_CHANCE_BITS / total, count)).astype(np.int64))
         cumulative[edges] = summed[1:] - np.repeat(summed[bounds[:-1]], count)
         cumulative[firsts[position + 1] - 1] = 2**_CHANCE_BITS
-        going = cursor + 1 < end
-        cursor, end, depth = cursor[going] + 1, end[going], depth + 1
+
+    is_long = np.diff(offsets) > _SIDE_BY_SIDE_BYTES
+    starts, ends, depth = offsets[:-1][~is_long], offsets[1:][~is_long], 0
+    while len(starts):
+        settle(starts + depth, starts)
+        depth += 1
+        starts, ends = starts[starts + depth < ends], ends[starts + depth < ends]
+    for start, end in zip(offsets[:-1][is_long], offsets[1:][is_long], strict=True):
+        own = piece[firsts[start] : firsts[end]]
+        log_total[start:end] = _sum_along(counts[start:end], lengths[own], alpha * model.log_probabilities[own])
+        for part in np.array_split(np.arange(start, end), (end - start) // 2**16 + 1):
+            settle(part, np.full_like(part, start))
     return piece, firsts, cumulative
 
 
+def _path_back(lengths: np.ndarray) -> np.ndarray:
+    """Marks the last byte of each piece, walking back from a segment's end by the length chosen at each byte."""
+    is_last = np.zeros(len(lengths), bool)
+    marks, steps, position = is_last.data, lengths.data, len(lengths) - 1
+    while position >= 0:
+        marks[position] = True
+        position -= steps[position]
+    return is_last
+
+
 def sample_pieces(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
     """The sampled ids of all texts in a row, and each text's offset in them.
 
@@ -153,17 +190,27 @@ def sample_pieces(model: PieceModel, texts: pa.Array, seeds: np.ndarray, alpha:
     n_segments = np.diff(np.searchsorted(bounds, offsets))
     stream = np.repeat(scramble(seeds) - offsets[:-1].astype(np.uint64) * GOLDEN, n_segments)
     position, node, remaining = bounds[1:] - 1, flat_bytes(segments)[1][codes + 1] - 1, np.diff(bounds)
-    while len(position):
+
+    def choose(stream: np.ndarray, position: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The piece that ends at each position of the texts, if a path gets there."""
         draw = (scramble(stream + position.view(np.uint64) * GOLDEN) >> (64 - _CHANCE_BITS)).astype(np.uint32)
         edge = firsts[node]
         seeking = np.flatnonzero(cumulative[edge] <= draw)
         while len(seeking):
             edge[seeking] += 1
             seeking = seeking[cumulative[edge[seeking]] <= draw[seeking]]
-        chosen[position] = piece = pieces[edge]
-        going = np.flatnonzero(remaining > lengths[piece])
-        length = lengths[piece[going]]
-        position, node, remaining = position[going] - length, node[going] - length, remaining[going] - length
-        stream = stream[going]
+        return pieces[edge]
+
+    for segment in np.flatnonzero(remaining > _SIDE_BY_SIDE_BYTES):
+        behind = np.arange(remaining[segment])[::-1]
+        options = choose(stream[segment], position[segment] - behind, node[segment] - behind)
+        chosen[position[segment] - behind] = np.where(_path_back(lengths[options]), options, -1)
+    going = np.flatnonzero(remaining <= _SIDE_BY_SIDE_BYTES)
+    while len(going):
+        stream, position, node, remaining = stream[going], position[going], node[going], remaining[going]
+        chosen[position] = piece = choose(stream, position, node)
+        length = lengths[piece]
+        position, node, remaining = position - length, node - length, remaining - length
+        going = np.flatnonzero(remaining)
     lasts = np.flatnonzero(chosen >= 0)
     return chosen[lasts], np.searchsorted(lasts, offsets)

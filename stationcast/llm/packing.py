@@ -25,6 +25,9 @@ from stationcast.runtime.shipping import ship_package
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same cuts. Passing long white space in strides keeps megabytes of it from overflowing the matcher's stack.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256}(?=\s\s))*+\s+(?!\S)")
+
 SEQUENCE = (
     "task int, pool int, row int, n_tokens int, id_bytes int, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<bigint>, doc_numbers array<int>, doc_offsets array<bigint>"
@@ -53,13 +56,14 @@ class PackingSettings:
 def load_encoding(vocabulary: bytes) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
     special = {_SEPARATOR: max(ranks.values()) + 1}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("packing", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize(texts: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each followed by the end id, and how many each text has.
 
     A space before a visible character always starts a token, so each distinct word is encoded only once.
+    Texts are cut nowhere else, so the ids are the tokenizer's own for any text.
     """
     data, offsets = flat_bytes(texts)
     distinct, codes, bounds = distinct_segments(data, offsets, (data[1:] == 0x20) & _starts_word(data, offsets))
@@ -190,8 +194,8 @@ def pack(docs: DataFrame, settings: PackingSettings = PackingSettings()) -> Data
     restart with every segment, and after ``n_tokens`` follow end ids at position 0. ``cu_seqlens`` runs from
     0 to ``n_tokens`` over the segments. For each of these, ``doc_ids`` and ``doc_offsets`` say where it was
     cut from, and ``doc_numbers`` tells apart the pool's rows even if their ids are null or repeated.
-    A null or empty text is just its end id, and repeated rows are packed as often as they occur. A word of
-    over 4,096 bytes is encoded in parts of that size, which may add tokens but loses nothing.
+    A null or empty text is just its end id, and repeated rows are packed as often as they occur. A text of
+    any length gets the tokenizer's own ids. Other columns are ignored, and no rows give no sequences.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

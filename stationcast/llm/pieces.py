@@ -10,11 +10,12 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.numeric import quoted
 from stationcast.llm.arrays import as_binary, as_lists, bounded, offsets_of
+from stationcast.llm.corpus import document_key, unused_name
 from stationcast.llm.lattice import load_model, sample_pieces
 from stationcast.llm.vocabularies import read_vocabulary
 from stationcast.runtime.shipping import ship_package
@@ -58,12 +59,12 @@ def _carrying(rows: DataFrame, *inputs: Column | str) -> DataFrame:
     return rows.select(F.struct(*map(quoted, rows.drop("text", "piece_ids").columns)).alias("row"), *inputs)
 
 
-def encode(docs: DataFrame, sampling: Sampling = Sampling(), key: str = "doc_id") -> DataFrame:
+def encode(docs: DataFrame, sampling: Sampling = Sampling(), key: str | Column = "doc_id") -> DataFrame:
     """Replace ``text`` by ``piece_ids``: null for null, and no ids for an empty text.
 
     The ids depend only on the text, the row's ``key`` and ``sampling``, not on partitioning or retries.
-    Repeated rows therefore get equal ids, and null is a key like any other. A word of over 4,096 bytes
-    is sampled in parts of that size.
+    Repeated rows therefore get equal ids, and null is a key like any other. Every segmentation of a text of any
+    length can be drawn. Other columns stay, but for one named ``piece_ids``, and an empty table stays empty.
     """
     ship_package(docs.sparkSession)
     text = F.col("text").cast("string")
@@ -75,6 +76,13 @@ def encode(docs: DataFrame, sampling: Sampling = Sampling(), key: str = "doc_id"
     return rows.mapInArrow(work, schema).select("row.*", "piece_ids")
 
 
+def encode_copies(docs: DataFrame, sampling: Sampling = Sampling()) -> DataFrame:
+    """:func:`encode` with each copy of a repeated document keyed by its number, so that each is cut in its own way."""
+    number = unused_name(docs, "copy")
+    numbered = docs.withColumn(number, F.row_number().over(Window.partitionBy(document_key()).orderBy("doc_id")))
+    return encode(numbered, sampling, F.struct("doc_id", number)).drop(number)
+
+
 def decode(encoded: DataFrame, model: str = Sampling.model) -> DataFrame:
     """Add the ``text`` that ``piece_ids`` spell; null for null.
 

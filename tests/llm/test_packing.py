@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -40,6 +41,14 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(texts):
     assert ids.tolist() == [token for one in expected for token in one]
 
 
+@pytest.mark.parametrize("gap", ["\n", "\t", '":"', "", " " * 700, "\u2003\n" * 257], ids=range(6))
+def test_long_stretches_without_a_space_get_the_tokenizer_s_own_ids(gap):
+    ranks = encoding()._mergeable_ranks
+    published = tiktoken.Encoding("published", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = gap.join(prose(0, 5000).split())[:60_000]
+    assert packing.tokenize(pa.array([text]), encoding())[0][:-1].tolist() == published.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("character", "z \né😀")
 def test_a_word_of_megabytes_is_encoded_without_loss(character):
     text = "." + character * 1_200_000 + "."

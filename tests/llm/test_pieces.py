@@ -51,6 +51,15 @@ def test_the_published_decoder_reads_the_ids_and_batches_do_not_matter(texts):
     assert together == [sample([text], [seed])[0] for seed, text in enumerate(spaced)]
 
 
+def test_long_segments_are_drawn_exactly_like_short_ones_and_cut_at_no_fixed_place(monkeypatch):
+    texts = ["the" * 2000] * 12 + ["réé" * 700 + " and", prose(0, 900).replace(" ", "")]
+    drawn = sample(texts, range(len(texts)))
+    cuts = [set(lattice.load_model(CONTENT).spell(np.array(ids))[1].tolist()) for ids in drawn[:12]]
+    assert not all(4096 in own for own in cuts)
+    monkeypatch.setattr(lattice, "_SIDE_BY_SIDE_BYTES", 10**6)
+    assert sample(texts, range(len(texts))) == drawn
+
+
 @pytest.mark.parametrize("word", ["z", " ", "ré"])
 def test_a_word_of_megabytes_is_sampled_without_loss(word):
     text = "r" + word * 1_000_000
@@ -75,6 +84,20 @@ def test_ids_follow_the_key_and_the_seed_but_not_the_partitioning(spark):
     assert len({*first.values(), *encoded(1, 1).values()}) == 40
 
 
+def test_copies_of_a_document_are_cut_in_different_ways_under_any_partitioning(spark):
+    def encoded(partitions):
+        docs = documents(spark, [(7, prose(0, 200))] * 3, partitions).selectExpr("*", "'mine' AS copy")
+        return Counter((row.copy, *row.piece_ids) for row in pieces.encode_copies(docs).collect())
+
+    assert len(first := encoded(1)) == 3 and first == encoded(3)
+
+
+def test_an_absent_vocabulary_names_the_setting(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        read_vocabulary(pieces.Sampling.model)
+
+
 def test_foreign_ids_decode_too(spark):
     ids = [[1, *LIBRARY.encode("Hello  world"), 2], [LIBRARY.piece_to_id("<0xC3>")]]
     decoded = pieces.decode(small_table(spark, [(one,) for one in ids], "piece_ids array<int>"))
