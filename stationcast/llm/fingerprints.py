@@ -148,15 +148,20 @@ def from_text(fingerprint: Column) -> Column:
     return F.transform(F.regexp_extract_all(fingerprint, F.lit(",([^,]+)")), lambda part: let(F.split(part, ":"), cell))
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Add ``fingerprint``, at most 1 kB of text. Texts with the same paragraphs share it; null and empty get "0"."""
-    return docs.withColumn("fingerprint", to_text(sketch(paragraph_digests(whole_text()))))
+def fingerprint_documents(docs: DataFrame, width: int = WIDTHS[0]) -> DataFrame:
+    """Add ``fingerprint``. Two of them alone tell the paragraphs that differ, up to about twice ``width`` of those.
+
+    It has at most 128 bytes per unit of ``width``, however long the text. Texts with the same paragraphs share it,
+    and null and empty ones get "0". Other columns stay, but for one named ``fingerprint``; no rows give none.
+    """
+    return docs.withColumn("fingerprint", to_text(sketch(paragraph_digests(whole_text()), width)))
 
 
 def compare_versions(docs: DataFrame, other: str) -> DataFrame:
     """Add ``fingerprint``, ``<other>_fingerprint`` and ``<other>_change``: :func:`reconcile` of the two texts.
 
     Each row stands for itself. Order and repeats of paragraphs do not count, and null has no paragraphs.
+    Other columns stay, but for those with the three new names.
     """
     own, others = paragraph_digests(whole_text()), paragraph_digests(F.col(other).cast("string"))
     added = {f"{other}_fingerprint": to_text(sketch(others)), f"{other}_change": reconcile(own, others)}

@@ -3,132 +3,155 @@
 A source that is to be seen 2.3 times gives two certain copies of every document, and a sample of 30% of
 its words once more. That sample has a fixed size: documents are ranked by their random odds divided by
 their inclusion odds, and the first are taken. Sampling documents of like length together fixes the
-number of words nearly as well as the number of documents.
+number of words nearly as well as the number of documents; among those, a preference makes chances unequal.
+
+Targets and sample sizes are tables like any other, so there may be as many sources as documents.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.corpus import document_key, repeat_documents, whole_text, words
-from stationcast.llm.expressions import record
+from stationcast.llm.corpus import document_key, repeat_documents, unused_name, whole_text, words
+from stationcast.llm.expressions import let, record
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.ranking import with_rank
-from stationcast.runtime.local import collect_at_most, small_table
+from stationcast.runtime.local import small_table
 from stationcast.runtime.scratch import materialize
 
-type Source = str | None
-
-# The plan has a row per source and length class. A larger one is refused, never cut.
-MAX_STRATA = 500_000
-
 _CLASSES_PER_DOUBLING = 4
 
 # Preferences are whole numbers up to this, so that their sums do not depend on the order of rows.
 _FULL_PREFERENCE = 1000
 
-_PLAN = (
-    "origin struct<source: string>, length_class int, stratum int, source_size long, target double, "
-    "certain int, share double, mean_preference double, sample_size long"
-)
+_STRATUM = ["origin", "length_class"]
 
 
-def prefer_long(size: Column) -> Column:
-    """Longer documents give a model more context: 0 without words, a half at 200, and near 1 far beyond."""
-    return size / (size + 200)
+def prefer_varied(found: Column) -> Column:
+    """A text that repeats itself teaches less: the squared share of its words that are different."""
+    return F.try_divide(F.size(F.array_distinct(found)), F.size(found)) ** 2
 
 
 @dataclass(frozen=True)
 class Recipe:
     """What the mix should hold.
 
-    ``weights`` maps sources to their weights, 0 if absent, or makes that map from the sources in order of
-    code points with null last. They share ``budget`` times the corpus's words. No source, and no document,
-    is taken more than ``max_repeats`` times. ``preference`` turns a document's size, and any of its
-    columns, into a number from 0 to 1 that raises its chance of being sampled; null counts as 0.
+    ``weights`` maps sources to their weights, 0 if absent, or makes a source's weight from its number: sources
+    are numbered from 0 by their code points, null last. They share ``budget`` times the corpus's words. No
+    source, and no document, is taken more than ``max_repeats`` times.
+
+    ``preference`` turns a document's words, and any of its columns, into a number from 0 to 1; null counts as 0.
+    Among a source's documents of like length, the chance of being sampled rises in line with it. At ``tilt``
+    0 it does not rise at all, and at 1 as steeply as chances can.
     """
 
-    weights: Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+    weights: Mapping[str | None, float] | Callable[[Column], Column]
     budget: float = 1.0
     max_repeats: int = 3
-    preference: Callable[[Column], Column] = prefer_long
+    preference: Callable[[Column], Column] = prefer_varied
+    tilt: float = 0.25
     seed: int = 0
 
-    def targets(self, sizes: Mapping[Source, int]) -> dict[Source, Fraction]:
-        """The words to take from each source. What a source cannot give is shared out again by weight."""
-        sources = sorted(sizes, key=lambda source: (source is None, source))
-        given = self.weights(sources) if callable(self.weights) else self.weights
-        weights = {source: Fraction(given[source]) for source in sources if given.get(source, 0) > 0}
-        targets = dict.fromkeys(sources, Fraction(0))
-        open_words, open_weight = Fraction(self.budget) * sum(sizes.values()), sum(weights.values())
-        for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
-            fair_share = open_words * weights[source] / open_weight
-            targets[source] = min(fair_share, Fraction(self.max_repeats * sizes[source]))
-            open_words, open_weight = open_words - targets[source], open_weight - weights[source]
-        return targets
+    def __post_init__(self) -> None:
+        if not 0 <= self.tilt < 1:
+            raise ValueError(f"The tilt must lie in [0, 1), not at {self.tilt}")
+
+    def with_targets(self, sources: DataFrame) -> DataFrame:
+        """Add the ``target`` words of each ``origin`` of ``source_size`` words.
+
+        What a source cannot give is shared out again by weight, in one sum over the sources per turn.
+        """
+        weighed = materialize(self._with_weights(sources), "sources")
+        weight, most = F.col("weight"), self.max_repeats * F.col("source_size")
+        wanted, per_weight, n_full = self.budget * F.sum("source_size"), 0.0, None
+        while True:
+            is_full = per_weight * weight >= most
+            given, open_weight = F.sum(F.when(is_full, most).otherwise(0)), F.sum(F.when(~is_full, weight))
+            now_full, level = weighed.agg(F.count_if(is_full), F.try_divide(wanted - given, open_weight)).first()
+            if now_full == n_full or level is None:
+                return weighed.withColumn("target", F.least(per_weight * weight, most.cast("double")))
+            n_full, per_weight = now_full, max(level, per_weight)
+
+    def _with_weights(self, sources: DataFrame) -> DataFrame:
+        """Weights are decimals, whose sums do not depend on the order of rows."""
+        if callable(self.weights):
+            ordered = sources.withColumn("order", F.struct(F.isnull("origin.source"), "origin"))
+            numbered = with_rank(ordered, [], "order", F.lit(1), "number")
+            weighed = numbered.withColumn("weight", self.weights(F.col("number")))
+        else:
+            listed = (({"source": source}, float(weight)) for source, weight in self.weights.items())
+            table = small_table(sources.sparkSession, listed, "origin struct<source: string>, weight double")
+            weighed = Lookup.stored(table).join(sources, ["origin"], spread_by=["origin"])
+        return weighed.select(*sources.columns, F.greatest("weight", F.lit(0)).cast("decimal(28, 12)").alias("weight"))
 
 
 def _units(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per document. Rows equal in id, text and source cannot be told apart and are drawn together."""
-    sized = docs.withColumn("n_words_to_mix", F.size(words(whole_text())).cast("long"))
-    size = F.col("n_words_to_mix")
-    preference = F.least(F.greatest(recipe.preference(size), F.lit(0.0)), F.lit(1.0)) * _FULL_PREFERENCE
-    origin = record(source=F.col("source").cast("string"))
+    found = unused_name(docs, "words")
+    preference = F.least(F.greatest(recipe.preference(F.col(found)), F.lit(0.0)), F.lit(1.0)) * _FULL_PREFERENCE
+    measured = docs.withColumn(found, words(whole_text())).select(
+        document_key("source").alias("key"),
+        record(source=F.col("source").cast("string")).alias("origin"),
+        F.size(found).cast("long").alias("size"),
+        preference.cast("long").alias("preference"),
+    )
     return (
-        sized.groupBy(document_key("source").alias("key"), origin.alias("origin"), size.alias("size"))
-        .agg(F.count("*").alias("repeats"), F.max(preference.cast("long")).alias("preference"))
+        measured.groupBy("key", "origin", "size")
+        .agg(F.count("*").alias("repeats"), F.max("preference").alias("preference"))
         .withColumn("words", F.col("size") * F.col("repeats"))
         .withColumn("length_class", F.floor(_CLASSES_PER_DOUBLING * F.log2(F.col("words") + 1)).cast("int"))
     )
 
 
-def _plan_source(strata: Sequence[Row], target: Fraction) -> Iterator[tuple[Row, tuple]]:
-    """Fix the sample size of each length class. Shorter classes make up for the rounding of longer ones."""
-    size = sum(stratum.words for stratum in strata)
-    rate = target / max(size, 1)
-    share = float(rate % 1)
-    mean_preference = sum(stratum.preferred_words for stratum in strata) / max(size, 1)
-    owed = 0.0
-    for stratum in sorted(strata, key=lambda stratum: -stratum.length_class):
-        certain = sample_size = 0
-        if stratum.words:
-            tilt = (stratum.preferred_words - mean_preference * stratum.words) / _FULL_PREFERENCE
-            owed += share * (stratum.words + (1 - share) * tilt)
-            certain, typical = math.floor(rate), stratum.words / stratum.units
-            sample_size = min(max(round(owed / typical), 0), stratum.units)
-            owed -= sample_size * typical
-        yield stratum, (size, float(target), certain, share, mean_preference, sample_size)
-
-
-def _plan(units: DataFrame, recipe: Recipe) -> DataFrame:
-    totals = units.groupBy("origin", "length_class").agg(
+def _sample_sizes(strata: Column, share: Column) -> Column:
+    """How many documents to draw from each length class. Shorter classes make up for the rounding of longer ones."""
+
+    def take(state: Column, stratum: Column) -> Column:
+        owed, typical = state.owed + share * stratum.words, stratum.words / stratum.units
+        nearest = F.least(F.greatest(F.floor(F.try_divide(owed, typical) + 0.5), F.lit(0)), stratum.units)
+        return let(nearest, lambda size: record(owed=owed - size * typical, sizes=F.array_append(state.sizes, size)))
+
+    return F.aggregate(strata, record(owed=F.lit(0.0), sizes=F.array().cast("array<bigint>")), take).sizes
+
+
+def _plan(units: DataFrame, recipe: Recipe) -> Lookup:
+    """Per source and length class: the ``certain`` copies, the ``sample_size``, and how chances follow preferences."""
+    strata = units.groupBy(*_STRATUM).agg(
         F.count("*").alias("units"),
         F.sum("words").alias("words"),
-        F.sum(F.col("words") * F.col("preference")).alias("preferred_words"),
+        F.min("preference").alias("lowest"),
+        F.max("preference").alias("highest"),
+        (F.sum("preference") / F.count("*")).alias("usual"),
+    )
+    longest_first = F.sort_array(F.collect_list(F.struct(*strata.drop("origin").columns)), asc=False)
+    sources = strata.groupBy("origin").agg(F.sum("words").alias("source_size"), longest_first.alias("strata"))
+    sizes = _sample_sizes(F.col("strata"), F.col("rate") % 1)
+    sized = F.zip_with("strata", sizes, lambda stratum, size: stratum.withField("sample_size", size))
+    steepest = "least(try_divide(sample_size, usual - lowest), try_divide(units - sample_size, highest - usual))"
+    return Lookup.computed(
+        recipe.with_targets(sources)
+        .withColumn("rate", F.expr("target / greatest(source_size, 1)"))
+        .select("origin", "source_size", "target", "rate", F.inline(sized))
+        .selectExpr(
+            "* EXCEPT (rate, words, units, lowest, highest)",
+            "int(IF(words > 0, floor(rate), 0)) AS certain",
+            "sample_size / units AS usual_chance",
+            f"coalesce({recipe.tilt} * {steepest} / units, 0) AS slope",
+        )
     )
-    by_source: dict[Source, list[Row]] = defaultdict(list)
-    for stratum in collect_at_most(totals, MAX_STRATA, "pairs of a source and a length class"):
-        by_source[stratum.origin.source].append(stratum)
-    targets = recipe.targets({source: sum(row.words for row in strata) for source, strata in by_source.items()})
-    planned = (entry for source, target in targets.items() for entry in _plan_source(by_source[source], target))
-    rows = ((row.origin.asDict(), row.length_class, number, *plan) for number, (row, plan) in enumerate(planned))
-    return small_table(units.sparkSession, rows, _PLAN)
 
 
 def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The chances of a class add up to its sample size, as Pareto sampling needs in order to keep them."""
     units = materialize(_units(docs, recipe), "sizes")
-    planned = units.join(F.broadcast(_plan(units, recipe)), ["origin", "length_class"])
-    share = F.col("share")
-    # This tilt keeps every chance between 0 and 1, and the source's expected words at its target.
-    chance = share + share * (1 - share) * (F.col("preference") - F.col("mean_preference")) / _FULL_PREFERENCE
+    planned = _plan(units, recipe).join(units, _STRATUM, spread_by=["key"], how="inner")
+    chance = F.expr("usual_chance + slope * (preference - usual)")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "key"), 12) + 0.5) / 2.0**52
     pareto = F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
     queued = planned.withColumns({"chance": chance, "place": record(pareto=pareto, key=F.col("key"))})
-    ranked = with_rank(queued, ["stratum"], "place", F.lit(1), "rank")
+    ranked = with_rank(queued.drop("usual_chance", "slope", "usual"), _STRATUM, "place", F.lit(1), "rank")
     return ranked.withColumn("copies", F.col("certain") + (F.col("rank") < F.col("sample_size")).cast("int"))
 
 
@@ -137,7 +160,8 @@ def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Gives ``doc_id``, ``size`` in words, its source's ``source_size`` and ``target``, the words ``taken``,
     ``copies``, ``source`` and the ``chance`` of a sampled copy. Null is a source like any other, a document
-    without words is never taken, and repeated rows get equal copies. Reruns agree under any partitioning.
+    without words is never taken, a very long one is taken whole or not at all, and repeated rows get equal
+    copies. Other columns are ignored, and no rows give none. Reruns agree under any partitioning.
     """
     rows = _draw(docs, recipe).withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     taken = "size * copies AS taken"
@@ -146,5 +170,5 @@ def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mixed corpus: each row of ``docs``, with all its columns, as often as :func:`allocate` says."""
+    """The mixed corpus: each row as often as :func:`allocate` says, with its columns whatever their names."""
     return repeat_documents(docs, document_key("source"), _draw(docs, recipe))

@@ -1,12 +1,10 @@
 """Each operator as a job over a folder of tables, with the settings meant for production."""
 
-from collections.abc import Sequence
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm import (
+    fingerprints,
     mixing,
     near_duplicates,
     packing,
@@ -23,11 +21,11 @@ from stationcast.llm import (
 from stationcast.sources.tables import Output, read_table, table_path
 
 
-def rotating_weights(sources: Sequence[mixing.Source]) -> dict[mixing.Source, int]:
-    return dict(zip(sources, cycle((1, 2, 3))))
+def rotating_weights(number: Column) -> Column:
+    return number % 3 + 1
 
 
-RECIPE = mixing.Recipe(rotating_weights)
+RECIPE = mixing.Recipe(rotating_weights, tilt=0.9)
 
 
 def is_held_out() -> Column:
@@ -50,6 +48,12 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.allocate(read_table(spark, data_dir, "documents"), RECIPE)
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str, width: int = 32) -> DataFrame:
+    """Per document: a fingerprint to keep, from which a later version's changed paragraphs can be told."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprints.fingerprint_documents(docs, width).select("doc_id", "fingerprint")
+
+
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how much of it an earlier one has in strings of 50 bytes, and a digest of the rest."""
     return substrings.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(

@@ -1,13 +1,17 @@
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stationcast.llm.corpus import WORD
+from stationcast.llm.corpus import WORD, document_key
 from stationcast.llm.mixing import Recipe, allocate, mix
-from stationcast.llm.queries import RECIPE
+from stationcast.llm.queries import RECIPE, mix_sources
+from stationcast.runtime.local import small_table
+from stationcast.sources.tables import read_table
 from tests.llm.corpora import CLASHING, awkward_rows, documents, tally, with_clashing_columns
 
 
@@ -18,10 +22,59 @@ def sized(counts):
     return [(number, "w " * draw.randint(5, 400), "en", source) for number, source in enumerate(sources)]
 
 
-def test_what_a_source_cannot_give_is_shared_again_until_all_fit():
+def targets(spark, recipe, sizes):
+    rows = (({"source": source}, size) for source, size in sizes.items())
+    sources = small_table(spark, rows, "origin struct<source: string>, source_size long")
+    return dict(recipe.with_targets(sources).select("origin.source", "target").collect())
+
+
+def pareto_sample(docs, rate, tilt):
+    """The ids drawn from one source's (id, words, uniform number), one length class after another."""
+    classes, owed, drawn = defaultdict(list), 0.0, set()
+    for doc_id, words, uniform in docs:
+        preference = int(1000 * (len(set(words)) / len(words)) ** 2)
+        classes[math.floor(4 * math.log(len(words) + 1, 2))].append((doc_id, len(words), preference, uniform))
+    for _, members in sorted(classes.items(), reverse=True):
+        ids, sizes, preferences, uniforms = map(np.array, zip(*members))
+        owed += rate % 1 * sizes.sum()
+        count = min(max(math.floor(owed / sizes.mean() + 0.5), 0), len(ids))
+        owed, usual, gaps = owed - count * sizes.mean(), count / len(ids), preferences - preferences.mean()
+        if 0 < usual < 1:
+            chances = usual + tilt * gaps * (min(usual / -gaps.min(), (1 - usual) / gaps.max()) if gaps.any() else 0)
+            assert chances.sum() == pytest.approx(count)
+            ids = ids[np.argsort((uniforms / (1 - uniforms)) / (chances / (1 - chances)))]
+        drawn |= set(ids[:count].tolist())
+    return drawn
+
+
+def test_what_a_source_cannot_give_is_shared_again_until_all_fit(spark):
     # By code point the weights are Z 1, a 2, é 3 and null 1. Source a only overflows with a share of é's excess.
-    assert RECIPE.targets({"a": 100, None: 190, "Z": 700, "é": 10}) == {"Z": 335, "a": 300, "é": 30, None: 335}
-    assert Recipe({"a": 1}, budget=2).targets({"a": 10, "b": 90, "c": 0}) == {"a": 30, "b": 0, "c": 0}
+    assert targets(spark, RECIPE, {"a": 100, None: 190, "Z": 700, "é": 10}) == {"Z": 335, "a": 300, "é": 30, None: 335}
+    assert targets(spark, Recipe({"a": 1}, budget=2), {"a": 10, "b": 90, "c": 0}) == {"a": 30, "b": 0, "c": 0}
+
+
+def test_the_job_draws_a_pareto_sample_in_which_the_inclusion_odds_count(spark, data_dir):
+    allocated = mix_sources(spark, data_dir).collect()
+    rates, docs = {row.source: row.target / row.source_size for row in allocated}, defaultdict(list)
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(RECIPE.seed), document_key("source")), 12)
+    for row in read_table(spark, data_dir, "documents").withColumn("bits", bits).collect():
+        docs[row.source].append((row.doc_id, re.findall(WORD, row.text), (row.bits + 0.5) / 2**52))
+
+    def drawn(tilt):
+        return set().union(*(pareto_sample(docs[source], rate, tilt) for source, rate in rates.items()))
+
+    found = {row.doc_id for row in allocated if row.copies > rates[row.source]}
+    assert found == drawn(RECIPE.tilt)
+    assert len(found - drawn(0)) > 0.05 * len(found)
+
+
+def test_there_may_be_a_hundred_thousand_sources(spark):
+    docs = spark.range(600_000).selectExpr(
+        "id AS doc_id", "repeat('w ', int(1 + id DIV 100000)) AS text", "format_string('%05d', id % 100000) AS source"
+    )
+    by_source = allocate(docs, RECIPE).groupBy("source", "target").agg(F.sum("taken").alias("taken"))
+    found = by_source.selectExpr("int(source) % 3 AS turn", "round(target, 2)", "abs(taken - target) <= 1")
+    assert tally(found) == {(0, 10.5, True): 33_334, (1, 21.0, True): 33_333, (2, 31.5, True): 33_333}
 
 
 def test_sources_come_near_their_targets_with_whole_copies_first(spark):

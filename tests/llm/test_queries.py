@@ -4,7 +4,9 @@ from collections import Counter
 from hashlib import sha256
 
 import duckdb
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stationcast.llm import fingerprints, pieces, quality, queries, secret_scan, sql
@@ -47,6 +49,27 @@ def test_encoding_loses_nothing(spark, small_dir):
     assert tally(queries.encode_documents(spark, small_dir), "lossless").keys() == {(True,)}
 
 
+def test_packed_sequences_hold_every_document_once(spark, small_dir):
+    sequences = queries.pack_documents(spark, small_dir).selectExpr("inline(arrays_zip(doc_ids, doc_offsets))")
+    ids = tally(read_table(spark, small_dir, "documents"), "doc_id")
+    assert tally(sequences.where("doc_offsets = 0"), "doc_ids") == ids
+
+
+def test_a_wider_stored_fingerprint_alone_tells_more_changed_paragraphs(spark, small_dir):
+    def is_recovered(width):
+        peeled = fingerprints.peel(fingerprints.from_text(F.col("fingerprint")), width)
+        return queries.fingerprint_documents(spark, small_dir, width).select(peeled.complete)
+
+    assert tally(is_recovered(128))[True,] > tally(is_recovered(8))[True,] > 0
+
+
+def test_shared_embeddings_come_out_white_and_stuttering_documents_short(spark, small_dir):
+    vectors = np.stack(queries.whiten_embeddings(spark, small_dir).toPandas().whitened)
+    np.testing.assert_allclose(np.cov(vectors.T, bias=True), np.eye(vectors.shape[1]), atol=1e-12)
+    found = queries.collapse_periodic_runs(spark, small_dir).join(read_table(spark, small_dir, "documents"), "doc_id")
+    assert tally(found.selectExpr("size(runs) > 0", "collapsed <> text")).keys() == {(True, True), (False, False)}
+
+
 def test_expression_operators_need_no_python_and_no_shuffle(spark, small_dir, capsys):
     docs = read_table(spark, small_dir, "documents")
     for result in fingerprints.compare_versions(docs, "source"), secret_scan.scan_secrets(docs), quality.measure(docs):
