@@ -8,6 +8,7 @@ import re
 from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from stationcast.llm.expressions import count_to, let, record, running_sum
 
 ENTROPY = "entropy"
 
+# A candidate is read so many windows at a time, and no further than the first that looks random.
+_BLOCK_WINDOWS = 128
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -53,12 +57,14 @@ CLASSES = (
     CharacterClass(ascii_letters + digits + "+/_-", 3.8),
 )
 
-# Varied but harmless: words, numbers and paths made of them; UUIDs; placeholders; alphabets.
+# Varied but harmless: words, numbers and paths made of them; UUIDs; the sample keys of manuals; placeholders;
+# alphabets.
 ALLOWED = (
     r"^[-_/+]*+(?:(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]++|[0-9]++)[0-9]{0,4}+(?:[-_/+]++|$))++$",
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
+    r"(?<![A-Za-z0-9])[A-Za-z0-9]{0,40}EXAMPLE(?:KEY)?$",
     r"(?i)example|placeholder|dummy|changeme",
-    r"(?i)abcdefghij|0123456789",
+    r"(?i)abcdefghij[a-z]{0,16}|0123456789",
 )
 
 
@@ -66,7 +72,8 @@ ALLOWED = (
 class Scanner:
     """What to look for. Candidates are runs of at least ``window`` characters of the last, widest class.
 
-    ``allowed`` patterns suppress entropy findings only; a known shape is always reported.
+    ``allowed`` patterns excuse only the windows that their matches touch, so a key beside a harmless word is
+    still found. A known shape is always reported.
     """
 
     shapes: Sequence[Shape] = SHAPES
@@ -86,12 +93,23 @@ class Scanner:
         return F.transform(ordered, lambda span: record(kind=kinds[span.rank], start=span.start, end=span.end))
 
     def _looks_random(self, candidate: Column) -> Column:
-        value = candidate.value
-        verdict = F.when(value.rlike("|".join(f"(?:{pattern})" for pattern in self.allowed) or "^$"), False)
-        for kind in self.classes:
-            belongs = F.translate(value, kind.alphabet, "") == ""
-            verdict = verdict.when(belongs, peak_entropy(value, kind.alphabet, self.window) >= kind.bits)
-        return verdict
+        allowed = "|".join(f"(?:{pattern})" for pattern in self.allowed) or "^$"
+        return F.exists(F.split(candidate.value, allowed), self._has_random_window)
+
+    def _has_random_window(self, value: Column) -> Column:
+        """By the limit of the narrowest class that holds all of ``value``."""
+        limits = (F.when(~value.rlike(f"[^{re.escape(kind.alphabet)}]"), kind.bits) for kind in self.classes)
+
+        def in_any_block(own: Column) -> Column:
+            def is_random(start: Column) -> Column:
+                block = F.substr(own.letters, start, F.lit(_BLOCK_WINDOWS + self.window - 1))
+                return peak_entropy(block, self.window) >= own.bits
+
+            last_start = F.length(own.letters) - self.window + 1
+            return F.exists(F.sequence(F.lit(1), last_start, F.lit(_BLOCK_WINDOWS)), is_random)
+
+        judged = let(record(letters=value.cast("binary"), bits=F.coalesce(*limits)), in_any_block)
+        return F.when(F.octet_length(value) >= self.window, judged)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -118,36 +136,40 @@ def _ranked(matches: Column, rank: int) -> Column:
     return F.transform(matches, lambda match: record(start=match.start, rank=F.lit(rank), end=match.end))
 
 
-def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
-    """The highest Shannon entropy, in bits per character, of any ``window`` characters of ``value``.
+def peak_entropy(value: Column, window: int) -> Column:
+    """The highest Shannon entropy, in bits per character, of any ``window`` characters of an ASCII ``value``.
 
-    A window's entropy is ``log2(window) - sum(n * log2(n)) / window`` over its character counts. Each
-    step changes two counts, and the sum by their terms alone. Null for a value shorter than the window.
+    A window's entropy is ``log2(window) - sum(n * log2(n)) / window`` over its character counts. Each step
+    changes that sum by the terms of two counts alone: those of the letters that enter and leave. Null for a
+    value shorter than the window.
     """
-    terms = F.lit([0.0, *(n * math.log2(n) for n in range(1, window + 1))])
-
-    def recount(state: Column, letter: Column, change: int) -> Column:
-        old = F.element_at(state.counts, letter)
-        before, after = F.slice(state.counts, 1, letter - 1), F.slice(state.counts, letter + 1, len(alphabet))
-        total = state.total + terms[old + change] - terms[old]
-        return record(counts=F.concat(before, F.array(old + change), after), total=total, least=state.least)
+    terms = [0.0, *(n * math.log2(n) for n in range(1, window + 1))]
+    gains = F.lit([more - fewer for fewer, more in pairwise(terms)])
 
     def least_total(letters: Column) -> Column:
         def slide(state: Column, end: Column) -> Column:
-            opened = F.when(end > window, recount(state, F.element_at(letters, end - window), -1)).otherwise(state)
-            moved = let(opened, lambda shorter: recount(shorter, F.element_at(letters, end), 1))
-            return let(moved, lambda now: now.withField("least", F.when(end >= window, F.least(now.least, now.total))))
+            def moved(staying: Column) -> Column:
+                def gain(position: Column) -> Column:
+                    others = F.replace(staying, F.substr(letters, position, F.lit(1)).cast("string"))
+                    return gains[F.octet_length(staying) - F.octet_length(others)]
+
+                return state.total + gain(end) - F.when(end > window, gain(end - window)).otherwise(0.0)
+
+            start = F.greatest(end - window + 1, F.lit(1))
+            total = let(F.substr(letters, start, end - start).cast("string"), moved)
+            return let(total, lambda now: record(total=now, least=F.when(end >= window, F.least(state.least, now))))
 
-        zeros = F.array_repeat(F.lit(0), len(alphabet))
-        empty = record(counts=zeros, total=F.lit(0.0), least=F.lit(None).cast("double"))
-        return F.aggregate(count_to(F.size(letters)), empty, slide).least
+        empty = record(total=F.lit(0.0), least=F.lit(None).cast("double"))
+        return F.aggregate(count_to(F.length(letters)), empty, slide).least
 
-    letters = F.transform(F.regexp_extract_all(value, F.lit("."), 0), lambda letter: F.instr(F.lit(alphabet), letter))
-    return math.log2(window) - let(letters, least_total) / window
+    return math.log2(window) - let(value.cast("binary"), least_total) / window
 
 
 def scan_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
-    """Add ``secrets``, the :meth:`Scanner.spans` of each row; a null or empty text has none."""
+    """Add ``secrets``, the :meth:`Scanner.spans` of each row's whole text; a null or empty text has none.
+
+    Repeated rows get equal spans, and an empty table stays empty. Other columns stay, but for one named ``secrets``.
+    """
     return docs.withColumn("secrets", scanner.spans(whole_text()))
 
 

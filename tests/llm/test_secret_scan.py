@@ -1,5 +1,7 @@
 """Every credential in this file is made up for the tests."""
 
+import base64
+import hashlib
 import math
 import random
 import re
@@ -9,8 +11,9 @@ from string import ascii_letters, digits
 import pytest
 from pyspark.sql import functions as F
 
-from stationcast.llm import secret_scan
+from stationcast.llm import queries, secret_scan
 from stationcast.llm.secret_scan import Scanner, redact_secrets, scan_secrets
+from stationcast.sources.tables import read_table
 from tests.llm.corpora import awkward_rows, documents, tally, with_clashing_columns
 
 RANDOM_KEY = "q7Zp2LxV9mKd4RtY8wBn3HcJ"
@@ -50,7 +53,7 @@ def test_known_shapes_are_found_at_their_code_points(spark):
 def test_incremental_counts_give_the_entropy_of_the_best_window(spark):
     draw, alphabet = random.Random(1), ascii_letters + digits
     values = ["".join(draw.choices(alphabet[-draw.randint(1, 62) :], k=draw.randint(0, 60))) for _ in range(200)]
-    entropy = secret_scan.peak_entropy(F.col("text"), alphabet, 12)
+    entropy = secret_scan.peak_entropy(F.col("text"), 12)
     rows = documents(spark, list(enumerate(values))).select("text", entropy.alias("peak"))
     for value, peak in rows.collect():
         windows = [Counter(value[start : start + 12]).values() for start in range(len(value) - 11)]
@@ -71,6 +74,30 @@ def test_entropy_adds_unknown_keys_and_the_allow_list_spares_harmless_strings(sp
     assert all(spans(spark, [harmless[0], harmless[1], harmless[3]], Scanner(allowed=())))
 
 
+def test_a_key_beside_an_allowed_word_is_still_found(spark):
+    texts = [f"https://api.test/example/{RANDOM_KEY}", f"dummy{RANDOM_KEY}", f"{RANDOM_KEY}_0123456789"]
+    assert spans(spark, texts) == [[("entropy", start, len(text))] for start, text in zip((12, 0, 0), texts)]
+    assert spans(spark, [ascii_letters + digits + "+/", "your_example_placeholder_1a"]) == [[], []]
+
+
+def test_a_key_is_found_at_any_place_of_a_long_candidate(spark):
+    texts = ["zz9" * padding + RANDOM_KEY[:20] + "z" * 50 for padding in range(30, 90)]
+    texts.append(base64.b64encode(random.Random(0).randbytes(3_000_000)).decode())
+    assert all(("entropy", 0, len(text)) in found for text, found in zip(texts, spans(spark, texts)))
+
+
+def test_the_report_gives_every_column_of_the_plain_patterns(spark, data_dir):
+    texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    report = queries.report_secrets(spark, data_dir).collect()
+    assert len(report) == len(texts) and any(row.n_assign for row in report)
+    for row in report:
+        listed = [":".join(map(str, span)) for span in known_shapes(texts[row.doc_id] or "")]
+        kinds = Counter(span.partition(":")[0] for span in row.spans.split(","))
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span and not span.startswith("entropy")] == listed
+        assert all(row[f"n_{kind}"] == kinds[kind] for kind in ("assign", "access", "hex", "entropy"))
+
+
 def test_redaction_masks_overlaps_once_and_leaves_other_rows_alone(spark):
     cases = {
         f'😀 token = "0123456789abcdef0123"﻿ and {RANDOM_KEY}﻿.': '😀 [SECRET]"﻿ and [SECRET]﻿.',
