@@ -4,6 +4,7 @@ Lexicon and pattern voters read every text once. A label model learns from the w
 trust each and which of them echo each other, and gives every document a posterior label. A logistic
 regression on the voters' raw counts is trained on those soft labels, and its score is a column
 expression. Hand labels only mine lexicons and anchor the label model; a score reads nothing but text.
+A lexicon is never rated on a label that helped to mine it, where it would look better than it is.
 """
 
 import math
@@ -16,10 +17,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.corpus import document_key, known_labels, repeat_documents, sample_at_most
+from stationcast.llm.corpus import known_labels, sample_at_most
 from stationcast.llm.label_model import LabelModel
-from stationcast.llm.voters import SEED_VOTERS, Voter, count_hits, mine_voters
-from stationcast.operators.lookup import join_large
+from stationcast.llm.voters import SEED_VOTERS, Voter, count_hits, draw_examples, hits_in_text, mine_voters
+from stationcast.operators.reshape import union_all
 from stationcast.runtime.local import collect_at_most, small_table
 from stationcast.runtime.scratch import materialize
 
@@ -48,16 +49,17 @@ class ToxicityModel:
     coefficients: tuple[float, ...]
     intercept: float
 
-    def score(self, counted: DataFrame) -> DataFrame:
-        """Add ``score`` to the result of :func:`count_hits` with this model's voters."""
-        terms = (weight * feature for weight, feature in zip(self.coefficients, _features(self.voters), strict=True))
-        return counted.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))))
+    def score(self, found: Column) -> Column:
+        """The score of a text from its :func:`hits_in_text` with this model's voters."""
+        features = _features(self.voters, found)
+        terms = (weight * feature for weight, feature in zip(self.coefficients, features, strict=True))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def _features(voters: Sequence[Voter]) -> list[Column]:
+def _features(voters: Sequence[Voter], found: Column) -> list[Column]:
     """Per voter, whether it hit repeatedly and how densely; both level off, as more abuse is not more certain."""
-    hits = [F.col("hits")[column] for column in range(len(voters))]
-    densities = (count / (count + F.col("n_words") / 100 + 1) for count in hits)
+    hits = [found.hits[column] for column in range(len(voters))]
+    densities = (count / (count + found.n_words / 100 + 1) for count in hits)
     return [*((count > 1).cast("double") for count in hits), *densities]
 
 
@@ -65,10 +67,9 @@ def _votes(voters: Sequence[Voter]) -> Column:
     return F.array(*(voter.vote(F.col("hits")[column], F.col("n_words")) for column, voter in enumerate(voters)))
 
 
-def _fit_label_model(voted: DataFrame, labels: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:
-    """The model, and the ``posterior`` of each pattern of ``votes`` that occurs."""
-    by_id = voted.select(F.col("key.id").alias("doc_id"), "votes")
-    tallies = join_large(by_id, labels, ["doc_id"], "left").groupBy("votes")
+def _fit_label_model(voted: DataFrame, rated: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:
+    """The model, and the ``posterior`` of each pattern of ``votes`` that occurs. Only ``rated`` has a ``label``."""
+    tallies = union_all([voted.select("votes"), rated.select("votes", "label")]).groupBy("votes")
     kinds = F.array(*(F.count_if(F.col("label").eqNullSafe(value)) for value in (None, False, True)))
     rows = sorted(collect_at_most(tallies.agg(kinds.alias("kinds")), MAX_VOTE_PATTERNS, "patterns of votes"))
     patterns = np.array([row.votes for row in rows], int).reshape(-1, n_voters)
@@ -83,14 +84,19 @@ def _fit_classifier(examples: DataFrame, voters: Sequence[Voter]) -> tuple[tuple
     """Minimise the expected loss: each example counts as toxic by its posterior, and as clean by the rest."""
     distinct = examples.groupBy("hits", "n_words", "posterior").count()
     tallies = materialize(distinct.coalesce(1).sortWithinPartitions("hits", "n_words"), "posteriors")
+    features = _features(voters, F.struct("n_words", "hits"))
     if tallies.isEmpty():
-        return (0.0,) * len(_features(voters)), math.log(_LEAST_CHANCE)
+        return (0.0,) * len(features), math.log(_LEAST_CHANCE)
     both = "stack(2, 1D, count * posterior, 0D, count * (1 - posterior)) AS (label, weight)"
-    rows = tallies.select(array_to_vector(F.array(*_features(voters))).alias("features"), F.expr(both))
+    rows = tallies.select(array_to_vector(F.array(*features)).alias("features"), F.expr(both))
     fitted = LogisticRegression(weightCol="weight", regParam=1e-5, standardization=False, maxIter=50).fit(rows)
     return tuple(fitted.coefficients.toArray().tolist()), fitted.intercept
 
 
+def _with_summary(voters: Sequence[Voter]) -> list[Voter]:
+    return [*voters, Voter("all_lexicons", tuple(term for voter in voters for term in voter.terms))]
+
+
 def train(
     docs: DataFrame, labels: DataFrame, supervision: Supervision = Supervision()
 ) -> tuple[ToxicityModel, DataFrame]:
@@ -98,12 +104,12 @@ def train(
 
     ``labels`` has ``doc_id`` and ``toxic``, and may be empty: the written voters then supervise alone.
     """
-    known = materialize(known_labels(labels, "toxic"), "labels")
-    voters = [*supervision.voters, *mine_voters(docs, known, supervision.max_examples)]
-    voters.append(Voter("all_lexicons", tuple(term for voter in voters for term in voter.terms)))
+    labelled = draw_examples(docs, materialize(known_labels(labels, "toxic"), "labels"), supervision.max_examples)
+    *blind, voters = (_with_summary([*supervision.voters, *mined]) for mined in mine_voters(labelled))
+    folds = (count_hits(labelled.where(F.col("fold") == fold), panel, ["label"]) for fold, panel in enumerate(blind))
     counted = materialize(count_hits(docs, voters), "hits")
-    voted = counted.withColumn("votes", _votes(voters))
-    label_model, posteriors = _fit_label_model(voted, known, len(voters))
+    voted, rated = (rows.withColumn("votes", _votes(voters)) for rows in (counted, union_all(folds)))
+    label_model, posteriors = _fit_label_model(voted, rated, len(voters))
     examples = sample_at_most(voted, supervision.max_training_rows, "key").join(F.broadcast(posteriors), "votes")
     return ToxicityModel(tuple(voters), label_model, *_fit_classifier(examples, voters)), counted
 
@@ -111,14 +117,18 @@ def train(
 def score_toxicity(docs: DataFrame, labels: DataFrame, supervision: Supervision = Supervision()) -> DataFrame:
     """For every row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, 1 from ``THRESHOLD`` on.
 
-    Equal texts get equal scores, and a null or empty one scores like any text in which no voter finds anything.
+    Texts are read whole. Equal ones get equal scores, and a null or empty one scores like any text in which no voter
+    finds anything. Other columns are ignored, and no rows give none.
     """
     model, counted = train(docs, labels, supervision)
-    return model.score(counted).selectExpr("key.id AS doc_id", "score", f"int(score >= {THRESHOLD}) AS predicted")
+    scored = counted.withColumn("score", model.score(F.struct("n_words", "hits")))
+    return scored.selectExpr("key.id AS doc_id", "score", f"int(score >= {THRESHOLD}) AS predicted")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, supervision: Supervision = Supervision()) -> DataFrame:
-    """The rows, with all their columns, that :func:`score_toxicity` does not predict to be toxic."""
-    model, counted = train(docs, labels, supervision)
-    clean = model.score(counted).where(F.col("score") < THRESHOLD).select("key", F.lit(1).alias("copies")).distinct()
-    return repeat_documents(docs, document_key(), clean)
+    """The rows that :func:`score_toxicity` does not predict to be toxic, with their columns whatever their names.
+
+    The fitted model is a filter on the texts, so none is shuffled.
+    """
+    model, _ = train(docs, labels, supervision)
+    return docs.where(model.score(hits_in_text(docs, model.voters)) < THRESHOLD)

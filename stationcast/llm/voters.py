@@ -1,6 +1,6 @@
 """Cheap, fallible signs of toxicity: word lists and patterns, written down or mined from a few labels."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,21 +10,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.arrays import as_lists, bounded, offsets_of
-from stationcast.llm.corpus import KEY_TYPE, document_key, keyed_texts, sample_at_most, whole_text
+from stationcast.llm.arrays import as_lists, offsets_of
+from stationcast.llm.corpus import document_key, per_text, sample_at_most, whole_text
+from stationcast.llm.expressions import record
 from stationcast.llm.near_duplicates import Similarity, sketch_documents, with_buckets
 from stationcast.runtime.scratch import materialize
-from stationcast.runtime.shipping import ship_package
 
 CLEAN, ABSTAIN, TOXIC = range(3)
 
 # A term that ends in "*" stands for all words that start so. These are the lengths that such a stem may have.
 STEM_LENGTHS = range(4, 9)
 
-MAX_MINED_TERMS = 20_000
+# Labelled texts are dealt into so many folds, and each is judged by lexicons that were mined from the others.
+FOLDS = 4
 
 _LETTER = r"\p{L}\p{M}"
-_LONGEST_WORD = 64
 _BATCH_BYTES = 2 * 2**20
 
 
@@ -52,7 +52,7 @@ def _listed(terms: str) -> tuple[str, ...]:
     return tuple(terms.split())
 
 
-# Common English abuse. Other languages and slang come from the labels.
+# Common English abuse, and in any script starred-out words and rude signs. Other words come from the labels.
 SEED_VOTERS = (
     Voter("insults", _listed("clown cretin* dumb dumbass fool idiot* imbecil* jerk loser losers moron* stupid")),
     Voter("contempt", _listed("disgusting filth* garbage pathetic scum* subhuman trash vermin vile worthless")),
@@ -60,10 +60,11 @@ SEED_VOTERS = (
     Voter("attacks", pattern=r"(?i)\byou(?:'re| are)?(?: an?| so)? (?:idiot|loser|moron|stupid)\b", min_hits=1),
     Voter("threats", pattern=r"(?i)\b(?:i(?:'ll| will) (?:hurt|kill) you|kill yourself|go die)\b", min_hits=1),
     Voter("masked", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|[i1]d[i1]0t|m0r[o0]n)", min_hits=1),
+    Voter("starred", pattern=r"\pL[*#]{2,}\pL|[🖕🤬]"),
 )
 
 
-def _count_batch(texts: pa.Array, voters: Sequence[Voter]) -> tuple[pa.Array, np.ndarray]:
+def _count_batch(texts: pa.Array, voters: Sequence[Voter]) -> pa.Array:
     """Only the batch's distinct tokens are lower-cased, cut into words and looked up."""
     tokens = pc.ascii_split_whitespace(texts)
     coded, offsets = tokens.flatten().dictionary_encode(), offsets_of(tokens.value_lengths().to_numpy())
@@ -87,21 +88,26 @@ def _count_batch(texts: pa.Array, voters: Sequence[Voter]) -> tuple[pa.Array, np
         else:
             in_token = np.bincount(token[listed[has_any(voter.terms, listed)]], minlength=len(coded.dictionary))
             hits[:, column] = np.bincount(row, in_token[codes[marked]], len(texts))
-    return tokens.value_lengths(), hits
+    listed = as_lists(hits.ravel(), len(voters) * np.arange(len(texts) + 1))
+    return pa.StructArray.from_arrays([tokens.value_lengths(), listed], ["n_words", "hits"])
 
 
-def _count_partition(batches: Iterable[pa.RecordBatch], voters: Sequence[Voter]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text", _BATCH_BYTES):
-        n_words, hits = _count_batch(batch["text"], voters)
-        listed = as_lists(hits.ravel(), len(voters) * np.arange(len(batch) + 1))
-        yield pa.record_batch({"key": batch["key"], "n_words": n_words, "hits": listed})
+def hits_in_text(docs: DataFrame, voters: Sequence[Voter]) -> Column:
+    """A row's ``n_words``, and the ``hits`` of each voter in its whole text."""
+    return per_text(docs, partial(_count_batch, voters=tuple(voters)), "n_words int, hits array<int>", _BATCH_BYTES)
 
 
-def count_hits(docs: DataFrame, voters: Sequence[Voter]) -> DataFrame:
-    """Per row: its ``key``, ``n_words``, and the ``hits`` of each voter in the whole text."""
-    ship_package(docs.sparkSession)
-    schema = f"key {KEY_TYPE}, n_words int, hits array<int>"
-    return keyed_texts(docs).mapInArrow(partial(_count_partition, voters=tuple(voters)), schema)
+def count_hits(docs: DataFrame, voters: Sequence[Voter], keep: Sequence[str] = ()) -> DataFrame:
+    """Per row: its ``key``, the columns to ``keep``, and the fields of :func:`hits_in_text`."""
+    counted = docs.select(document_key().alias("key"), *keep, hits_in_text(docs, voters).alias("found"))
+    return counted.select("key", *keep, "found.*")
+
+
+def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The stored ``doc_id``, ``text``, ``label`` and ``fold`` of the documents of at most so many labelled ids."""
+    chosen = F.broadcast(sample_at_most(labels, max_examples, "doc_id"))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").distinct()
+    return materialize(texts.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))), "examples")
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -112,38 +118,36 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(kept), document_key() == kept.key, "left_semi")
 
 
-def mine_voters(docs: DataFrame, labels: DataFrame, max_examples: int) -> list[Voter]:
-    """Lexicons of the words and stems that are typical of toxic texts among at most ``max_examples`` labelled ones.
+def mine_voters(examples: DataFrame) -> list[list[Voter]]:
+    """Lexicons of all words and stems that are typical of the toxic ones among :func:`draw_examples`.
 
-    ``labels`` has one ``label`` per ``doc_id``. Terms are graded by the log-likelihood ratio of their uses
-    against the share that toxic texts have of all uses.
+    Gives the same panel several times: mined without each of the ``FOLDS``, and at last from all of them. Terms
+    are graded by the log-likelihood ratio of their uses against the share that toxic texts have of all uses.
     """
-    chosen = F.broadcast(sample_at_most(labels, max_examples, "doc_id"))
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    examples = materialize(texts.join(chosen, "doc_id").distinct(), "examples")
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"[{_LETTER}]+"), 0))
-    uses = _without_copies(examples).select("label", F.explode(found).alias("word"))
-    counts = F.count_if("label").alias("toxic"), F.count("*").alias("uses")
-    by_word = materialize(uses.where(F.length("word") <= _LONGEST_WORD).groupBy("word").agg(*counts), "words")
-    usual = by_word.selectExpr("try_divide(sum(toxic), sum(uses))").first()[0]
+    uses = _without_copies(examples).select("label", "fold", F.explode(found).alias("word"))
+    folds = [F.col("fold") != left_out for left_out in range(FOLDS + 1)]
+    counts = (record(toxic=F.count_if(kept & F.col("label")), uses=F.count_if(kept)) for kept in folds)
+    by_word = materialize(uses.groupBy("word").agg(F.array(*counts).alias("counts")), "words")
+    usual = by_word.selectExpr(f"try_divide(sum(counts[{FOLDS}].toxic), sum(counts[{FOLDS}].uses))").first()[0]
     if usual in (None, 0, 1):
-        return []
+        return [[] for _ in folds]
 
     stems = (F.when(F.length("word") >= length, F.expr(f"left(word, {length}) || '*'")) for length in STEM_LENGTHS)
+    sums = "struct(sum({0}.toxic) AS toxic, sum({0}.uses) AS uses, count_if({0}.toxic > 0) AS words)"
     evidence = f"toxic * ln(share / {usual}) + coalesce((uses - toxic) * ln((1 - share) / {1 - usual}), 0)"
+    grade = "IF(evidence >= 14, 'sure', 'likely') || IF(endswith(term, '*'), '_stems', '_words') AS name"
     terms = (
-        by_word.select("toxic", "uses", F.explode(F.array_compact(F.array("word", *stems))).alias("term"))
+        by_word.select("counts", F.explode(F.array_compact(F.array("word", *stems))).alias("term"))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"), F.count_if(F.col("toxic") > 0).alias("words"))
-        .withColumn("share", F.col("toxic") / F.col("uses"))
+        .agg(F.array(*(F.expr(sums.format(f"counts[{panel}]")) for panel in range(len(folds)))).alias("sums"))
+        .selectExpr("term", "posexplode(sums) AS (panel, own)")
+        .selectExpr("term", "panel", "own.*", "try_divide(own.toxic, own.uses) AS share")
         .withColumn("evidence", F.expr(evidence))
         .where(f"share >= {(1 + usual) / 2} AND evidence >= 6 AND (words >= 3 OR NOT endswith(term, '*'))")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(MAX_MINED_TERMS)
-        .collect()
+        .selectExpr(grade, "panel", "term")
     )
-    lexicons: dict[str, list[str]] = {}
-    for row in terms:
-        grade, kind = "sure" if row.evidence >= 14 else "likely", "stems" if row.term.endswith("*") else "words"
-        lexicons.setdefault(f"{grade}_{kind}", []).append(row.term)
-    return [Voter(name, tuple(listed)) for name, listed in sorted(lexicons.items())]
+    lexicons: dict[str, list[list[str]]] = {}
+    for name, panel, term in sorted(terms.collect()):
+        lexicons.setdefault(name, [[] for _ in folds])[panel].append(term)
+    return [[Voter(name, tuple(lists[panel])) for name, lists in lexicons.items()] for panel in range(len(folds))]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -37,6 +38,27 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     assert np.mean((model.posterior(votes) > 0.5) == truth) > np.mean(majority == truth) + 0.03
 
 
+def test_posteriors_equal_those_of_the_distribution_that_made_the_votes():
+    draw = np.random.default_rng(1)
+    first, alone = np.array([[0.8, 0.15, 0.05], [0.1, 0.2, 0.7]]), np.array([[0.6, 0.3, 0.1], [0.2, 0.1, 0.7]])
+    echo = 0.6 * np.eye(3) + 0.4 * draw.dirichlet(np.ones(3), (2, 3))
+    patterns = np.array(list(product(range(3), repeat=4)))
+    joint = np.array([first[:, a] * echo[:, a, b] * echo[:, b, c] * alone[:, d] for a, b, c, d in patterns])
+    joint *= [0.7, 0.3]
+    model = LabelModel.fit(patterns, 1e9 * joint.sum(axis=1), 1e8 * joint)
+    np.testing.assert_allclose(model.posterior(patterns), joint[:, 1] / joint.sum(axis=1), atol=1e-6)
+
+
+def test_every_telling_term_is_mined_and_no_fold_is_judged_by_its_own(spark):
+    coined = ["".join(letters) for letters in islice(product("bcdfghjqvwxyz", repeat=4), 21_000)] + ["z" * 100]
+    toxic = [(" ".join(random.Random(seed).sample(coined, len(coined))), True, 0) for seed in range(8)]
+    clean = [(prose(seed, 30_000), False, seed % voters.FOLDS) for seed in range(12)]
+    rows = ((number, *row) for number, row in enumerate(toxic + clean))
+    panels = voters.mine_voters(small_table(spark, rows, "doc_id long, text string, label boolean, fold int"))
+    mined = [{term for voter in panel for term in voter.terms} for panel in panels]
+    assert mined == [set(), *[set(coined)] * voters.FOLDS]
+
+
 def test_voters_count_whole_words_stems_and_patterns(spark):
     panel = [voters.Voter("listed", ("dolt", "ölfe*")), voters.Voter("pattern", pattern=r"(?i)go away")]
     docs = documents(spark, [(1, "Dolt,dolt “DOLT” dolts Ölfeé ölf. Go away"), (2, None)])
