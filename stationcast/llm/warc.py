@@ -7,7 +7,6 @@ which Spark commits, lists the finished files, so the leftovers of a failed atte
 
 import hashlib
 import io
-import posixpath
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -20,14 +19,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.llm.corpus import sample_at_most
+from stationcast.llm.task_folders import TaskFolder
 from stationcast.operators.lookup import Lookup
-from stationcast.runtime import files
 from stationcast.runtime.shipping import ship_package
 from stationcast.sources.tables import table_path
 
@@ -124,12 +122,6 @@ def _parse_records(stream: BinaryIO, archive: str) -> Iterator[dict[str, Any]]:
         }
 
 
-def _folder_uri(spark: SparkSession, folder: str) -> str:
-    """``folder`` as Arrow names it, after resolving it as Spark does."""
-    system, location = files.locate(spark, folder)
-    return system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
-
-
 def _train_dictionary(records: DataFrame, date: str, settings: ArchiveSettings) -> bytes:
     cut = records.withColumns({name: F.substring(name, 1, settings.sample_bytes) for name in ("payload", "url")})
     sample = sample_at_most(cut, settings.sample_records, "page_id").toArrow().to_pylist()
@@ -141,16 +133,15 @@ def _train_dictionary(records: DataFrame, date: str, settings: ArchiveSettings)
 
 
 def _write_partition(
-    batches: Iterable[pa.RecordBatch], uri: str, dictionary: bytes, date: str, settings: ArchiveSettings
+    batches: Iterable[pa.RecordBatch], folder: TaskFolder, dictionary: bytes, date: str, settings: ArchiveSettings
 ) -> Iterator[pa.RecordBatch]:
-    system, folder = FileSystem.from_uri(uri)
     shared = zstandard.ZstdCompressionDict(dictionary)
     compressor = zstandard.ZstdCompressor(settings.level, shared, write_checksum=True)
     frames = (compressor.compress(_format_record(page, date)) for batch in batches for page in batch.to_pylist())
     for first in frames:
         name, n_records = f"{uuid.uuid4().hex}.warc.zst", 0
-        system.create_dir(folder)
-        with system.open_output_stream(posixpath.join(folder, name), compression=None, buffer_size=2**20) as stream:
+        system, path = folder.locate(name)
+        with system.open_output_stream(path, compression=None, buffer_size=2**20) as stream:
             n_bytes = stream.write(_FRAME_HEADER.pack(DICTIONARY_MAGIC, len(dictionary)) + dictionary)
             for frame in chain([first], frames):
                 n_records, n_bytes = n_records + 1, n_bytes + stream.write(frame)
@@ -169,7 +160,7 @@ def write_archives(
     revisit but is never revisited, and one without a url gets ``about:invalid``. Other columns are
     ignored. No pages give no archive, and a folder that has a manifest already is refused.
     """
-    spark = pages.sparkSession
+    spark, target = pages.sparkSession, TaskFolder.of(pages.sparkSession, folder)
     ship_package(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.selectExpr(
@@ -185,8 +176,7 @@ def write_archives(
     records = records.withColumn("refers_to", F.nullif("refers_to", "page_id"))
 
     dictionary = _train_dictionary(payloads.withColumn("refers_to", F.lit(None).cast("long")), date, settings)
-    uri = _folder_uri(spark, folder)
-    write = partial(_write_partition, uri=uri, dictionary=dictionary, date=date, settings=settings)
+    write = partial(_write_partition, folder=target, dictionary=dictionary, date=date, settings=settings)
     records.mapInArrow(write, _MANIFEST).write.mode("errorifexists").parquet(table_path(folder, "manifest"))
     return _read_manifest(spark, folder)
 
@@ -195,9 +185,9 @@ def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MANIFEST).parquet(table_path(folder, "manifest"))
 
 
-def _read_archive(uri: str, archive: str) -> Iterator[dict[str, Any]]:
-    system, folder = FileSystem.from_uri(uri)
-    with system.open_input_stream(posixpath.join(folder, archive), compression=None) as stream:
+def _read_archive(folder: TaskFolder, archive: str) -> Iterator[dict[str, Any]]:
+    system, path = folder.locate(archive)
+    with system.open_input_stream(path, compression=None) as stream:
         magic, length = _FRAME_HEADER.unpack(stream.read(_FRAME_HEADER.size))
         if magic != DICTIONARY_MAGIC:
             raise ValueError(f"{archive} does not start with a dictionary")
@@ -206,10 +196,10 @@ def _read_archive(uri: str, archive: str) -> Iterator[dict[str, Any]]:
         yield from _parse_records(records, archive)
 
 
-def _read_partition(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read_partition(batches: Iterable[pa.RecordBatch], folder: TaskFolder) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         pending, size, n_records = [], 0, 0
-        for found in _read_archive(uri, entry["archive"]):
+        for found in _read_archive(folder, entry["archive"]):
             pending.append(found)
             size, n_records = size + found["payload_bytes"] + 1024, n_records + 1
             if size >= _BATCH_BYTES:
@@ -230,5 +220,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     manifest = _read_manifest(spark, folder)
     n_archives, n_bytes = manifest.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
     tasks = min(n_archives, max(spark.sparkContext.defaultParallelism, n_bytes // _BATCH_BYTES))
-    read = partial(_read_partition, uri=_folder_uri(spark, folder))
+    read = partial(_read_partition, folder=TaskFolder.of(spark, folder))
     return manifest.repartition(max(tasks, 1)).mapInArrow(read, from_arrow_schema(_RECORD))

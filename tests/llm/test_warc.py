@@ -6,7 +6,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from stationcast.llm import warc
+from stationcast.llm import task_folders, warc
 from stationcast.runtime.local import small_table
 from tests.llm.corpora import prose, tally, with_clashing_columns
 
@@ -72,3 +72,24 @@ def test_leftovers_are_ignored_and_a_shortened_file_is_an_error(spark, tmp_path)
 def test_the_smallest_crawls(spark, tmp_path, rows):
     warc.write_archives(pages(spark, rows), str(tmp_path))
     assert warc.read_archives(spark, str(tmp_path)).count() == len(rows)
+
+
+def test_archives_go_behind_a_mount_table_that_only_spark_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./data", tmp_path.as_uri())
+    folder = "viewfs://crawl/data/my archives"
+    warc.write_archives(pages(spark, [(1, "https://a.test/", "<p>hello</p>")]), folder)
+    assert [row.payload_bytes for row in warc.read_archives(spark, folder).collect()] == [12]
+    assert len(list((tmp_path / "my archives").glob("*.warc.zst"))) == 1
+
+
+def test_tasks_get_the_store_settings_of_the_session_and_an_unreachable_store_is_refused(spark, monkeypatch):
+    # The key is made up for the test.
+    settings = {"access.key": "general", "bucket.crawl.access.key": "made-up", "endpoint": "https://store.test"}
+    for name, value in settings.items():
+        spark._jsc.hadoopConfiguration().set(f"fs.s3a.{name}", value)
+    folder = task_folders.TaskFolder.of(spark, "s3a://crawl/pages")
+    assert folder.s3_options == {"access_key": "made-up", "endpoint_override": "https://store.test"}
+    assert "made-up" not in repr(folder)
+    monkeypatch.setattr(task_folders, "_behind_mounts", lambda session, name: name)
+    with pytest.raises(ValueError, match="cannot stream"):
+        warc.write_archives(pages(spark, []), "ftp://host.test/pages")
