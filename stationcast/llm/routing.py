@@ -13,14 +13,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.llm import window_runs
 from stationcast.llm.arrays import GOLDEN, as_lists, bounded, eight_bytes_at, flat_bytes, offsets_of, runs, scramble
-from stationcast.llm.window_runs import DOCUMENT, ROUTED, SPAN, Runs, bundle, bundle_schema, take, unbundle
+from stationcast.llm.bundles import Leg, unbundle
+from stationcast.llm.window_runs import DOCUMENT, ROUTED, SPAN, Runs, take
 from stationcast.runtime.scratch import materialize
 
 # Stands for the shard of a run whose signature is very common.
@@ -38,7 +39,8 @@ class SubstringSettings:
 
     A signature is crowded if it has ``crowded_runs`` in a sample of ``sample_fraction``, and is among the
     ``max_crowded`` commonest there. A shard covers ``block_bytes`` of a first occurrence and is divided if
-    it holds more than ``shard_bytes``. A task works on about ``bucket_bytes`` of text at a time.
+    it holds more than ``shard_bytes``. A task works on about ``bucket_bytes`` of text at a time, and sends
+    that to at most ``fan_out`` buckets in one shuffle.
     """
 
     min_bytes: int = 50
@@ -48,10 +50,11 @@ class SubstringSettings:
     block_bytes: int = 256
     shard_bytes: int = 2048
     bucket_bytes: int = 3 * 2**20
+    fan_out: int = 4096
 
     def __post_init__(self) -> None:
-        if self.min_bytes < 8:
-            raise ValueError("min_bytes must be at least 8")
+        if self.min_bytes < 8 or self.fan_out < 2:
+            raise ValueError("min_bytes must be at least 8, and fan_out at least 2")
 
     def buckets_for(self, rows: DataFrame, size: Column) -> int:
         """Enough buckets for each to fit a task, and for all shuffle partitions to get some."""
@@ -105,7 +108,7 @@ def _crowded_signatures(texts: DataFrame, settings: SubstringSettings) -> np.nda
 
 
 def _sign(
-    batches: Iterable[pa.RecordBatch], min_bytes: int, crowded: Broadcast, buckets: int
+    batches: Iterable[pa.RecordBatch], min_bytes: int, crowded: Broadcast, buckets: int, leg: Leg
 ) -> Iterator[pa.RecordBatch]:
     """Bundle the runs by signature. Crowded ones get negative buckets, by document."""
     listed = np.append(crowded.value, np.iinfo(np.int64).max)
@@ -115,7 +118,7 @@ def _sign(
         is_crowded = listed[np.searchsorted(listed, signature)] == signature
         bucket = (signature >> 32) % buckets
         bucket[is_crowded] = -1 - _document_bucket(take(table, is_crowded), buckets)
-        yield bundle(table | {"check": signature.astype(np.int32)}, bucket)
+        yield leg.bundle(table | {"check": signature.astype(np.int32)}, bucket, TaskContext.get().partitionId())
 
 
 def _document_bucket(table: Runs, buckets: int) -> np.ndarray:
@@ -150,16 +153,19 @@ def _gather(rows: pa.Table) -> pa.Table:
     return pa.table(documents | {"runs": as_lists(listed, offsets_of(lengths))})
 
 
-def runs_by_document(rows: DataFrame, find: Callable[[pa.Table], Runs], schema: pa.Schema, buckets: int) -> DataFrame:
+def runs_by_document(
+    rows: DataFrame, find: Callable[[pa.Table], Runs], schema: pa.Schema, buckets: int, fan_out: int
+) -> DataFrame:
     """Apply ``find`` to each ``bucket`` of ``rows``, and store a list of the ``runs`` found for each document."""
+    leg = Leg.first(schema, buckets, fan_out)
 
     def find_and_bundle(bucket: pa.Table) -> pa.Table:
         found = find(bucket)
-        return pa.table(bundle(found, _document_bucket(found, buckets)))
+        return pa.table(leg.bundle(found, _document_bucket(found, buckets), bucket["bucket"][0].as_py()))
 
     listed = pa.list_(pa.struct(field for field in schema if field.name not in DOCUMENT))
     gathered = pa.schema([*map(schema.field, DOCUMENT), ("runs", listed)])
-    bundles = rows.groupBy("bucket").applyInArrow(find_and_bundle, from_arrow_schema(bundle_schema(schema)))
+    bundles = leg.forward(rows.groupBy("bucket").applyInArrow(find_and_bundle, leg.schema))
     return materialize(bundles.groupBy("bucket").applyInArrow(_gather, from_arrow_schema(gathered)), "runs")
 
 
@@ -167,9 +173,11 @@ def route(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
     """For each document that may share a window with another, those ``runs`` and their shards."""
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_signatures(texts, settings))
     buckets = settings.buckets_for(texts, F.length("text"))
-    sign = partial(_sign, min_bytes=settings.min_bytes, crowded=crowded, buckets=buckets)
-    signed = texts.mapInArrow(sign, from_arrow_schema(bundle_schema(_SIGNED)))
+    leg = Leg.first(_SIGNED, buckets, settings.fan_out)
+    name_shards = partial(_name_shards, block_bytes=settings.block_bytes)
+    sign = partial(_sign, min_bytes=settings.min_bytes, crowded=crowded, buckets=buckets, leg=leg)
+    signed = leg.forward(texts.mapInArrow(sign, leg.schema))
     try:
-        return runs_by_document(signed, partial(_name_shards, block_bytes=settings.block_bytes), ROUTED, buckets)
+        return runs_by_document(signed, name_shards, ROUTED, buckets, settings.fan_out)
     finally:
         crowded.destroy()

@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -108,14 +109,36 @@ def _search_shards(table: Runs, data: np.ndarray, min_bytes: int) -> Runs:
     return found | {"start": found["start"] + starts - offsets[excerpt[starts]], "count": counts}
 
 
+def _search_in_slices(table: Runs, data: np.ndarray, min_bytes: int) -> Iterator[Runs]:
+    """The repeats in shards too large to deal out at once. Such a shard has few distinct windows, over and over.
+
+    A first pass over its slices keeps each distinct window with its least id, and a second looks that up.
+    """
+
+    def windows_at(singles: Runs) -> pa.Array:
+        content = pa.py_buffer(_windows_of(data, min_bytes)[singles["at"]])
+        return pa.Array.from_buffers(pa.binary(min_bytes), len(singles["at"]), [None, content])
+
+    firsts = pa.table({"window": pa.array([], pa.binary(min_bytes)), "doc_id": pa.array([], pa.int64())})
+    for singles in map(single_windows, in_parts(table, _DEALT_WINDOWS)):
+        seen = pa.concat_tables([firsts, pa.table([windows_at(singles), singles["doc_id"]], schema=firsts.schema)])
+        least = seen.group_by("window", use_threads=False).aggregate([("doc_id", "min")])
+        firsts = least.rename_columns({"doc_id_min": "doc_id"}).select(firsts.column_names)
+    for singles in map(single_windows, in_parts(table, _DEALT_WINDOWS)):
+        first_ids = firsts["doc_id"].take(pc.index_in(windows_at(singles), firsts["window"])).to_numpy()
+        yield joined(take(singles, singles["doc_id"] > first_ids), *DOCUMENT)
+
+
 def _find_repeats(rows: pa.Table, settings: SubstringSettings) -> Runs:
     data, offsets = flat_bytes(rows["text"].combine_chunks())
     table = {name: rows[name].to_numpy() for name in ROUTED.names} | {"at": offsets[:-1]}
     lengths, shard = np.diff(offsets), np.unique_inverse(table["shard"]).inverse_indices
-    is_settled, is_large = lengths == 0, np.bincount(shard, lengths)[shard] > settings.shard_bytes
+    size = np.where(lengths > 0, np.bincount(shard, lengths)[shard], 0)
+    is_small, is_huge = (size > 0) & (size <= settings.shard_bytes), size > max(_DEALT_WINDOWS, settings.shard_bytes)
 
-    found = [take(table, is_settled), _search_shards(take(table, ~is_settled & ~is_large), data, settings.min_bytes)]
-    large = np.flatnonzero(~is_settled & is_large)
+    found = [take(table, size == 0), _search_shards(take(table, is_small), data, settings.min_bytes)]
+    found += _search_in_slices(take(table, is_huge), data, settings.min_bytes)
+    large = np.flatnonzero((size > settings.shard_bytes) & ~is_huge)
     parts = table["count"][large].sum() // _DEALT_WINDOWS + 1
     for part in range(parts):
         firsts, repeats = _deal_out(take(table, large[shard[large] % parts == part]), data, settings.min_bytes)
@@ -160,6 +183,7 @@ def remove_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSetti
     and the ``kept`` bytes, which may split a character. Windows are judged on the input and never cross
     documents. Repeats inside a text, or between rows with the same id, stay. A text shorter than a window,
     like a null or empty one, is kept whole, and a row without an id neither loses nor takes anything.
+    Texts of any length are searched whole. Other columns are ignored, and no rows give none.
     """
     ship_package(docs.sparkSession)
     texts, known = _identified(docs)
@@ -169,5 +193,5 @@ def remove_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSetti
         buckets = settings.buckets_for(routed, 2 * F.expr("aggregate(runs.count, 0L, (sum, more) -> sum + more)"))
         excerpts = _with_runs(known, routed, "inner").mapInArrow(cut, from_arrow_schema(_EXCERPT))
         shards = excerpts.withColumn("bucket", F.pmod(F.xxhash64("shard"), F.lit(buckets)))
-        repeats = runs_by_document(shards, partial(_find_repeats, settings=settings), SPAN, buckets)
+        repeats = runs_by_document(shards, partial(_find_repeats, settings=settings), SPAN, buckets, settings.fan_out)
     return _with_runs(texts, repeats, "left").mapInArrow(remove, _RESULT)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from stationcast.llm.arrays import as_lists, offsets_of, runs, spread
+from stationcast.llm.arrays import offsets_of, runs, spread
 
 type Runs = dict[str, np.ndarray]
 
@@ -24,9 +24,14 @@ def take(table: Runs, which: np.ndarray | slice) -> Runs:
 
 
 def in_parts(table: Runs, windows: int) -> Iterator[Runs]:
-    """Consecutive runs that hold about so many windows."""
-    for start, length in zip(*runs(offsets_of(table["count"])[:-1] // windows), strict=True):
-        yield take(table, slice(start, start + length))
+    """Consecutive runs that hold at most twice so many windows. A longer run is cut."""
+    pieces = -(-table["count"] // windows)
+    skipped = (windows * spread(np.zeros_like(pieces), pieces)).astype(np.int32)
+    cut = {name: np.repeat(values, pieces) for name, values in table.items()}
+    cut |= {name: cut[name] + skipped for name in ("start", "at")}
+    cut["count"] = np.minimum(cut["count"] - skipped, windows)
+    for start, length in zip(*runs(offsets_of(cut["count"])[:-1] // windows), strict=True):
+        yield take(cut, slice(start, start + length))
 
 
 def joined(table: Runs, *keys: str) -> Runs:
@@ -47,22 +52,6 @@ def sorting_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
 
 
-def bundle_schema(schema: pa.Schema) -> pa.Schema:
-    return pa.schema({field.name: pa.list_(field.type) for field in schema} | {"bucket": pa.int32()})
-
-
-def bundle(table: Runs, bucket: np.ndarray) -> pa.RecordBatch:
-    """A row of lists for each bucket. Spark then shuffles a few long rows instead of one per run."""
-    order = sorting_order(bucket)
-    starts, lengths = runs(bucket[order])
-    lists = {name: as_lists(values[order], offsets_of(lengths)) for name, values in table.items()}
-    return pa.record_batch(lists | {"bucket": bucket[order[starts]].astype(np.int32)})
-
-
-def unbundle(rows: pa.Table) -> Runs:
-    return {name: rows[name].combine_chunks().flatten().to_numpy() for name in rows.column_names if name != "bucket"}
-
-
 def unnest(documents: pa.RecordBatch, offsets: np.ndarray) -> Runs:
     """The ``runs`` that a batch of documents lists, in the order of their bytes and with their ``row``."""
     listed = documents["runs"].flatten()

@@ -49,7 +49,7 @@ def test_grouping_sorts_the_suffixes_of_every_text(texts):
     assert suffix_arrays(data, offsets).tolist() == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, CRAMPED])
+@pytest.mark.parametrize("sizes", [{}, CRAMPED, CRAMPED | {"fan_out": 7}])
 def test_copies_passages_and_awkward_rows_lose_exactly_their_repeats(spark, sizes):
     passage, original, exact = prose("passage", 60), prose("original", 300), "0123456789" * 5
     edges = ["z" * 60, f"<{exact}>", exact, exact[:49] + "!", exact[:25], exact[25:]]
@@ -60,6 +60,12 @@ def test_copies_passages_and_awkward_rows_lose_exactly_their_repeats(spark, size
     assert by_operator(docs, SubstringSettings(**sizes)) == by_dictionary(rows, 50)
 
 
+def test_megabytes_of_one_word_are_searched_in_slices(spark):
+    rows = [(1, "spam " * 400_000), (2, f"<{'spam ' * 300_000}> and {'eggs ' * 200_000}"), (3, "eggs " * 250_000 + "!")]
+    found = remove_repeats(documents(spark, rows)).selectExpr("doc_id", "string(removed)", "length(kept)")
+    assert sorted(found.collect()) == [(1, "[]", 2_000_000), (2, "[{1, 1500001}]", 1_000_007), (3, "[{0, 1250000}]", 1)]
+
+
 @pytest.mark.parametrize("width", [8, 13, 27])
 def test_chance_repeats_in_a_two_letter_corpus(spark, width):
     draw = random.Random(width)
