@@ -7,7 +7,7 @@ neighbourhoods that hold every plausible link, and these are tiled in the same w
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import as_binary, as_lists, bounded, runs, spread
-from stationcast.llm.corpus import KEY_TYPE, document_key, keyed_texts, repeat_documents, unused_name
+from stationcast.llm.corpus import KEY_TYPE, document_key, keyed_texts, unused_name
 from stationcast.llm.setsketch import REGISTER_TYPE, estimate_jointly, sketch_sets
 from stationcast.llm.shingles import shingle_sets
 from stationcast.llm.tiles import link_within
@@ -187,14 +187,22 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Words are split at ASCII white space, and only A to Z are lower-cased. A text shorter than a shingle is
     one shingle. One without words, like a null one, is linked with nothing, and so is a row without an id;
     both are kept. Repeated rows get equal answers, and different texts under one id are separate documents.
+    Texts are compared whole however long they are. Other columns are ignored, and no rows give none.
     """
     columns = ("key.id AS doc_id", "size AS n_shingles", "first.id AS component_id", "key.id <=> first.id AS kept")
     return _classify(docs, similarity).selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first row of each class of :func:`find_near_duplicates`, with all its columns, and once even if repeated."""
-    firsts = _classify(docs, similarity).where("key = first").select("key", F.lit(1).alias("copies")).distinct()
+    """The first row of each class of :func:`find_near_duplicates`, and once even if it is repeated.
+
+    All columns stay, whatever their names. Texts are shuffled only if the keys to drop are too many to broadcast.
+    """
+    rows = _classify(docs, similarity).groupBy("key", F.expr("key = first AS is_first")).count()
     name = unused_name(docs, "key")
-    kept = repeat_documents(docs.withColumn(name, document_key()), F.col(name), firsts)
-    return kept.dropDuplicates([name]).drop(name)
+    special = Lookup.computed(rows.where("count > 1 OR NOT is_first").select(F.col("key").alias(name), "is_first"))
+    keyed, repeated = docs.withColumn(name, document_key()), replace(special, table=special.table.where("is_first"))
+    kept = special.join(keyed, [name], spread_by=[name], how="left_anti")
+    if not repeated.table.isEmpty():
+        kept = kept.union(repeated.join(keyed, [name], spread_by=[name], how="left_semi").dropDuplicates([name]))
+    return kept.drop(name)

@@ -80,7 +80,8 @@ def _repeated_words(found: Column) -> Column:
 def measure(docs: DataFrame) -> DataFrame:
     """Add the ``COUNTS``, ``text_hash`` and ``base_failed``: too few words, or too many in repeated phrases.
 
-    Lines count if they hold a word. A null or empty text counts 0 throughout and fails.
+    Lines count if they hold a word. A null or empty text counts 0 throughout and fails. Other columns stay, but
+    for those with the new names.
     """
     text = whole_text()
 
@@ -198,7 +199,8 @@ def judge_quality(
     """Measure, calibrate and decide, reading each text once.
 
     Gives ``doc_id``, the ``COUNTS``, ``base_failed`` and ``kept`` for every row, repeated ones included.
-    A row without an id is judged too, but cannot be labelled.
+    A row without an id is judged too, but cannot be labelled. Texts are counted whole however long they are. Other
+    columns are ignored, and no rows give none.
     """
     measured = measure(docs.select("doc_id", "text", F.col(by).cast("string").alias("stratum"))).drop("text")
     stored = materialize(measured, "measured")

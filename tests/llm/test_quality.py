@@ -78,3 +78,26 @@ def test_more_strata_demand_more_evidence_of_each(spark):
     marks = labels(spark, [(number, 1) for number in range(900)])
     assert quality.calibrate(quality.measure(documents(spark, rows)), marks).count() == 1
     assert quality.calibrate(quality.measure(documents(spark, rows + others)), marks).count() == 0
+
+
+def test_the_cutoffs_are_those_that_trying_every_level_finds(spark):
+    draw, rows = random.Random(3), []
+    for number in range(2400):
+        is_good = number % 5 > 0
+        symbols = int(draw.expovariate(0.25)) if is_good else draw.randint(12, 30)
+        rows.append((number, number, "en", False, 100, 500, symbols, 0, 0, 1, 0, int(is_good)))
+    counts = ", ".join(f"{name} long" for name in quality.COUNTS)
+    schema = f"doc_id long, text_hash long, lang string, base_failed boolean, {counts}, quality int"
+    table = small_table(spark, rows, schema)
+    proposing = [(row[6] + quality.MARGIN_LEVELS * row[-1], row[-1]) for row in rows if row[1] % 3 == 0]
+    holdout, certified = [row[6] for row in rows if row[1] % 3 and row[-1]], None
+    for rate in quality.EXCHANGE_RATES:
+        gains = [sum(-rate if good else 1 for level, good in proposing if level > cutoff) for cutoff in range(101)]
+        best = [cutoff for cutoff, gain in enumerate(gains) if gain == max(gains)]
+        cutoff = 100 if 100 in best else (best[0] + best[-1] + 1) // 2
+        rejected = sum(level > cutoff for level in holdout)
+        if at_most(rejected, len(holdout)) > 1 - quality.Guarantee.confidence:
+            break
+        certified = cutoff, len(holdout), rejected
+    found = quality.calibrate(table, table).first()
+    assert (found.cutoffs.symbols, found.n_good, found.n_rejected) == certified and certified[0] < 100
