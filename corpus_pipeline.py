@@ -1,40 +1,57 @@
 """From raw documents to training ids: drop toxic ones and near copies, redact secrets, mix, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` the folder of tables. All but the last return the columns that they were given.
+``sf_dir`` the folder of tables. All but the last return the columns that they were given, whatever their
+names. Every stage reads texts whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.llm import mixing, near_duplicates, pieces, queries, secret_scan, toxicity
+from stationcast.llm.vocabularies import read_vocabulary
 from stationcast.runtime.scratch import materialize
 from stationcast.runtime.session import releasing_shuffles
 from stationcast.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted to these documents and the training labels rejects."""
+    """Drop the documents that a model fitted to these documents and the training labels rejects.
+
+    A null or empty text holds no abuse. Rows are judged by their text alone, so repeated ones stay or go together.
+    """
     return toxicity.drop_toxic(docs, queries.read_training_labels(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each class of documents that are linked by 80% of their five-word shingles."""
+    """Keep the first of each class of documents that are linked by 80% of their five-word shingles.
+
+    The least id is first. A row without an id or without words is its own class, and a repeated row stays once.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and bring ``n_chars`` up to date. No document is dropped."""
+    """Mask every secret, and bring ``n_chars`` up to date.
+
+    No row is dropped, repeated or not, and a null or empty text stays as it is.
+    """
     return secret_scan.redact_secrets(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources get their weights."""
+    """Take each document up to three times, so that the sources get their weights.
+
+    Null is a source like any other, a null or empty text is never taken, and repeated rows get equal copies.
+    """
     return mixing.mix(docs, queries.RECIPE)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its sampled piece ids."""
-    return pieces.encode(docs)
+    """Replace each text by its sampled ``piece_ids``, which also replace any column of that name.
+
+    Each copy of a document gets a draw of its own. A null text gets null, and an empty one no ids.
+    """
+    return pieces.encode_copies(docs)
 
 
 STAGES = [
@@ -48,6 +65,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is stored as Parquet and read back by the next."""
+    # An absent vocabulary should stop the run now, not after four stages.
+    read_vocabulary(pieces.Sampling.model)
     docs = read_table(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
         for name, stage in STAGES:
