@@ -21,6 +21,9 @@ from stationcast.runtime.shipping import ship_package
 FAN_IN = 64
 GATHERED_BYTES = 48 * 2**20
 
+# The driver holds several copies of what it receives, so beyond these bytes it is sent only the finished sum.
+COLLECTED_BYTES = 4 * 2**20
+
 PARTIALS = "part bigint, summary binary"
 
 Summary = TypeVar("Summary")
@@ -58,14 +61,16 @@ def add_partials(partials: DataFrame, count: int, summary_bytes: int = 1) -> Sum
     """The :func:`total` of ``PARTIALS`` numbered below ``count``, added on the executors in a fixed tree order."""
     fan_in = min(max(GATHERED_BYTES // summary_bytes, 2), FAN_IN)
 
+    def added(siblings: pa.Table) -> Summary | None:
+        return total(pickle.loads(summary.as_buffer()) for summary in siblings.sort_by("part")["summary"])
+
     def add_siblings(siblings: pa.Table) -> pa.Table:
-        summaries = map(pickle.loads, siblings.sort_by("part")["summary"].to_pylist())
-        return as_partial(siblings["part"][0].as_py() // fan_in, total(summaries))
+        return as_partial(siblings["part"][0].as_py() // fan_in, added(siblings))
 
-    while count > fan_in:
+    while count > min(max(COLLECTED_BYTES // summary_bytes, 1), fan_in):
         partials = partials.groupBy(F.expr(f"part DIV {fan_in}")).applyInArrow(add_siblings, PARTIALS)
         count = math.ceil(count / fan_in)
-    return total(pickle.loads(row.summary) for row in sorted(partials.collect(), key=lambda row: row.part))
+    return added(partials.toArrow())
 
 
 @dataclass(frozen=True)
