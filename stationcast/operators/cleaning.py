@@ -11,6 +11,7 @@ from stationcast.grains import BOUNDS, CODE_MEASURES, Bounds, Grain
 from stationcast.operators.gaps import IS_FILLED, fill_gaps
 from stationcast.operators.reshape import floating_columns, numeric_columns, replace_columns, require_columns
 from stationcast.operators.series import POSITION, Series, latest_revision, latest_series
+from stationcast.runtime.local import side_by_side
 
 # How gaps are filled, by words in the column's name. The first rule that matches applies, and
 # a column that matches none is interpolated. Codes are carried, since their averages mean nothing.
@@ -131,12 +132,16 @@ def clean(
         marked = rows.selectExpr("*", *(f"{quoted(name)} IS NULL AS {mark}" for name, mark in marks.items()))
         return fill_by_rule(marked, series, values, keep_position=keep_position, required=grain.measures)
 
-    filled = current_readings(raw, grain, fill, extra).withColumn(IS_FILLED, F.expr(f"{IS_FILLED} AND {_IS_PLACED}"))
+    current, has_holes = side_by_side(
+        raw.sparkSession,
+        lambda: current_readings(raw, grain, fill, extra),
+        lambda: keep_position and not raw.where(f"NOT coalesce({_IS_PLACED}, false)").isEmpty(),
+    )
+    filled = current.withColumn(IS_FILLED, F.expr(f"{IS_FILLED} AND {_IS_PLACED}"))
     if counters:
         gaps = F.array(*map(F.count_if, marks.values())).cast("string").alias("missing")
         filled = filled.observe(counters, *_repair_counters(filled), gaps)
     cleaned = make_possible(filled.where(IS_FILLED).drop(IS_FILLED, *marks.values()))
-    has_holes = keep_position and not raw.where(f"NOT coalesce({_IS_PLACED}, false)").isEmpty()
     return cleaned.drop(POSITION) if has_holes else cleaned
 
 

@@ -1,6 +1,7 @@
 """Inputs that many jobs start from, as plans that nothing has computed yet."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from stationcast.grains import GRAINS, Grain
 from stationcast.operators import cleaning, forecasts
 from stationcast.operators.reshape import time_literal, union_labelled
+from stationcast.runtime.local import side_by_side
 from stationcast.sources.cleaned import read_cleaned
 from stationcast.sources.tables import read_observations, read_table
 
@@ -28,9 +30,10 @@ def cleaned(spark: SparkSession, data_dir: str, grain: Grain, keep_position: boo
 
 def cleaned_while_forecast(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     """The cleaned readings from the first to the last delivered forecast. A stored table is read only that far."""
-    span = read_table(spark, data_dir, f"{grain.name}_forecasts").selectExpr("min(time)", "max(time)").first()
+    bounds = read_table(spark, data_dir, f"{grain.name}_forecasts").selectExpr("min(time)", "max(time)")
+    span, rows = side_by_side(spark, bounds.first, partial(cleaned, spark, data_dir, grain))
     is_covered = F.col("time").between(*map(time_literal, span)) if span[0] else F.lit(False)
-    return cleaned(spark, data_dir, grain).where(is_covered)
+    return rows.where(is_covered)
 
 
 def hourly_predictions(spark: SparkSession, data_dir: str, method: str = "threshold") -> DataFrame:
