@@ -30,7 +30,8 @@ from tests.support import Expected, assert_same_rows, records
 
 RAIN, SNOW, WIND = model_keys(DAILY, ["rain", "snow", "wind"], 0)
 
-BRIEFLY = TrainingSettings(epochs=2, shards=2)
+# The deep side starts silent, so vectors move only from a shard's second step on.
+BRIEFLY = TrainingSettings(epochs=1, shards=2, batch_size=16)
 
 
 def two_stations(folder, latitude, has_snow, names="AB"):
