@@ -5,7 +5,9 @@ writes to a bounded number of places. Where there are more buckets, runs travel
 settles some more digits of their bucket, and a task in between regroups about one bucket's worth.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,10 @@ class Leg:
 
     @classmethod
     def first(cls, fields: pa.Schema, buckets: int, fan_out: int) -> "Leg":
-        stride = 1
-        while stride * fan_out < buckets:
-            stride *= fan_out
-        return cls(fields, fan_out, stride)
+        """The first of as few legs as reach all buckets. They share the fan-out evenly, which keeps bundles long."""
+        n_legs = next(number for number in count(1) if fan_out**number >= buckets)
+        even = math.ceil(buckets ** (1 / n_legs))
+        return cls(fields, even, even ** (n_legs - 1))
 
     @property
     def schema(self) -> StructType:

@@ -50,7 +50,7 @@ class SubstringSettings:
     block_bytes: int = 256
     shard_bytes: int = 2048
     bucket_bytes: int = 3 * 2**20
-    fan_out: int = 4096
+    fan_out: int = 2**15
 
     def __post_init__(self) -> None:
         if self.min_bytes < 8 or self.fan_out < 2:

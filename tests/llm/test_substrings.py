@@ -2,12 +2,14 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationcast.llm.arrays import flat_bytes
+from stationcast.llm.bundles import Leg
 from stationcast.llm.substrings import SubstringSettings, remove_repeats
 from stationcast.llm.suffix_array import suffix_arrays
 from tests.llm.corpora import awkward_rows, documents, edited, prose, with_clashing_columns
@@ -60,6 +62,14 @@ def test_copies_passages_and_awkward_rows_lose_exactly_their_repeats(spark, size
     assert by_operator(docs, SubstringSettings(**sizes)) == by_dictionary(rows, 50)
 
 
+@pytest.mark.parametrize("buckets", [350_000, 35_000_000])
+def test_bundles_stay_long_with_the_buckets_of_terabytes(buckets):
+    leg = Leg.first(pa.schema({"start": pa.int32()}), buckets, SubstringSettings.fan_out)
+    targets = np.random.default_rng(0).integers(buckets, size=400_000)
+    assert leg.stride == leg.fan_out
+    assert len(targets) > 60 * len(leg.bundle({"start": targets.astype(np.int32)}, targets, sender=77))
+
+
 def test_megabytes_of_one_word_are_searched_in_slices(spark):
     rows = [(1, "spam " * 400_000), (2, f"<{'spam ' * 300_000}> and {'eggs ' * 200_000}"), (3, "eggs " * 250_000 + "!")]
     found = remove_repeats(documents(spark, rows)).selectExpr("doc_id", "string(removed)", "length(kept)")
