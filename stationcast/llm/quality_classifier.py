@@ -8,7 +8,6 @@ is simply run again, and any cluster trains the same model. Scoring is a map ove
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +77,21 @@ def _train_shard(examples: pa.Table, shared: Broadcast, training: Training, epoc
     return as_partial(shard, model.parameters | {"shards": 1})
 
 
+def _train_epoch(
+    examples: DataFrame, n_shards: int, model: SubwordModel, training: Training, epoch: int
+) -> SubwordModel:
+    """The mean of the models that the shards reach from ``model``."""
+    shared = _shared(examples, model)
+    dealt = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+    trained = shards.applyInArrow(lambda rows: _train_shard(rows, shared, training, epoch), PARTIALS)
+    try:
+        sums = add_partials(trained, n_shards, model.vectors.nbytes)
+    finally:
+        shared.destroy()
+    return SubwordModel(training.hashing, **{name: sums[name] / sums["shards"] for name in model.parameters})
+
+
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordModel:
     """Fit a model to the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
@@ -92,14 +106,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         size = examples.selectExpr("coalesce(sum(octet_length(text) + 1), 0)").first()[0]
         if not (n_shards := math.ceil(size / training.shard_bytes)):
             return model
-        dealt = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-        shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
         for epoch in range(training.epochs):
-            shared = _shared(docs, model)
-            run = partial(_train_shard, shared=shared, training=training, epoch=epoch)
-            sums = add_partials(shards.applyInArrow(lambda rows: run(rows), PARTIALS), n_shards, model.vectors.nbytes)
-            shared.destroy()
-            model = SubwordModel(training.hashing, **{name: sums[name] / sums["shards"] for name in model.parameters})
+            model = _train_epoch(examples, n_shards, model, training, epoch)
     return model
 
 
