@@ -3,6 +3,7 @@
 Pairs are never listed. Documents with equal sets become one node. Nodes that share a band are compared
 in tiles of bounded size, of which only a spanning forest leaves the task. The forests' components are
 neighbourhoods that hold every plausible link, and these are tiled in the same way with the full sets.
+A large neighbourhood with few links, as the pages of one template form, is searched with longer bands instead.
 """
 
 import hashlib
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import as_binary, as_lists, bounded, runs, spread
 from stationcast.llm.corpus import KEY_TYPE, document_key, keyed_texts, unused_name
+from stationcast.llm.crowds import link_crowds
 from stationcast.llm.setsketch import REGISTER_TYPE, estimate_jointly, sketch_sets
 from stationcast.llm.shingles import shingle_sets
-from stationcast.llm.tiles import link_within
+from stationcast.llm.tiles import join_whole, link_within
 from stationcast.operators.lookup import Lookup, join_large
 from stationcast.operators.reshape import union_all
 from stationcast.runtime.scratch import materialize
@@ -156,10 +158,12 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
     load_sets = partial(_load_sets, docs=docs, nodes=nodes, similarity=similarity)
     screen, verify = (partial(compare, similarity=similarity) for compare in (_are_plausible, _are_linked))
     members = _relieve_crowds(_band_members(nodes, similarity), load_sets, similarity)
-    near = link_within(members, nodes.select("node", "payload"), screen, similarity.block_places)
+    near = link_within(members, nodes.select("node", "payload"), screen, similarity.block_places, join_whole)
     ends = near.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()
     neighbours = materialize(join_large(ends, nodes.select("node", "size"), ["node"]), "neighbours")
-    return link_within(neighbours, load_sets(neighbours), verify, similarity.block_places)
+    sets = load_sets(neighbours)
+    by_longer_bands = partial(link_crowds, sets=sets, percent=similarity.percent, max_evidence=similarity.max_evidence)
+    return link_within(neighbours, sets, verify, similarity.block_places, by_longer_bands)
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:

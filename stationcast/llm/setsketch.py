@@ -36,21 +36,37 @@ def merge(sketch: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.maximum(sketch, other)
 
 
-def estimate_jointly(sketches: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For all pairs of a few non-empty sets: the likeliest Jaccard similarity, and the evidence against ``threshold``.
+def weigh(
+    above: np.ndarray, below: np.ndarray, share: np.ndarray, registers: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For pairs of non-empty sets: the likeliest Jaccard similarity, and the evidence against ``threshold``.
 
-    The estimate uses how often one sketch's register is above, below and equal to the other's, and the
-    sizes of the sets. The evidence is the log-likelihood ratio, 0 where the estimate reaches the threshold.
+    The estimate uses how often the first sketch's register is ``above``, ``below`` and equal to the other's, and
+    the first set's ``share`` of both sizes. The evidence is the log-likelihood ratio, 0 where the estimate
+    reaches the threshold.
     """
-    above = np.array([(sketch > sketches).sum(axis=1) for sketch in sketches], float)
-    below, registers = above.T, sketches.shape[1]
-    share = sizes[:, None] / (sizes[:, None] + sizes)
-    own, others, both = share**2 * (registers - above), share.T**2 * (registers - below), share * share.T
+    rest = 1 - share
+    own, others, both = share**2 * (registers - above), rest**2 * (registers - below), share * rest
     estimate = (own + others - np.sqrt((own - others) ** 2 + 4 * above * below * both**2)) / (2 * registers * both)
 
     def log_likelihood(similarity: np.ndarray) -> np.ndarray:
-        chances = share - share.T * similarity, share.T - share * similarity, similarity
+        chances = share - rest * similarity, rest - share * similarity, similarity
         counts = above, below, registers - above - below
         return sum(count * np.log(np.maximum(chance, 1e-12)) for count, chance in zip(counts, chances, strict=True))
 
     return estimate, log_likelihood(estimate) - log_likelihood(np.maximum(estimate, threshold))
+
+
+def estimate_jointly(sketches: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`weigh` all pairs of a few sets."""
+    above = np.array([(sketch > sketches).sum(axis=1) for sketch in sketches], float)
+    return weigh(above, above.T, sizes[:, None] / (sizes[:, None] + sizes), sketches.shape[1], threshold)
+
+
+def estimate_pairs(
+    sketches: np.ndarray, sizes: np.ndarray, ones: np.ndarray, others: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`weigh` the pairs of sets whose indexes are ``ones[i]`` and ``others[i]``."""
+    first, second = sketches[ones], sketches[others]
+    above, below = (np.bitwise_count(np.packbits(it, axis=1)).sum(1, float) for it in (first > second, first < second))
+    return weigh(above, below, sizes[ones] / (sizes[ones] + sizes[others]), sketches.shape[1], threshold)

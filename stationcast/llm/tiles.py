@@ -3,7 +3,8 @@
 A group's members are compared in tiles of bounded size, and only a spanning forest leaves each tile. A
 large group is dealt into blocks, and a few pivots visit them all, which joins a group of near copies in
 linear time. Only the members that then lie outside the group's largest component still meet every
-block, so no link that could change a component is missed.
+block, so no link that could change a component is missed. Where those are many, the group is a crowd, whose
+meetings would grow with the square of its size; it is offered to the caller's shortcut first.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,6 +25,12 @@ from stationcast.runtime.scratch import materialize
 # Says which members of a tile are linked, from their payloads and sizes.
 type Comparison = Callable[[Sequence[np.ndarray], np.ndarray], np.ndarray]
 
+# Takes the members of crowds, each with its ``root`` so far. Gives links, and the members of crowds it left alone.
+type Shortcut = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+# A group is a crowd if the members outside its largest component fill more blocks than this.
+_CROWD_BLOCKS = 2
+
 # A member takes one place in a block, or one for each so much of its size.
 _SIZE_PER_PLACE = 2048
 
@@ -38,14 +45,18 @@ def _first_reachable(is_linked: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    payloads = batch["payload"]
+def as_arrays(payloads: pa.Array) -> Iterator[np.ndarray]:
+    """Each list or byte string of a column, as a view of its elements."""
     if pa.types.is_nested(payloads.type):
         values, offsets = payloads.flatten().to_numpy(), offsets_of(payloads.value_lengths().to_numpy())
     else:
         values, offsets = flat_bytes(payloads)
+    return (values[start:end] for start, end in pairwise(offsets.tolist()))
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     columns = (batch[name].to_numpy().tolist() for name in ("group", "tile", "node", "size"))
-    return zip(*columns, (values[start:end] for start, end in pairwise(offsets.tolist())), strict=True)
+    return zip(*columns, as_arrays(batch["payload"]), strict=True)
 
 
 def _span_tiles(batches: Iterable[pa.RecordBatch], compare: Comparison) -> Iterator[pa.RecordBatch]:
@@ -66,7 +77,17 @@ def _span(members: DataFrame, tiles: str, payloads: DataFrame, compare: Comparis
     return ordered.mapInArrow(partial(_span_tiles, compare=compare), "node long, root long").where("node != root")
 
 
-def link_within(members: DataFrame, payloads: DataFrame, compare: Comparison, block_places: int) -> DataFrame:
+def join_whole(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shortcut for a screen, which may join too much: each crowd becomes one component."""
+    roots = members.select("group", F.col("root").alias("node")).distinct()
+    least = Lookup.computed(roots.groupBy("group").agg(F.min("node").alias("root")))
+    links = least.join(roots, ["group"], spread_by=["node"], how="inner")
+    return links.select("node", "root").where("node != root"), members.limit(0)
+
+
+def link_within(
+    members: DataFrame, payloads: DataFrame, compare: Comparison, block_places: int, shortcut: Shortcut
+) -> DataFrame:
     """:func:`connected_components` of the links that ``compare`` finds inside each group.
 
     ``members`` is a stored table of ``group``, ``node`` and ``size``, and ``payloads`` one of ``node`` and ``payload``.
@@ -91,8 +112,12 @@ def link_within(members: DataFrame, payloads: DataFrame, compare: Comparison, bl
     if divided.table.isEmpty():
         return links
 
+    meeting = by_group(divided, classed, how="inner")
+    if not divided.table.where(is_crowd := F.col("turns") > _CROWD_BLOCKS).isEmpty():
+        found, left_over = shortcut(meeting.where(is_crowd))
+        links, meeting = links.union(found), meeting.where(~is_crowd).unionByName(left_over)
+
     hosting = "transform(sequence(0, turns - 1), turn -> turn * blocks + block)"
     visiting = "transform(sequence(0, blocks - 1), other -> pmod(hash(node), turns) * blocks + other)"
     meetings = f"if(root = largest, {hosting}, array_union({hosting}, {visiting}))"
-    further = _span(by_group(divided, classed, how="inner"), meetings, payloads, compare)
-    return connected_components(links.union(further))
+    return connected_components(links.union(_span(meeting, meetings, payloads, compare)))
