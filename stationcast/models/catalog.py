@@ -3,21 +3,25 @@
 Weights and feature models are written once, under new names, and never changed. Only a commit record makes
 them count. It lists all models of the folder and appears in one atomic step, so a stop at any point leaves
 either everything of a training run or nothing, and no model can meet scales that are not its own.
+Records are kept, so any earlier model can serve again without a byte of it being copied.
 """
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.models.linear import ModelKey
 from stationcast.runtime import files
+from stationcast.runtime.local import small_table
 
 # A local file system cannot refuse to rename onto an existing file, so the threads of one process take turns.
 _committing = Lock()
 
+_SCHEMA = "grain string, task string, horizon int, weights string, features string, examples long, failure string"
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -56,6 +60,32 @@ class Catalog:
             while not self._try_to_commit(outcomes):
                 continue
 
+    def restore(self, version: int, is_chosen: Callable[[ModelKey], bool]) -> list[ModelKey]:
+        """Commit anew the chosen ones of the models that served at ``version``, each with its scales of then."""
+        earlier = {key: entry for key, entry in self.at(version).items() if entry.weights and is_chosen(key)}
+        if not earlier:
+            raise ValueError(f"Commit {version} in {self._folder} has no such model")
+        self.commit({key: replace(entry, failure=None) for key, entry in earlier.items()})
+        return list(earlier)
+
+    def at(self, version: int) -> dict[ModelKey, Entry]:
+        """The entries as commit ``version`` left them."""
+        if not files.exists(self._spark, path := self._path(version)):
+            raise ValueError(f"There is no commit {version} in {self._folder}")
+        record = files.read_json(self._spark, path)
+        return {ModelKey(*map(fields.pop, ModelKey._fields)): Entry(**fields) for fields in record}
+
+    def history(self) -> DataFrame:
+        """Every commit's entries as a table, with the commit's ``version``."""
+        if not self.version:
+            return small_table(self._spark, [], f"{_SCHEMA}, version int")
+        records = self._spark.read.json(files.literal(self._folder), _SCHEMA, multiLine=True, mode="FAILFAST")
+        numbered = records.selectExpr("*", "int(substring_index(_metadata.file_name, '.', 1)) AS version")
+        return numbered.where(f"version <= {self.version}")
+
+    def _path(self, version: int) -> str:
+        return posixpath.join(self._folder, f"{version:010}.json")
+
     def _try_to_commit(self, outcomes: Mapping[ModelKey, Entry]) -> bool:
         previous, entries = self._newest()
         version = previous + 1
@@ -65,7 +95,7 @@ class Catalog:
             else:
                 entries[key] = replace(outcome, saved_in=version)
         record = [key._asdict() | asdict(entry) for key, entry in sorted(entries.items())]
-        path = posixpath.join(self._folder, f"{version:010}.json")
+        path = self._path(version)
         try:
             files.publish_json(self._spark, path, record)
         except FileExistsError:
@@ -79,6 +109,5 @@ class Catalog:
         names = files.list_names(self._spark, self._folder)
         if not names:
             return 0, {}
-        record = files.read_json(self._spark, posixpath.join(self._folder, names[-1]))
-        entries = {ModelKey(*map(fields.pop, ModelKey._fields)): Entry(**fields) for fields in record}
-        return int(names[-1].removesuffix(".json")), entries
+        version = int(names[-1].removesuffix(".json"))
+        return version, self.at(version)
