@@ -81,3 +81,10 @@ class Lookup:
         copies = salted(self.table, F.explode(F.sequence(F.lit(0), parts - 1)))
         dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), parts))
         return dealt.join(copies.hint("merge"), [*on, salt], how).drop(salt)
+
+
+def join_stored(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_large`, unless ``right``, which must be cheap to read again, is measured to fit a broadcast."""
+    if Lookup.stored(right).is_small:
+        return left.join(F.broadcast(right), list(on), how)
+    return join_large(left, right, on, how)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stationcast.operators import lookup
-from stationcast.operators.lookup import Lookup
+from stationcast.operators.lookup import Lookup, join_stored
 from tests.builders import table
+from tests.support import final_plan
 
 
 @pytest.fixture
@@ -40,3 +41,11 @@ def test_only_the_entries_of_hot_keys_are_copied(sides, monkeypatch):
 def test_a_hot_key_matches_across_integer_widths(spark, sides):
     rows, entries = spark.range(50).selectExpr("id", "7L AS key"), table(spark, [(7, 1)], "key int, value int")
     assert Lookup(entries, is_small=False).join(rows, ["key"], ["id"], "inner").count() == 50
+
+
+def test_a_stored_side_is_broadcast_only_while_it_is_measured_to_be_small(sides, monkeypatch):
+    small = join_stored(*sides, ["key"], "left")
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 50)
+    large = join_stored(*sides, ["key"], "left")
+    assert Counter(large.collect()) == Counter(small.collect())
+    assert "Broadcast" in final_plan(small) and "Broadcast" not in final_plan(large)
