@@ -7,15 +7,16 @@ is simply run again, and any cluster trains the same model. Scoring is a map ove
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm.corpus import known_labels, per_text, sample_at_most, whole_text
+from stationcast.llm.model_files import load_arrays, save_arrays
 from stationcast.llm.subwords import Bags, Hashing, SubwordModel
 from stationcast.models.matrices import PARTIALS, add_partials, as_partial
 from stationcast.operators.lookup import join_large
@@ -29,6 +30,8 @@ THRESHOLD = 0.3
 
 _BATCH_BYTES = 2 * 2**20
 
+_KIND = "quality classifier"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -121,3 +124,15 @@ def score(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) ->
     shared = _shared(docs, model)
     chance = per_text(docs, lambda texts: pa.array(shared.value.probabilities(texts)[:, 1]), "double", _BATCH_BYTES)
     return docs.withColumn("score", chance).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def save(spark: SparkSession, model: SubwordModel, path: str) -> None:
+    """Keep a model, with the way that it hashes features, in a new file, so that later crawls are scored alike."""
+    save_arrays(spark, path, _KIND, asdict(model.hashing) | model.parameters)
+
+
+def load(spark: SparkSession, path: str) -> SubwordModel:
+    """The model that :func:`save` kept."""
+    arrays = load_arrays(spark, path, _KIND)
+    hashing = Hashing(int(arrays.pop("buckets")), tuple(arrays.pop("ngram_lengths").tolist()))
+    return SubwordModel(hashing, **arrays)

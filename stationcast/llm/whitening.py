@@ -10,17 +10,18 @@ Two or three passes are usual. Q is never stored and no row is shuffled: a task
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.numeric import quoted
 from stationcast.llm.arrays import offsets_of
+from stationcast.llm.model_files import load_arrays, save_arrays
 from stationcast.models.matrices import Matrices, Moments
 from stationcast.runtime.shipping import ship_package
 
@@ -36,6 +37,8 @@ _WELL_CONDITIONED = 0.25
 _EPSILON = np.finfo(np.float64).eps
 _BLOCK_ENTRIES = 2**17
 
+_KIND = "whitening"
+
 
 def _blocks(vectors: pa.Array, dimensions: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Some rows at a time: which of them are usable, and those as a matrix."""
@@ -146,6 +149,15 @@ class Whitening:
         variances = singular_values**2 / count
         return cls(count, mean, signs[:, None] * kept, variances[: len(kept)], float(variances.sum()))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the fit in a new file. Vectors are comparable only if the same fit whitened them."""
+        save_arrays(spark, path, _KIND, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        arrays = load_arrays(spark, path, _KIND)
+        return cls(**{name: values if values.ndim else values.item() for name, values in arrays.items()})
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
