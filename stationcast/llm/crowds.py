@@ -20,7 +20,7 @@ from stationcast.llm.arrays import as_binary, bounded, offsets_of, runs, spread
 from stationcast.llm.banding import REGISTERS, Banding, choose_banding
 from stationcast.llm.setsketch import REGISTER_TYPE, estimate_pairs, sketch_sets
 from stationcast.llm.tiles import as_arrays
-from stationcast.operators.lookup import Lookup, join_large
+from stationcast.operators.lookup import Lookup, join_stored
 from stationcast.runtime.scratch import materialize
 
 # The sets and sketches of one block. A task holds two blocks at most.
@@ -33,6 +33,8 @@ _SKETCHED_ROWS, _SKETCHED_SHINGLES = 64, 2**18
 _WIDTH = REGISTER_TYPE.itemsize
 _BYTES = f"8 * size + {_WIDTH * REGISTERS}"
 
+_BANDING_COLUMNS = ("group", *Banding._fields)
+
 
 def _add_sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for larger in bounded(batches, "payload", _SKETCHED_SHINGLES):
@@ -42,28 +44,25 @@ def _add_sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.append_column("sketch", as_binary(registers, registers.strides[0] * np.arange(len(batch) + 1)))
 
 
-def _choose(batches: Iterable[pa.RecordBatch], percent: int, max_evidence: float) -> Iterator[pa.RecordBatch]:
-    for crowd in (crowd for batch in bounded(batches, "sample", 2**12) for crowd in batch.to_pylist()):
-        sample = np.frombuffer(b"".join(crowd["sample"]), REGISTER_TYPE).reshape(-1, REGISTERS)
-        one, other = np.triu_indices(len(sample), 1)
-        agreements = np.sort((sample[one] == sample[other]).mean(axis=1))
-        chosen = len(one) and choose_banding(agreements, crowd["nodes"], crowd["blocks"], percent / 100, max_evidence)
-        if chosen:
-            yield pa.RecordBatch.from_pylist([{"group": crowd["group"]} | chosen._asdict()])
+def _choose(slots: pa.Table, percent: int, max_evidence: float) -> pa.Table:
+    sample = np.frombuffer(b"".join(slots["sketch"].to_pylist()), REGISTER_TYPE).reshape(-1, REGISTERS)
+    one, other = np.triu_indices(len(sample), 1)
+    agreements = np.sort((sample[one] == sample[other]).mean(axis=1))
+    nodes, blocks = (sum(slots[name].to_pylist()) for name in ("nodes", "blocks"))
+    chosen = len(one) and choose_banding(agreements, nodes, blocks, percent / 100, max_evidence)
+    rows = [{"group": slots["group"][0].as_py()} | chosen._asdict()] if chosen else []
+    return pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(_BANDING_COLUMNS, pa.int64())))
 
 
 def _bandings(sketched: DataFrame, percent: int, max_evidence: float) -> Lookup:
     """The fields of a :class:`Banding` for each ``group`` that gains by one."""
-    slots = sketched.groupBy("group", F.pmod(F.hash("node"), F.lit(_SAMPLED_NODES))).agg(
+    slots = sketched.groupBy("group", F.pmod(F.hash("node"), F.lit(_SAMPLED_NODES)).alias("slot")).agg(
         F.count("*").alias("nodes"),
         F.expr(f"sum({_BYTES}) / {BLOCK_BYTES} AS blocks"),
         F.min_by("sketch", F.xxhash64("node")).alias("sketch"),
     )
-    crowds = slots.groupBy("group").agg(
-        F.sum("nodes").alias("nodes"), F.sum("blocks").alias("blocks"), F.collect_list("sketch").alias("sample")
-    )
-    schema = ", ".join(f"{name} long" for name in ("group", *Banding._fields))
-    return Lookup.computed(crowds.mapInArrow(partial(_choose, percent=percent, max_evidence=max_evidence), schema))
+    schema = ", ".join(f"{name} long" for name in _BANDING_COLUMNS)
+    return Lookup.computed(slots.groupBy("group").applyInArrow(lambda own: _choose(own, percent, max_evidence), schema))
 
 
 def _seat(members: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def link_crowds(members: DataFrame, sets: DataFrame, percent: int, max_evidence:
     ``members`` has ``group``, ``node``, ``size`` and the ``root`` that each is known to reach, and ``sets`` has
     each ``node``'s shingles as ``payload``. The groups left over are small, or hardly less alike than the threshold.
     """
-    loaded = join_large(members, sets, ["node"]).select("group", "node", "size", "root", "payload")
+    loaded = join_stored(sets, members.select("group", "node", "size", "root"), ["node"])
     sketched = materialize(loaded.mapInArrow(_add_sketches, f"{loaded.schema.toDDL()}, sketch binary"), "crowds")
     bandings = _bandings(sketched, percent, max_evidence)
     seated = _seat(bandings.join(sketched, ["group"], spread_by=["node"], how="inner"))

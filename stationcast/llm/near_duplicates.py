@@ -7,7 +7,7 @@ A large neighbourhood with few links, as the pages of one template form, is sear
 """
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -23,7 +23,7 @@ from stationcast.llm.crowds import link_crowds
 from stationcast.llm.setsketch import REGISTER_TYPE, estimate_jointly, sketch_sets
 from stationcast.llm.shingles import shingle_sets
 from stationcast.llm.tiles import join_whole, link_within
-from stationcast.operators.lookup import Lookup, join_large
+from stationcast.operators.lookup import Lookup, join_large, join_stored
 from stationcast.operators.reshape import union_all
 from stationcast.runtime.scratch import materialize
 from stationcast.runtime.session import releasing_shuffles
@@ -103,67 +103,84 @@ def _are_linked(payloads: Sequence[np.ndarray], sizes: np.ndarray, similarity: S
 
 
 def _band_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of each band's bucket that holds several. Buckets with the same nodes are one ``group``."""
+    """The nodes of each band's bucket that has several ``holders``. Buckets with the same nodes are one ``group``."""
     entries = with_buckets(nodes, similarity).select("node", "size", "bucket")
-    group = F.when(F.count("*") > 1, F.bit_xor(F.xxhash64("node")))
-    shared = Lookup.computed(entries.groupBy("bucket").agg(group.alias("group")).dropna())
-    members = shared.join(entries, ["bucket"], spread_by=["node"], how="inner")
-    return materialize(members.select("group", "node", "size").distinct(), "members")
+    buckets = entries.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("group"), F.count("*").alias("holders"))
+    groups = buckets.where("holders > 1").groupBy("group", "holders").agg(F.min("bucket").alias("bucket"))
+    members = Lookup.computed(groups).join(entries, ["bucket"], spread_by=["node"], how="inner")
+    return materialize(members.select("group", "node", "size", "holders"), "members")
 
 
-def _load_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full shingle set of each ``wanted`` node, made again from its text rather than kept for all."""
-    keys = Lookup.computed(join_large(nodes.select("node", "key"), wanted, ["node"], "left_semi"))
-    found = keys.join(keyed_texts(docs), ["key"], spread_by=["key"], how="inner").select("node", "text").distinct()
+def _load_sets(wanted: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The full shingle set of each ``node``, made again where its text lies rather than kept for all.
+
+    ``wanted`` is a stored table that has each of these nodes once, with its ``key``.
+    """
+    keys = Lookup.stored(wanted.select("node", "key"))
+    found = keys.join(keyed_texts(docs), ["key"], spread_by=["key"], how="inner").select("node", "text")
     listing = partial(_list_shingles, shingle_words=similarity.shingle_words)
-    return materialize(found.mapInArrow(listing, "node long, payload array<long>"), "sets")
+    sets = materialize(found.mapInArrow(listing, "node long, payload array<long>"), "sets")
+    # Only a repeated row gives its set more than once.
+    return sets if sets.count() == wanted.count() else materialize(sets.distinct(), "sets")
 
 
-def _rare_shingle_groups(sets: DataFrame, most: int) -> DataFrame:
-    """Each ``group`` of at most ``most`` nodes that are the only ``holders`` of some ``shingles``."""
+def _rare_shingle_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``group`` of at most a block of nodes that are the only ``holders`` of some shingles.
+
+    A partner lacks at most a few spare shingles of a document, so it has one of any more than these (prefix
+    filtering: Chaudhuri et al., 2006). If a node has that many rare shingles, ``is_needed`` marks the groups
+    of the rarest, which together hold all its partners.
+    """
     entries = sets.selectExpr("node", "bigint(size(payload)) AS size", "explode(payload) AS shingle")
-    common = Lookup.computed(entries.groupBy("shingle").count().where(F.col("count") > most))
+    common = Lookup.computed(entries.groupBy("shingle").count().where(F.col("count") > similarity.block_places))
     rare, own = common.join(entries, ["shingle"], spread_by=["node"], how="left_anti"), Window.partitionBy("shingle")
     held = rare.withColumns({"group": F.bit_xor(F.xxhash64("node")).over(own), "holders": F.count("*").over(own)})
-    return materialize(held.groupBy("group", "node", "size", "holders").agg(F.count("*").alias("shingles")), "rare")
+    # One shuffle by node serves both the count and the windows over it.
+    groups = held.repartition("node").groupBy("group", "node", "size", "holders").agg(F.count("*").alias("shingles"))
+    ranked = groups.selectExpr(
+        "*",
+        f"size - ceil({similarity.percent} * size / 100) AS spare",
+        "sum(shingles) OVER (PARTITION BY node) AS total",
+        "sum(shingles) OVER (PARTITION BY node ORDER BY holders, group) - shingles AS rarer",
+    )
+    is_needed = "total > spare AND rarer <= spare AS is_needed"
+    return materialize(ranked.selectExpr("group", "node", "size", "holders", is_needed), "rare")
 
 
-def _relieve_crowds(
-    members: DataFrame, load_sets: Callable[[DataFrame], DataFrame], similarity: Similarity
-) -> DataFrame:
+def _relieve_crowds(members: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Empty the buckets that a common passage has crowded with unlike documents, without losing a link.
 
-    A partner lacks at most a few ``spare`` shingles of a document, so it has one of any more than these
-    (prefix filtering: Chaudhuri et al., 2006). A document with that many rare shingles therefore leaves its
-    crowded buckets for the small groups that share the rarest of them.
+    A document with enough rare shingles leaves its crowded buckets for the small groups that share the rarest.
     """
-    crowded = Lookup.computed(members.groupBy("group").count().where(F.col("count") > similarity.block_places))
-    if crowded.table.isEmpty():
+    is_crowded = F.col("holders") > similarity.block_places
+    inside, outside = members.where(is_crowded), members.where(~is_crowded)
+    if inside.isEmpty():
         return members
-    inside, outside = (crowded.join(members, ["group"], ["node"], how) for how in ("left_semi", "left_anti"))
-    rare = _rare_shingle_groups(load_sets(inside), similarity.block_places)
-    rarest = rare.selectExpr(
-        "*",
-        f"size - ceil({similarity.percent} * size / 100) AS spare",
-        "sum(shingles) OVER (PARTITION BY node) AS total",
-        "sum(shingles) OVER (PARTITION BY node ORDER BY holders, group) - shingles AS rarer",
-    ).where("total > spare AND rarer <= spare")
-    staying = join_large(inside, rarest, ["node"], "left_anti")
-    regrouped = join_large(rare, rarest.where("holders > 1"), ["group"], "left_semi")
+    wanted = materialize(join_stored(nodes.select("node", "key"), inside.select("node"), ["node"], "left_semi"), "keys")
+    rare = _rare_shingle_groups(_load_sets(wanted, docs, similarity), similarity)
+    needed = materialize(rare.where("is_needed"), "rarest")
+    staying = join_stored(inside, needed.select("node"), ["node"], "left_anti")
+    regrouped = join_stored(rare, needed.where("holders > 1").select("group"), ["group"], "left_semi")
     return materialize(union_all([outside, staying, regrouped]).select(*members.columns).distinct(), "members")
 
 
+def _component_members(links: DataFrame) -> DataFrame:
+    """Each ``node`` of some components, their roots included, with its root as ``group``."""
+    ends = links.select("root", F.explode(F.array("node", "root")).alias("node"))
+    return ends.groupBy("node").agg(F.min("root").alias("group"))
+
+
 def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``root`` of each ``node`` that is not the first of its class."""
-    load_sets = partial(_load_sets, docs=docs, nodes=nodes, similarity=similarity)
+    """The class, as ``group``, of each ``node`` that is linked with another."""
     screen, verify = (partial(compare, similarity=similarity) for compare in (_are_plausible, _are_linked))
-    members = _relieve_crowds(_band_members(nodes, similarity), load_sets, similarity)
+    members = _relieve_crowds(_band_members(nodes, similarity), docs, nodes, similarity).drop("holders")
     near = link_within(members, nodes.select("node", "payload"), screen, similarity.block_places, join_whole)
-    ends = near.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()
-    neighbours = materialize(join_large(ends, nodes.select("node", "size"), ["node"]), "neighbours")
-    sets = load_sets(neighbours)
+    described = join_large(_component_members(near), nodes.select("node", "size", "key"), ["node"])
+    neighbours = materialize(described, "neighbours")
+    sets = _load_sets(neighbours, docs, similarity)
     by_longer_bands = partial(link_crowds, sets=sets, percent=similarity.percent, max_evidence=similarity.max_evidence)
-    return link_within(neighbours, sets, verify, similarity.block_places, by_longer_bands)
+    links = link_within(neighbours.drop("key"), sets, verify, similarity.block_places, by_longer_bands)
+    return _component_members(links)
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -173,14 +190,12 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sketches = materialize(sketch_documents(docs, similarity), "sketches")
         equal_sets = sketches.where(can_link).groupBy("digest", "size", "payload")
         distinct = equal_sets.agg(F.min("key").alias("key"), F.count("*").alias("rows"))
-        # Nodes are numbered in order of their ids, so that a component's least node is its first document.
-        nodes = materialize(distinct.orderBy("key").withColumn("node", F.monotonically_increasing_id()), "nodes")
-        linked = _link(docs, nodes, similarity)
-        named = nodes.selectExpr("node AS root", "key AS first")
-        roots = Lookup.computed(join_large(named, linked.select("root").distinct(), ["root"]))
-        firsts = join_large(nodes, roots.join(linked, ["root"], spread_by=["node"]), ["node"], "left")
-        repeated = firsts.where("first IS NOT NULL OR rows > 1")
-        classes = Lookup.computed(repeated.select("digest", F.coalesce("first", "key").alias("first")))
+        nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+        linked = join_large(nodes, _link(docs, nodes, similarity), ["node"], "left")
+        shared = linked.where("group IS NOT NULL OR rows > 1")
+        repeated = materialize(shared.selectExpr("digest", "key", "coalesce(group, node) AS group"), "repeated")
+        firsts = Lookup.computed(repeated.groupBy("group").agg(F.min("key").alias("first")))
+        classes = Lookup.computed(firsts.join(repeated, ["group"], spread_by=["key"]).select("digest", "first"))
     rows = classes.join(sketches.drop("payload"), ["digest"], spread_by=["key"])
     return rows.select("key", "size", F.coalesce(F.when(can_link, F.col("first")), "key").alias("first"))
 

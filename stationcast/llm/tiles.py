@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.arrays import flat_bytes, offsets_of
 from stationcast.llm.components import connected_components
-from stationcast.operators.lookup import Lookup, join_large
+from stationcast.operators.lookup import Lookup, join_large, join_stored
 from stationcast.runtime.scratch import materialize
 
 # Says which members of a tile are linked, from their payloads and sizes.
@@ -103,7 +103,7 @@ def link_within(
     if large.table.isEmpty():
         return links
 
-    rooted = join_large(dealt.where("blocks > 1"), links, ["node"], "left")
+    rooted = join_stored(dealt.where("blocks > 1"), links, ["node"], "left")
     classed = materialize(rooted.withColumn("root", F.coalesce("root", "node")), "classed")
     components = classed.groupBy("group", "root").agg(F.expr(f"{places} AS places"))
     turns = F.expr(f"ceil((sum(places) - max(places)) / {block_places}) AS turns")
