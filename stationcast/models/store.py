@@ -68,6 +68,11 @@ class ModelStore(Output):
             raise ValueError(f"No linear model for {', '.join(absent) or 'any task'} ({kind}) in {self.folder}")
         return {nearest[task]: own[nearest[task]] for task in tasks or nearest}
 
+    def has_network(self, grain: Grain) -> bool:
+        if self._entry(network_key(grain)).weights:
+            return True
+        return has_table(self.spark, self.folder, _NETWORKS) and not self.network_weights(grain).isEmpty()
+
     def network_weights(self, grain: Grain) -> DataFrame:
         name = self._entry(network_key(grain)).weights
         weights = read_table(self.spark, self._part("networks", name) if name else self.folder, _NETWORKS)
