@@ -63,15 +63,15 @@ class Examples:
                 _log.warning("The %s model of %s at horizon %d failed: %s", *key, fit.failure)
         return {key: fits[key] for key in self.keys}
 
-    def predictions(self, models: LinearModels) -> DataFrame:
-        """:func:`linear.score` of the test split, with the labelled row's city, time and country."""
-        scored = linear.score(self._test_rows(models), models, keep=("city", "later"))
+    def predictions(self, models: LinearModels, split: str = "test") -> DataFrame:
+        """:func:`linear.score` of a split, with the labelled row's city, time and country."""
+        scored = linear.score(self._rows_for(models, split), models, keep=("city", "later"))
         labelled = scored.withColumn("later", F.expr("later[horizon]"))
         return labelled.selectExpr("city", "later.*", "* EXCEPT (city, later)")
 
     def evaluate(self, models: LinearModels) -> DataFrame:
         """Value scores and event scores per task and horizon. Each kind computes only its own models."""
-        rows, reports = self._test_rows(models), []
+        rows, reports = self._rows_for(models, "test"), []
         for tasks, measure in ((VALUE_TASKS, metrics.regression_metrics), (EVENT_TASKS, metrics.event_metrics)):
             if own := {key: model for key, model in models.items() if key.task in tasks}:
                 reports.append(measure(linear.score(rows, own, keep=()), ["task", "horizon"]))
@@ -82,8 +82,8 @@ class Examples:
         found = {(row.task, row.horizon): row.asDict() for row in self.evaluate(models).collect()}
         return {key: key._asdict() | found.get((key.task, key.horizon), {"n": 0}) for key in models}
 
-    def _test_rows(self, models: LinearModels) -> DataFrame:
+    def _rows_for(self, models: LinearModels, split: str) -> DataFrame:
         names = linear.input_names(models.values())
         if not set(names) <= set(self.inputs):
             linear.require_inputs(self.features.rows(), models.values())
-        return self.rows("test", names)
+        return self.rows(split, names)

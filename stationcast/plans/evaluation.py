@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.calendar import month_start
 from stationcast.grains import AMOUNT_TASKS, DAILY, EVENT_TASKS, HOURLY, TASK_COLUMNS, VALUE_TASKS
 from stationcast.operators import forecasts, metrics
+from stationcast.operators.calibration import reliability
 from stationcast.operators.histogram import residual_histogram
 from stationcast.operators.history import early_stopping
 from stationcast.operators.lookup import join_large
@@ -22,6 +23,7 @@ __all__ = [
     "evaluate_hourly_forecasts",
     "event_class_report",
     "event_metrics",
+    "event_reliability",
     "forecast_skill_by_country",
     "forecast_summary",
     "hourly_residual_histogram",
@@ -95,6 +97,11 @@ def approx_event_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approximate_auc(monthly, (*_PER_EVENT, "month_start"))
 
 
+def event_reliability(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Show how often each model's events came true, by the chance that it gave them."""
+    return reliability(_event_pairs(spark, data_dir), _PER_EVENT, bins)
+
+
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count hits, misses, false alarms and quiet days for each model and event."""
     return metrics.confusion_matrix(_event_pairs(spark, data_dir), _PER_EVENT)
