@@ -1,5 +1,6 @@
 """Operators that are driven by a table's schema: checking, stacking, splitting and sampling."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import reduce
@@ -11,6 +12,9 @@ from pyspark.sql.types import AtomicType, DoubleType, FloatType, NumericType, St
 from stationcast.functions.numeric import quoted
 from stationcast.grains import KEY, TEST_START
 
+# About how many rows one task may sort or group. Readings compress too well for their bytes to tell.
+TASK_ROWS = 500_000
+
 
 def is_orderable(field: StructField) -> bool:
     return isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
@@ -124,3 +128,13 @@ def spread(rows: DataFrame) -> DataFrame:
 def task_count(rows: DataFrame) -> int:
     """Tasks for work that costs more than its bytes suggest: one per input file, and per core at least."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
+
+
+def partition_by_size(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """Prepare about ``count`` rows for a window or grouping by ``keys``, so that a task gets about ``TASK_ROWS``.
+
+    This shuffle takes the place of Spark's own, and is left to Spark where that has enough tasks anyway.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(count / TASK_ROWS)
+    wave = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows if tasks <= wave else rows.repartition(wave * math.ceil(tasks / wave), *keys)

@@ -11,7 +11,7 @@ from stationcast.grains import AMOUNT_TASKS, DAILY, EVENT_TASKS, KEY, MEASURED_T
 from stationcast.operators import ensemble, forecasts
 from stationcast.operators.forecasts import DEEP, MEMBERS
 from stationcast.operators.lookup import join_large
-from stationcast.operators.reshape import union_labelled
+from stationcast.operators.reshape import partition_by_size, time_literal, union_labelled
 from stationcast.plans import inputs
 from stationcast.runtime.scratch import materialize
 from stationcast.sources.tables import Output, read_table
@@ -132,6 +132,14 @@ def blend_with_custom_member(
     ``member`` is a function or transformer from cleaned daily rows to (city, time, task, value).
     """
     table = read_table(spark, data_dir, "daily_forecasts").where(F.col("model").isin(*MEMBERS))
-    delivered = forecasts.one_row_per_task(forecasts.by_task(table, MEASURED_TASKS), MEASURED_TASKS)
+    table = table.where(F.col("task").isin(*MEASURED_TASKS))
     custom = ensemble.run_member("custom", member, inputs.cleaned(spark, data_dir, DAILY))
-    return ensemble.blend(delivered.unionByName(custom), show=["custom"]).where("members > 1 OR custom_value IS NULL")
+    count, *span = table.selectExpr("count(*)", "min(time)", "max(time)").first()
+    # The member reads all days, but has nothing to be blended with outside those of the delivered forecasts.
+    is_covered = F.col("time").between(*map(time_literal, span)) if span[0] else F.lit(False)
+    custom = materialize(custom.where(is_covered | F.isnull("time")), "member")
+    # Groups have a few rows each, so grouping before the shuffle would only hold a whole scan task in memory.
+    wide = forecasts.by_task(partition_by_size(table, count, KEY), MEASURED_TASKS)
+    members = forecasts.one_row_per_task(wide, MEASURED_TASKS).unionByName(custom)
+    blended = ensemble.blend(partition_by_size(members, count + custom.count(), KEY), show=["custom"])
+    return blended.where("members > 1 OR custom_value IS NULL")

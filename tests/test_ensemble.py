@@ -1,10 +1,12 @@
 import pytest
 from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import functions as F
 
-from stationcast.operators import ensemble
+from stationcast.grains import DAILY
+from stationcast.operators import ensemble, reshape
 from stationcast.plans.ensemble import blend_daily_forecasts, blend_with_custom_member, ensemble_weights
-from tests.builders import table
-from tests.support import column, records
+from tests.builders import day, reading, table, write_observations, write_table
+from tests.support import assert_same_rows, column, records
 
 
 def test_weights_fall_back_to_equal_without_merit_or_score(spark):
@@ -43,3 +45,20 @@ def test_any_transformer_can_be_a_member(spark, small_dir):
     assert {(row["task"], row["custom_value"]) for row in rows if row["members"] == 3} == {("wind", 0)}
     with pytest.raises(ValueError, match="task is absent"):
         blend_with_custom_member(spark, small_dir, lambda cleaned: cleaned)
+
+
+def test_more_forecasts_are_blended_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reshape, "TASK_ROWS", 60)
+    observed = [reading(DAILY, "A", day(n), wind_speed_10m_max=float(n % 50)) for n in range(-30, 299)]
+    delivered = [("A", day(n), model, "wind", 3.0) for n in range(400) for model in ("linear", "deep", "deep")]
+    schema = "city string, time date, model string, task string, value double"
+    write_table(tmp_path, "daily_forecasts", delivered, schema)
+    blended = blend_with_custom_member(spark, write_observations(tmp_path, DAILY, observed))
+
+    def wanted(n):
+        values = [3.0, 3.0, float((n - 1) % 50)] if n < 300 else [3.0, 3.0]
+        own = {"custom_value": values[2] if n < 300 else None, "members": len(values)}
+        return {"city": "A", "time": day(n), "task": "wind", **own, "blended": sum(values) / len(values)}
+
+    assert_same_rows(blended, list(map(wanted, range(400))))
+    assert max(row["count"] for row in blended.groupBy(F.spark_partition_id()).count().collect()) <= 60
