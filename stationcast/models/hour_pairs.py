@@ -5,7 +5,9 @@ at the same minute and second of their hours form a lane, which the calendar bou
 is. Lanes are shuffled and sorted once, and each task pairs its rows for every horizon and keeps only sums.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import starmap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ _LANES = Series(keys=("city", "second_of_hour"), block_span=None)
 # A row's numbers are its inputs and then its measures.
 _INPUTS, _MEASURES = slice(-len(HOURLY.targets)), slice(-len(HOURLY.targets), None)
 
+# By horizon, the places of the pairs' earlier rows and of their later ones.
+type _Pairs = Mapping[int, tuple[np.ndarray, np.ndarray]]
+
 
 def hours_ahead(longest: int = LONGEST_HORIZON) -> list[ModelKey]:
     if longest < 1:
@@ -33,32 +38,66 @@ def hours_ahead(longest: int = LONGEST_HORIZON) -> list[ModelKey]:
     return [ModelKey(HOURLY.name, measure, hours) for hours in range(1, longest + 1) for measure in HOURLY.targets]
 
 
-def _pairs(matrices: Iterator[np.ndarray], horizons: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each horizon with its earlier and its later rows, a batch at a time.
+def _pairs(matrices: Iterator[np.ndarray], horizons: Sequence[int]) -> Iterator[tuple[np.ndarray, _Pairs]]:
+    """Rows with the pairs among them, a batch at a time.
 
     A row's first number is the hours since the row before it. The last rows of a batch stay for the next.
     """
     recent = None
     for matrix in matrices:
         rows = matrix if recent is None else np.vstack([recent, matrix])
-        clock = np.cumsum(rows[:, 0])
+        clock, pairs = np.cumsum(rows[:, 0]).astype(np.int64), {}
         for horizon in horizons:
             wanted = clock[-len(matrix) :] - horizon
             earlier = np.searchsorted(clock, wanted)
-            is_paired = clock[earlier] == wanted
-            if is_paired.any():
-                yield horizon, rows[earlier[is_paired], 1:], matrix[is_paired, _MEASURES]
+            paired = np.flatnonzero(clock[earlier] == wanted)
+            if len(paired):
+                pairs[horizon] = earlier[paired], paired + (len(rows) - len(matrix))
+        yield rows[:, 1:], pairs
         recent = rows[-max(horizons) :]
 
 
-def _errors(weights: np.ndarray, earlier: np.ndarray, actual: np.ndarray) -> dict[str, Moments | np.ndarray]:
-    errors = earlier[:, _INPUTS] @ weights[:-1] + weights[-1] - actual
-    return {
-        "actual": Moments.of(actual),
-        "absolute": np.abs(errors).sum(axis=0),
-        "squared": np.square(errors).sum(axis=0),
-        "unchanged": np.abs(earlier[:, _MEASURES] - actual).sum(axis=0),
-    }
+def _moments(rows: np.ndarray, pairs: _Pairs) -> dict[int, Moments]:
+    """By horizon, the moments of the earlier rows' inputs beside the later rows' measures.
+
+    Most rows start a pair at most horizons. So the inputs are multiplied once, and a horizon only takes out
+    the rows that it lacks. One that lacks the greater part multiplies its own instead.
+    """
+    origin = rows[0]
+    inputs, measures = rows[:, _INPUTS] - origin[_INPUTS], rows[:, _MEASURES].T.copy()
+    shift = inputs.mean(axis=0)
+    inputs -= shift
+    sums, products = inputs.sum(axis=0), inputs.T @ inputs
+    is_finite = np.isfinite(products).all()
+
+    def at(earlier: np.ndarray, later: np.ndarray) -> Moments:
+        count, actual = len(earlier), measures.take(later, axis=1).T
+        if 2 * count < len(rows) or not is_finite:
+            return Moments.of(np.hstack([rows[earlier, _INPUTS], actual]))
+        lacking, labels = np.delete(inputs, earlier, axis=0), Moments.of(actual)
+        mean = (sums - lacking.sum(axis=0)) / count
+        scatter = products - lacking.T @ lacking - count * np.outer(mean, mean)
+        beside = np.zeros_like(measures)
+        beside[:, earlier] = (actual - labels.mean).T
+        cross = beside @ inputs - np.outer(beside.sum(axis=1), mean)
+        means = np.concatenate([origin[_INPUTS] + shift + mean, labels.mean])
+        return Moments(count, means, np.block([[scatter, cross.T], [cross, labels.scatter]]))
+
+    return {horizon: at(*own) for horizon, own in pairs.items()}
+
+
+def _errors(weights: Mapping[int, np.ndarray], rows: np.ndarray, pairs: _Pairs) -> dict[int, dict]:
+    def at(own: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> dict[str, Moments | np.ndarray]:
+        origins, actual = rows[earlier], rows[later, _MEASURES]
+        errors = origins[:, _INPUTS] @ own[:-1] + own[-1] - actual
+        return {
+            "actual": Moments.of(actual),
+            "absolute": np.abs(errors).sum(axis=0),
+            "squared": np.square(errors).sum(axis=0),
+            "unchanged": np.abs(origins[:, _MEASURES] - actual).sum(axis=0),
+        }
+
+    return {horizon: at(weights[horizon], *own) for horizon, own in pairs.items()}
 
 
 class HourPairs:
@@ -71,7 +110,7 @@ class HourPairs:
     def fit(self) -> dict[ModelKey, Fit]:
         """Fit all keys on the pairs within the training split."""
         inputs = linear.model_inputs(self.features.rows(), HOURLY)
-        sums = self._sum("train", inputs, lambda _, earlier, later: Moments.of(np.hstack([earlier[:, _INPUTS], later])))
+        sums = self._sum("train", inputs, _moments)
         fits = {horizon: regression.solve_ridge(sums.get(horizon), inputs, HOURLY.targets) for horizon in self.horizons}
         return {key: fits[key.horizon][key.task] for key in self.keys}
 
@@ -84,7 +123,7 @@ class HourPairs:
             return np.column_stack([model.as_vector(inputs) for model in own])
 
         weights = {horizon: weights_at(horizon) for horizon in self.horizons}
-        sums = self._sum("test", inputs, lambda horizon, earlier, later: _errors(weights[horizon], earlier, later))
+        sums = self._sum("test", inputs, partial(_errors, weights))
 
         def measured(key: ModelKey) -> dict:
             if key.horizon not in sums:
@@ -102,9 +141,9 @@ class HourPairs:
         return {key: key._asdict() | measured(key) for key in models}
 
     def _sum(
-        self, split: str, inputs: Sequence[str], summarise: Callable[[int, np.ndarray, np.ndarray], Summary]
+        self, split: str, inputs: Sequence[str], summarise: Callable[[np.ndarray, _Pairs], dict[int, Summary]]
     ) -> dict[int, Summary]:
-        """By horizon, the total of ``summarise`` over the earlier rows and the later measures of a split's pairs."""
+        """By horizon, the total of ``summarise`` over a split's batches of rows and their pairs."""
         features, horizons = self.features, self.horizons
         lane = F.expr("60 * minute(time) + extract(SECOND FROM time)")
         rows = features.stored_rows(split).drop(POSITION).withColumn("second_of_hour", lane)
@@ -116,7 +155,7 @@ class HourPairs:
         matrices = Matrices.of(ordered.sortWithinPartitions(*_LANES.keys, "time"), numbers, features.tasks)
 
         def summarise_partition(own: Iterator[np.ndarray]) -> dict[int, Summary] | None:
-            return total({horizon: summarise(horizon, *rows)} for horizon, *rows in _pairs(own, horizons))
+            return total(starmap(summarise, _pairs(own, horizons)))
 
         summary_bytes = 8 * len(horizons) * (len(inputs) + len(HOURLY.targets)) ** 2
         return matrices.sum_partitions(summarise_partition, summary_bytes) or {}
