@@ -87,14 +87,17 @@ def _moments(rows: np.ndarray, pairs: _Pairs) -> dict[int, Moments]:
 
 
 def _errors(weights: Mapping[int, np.ndarray], rows: np.ndarray, pairs: _Pairs) -> dict[int, dict]:
+    """By horizon, the summed errors. Rows are predicted where they lie, so that only their measures are copied."""
+    inputs, measures = rows[:, _INPUTS].T.copy(), rows[:, _MEASURES].T.copy()
+
     def at(own: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> dict[str, Moments | np.ndarray]:
-        origins, actual = rows[earlier], rows[later, _MEASURES]
-        errors = origins[:, _INPUTS] @ own[:-1] + own[-1] - actual
+        actual = measures.take(later, axis=1)
+        errors = (own[:-1].T @ inputs).take(earlier, axis=1) + own[-1, :, None] - actual
         return {
-            "actual": Moments.of(actual),
-            "absolute": np.abs(errors).sum(axis=0),
-            "squared": np.square(errors).sum(axis=0),
-            "unchanged": np.abs(origins[:, _MEASURES] - actual).sum(axis=0),
+            "actual": Moments.of(actual.T),
+            "absolute": np.abs(errors).sum(axis=1),
+            "squared": np.square(errors).sum(axis=1),
+            "unchanged": np.abs(measures.take(earlier, axis=1) - actual).sum(axis=1),
         }
 
     return {horizon: at(weights[horizon], *own) for horizon, own in pairs.items()}

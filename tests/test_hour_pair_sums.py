@@ -46,3 +46,22 @@ def test_a_dense_lane_multiplies_only_its_measures_per_horizon(monkeypatch):
     monkeypatch.setattr(Moments, "of", lambda matrix: widths.add(matrix.shape[1]) or moments_of(matrix))
     hour_pairs._moments(*next(batches(lane([1] * 9 + [3]))))
     assert widths == {5}
+
+
+@pytest.mark.parametrize("steps", [[1], [1, 2, 5, 20]])
+def test_errors_equal_those_of_the_listed_pairs_without_copying_them(steps):
+    class Ungathered(np.ndarray):
+        def __getitem__(self, index):
+            assert not isinstance(index, np.ndarray)
+            return np.asarray(self)[index]
+
+    rows = lane(steps)
+    weights = {horizon: np.random.default_rng(horizon).normal(size=(5, 5)) for horizon in HORIZONS}
+    found = total(hour_pairs._errors(weights, own.view(Ungathered), pairs) for own, pairs in batches(rows))
+    for horizon, own in weights.items():
+        earlier, later = listed_pairs(rows, horizon)
+        errors = earlier[:, :4] @ own[:-1] + own[-1] - later
+        wanted = {"absolute": np.abs(errors), "squared": errors**2, "unchanged": np.abs(earlier[:, 4:] - later)}
+        assert found[horizon]["actual"].count == len(later)
+        for name, cells in wanted.items():
+            np.testing.assert_allclose(found[horizon][name], cells.sum(axis=0), rtol=1e-12)
