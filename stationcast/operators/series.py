@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.numeric import quoted
 from stationcast.grains import KEY, Grain
 from stationcast.operators.lookup import Lookup
-from stationcast.operators.reshape import is_orderable, numeric_columns, union_all
+from stationcast.operators.reshape import is_orderable, numeric_columns, partition_by_size, union_all
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -43,12 +43,14 @@ class Series:
             only one summary row per block is looked at across blocks. None keeps a series together,
             which saves that second step where every series is known to be short.
         cuts: Further block borders, in seconds since 1970; see :meth:`fitted_to`.
+        row_count: About how many rows all series have, if that is known. It sizes their shuffle by block.
     """
 
     keys: tuple[str, ...] = ("city",)
     time: str = "time"
     block_span: int | None = 7
     cuts: tuple[float, ...] = ()
+    row_count: int = 0
 
     @classmethod
     def of(cls, grain: Grain) -> "Series":
@@ -107,7 +109,8 @@ class Series:
         others = (field for field in rows.schema if field.name not in (*self.keys, self.time))
         ties = [quoted(field.name) for field in others if self.block_span and is_orderable(field)]
         order = Window.partitionBy(*self.block_keys).orderBy(self.time, *ties)
-        return self.with_blocks(rows).withColumn(POSITION, F.row_number().over(order).cast("bigint"))
+        blocks = partition_by_size(self.with_blocks(rows), self.row_count, self.block_keys)
+        return blocks.withColumn(POSITION, F.row_number().over(order).cast("bigint"))
 
     def block_summaries(self, numbered: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per block with ``aggregates`` and ``_offset``, the number of rows in earlier blocks."""
@@ -148,20 +151,24 @@ def latest_series(
 
     A count over the city column first finds the busy stations. All others are shuffled and sorted
     once, by station, for revisions and ``work`` together. A busy one is thinned out before the
-    shuffle, spread by time, and handed to ``work`` as a series in blocks.
+    shuffle, spread by time, and handed to ``work`` as a series in blocks. The same count
+    sizes the shuffles by station and by block, so that more rows make more tasks, not larger ones.
     """
     series, city = Series.of(grain), F.col("city")
-    sizes = raw.groupBy(city).count()
-    busy = [row.city for row in sizes.where(F.col("count") > BUSY_ROWS).limit(MAX_LISTED + 1).collect()]
+    is_busy = F.col("count") > BUSY_ROWS
+    groups = raw.groupBy(city).count().groupBy(is_busy.alias("is_busy"), F.when(is_busy, city).alias("city"))
+    sizes = groups.agg(F.sum("count").alias("size")).limit(MAX_LISTED + 2).collect()
+    busy = {row.city: row.size for row in sizes if row.is_busy}
     if len(busy) > MAX_LISTED:
-        return work(latest_revision(raw), series.fitted_to(raw))
-    quiet = raw.where(~city.isin(busy)) if busy else raw
+        return work(latest_revision(raw), replace(series, row_count=raw.count()).fitted_to(raw))
+    quiet = raw.where(~city.isin(*busy)) if busy else raw
+    quiet = partition_by_size(quiet, sum(row.size for row in sizes if not row.is_busy), series.keys)
     previous = "lag(time) OVER (PARTITION BY city ORDER BY time, fetched_at DESC) AS _previous"
     latest = quiet.selectExpr("*", previous).where("NOT time <=> _previous").drop("_previous")
     parts = [work(latest, replace(series, block_span=None))]
     if busy:
-        others = raw.where(city.isin(busy))
-        parts.append(work(latest_revision(others), series.fitted_to(others)))
+        others = raw.where(city.isin(*busy))
+        parts.append(work(latest_revision(others), replace(series, row_count=sum(busy.values())).fitted_to(others)))
     return union_all(parts)
 
 
