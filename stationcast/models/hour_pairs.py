@@ -43,25 +43,29 @@ def _pairs(matrices: Iterator[np.ndarray], horizons: Sequence[int]) -> Iterator[
 
     A row's first number is the hours since the row before it. The last rows of a batch stay for the next.
     """
-    recent = None
+    recent, reach = None, max(horizons)
     for matrix in matrices:
         rows = matrix if recent is None else np.vstack([recent, matrix])
-        clock, pairs = np.cumsum(rows[:, 0]).astype(np.int64), {}
+        # No pair spans a gap beyond the longest horizon, so shortening those keeps the table of hours small.
+        clock, pairs = reach + np.cumsum(np.minimum(rows[:, 0], reach + 1)).astype(np.intp), {}
+        hours, firsts = np.unique(clock, return_index=True)
+        row_at = np.full(clock[-1] + 1, -1)
+        row_at[hours] = firsts
         for horizon in horizons:
-            wanted = clock[-len(matrix) :] - horizon
-            earlier = np.searchsorted(clock, wanted)
-            paired = np.flatnonzero(clock[earlier] == wanted)
+            earlier = row_at[clock[-len(matrix) :] - horizon]
+            paired = np.flatnonzero(earlier >= 0)
             if len(paired):
                 pairs[horizon] = earlier[paired], paired + (len(rows) - len(matrix))
         yield rows[:, 1:], pairs
-        recent = rows[-max(horizons) :]
+        recent = rows[-reach:]
 
 
 def _moments(rows: np.ndarray, pairs: _Pairs) -> dict[int, Moments]:
     """By horizon, the moments of the earlier rows' inputs beside the later rows' measures.
 
     Most rows start a pair at most horizons. So the inputs are multiplied once, and a horizon only takes out
-    the rows that it lacks. One that lacks the greater part multiplies its own instead.
+    the rows that it lacks. One that lacks the greater part multiplies its own instead. The measures of all
+    the others meet the inputs in a single product.
     """
     origin = rows[0]
     inputs, measures = rows[:, _INPUTS] - origin[_INPUTS], rows[:, _MEASURES].T.copy()
@@ -69,21 +73,27 @@ def _moments(rows: np.ndarray, pairs: _Pairs) -> dict[int, Moments]:
     inputs -= shift
     sums, products = inputs.sum(axis=0), inputs.T @ inputs
     is_finite = np.isfinite(products).all()
-
-    def at(earlier: np.ndarray, later: np.ndarray) -> Moments:
-        count, actual = len(earlier), measures.take(later, axis=1).T
-        if 2 * count < len(rows) or not is_finite:
-            return Moments.of(np.hstack([rows[earlier, _INPUTS], actual]))
-        lacking, labels = np.delete(inputs, earlier, axis=0), Moments.of(actual)
+    dense = [horizon for horizon, (earlier, _) in pairs.items() if is_finite and 2 * len(earlier) >= len(rows)]
+    beside, labels = np.zeros((len(dense), *measures.shape)), {}
+    for horizon, own in zip(dense, beside, strict=True):
+        earlier, later = pairs[horizon]
+        actual = measures.take(later, axis=1)
+        labels[horizon] = Moments.of(actual.T)
+        for measure, centred in zip(own, actual - labels[horizon].mean[:, None], strict=True):
+            measure[earlier] = centred
+    crosses = (beside.reshape(-1, len(rows)) @ inputs).reshape(len(dense), len(measures), len(sums))
+
+    def at(horizon: int, earlier: np.ndarray, later: np.ndarray) -> Moments:
+        if horizon not in labels:
+            return Moments.of(np.hstack([rows[earlier, _INPUTS], rows[later, _MEASURES]]))
+        count, place, lacking = len(earlier), dense.index(horizon), np.delete(inputs, earlier, axis=0)
         mean = (sums - lacking.sum(axis=0)) / count
         scatter = products - lacking.T @ lacking - count * np.outer(mean, mean)
-        beside = np.zeros_like(measures)
-        beside[:, earlier] = (actual - labels.mean).T
-        cross = beside @ inputs - np.outer(beside.sum(axis=1), mean)
-        means = np.concatenate([origin[_INPUTS] + shift + mean, labels.mean])
-        return Moments(count, means, np.block([[scatter, cross.T], [cross, labels.scatter]]))
+        cross = crosses[place] - np.outer(beside[place].sum(axis=1), mean)
+        means = np.concatenate([origin[_INPUTS] + shift + mean, labels[horizon].mean])
+        return Moments(count, means, np.block([[scatter, cross.T], [cross, labels[horizon].scatter]]))
 
-    return {horizon: at(*own) for horizon, own in pairs.items()}
+    return {horizon: at(horizon, *own) for horizon, own in pairs.items()}
 
 
 def _errors(weights: Mapping[int, np.ndarray], rows: np.ndarray, pairs: _Pairs) -> dict[int, dict]:

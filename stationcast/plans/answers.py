@@ -89,11 +89,14 @@ def _hours_ahead(asks: DataFrame, lineup: Lineup, longest: int) -> DataFrame:
     values = {f"pred_{name}": forecasts.possible(F.get(name, F.col("horizon") - 1), name) for name in HOURLY.targets}
     return (
         _with_predictions(asks, lineup, full_hours, HOURLY.targets, longest)
+        .withColumn("midnight", F.col("first_day").cast("timestamp_ntz"))
+        # Subtracting times is slow, and a later filter would repeat it for every value of every hour.
+        .withColumn("first_horizon", F.expr("int((midnight - origin_time) DIV INTERVAL 1 HOUR)"))
         .withColumn("step", F.explode(F.lit(list(range(requests.FORECAST_HOURS)))))
-        .withColumn("time", F.expr("CAST(first_day AS timestamp_ntz) + make_dt_interval(0, step)"))
-        .withColumn("horizon", F.expr("int((time - origin_time) DIV INTERVAL 1 HOUR)"))
+        .withColumn("time", F.expr("midnight + step * INTERVAL 1 HOUR"))
+        .withColumn("horizon", F.col("first_horizon") + F.col("step"))
         .withColumns(values)
-        .drop(*HOURLY.targets)
+        .drop("midnight", "first_horizon", *HOURLY.targets)
     )
 
 

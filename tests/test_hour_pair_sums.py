@@ -65,3 +65,28 @@ def test_errors_equal_those_of_the_listed_pairs_without_copying_them(steps):
         assert found[horizon]["actual"].count == len(later)
         for name, cells in wanted.items():
             np.testing.assert_allclose(found[horizon][name], cells.sum(axis=0), rtol=1e-12)
+
+
+def test_all_horizons_meet_the_inputs_in_one_product():
+    factors = []
+
+    class Watched(np.ndarray):
+        def __matmul__(self, other):
+            return np.asarray(self) @ other
+
+        def __rmatmul__(self, other):
+            factors.append(self.shape)
+            return other @ np.asarray(self)
+
+    rows, pairs = next(batches(lane([1] * 9 + [3])))
+    assert list(hour_pairs._moments(rows.view(Watched), pairs)) == HORIZONS
+    assert factors.count((len(rows), 4)) == 2
+
+
+def test_no_pair_spans_a_gap_beyond_the_longest_horizon():
+    rows = lane([1, 1, 1, 5, 47, 48, 49, 10**12])
+    found = total(starmap(hour_pairs._moments, batches(rows)))
+    for horizon in HORIZONS:
+        _, later = listed_pairs(rows, horizon)
+        assert found[horizon].count == len(later)
+        np.testing.assert_allclose(found[horizon].mean[4:], later.mean(axis=0), atol=1e-12)
