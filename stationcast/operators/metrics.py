@@ -137,6 +137,9 @@ def _label_counts() -> dict[str, Column]:
     return {"positives": F.expr("count_if(actual = 1)"), "negatives": F.expr("count_if(actual = 0)")}
 
 
+# Slices of probabilities are cut again at the borders of this many equal bins.
+_RANKED_BINS = 2**14
+
 _ROUNDING = 1e-12
 _TIED_WINS = "double(positives) * negatives / 2"
 _ALL_PAIRS = "double(sum(positives)) * sum(negatives)"
@@ -146,12 +149,15 @@ def event_metrics(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: n, positives, accuracy, the scores of class 1, and the exact area under the ROC curve.
 
     Equal probabilities are merged first, and the rest are ranked slice by slice, so no group is
-    sorted in one task. ``auc`` is null if a class is absent.
+    sorted in one task. Slices reach their tasks by a hash, which loads those evenly only if the slices
+    are many and small. ``auc`` is null if a class is absent.
     """
     counts = _label_counts() | cell_counts()
     totals = [F.sum(name).alias(name) for name in (*counts, "wins")]
     steps = with_slices(pairs.groupBy(*by, "probability").agg(*_named(counts)), by, "probability")
-    slices = _with_wins(steps, [*by, SLICE], "probability", F.expr(_TIED_WINS)).groupBy(*by, SLICE).agg(*totals)
+    steps = steps.withColumn(SLICE, F.expr(f"{SLICE} + floor({_RANKED_BINS} * least(greatest(probability, 0), 1))"))
+    # A sort is fastest where its first key decides, so the slice comes before the group.
+    slices = _with_wins(steps, [SLICE, *by], "probability", F.expr(_TIED_WINS)).groupBy(SLICE, *by).agg(*totals)
     groups = _with_wins(slices, by, SLICE, F.col("wins")).groupBy(*by).agg(*totals)
     return groups.select(
         *by,

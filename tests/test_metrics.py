@@ -117,3 +117,18 @@ def test_error_quantiles_keep_their_rank_bound(spark, data_dir, expected):
         assert row["n"] == len(errors)
         for percent in (50, 90, 99):
             assert_quantile(row[f"p{percent}"], errors, percent / 100)
+
+
+def test_probabilities_are_ranked_in_many_small_slices(spark, many_slices, monkeypatch):
+    rng, ranked, with_wins = np.random.default_rng(7), [], metrics._with_wins
+    chances = np.append(rng.random(2000), [-math.inf, -3, 0, 1, 7, math.inf])
+    labels = rng.random(len(chances)) < chances
+
+    def watched(steps, by, *others):
+        ranked.append(steps.groupBy(*by).count())
+        return with_wins(steps, by, *others)
+
+    monkeypatch.setattr(metrics, "_with_wins", watched)
+    area = metrics.event_metrics(event_pairs(spark, {"rain": (labels, chances)}), ["name"]).first().auc
+    assert area == pytest.approx((chances[labels, None] > chances[~labels]).mean(), abs=1e-12)
+    assert ranked[0].agg(F.max("count")).first()[0] < 10
