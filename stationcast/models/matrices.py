@@ -2,10 +2,12 @@
 
 import math
 import pickle
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -27,6 +29,9 @@ COLLECTED_BYTES = 4 * 2**20
 
 PARTIALS = "part bigint, summary binary"
 
+# Precedes a cached block's numbers: its width and their type. Its length keeps them aligned.
+_BLOCK_HEADER = struct.Struct("<i4p")
+
 Summary = TypeVar("Summary")
 
 
@@ -40,6 +45,19 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def _as_bytes(block: np.ndarray) -> bytes:
+    return _BLOCK_HEADER.pack(block.shape[1], block.dtype.str.encode()) + block.tobytes()
+
+
+def _as_blocks(column: pa.Array) -> Iterator[np.ndarray]:
+    """The inverse of :func:`_as_bytes` for each value, as a view. Iterating over the column would copy them."""
+    column = column.cast(pa.large_binary())
+    _, offsets, content = column.buffers()
+    for start, end in pairwise(np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset).tolist()):
+        width, number_type = _BLOCK_HEADER.unpack_from(content, start)
+        yield np.frombuffer(content[start + _BLOCK_HEADER.size : end], number_type.decode()).reshape(-1, width)
+
+
 def total(summaries: Iterable[Summary | None]) -> Summary | None:
     """Add up summaries; dicts are added key by key, and None stands for no rows."""
 
@@ -138,15 +156,12 @@ class Matrices:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for matrix in read(batches):
                 blocks = np.array_split(matrix, math.ceil(len(matrix) / block_rows))
-                yield pa.record_batch({"block": list(map(pickle.dumps, blocks))})
-
-        def unpack(column: pa.Array) -> Iterator[np.ndarray]:
-            return (pickle.loads(block.as_buffer()) for block in column)
+                yield pa.record_batch({"block": list(map(_as_bytes, blocks))})
 
         blocks = checkpoint(self.table.mapInArrow(pack, "block binary"))
         with batching_large_rows(blocks.sparkSession):
             try:
-                yield Matrices(blocks.persist(), unpack, self.partitions)
+                yield Matrices(blocks.persist(), _as_blocks, self.partitions)
             finally:
                 blocks.unpersist()
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pytest
 
 from stationcast.models.matrices import Matrices
 
@@ -14,3 +15,13 @@ def test_a_large_partition_reaches_python_in_small_batches(spark):
         assert cached.sum(np.sum) == 50 * sum(range(count))
     assert max(batches) < 8 * 2**20 < sum(batches) / 2
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(("sql_type", "number_type"), [("float", np.float32), ("double", np.float64)])
+def test_cached_blocks_are_read_where_they_arrive(spark, sql_type, number_type):
+    with Matrices.of(spark.range(0, 9, 1, 1), f"array_repeat({sql_type}(id), 3)").cached(block_rows=3) as cached:
+        column = cached.table.toArrow().column(0).combine_chunks()
+    blocks, received = list(cached.decode(column)), np.frombuffer(column.buffers()[-1], np.uint8)
+    assert all(np.shares_memory(block, received) and block.flags.aligned for block in blocks)
+    wanted = np.arange(9, dtype=number_type).repeat(3).reshape(9, 3)
+    np.testing.assert_array_equal(np.vstack(blocks), wanted, strict=True)
